@@ -1,0 +1,93 @@
+"""Jobs on A/B experiments, from assignment to the rollout decision."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playtally.operators.experiments import assignment, balance, effects, readouts, rollout
+from playtally.session import output_folder
+from playtally.sources.datasets import publish
+from playtally.sources.tables import read_events, read_table
+
+
+def ab_assignment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every player's variants as the hash assigns them, with the events logged otherwise."""
+    run_settings = read_table(spark, data_dir, "run_settings")
+    ab_variants = read_table(spark, data_dir, "ab_variants")
+    assigned = assignment.assignment_check(read_events(spark, data_dir), run_settings, ab_variants)
+    stored = publish(output_folder(spark, output) / "experiments", {"assignments": assigned})
+    return stored["assignments"]
+
+
+def ab_sticky_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who changed variant or entered a test too young."""
+    ab_variants = read_table(spark, data_dir, "ab_variants")
+    return assignment.sticky_audit(read_events(spark, data_dir), ab_variants)
+
+
+def ab_sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether group sizes match the configured traffic split."""
+    ab_variants = read_table(spark, data_dir, "ab_variants")
+    sizes = balance.group_sizes(read_events(spark, data_dir))
+    return balance.sample_ratio_check(sizes, ab_variants)
+
+
+def ab_independence_tests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store variants against platform, country, source and conversion, and test each table."""
+    cells = balance.cross_tables(read_events(spark, data_dir))
+    stored = publish(output_folder(spark, output) / "experiments", {"cross_tables": cells})
+    return balance.independence_tests(stored["cross_tables"])
+
+
+def ab_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day 1 and day 7 retention per variant."""
+    return readouts.variant_retention(read_events(spark, data_dir))
+
+
+def ab_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase plus estimated ad revenue per player, for each variant."""
+    return readouts.variant_total_revenue(read_events(spark, data_dir))
+
+
+def late_game_offer_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The veterans' offer test, on players aged 30 days or more."""
+    return readouts.late_offer_readout(read_events(spark, data_dir))
+
+
+def onboarding_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tutorial completion, tutorial time and next-day sessions per onboarding variant."""
+    return readouts.onboarding_readout(read_events(spark, data_dir))
+
+
+def starter_price_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starter pack sales and revenue per player at each offered price."""
+    ab_variants = read_table(spark, data_dir, "ab_variants")
+    return readouts.starter_price_readout(read_events(spark, data_dir), ab_variants)
+
+
+def ab_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences from control, with 95% intervals and t-tests."""
+    moments = effects.group_moments(read_events(spark, data_dir))
+    return effects.significance(moments)
+
+
+def ab_power_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group size that each experiment needs, against the size it has."""
+    moments = effects.group_moments(read_events(spark, data_dir))
+    return effects.power_analysis(moments)
+
+
+def ab_segment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's effect on retention, for organic and for paid traffic."""
+    return effects.segment_effect(read_events(spark, data_dir))
+
+
+def ab_interaction_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether experiments that run together change each other's effect."""
+    return effects.interaction_effect(read_events(spark, data_dir))
+
+
+def rollout_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which variant of each experiment to roll out, and why."""
+    ab_variants = read_table(spark, data_dir, "ab_variants")
+    return rollout.rollout_recommendation(read_events(spark, data_dir), ab_variants)

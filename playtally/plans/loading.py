@@ -1,0 +1,146 @@
+"""Jobs that fill, change, export and inspect the stored event log."""
+
+import logging
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playtally.operators import quality, runs
+from playtally.operators.gameplay.sessions import timelines
+from playtally.operators.rollups import EVENT_COUNTS
+from playtally.session import concurrently, output_folder, scratch_folder
+from playtally.sources.event_table import EventTable, UserLookupTable, compact
+from playtally.sources.export import RunExport
+from playtally.sources.flatten import flatten_rows, run_of_file
+from playtally.sources.inbox import UnpackedInbox
+from playtally.sources.loader import RequestQueue, load_lines
+from playtally.sources.rollup_table import RollupTable
+from playtally.sources.tables import read_events, read_table
+from playtally.sources.workspaces import side_by_side, team_names, team_table
+
+logger = logging.getLogger(__name__)
+
+
+def _report_runs(table: EventTable) -> DataFrame:
+    events = table.read()
+    for run in sorted(runs.run_sizes(events).collect()):
+        logger.info("Run %r holds %d events of %d users.", *run)
+    return events
+
+
+def load_jsonl_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the nested JSON files packed in ``event_lines`` and return the event table."""
+    inbox = UnpackedInbox(scratch_folder(spark, "inbox"))
+    inbox.unpack_lines(read_table(spark, data_dir, "event_lines"))
+    table = EventTable(output_folder(spark, output) / "events")
+    load_lines(table, inbox.lines().withColumn("run_id", run_of_file()), "event-lines")
+    return _report_runs(table)
+
+
+def load_parquet_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the flat Parquet files packed in ``flat_events`` and return the event table."""
+    inbox = UnpackedInbox(scratch_folder(spark, "inbox"))
+    inbox.unpack_rows(read_table(spark, data_dir, "flat_events"))
+    table = EventTable(output_folder(spark, output) / "events")
+    table.append(flatten_rows(inbox.rows().withColumn("run_id", run_of_file())), "flat-events")
+    return _report_runs(table)
+
+
+def replace_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = "more_whales"
+) -> DataFrame:
+    """Store the log, reload one run from ``flat_events``, and describe every run and month."""
+    table = EventTable(output_folder(spark, output) / "events")
+    table.append(read_events(spark, data_dir), "game-events")
+    export = read_table(spark, data_dir, "flat_events").withColumn("run_id", F.lit(run_id))
+    table.replace_run(run_id, flatten_rows(export), "flat-events")
+    return runs.monthly_sizes(table.read())
+
+
+def delete_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_ids: tuple[str, ...] = ("cheap_traffic", "never_loaded"),
+) -> DataFrame:
+    """Store the log and its rollup, delete runs from both, and report what each still holds."""
+    home, events = output_folder(spark, output), read_events(spark, data_dir)
+    table, rollup = EventTable(home / "events"), RollupTable(home / "event_counts", EVENT_COUNTS)
+    fills = (table.append, rollup.add_events)
+    concurrently(spark, [partial(fill, events, "game-events") for fill in fills])
+    for run_id in run_ids:
+        concurrently(spark, [partial(stored.delete_run, run_id) for stored in (table, rollup)])
+    rolled_up = rollup.read().groupBy("run_id").agg(F.sum("event_count").alias("rollup_events"))
+    return runs.run_sizes(table.read()).join(rolled_up, "run_id", "full")
+
+
+def run_load_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry out ``load_requests`` on the teams' tables and return the outcome of each."""
+    inbox = UnpackedInbox(scratch_folder(spark, "inbox"))
+    unpacking = [
+        partial(inbox.unpack_lines, read_table(spark, data_dir, "event_lines")),
+        partial(inbox.unpack_rows, read_table(spark, data_dir, "flat_events")),
+    ]
+    concurrently(spark, unpacking)
+    queue = RequestQueue(output_folder(spark, output), inbox)
+    queue.run(read_table(spark, data_dir, "load_requests"))
+    return queue.outcomes()
+
+
+def team_workspace_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None, teams: int = 13
+) -> DataFrame:
+    """Give each team a table with the flat files it asked for, and compare all with the baseline."""
+    root, names = output_folder(spark, output), team_names(teams)
+    tables = {team: team_table(root, team) for team in names}
+    wanted = (
+        read_table(spark, data_dir, "load_requests")
+        .where(F.col("team").isin(names) & (F.col("run_id") != ""))
+        .select("team", "run_id", "file_name")
+        .distinct()
+    )
+    deliveries = read_table(spark, data_dir, "flat_events").join(wanted, "file_name")
+
+    def deliver(team: str) -> None:
+        tables[team].append(flatten_rows(deliveries.where(F.col("team") == team)), "flat-events")
+
+    recipients = deliveries.agg(F.collect_set("team")).first()[0]
+    concurrently(spark, [partial(deliver, team) for team in recipients])
+    workspaces = {team: table.read() for team, table in tables.items()}
+    workspaces[runs.SHARED_WORKSPACE] = read_events(spark, data_dir)
+    return runs.workspace_comparison(side_by_side(workspaces), names)
+
+
+def export_run_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export every run as JSON lines and as Parquet, and return the counters of both read back."""
+    export = RunExport(output_folder(spark, output) / "export")
+    export.write(read_events(spark, data_dir))
+    return export.verified_counters()
+
+
+def compact_event_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the log without copies, and show by how much they inflated rows and revenue."""
+    events, table = read_events(spark, data_dir), EventTable(output_folder(spark, output) / "compacted")
+    compact(events, table)
+    return quality.copy_inflation(events, table.read())
+
+
+def player_timeline_lookup(
+    spark: SparkSession, data_dir: str, output: str | None = None, user_id: str = "u_000005"
+) -> DataFrame:
+    """Store the log by user, and fetch one user's events in time order."""
+    table = UserLookupTable(output_folder(spark, output) / "events_by_user")
+    table.write(read_events(spark, data_dir))
+    return timelines(table.events_of(user_id)).drop("user_id")
+
+
+def validate_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the event taxonomy, by event, field and problem."""
+    taxonomy = read_table(spark, data_dir, "payload_fields")
+    return quality.payload_violations(read_events(spark, data_dir), taxonomy)
+
+
+def payload_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payload fields that each event carries, with their types and ranges."""
+    return quality.payload_field_catalog(read_events(spark, data_dir))

@@ -1,0 +1,56 @@
+"""Jobs on revenue and on the players who bring it in."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playtally.operators import funnels, monetization, payers
+from playtally.sources.tables import read_events
+
+
+def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each install cohort that pays."""
+    return monetization.cohort_conversion(read_events(spark, data_dir))
+
+
+def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue per shop product."""
+    return monetization.product_mix(read_events(spark, data_dir))
+
+
+def vip_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players per VIP level on each run's last day."""
+    return monetization.vip_distribution(read_events(spark, data_dir))
+
+
+def cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative revenue per installed player, by cohort and age."""
+    return monetization.cohort_ltv(read_events(spark, data_dir))
+
+
+def revenue_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily purchase revenue beside estimated ad revenue, with a seven-day total."""
+    return monetization.revenue_channels(read_events(spark, data_dir))
+
+
+def whale_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of revenue from the top 1, 5 and 10 percent of payers."""
+    return payers.whale_concentration(read_events(spark, data_dir))
+
+
+def whale_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much, how often and what the top tenth of payers buy."""
+    return payers.whale_profile(read_events(spark, data_dir))
+
+
+def payer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-payers, minnows, dolphins and whales, with their shares of players and revenue."""
+    return payers.payer_segments(read_events(spark, data_dir))
+
+
+def first_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payers by the age at which they first bought."""
+    return payers.first_purchase_lag(read_events(spark, data_dir))
+
+
+def payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion from opening the shop to completing a payment."""
+    return funnels.payment_funnel(read_events(spark, data_dir))

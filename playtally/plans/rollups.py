@@ -1,0 +1,98 @@
+"""Jobs that build rollups, in one go or from a stream, and answer from them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playtally.operators import rollups
+from playtally.operators.activity import IDLE_MINUTES
+from playtally.schema import TABLES
+from playtally.session import output_folder
+from playtally.sources.event_table import EventTable
+from playtally.sources.folder import Folder
+from playtally.sources.rollup_table import RollupTable
+from playtally.sources.tables import read_events, table_path
+from playtally.streaming.activity import ActivityLog
+from playtally.streaming.arrivals import replay
+from playtally.streaming.ingest import LineIngest
+from playtally.streaming.rollups import maintain
+
+
+def _replayed(home: Folder, data_dir: str, name: str = "game_events") -> DataFrame:
+    return replay(table_path(data_dir, name), TABLES[name], home / f"arriving_{name}")
+
+
+def _built(home: Folder, data_dir: str, name: str) -> DataFrame:
+    table = RollupTable(home / name, rollups.ROLLUPS[name])
+    table.add_events(read_events(home.spark, data_dir), "game-events")
+    return table.read()
+
+
+def _streamed(home: Folder, data_dir: str, name: str) -> DataFrame:
+    table = RollupTable(home / f"live_{name}", rollups.ROLLUPS[name])
+    maintain(table, _replayed(home, data_dir)).awaitTermination()
+    return table.read()
+
+
+def rollup_events_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The exact daily event rollup, built from two loads that cover the same days and players."""
+    rollup, events = rollups.EXACT_DAILY_EVENTS, read_events(spark, data_dir)
+    table = RollupTable(output_folder(spark, output) / "exact_daily_events", rollup)
+    comes_first = F.substring("event_id", -1, 1).between("0", "9")
+    table.add_events(events.where(comes_first), "first")
+    table.add_events(events.where(~comes_first), "second")
+    return rollups.estimates(rollup, table.read())
+
+
+def rollup_monthly_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Monthly event totals and distinct users, merged from a stored daily rollup."""
+    return rollups.monthly_totals(_built(output_folder(spark, output), data_dir, "daily_events"))
+
+
+def approx_rolling_audience(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Estimated daily, weekly and monthly active users per platform, from stored sketches."""
+    summaries = _built(output_folder(spark, output), data_dir, "daily_audience")
+    return rollups.estimated_rolling_audience(summaries)
+
+
+def stream_events_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The daily event rollup with estimated users and sessions, kept current from a stream."""
+    states = _streamed(output_folder(spark, output), data_dir, "daily_events")
+    return rollups.estimates(rollups.SKETCHED_DAILY_EVENTS, states)
+
+
+def stream_retention_states(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Estimated returning users per cohort and platform, kept current from a stream."""
+    states = _streamed(output_folder(spark, output), data_dir, "cohort_returns")
+    return rollups.estimates(rollups.COHORT_RETURNS, states)
+
+
+def stream_iap_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Exact daily payment attempts, purchases, payers and revenue, kept current from a stream."""
+    return rollups.payment_stats(_streamed(output_folder(spark, output), data_dir, "daily_payments"))
+
+
+def stream_player_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every player's newest state snapshot, kept current from a stream."""
+    return rollups.player_states(_streamed(output_folder(spark, output), data_dir, "player_state"))
+
+
+def stream_activity_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None, idle_minutes: int = IDLE_MINUTES
+) -> DataFrame:
+    """Every player's stretches of play, cut by idle time and kept current from a stream."""
+    home = output_folder(spark, output)
+    activity = ActivityLog(home / "activity", idle_minutes)
+    activity.maintain(_replayed(home, data_dir)).awaitTermination()
+    return activity.stretches()
+
+
+def stream_ingest_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest ``event_lines`` as a stream, each event once, and account for every line."""
+    home = output_folder(spark, output)
+    ingest = LineIngest(EventTable(home / "ingested_events"))
+    ingest.maintain(_replayed(home, data_dir, "event_lines")).awaitTermination()
+    return ingest.account()

@@ -1,0 +1,114 @@
+"""Partitioned Parquet tables that change only by overwriting whole partitions.
+
+Overwriting a partition twice is the same as doing it once, which is what lets every job be rerun
+after a stop. The files are plain Parquet that any other tool can read.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from playtally.functions.numbers import all_of
+from playtally.session import new_id
+from playtally.sources.folder import Folder
+
+
+class StoredTable:
+    """A table in a folder of its own, which also records the table's schema."""
+
+    def __init__(
+        self,
+        folder: Folder,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ):
+        self.spark = folder.spark
+        self.folder = folder
+        self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
+        self.options = dict(options or {})
+
+    def create(self, schema: T.StructType) -> None:
+        """Set up an empty table. An existing one is left as it is."""
+        self.folder.claim(schema.json())
+
+    @cached_property
+    def schema(self) -> T.StructType:
+        """The schema that the table was created with."""
+        return T.StructType.fromJson(json.loads(self.folder.description()))
+
+    def read(self) -> DataFrame:
+        """The table's rows as they are now."""
+        # Spark files empty text under the null partition, so it is restored here.
+        texts = [name for name in self.partition_by if self.schema[name].dataType == T.StringType()]
+        restored = {name: F.coalesce(name, F.lit("")) for name in texts}
+        return self._files().withColumns(restored).select(*self.schema.names)
+
+    def overwrite_partitions(self, rows: DataFrame, cluster: bool = False) -> None:
+        """Replace the partitions that occur in ``rows`` and leave all others alone.
+
+        With ``cluster`` the sort order holds across files as well as within them. That takes an
+        extra sampling pass and lets readers skip whole files.
+        """
+        self.create(rows.schema)
+        writer = self._arranged(rows, cluster).write.options(**self.options)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(
+            self.folder.path, partitionBy=self.partition_by
+        )
+
+    def overwrite_run(self, run_id: str, rows: DataFrame) -> None:
+        """Make ``rows`` all there is of one run, in a table partitioned by ``run_id`` first."""
+        rows = rows.withColumn("run_id", F.lit(run_id))
+        self.create(rows.schema)
+        if not self._has_run(run_id):
+            self.overwrite_partitions(rows)
+        else:
+            self._insert_overwrite(run_id, rows)
+
+    def delete_run(self, run_id: str) -> None:
+        """Take out every row of one run, if there are any."""
+        if self.folder.is_claimed() and self._has_run(run_id):
+            self._insert_overwrite(run_id, no_rows(self.spark, self.schema))
+
+    def _files(self) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(**self.options)
+        return reader.option("partitionOverwriteMode", "static").parquet(self.folder.path)
+
+    def _has_run(self, run_id: str) -> bool:
+        return not self.read().where(F.col("run_id") == run_id).isEmpty()
+
+    def _arranged(self, rows: DataFrame, cluster: bool = False) -> DataFrame:
+        """Spread rows so that a large partition gets many tasks and a small one few files."""
+        order = [*self.partition_by, *self.sort_by]
+        spread = rows.repartitionByRange(*order) if cluster else rows.hint("rebalance", *self.partition_by)
+        return spread.sortWithinPartitions(*order)
+
+    def _insert_overwrite(self, run_id: str, rows: DataFrame) -> None:
+        """A static overwrite covers the run's whole subtree, even months that ``rows`` lacks."""
+        view, files = f"playtally_{new_id()}", self._files()
+        partitions = ", ".join(["run_id = :run_id", *self.partition_by[1:]])
+        files.createTempView(view)
+        try:
+            self.spark.sql(
+                f"INSERT OVERWRITE {view} PARTITION ({partitions}) SELECT * FROM {{rows}}",
+                args={"run_id": run_id},
+                rows=self._arranged(rows).select(*files.drop("run_id").columns),
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame, made without starting a Python worker."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter that prunes a table to the values that ``rows`` has in some partition columns."""
+    found = rows.agg(*[F.collect_set(name).alias(name) for name in columns]).first()
+    return all_of(F.col(name).isin(found[name]) for name in columns)
