@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.distributions import chi_square_p_value, chi_square_term
 from playtally.functions.numbers import or_zero, ratio
-from playtally.operators.experiments.groups import GROUP, TEST, player_variants
-from playtally.operators.players import installed_players, paid
+from playtally.operators.experiments.groups import GROUP, TEST, per_test, player_variants
+from playtally.operators.players import installed_players, installs, paid
 from playtally.schema import PLAYER
 
 CROSS_TABLE = (*TEST, "attribute")
@@ -17,6 +17,19 @@ def group_sizes(events: DataFrame) -> DataFrame:
     return player_variants(events).groupBy(*GROUP).agg(F.count("*").alias("users"))
 
 
+def enrolment(events: DataFrame) -> DataFrame:
+    """The players who started out in each variant, going by their first session alone.
+
+    Nothing a variant does can affect these sizes, so an uneven ``share`` lies with the assignment.
+    """
+    return (
+        per_test(installs(events, ["ab_tests"]).groupBy("run_id", "ab_tests").count())
+        .groupBy(*GROUP)
+        .agg(F.sum("count").alias("users"))
+        .withColumn("share", ratio("users", F.sum("users").over(Window.partitionBy(*TEST))))
+    )
+
+
 def sample_ratio_check(sizes: DataFrame, ab_variants: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Test :func:`group_sizes` against the configured traffic split.
 

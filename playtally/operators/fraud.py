@@ -8,11 +8,9 @@ from playtally.functions.events import is_purchase, is_session, named
 from playtally.functions.numbers import doubles, percent, ratio, rounded_ratio, sum_if
 from playtally.operators.log import once
 from playtally.operators.players import installed_players, installs, paid, retained
-from playtally.operators.traffic import SOURCE, acquisition_cost, scheduled_installs
+from playtally.operators.traffic import BATCH, SOURCE, acquisition_cost, scheduled_installs
 from playtally.schema import PLAYER
 
-BATCH = ("run_id", "cohort_date", "install_source")
-
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 

@@ -9,7 +9,7 @@ from playtally.functions import payload
 from playtally.functions.events import is_first_session, is_purchase, named
 from playtally.functions.numbers import or_zero, percent, ratio
 from playtally.functions.times import seconds_between
-from playtally.operators.log import runs
+from playtally.operators.log import once, runs
 from playtally.operators.players import installed_players, paid
 from playtally.operators.series import Series, running_min
 from playtally.schema import PLAYER
@@ -69,6 +69,34 @@ def payment_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def payment_failures(events: DataFrame) -> DataFrame:
+    """Failed payments per product and reason, and the dollars at stake, each event counted once.
+
+    ``never_bought`` counts the affected players who have no purchase of that product at all.
+    """
+    product = ["run_id", "product_id"]
+    payments = payload.with_fields(
+        events.where(named("iap_failed", "iap_purchase")),
+        product_id=payload.TEXT_OR_EMPTY,
+        fail_reason=payload.TEXT_OR_EMPTY,
+        price_usd=payload.MONEY_OR_ZERO,
+    )
+    buyers = payments.where(is_purchase()).select(*product, "user_id", F.lit(True).alias("bought"))
+    return (
+        once(payments.where(~is_purchase()), "user_id", "product_id", "fail_reason", "price_usd")
+        .groupBy(*product, "fail_reason", "user_id")
+        .agg(F.count("*").alias("failures"), F.sum("price_usd").alias("failed_usd"))
+        .join(buyers.distinct(), [*product, "user_id"], "left")
+        .groupBy(*product, "fail_reason")
+        .agg(
+            F.sum("failures").alias("failures"),
+            F.sum("failed_usd").cast("double").alias("failed_usd"),
+            F.count("*").alias("users"),
+            F.count_if(F.isnull("bought")).alias("never_bought"),
+        )
+    )
+
+
 def funnel_by_segment(events: DataFrame) -> DataFrame:
     """The install funnel once by the platform and once by the traffic source of the install."""
     steps = {"tutorial": F.col("tutorial_complete"), "gacha": F.col("gacha_summon"), "purchase": paid()}

@@ -142,3 +142,28 @@ def first_purchase_lag(events: DataFrame) -> DataFrame:
         .groupBy("run_id", "days_to_first_purchase")
         .agg(F.count("*").alias("users"))
     )
+
+
+def repeat_purchase_ladder(events: DataFrame, steps: int = 5) -> DataFrame:
+    """How many players made a first purchase, a second and so on, each event counted once.
+
+    ``conversion`` is the fraction of the step before, and for the first step that of all players.
+    It shows whether the game is worse at winning payers or at keeping them.
+    """
+    purchases = F.count_distinct(F.when(is_purchase(), F.col("event_id"))).alias("purchases")
+    reached = [F.count_if(F.col("purchases") >= number) for number in range(steps + 1)]
+    rungs = [
+        F.struct(
+            F.lit(number).alias("purchase_number"),
+            reached[number].alias("buyers"),
+            ratio(reached[number], reached[number - 1]).alias("conversion"),
+        )
+        for number in range(1, steps + 1)
+    ]
+    return (
+        events.groupBy(*PLAYER)
+        .agg(purchases)
+        .groupBy("run_id")
+        .agg(F.array(*rungs).alias("rungs"))
+        .select("run_id", F.inline("rungs"))
+    )

@@ -1,11 +1,15 @@
 """Data quality: what payloads hold, where they break the taxonomy, and what copies distort."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.events import event_month, revenue
+from playtally.functions import payload
+from playtally.functions.events import event_month, named, revenue
 from playtally.functions.json_values import json_type, members
-from playtally.functions.numbers import holds, ratio
+from playtally.functions.numbers import as_column, holds, or_zero, ratio
+from playtally.operators.experiments.groups import per_test
 
 
 def _problem(field_name: Column, problem: Column) -> Column:
@@ -110,3 +114,45 @@ def copy_inflation(before: DataFrame, after: DataFrame) -> DataFrame:
         "revenue_before",
         "revenue_after",
     )
+
+
+def settings_coverage(
+    events: DataFrame,
+    ab_variants: DataFrame,
+    channel_costs: DataFrame,
+    promo_calendar: DataFrame,
+    shop_products: DataFrame,
+) -> DataFrame:
+    """Variants, sources, banners and products on which the log and the settings tables disagree.
+
+    An ``unlisted`` name silently drops out of every report that joins its table. An ``unused`` one
+    is a stale entry or a misspelling. ``events`` includes copies.
+    """
+
+    def names(rows: DataFrame, kind: str, name: Column | str, *more: str) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), as_column(name).alias("name"), *more)
+
+    def logged(event_name: str, field: str, kind: str) -> DataFrame:
+        parsed = payload.with_fields(events.where(named(event_name)), **{field: payload.TEXT})
+        return names(parsed.groupBy(field).count().dropna(), kind, field, "count")
+
+    variant = F.concat_ws("/", "test_name", "variant")
+    used = [
+        names(per_test(events.groupBy("ab_tests").count()), "variant", variant, "count"),
+        logged("session_start", "install_source", "source"),
+        logged("gacha_summon", "banner_id", "banner"),
+        logged("iap_purchase", "product_id", "product"),
+    ]
+    listed = [
+        names(ab_variants, "variant", variant),
+        names(channel_costs, "source", "install_source"),
+        names(promo_calendar.where(F.col("promo_type").isin("standard", "limited")), "banner", "promo_id"),
+        names(shop_products, "product", "product_id"),
+    ]
+    is_listed, uses = F.bool_or(F.isnull("count")), or_zero(F.sum("count"))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), used + listed)
+        .groupBy("kind", "name")
+        .agg(F.when(~is_listed, "unlisted").when(uses == 0, "unused").alias("problem"), uses.alias("events"))
+        .dropna(subset="problem")
+    )

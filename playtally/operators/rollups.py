@@ -39,6 +39,7 @@ class Rollup:
     of the ``states`` and each of the ``exact_distinct`` counts.
     """
 
+    name: str
     inputs: Callable[[DataFrame], DataFrame]
     partition_by: Sequence[str]
     keys: Sequence[str]
@@ -140,48 +141,68 @@ def _snapshot_inputs(events: DataFrame) -> DataFrame:
     return snapshots.select(*PLAYER, state.alias("state"))
 
 
-EVENT_COUNTS = Rollup(_event_inputs, _RUN_MONTH, ("event_date", "event_name"), {"event_count": TOTAL})
-
+EVENT_COUNTS = Rollup(
+    name="event_counts",
+    inputs=_event_inputs,
+    partition_by=_RUN_MONTH,
+    keys=("event_date", "event_name"),
+    states={"event_count": TOTAL},
+)
 EXACT_DAILY_EVENTS = Rollup(
-    _event_inputs, _RUN_MONTH, _EVENT_KEYS, {"event_count": TOTAL}, ("unique_users", "unique_sessions")
+    name="exact_daily_events",
+    inputs=_event_inputs,
+    partition_by=_RUN_MONTH,
+    keys=_EVENT_KEYS,
+    states={"event_count": TOTAL},
+    exact_distinct=("unique_users", "unique_sessions"),
 )
-
 SKETCHED_DAILY_EVENTS = Rollup(
-    _event_inputs,
-    _RUN_MONTH,
-    _EVENT_KEYS,
-    {"event_count": TOTAL, "unique_users": SKETCH, "unique_sessions": SKETCH},
+    name="daily_events",
+    inputs=_event_inputs,
+    partition_by=_RUN_MONTH,
+    keys=_EVENT_KEYS,
+    states={"event_count": TOTAL, "unique_users": SKETCH, "unique_sessions": SKETCH},
 )
-
 DAILY_AUDIENCE = Rollup(
-    _audience_inputs, _RUN_MONTH, ("platform", "event_date"), {"sessions": TOTAL, "users": SKETCH}
+    name="daily_audience",
+    inputs=_audience_inputs,
+    partition_by=_RUN_MONTH,
+    keys=("platform", "event_date"),
+    states={"sessions": TOTAL, "users": SKETCH},
 )
-
 COHORT_RETURNS = Rollup(
-    _cohort_inputs,
-    ("run_id",),
-    ("cohort_date", "platform"),
-    {"sessions": TOTAL, "users_d0": SKETCH, **dict.fromkeys(_RETENTION_DAYS, SKETCH)},
+    name="cohort_returns",
+    inputs=_cohort_inputs,
+    partition_by=("run_id",),
+    keys=("cohort_date", "platform"),
+    states={"sessions": TOTAL, "users_d0": SKETCH, **dict.fromkeys(_RETENTION_DAYS, SKETCH)},
 )
-
 DAILY_PAYMENTS = Rollup(
-    _payment_inputs,
-    _RUN_MONTH,
-    _PAYMENT_KEYS,
-    dict.fromkeys(("attempts", "purchases", "revenue_usd"), TOTAL),
-    ("attempting_users", "paying_users"),
+    name="daily_payments",
+    inputs=_payment_inputs,
+    partition_by=_RUN_MONTH,
+    keys=_PAYMENT_KEYS,
+    states={"attempts": TOTAL, "purchases": TOTAL, "revenue_usd": TOTAL},
+    exact_distinct=("attempting_users", "paying_users"),
+)
+PLAYER_STATE = Rollup(
+    name="player_state",
+    inputs=_snapshot_inputs,
+    partition_by=("run_id",),
+    keys=("user_id",),
+    states={"state": GREATEST},
 )
-
-PLAYER_STATE = Rollup(_snapshot_inputs, ("run_id",), ("user_id",), {"state": GREATEST})
-
 ROLLUPS = {
-    "event_counts": EVENT_COUNTS,
-    "exact_daily_events": EXACT_DAILY_EVENTS,
-    "daily_events": SKETCHED_DAILY_EVENTS,
-    "daily_audience": DAILY_AUDIENCE,
-    "cohort_returns": COHORT_RETURNS,
-    "daily_payments": DAILY_PAYMENTS,
-    "player_state": PLAYER_STATE,
+    rollup.name: rollup
+    for rollup in (
+        EVENT_COUNTS,
+        EXACT_DAILY_EVENTS,
+        SKETCHED_DAILY_EVENTS,
+        DAILY_AUDIENCE,
+        COHORT_RETURNS,
+        DAILY_PAYMENTS,
+        PLAYER_STATE,
+    )
 }
 
 

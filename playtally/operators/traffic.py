@@ -1,15 +1,19 @@
 """Where installs come from, and what each source's players are worth."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import payload
 from playtally.functions.events import is_session
 from playtally.functions.numbers import doubles, percent, ratio, rounded_ratio
-from playtally.operators.log import for_each_setting, runs
+from playtally.operators.log import for_each_setting, run_ends, runs
 from playtally.operators.players import installed_players, paid, retained
+from playtally.schema import DEFAULT_DATE
 
 SOURCE = ("run_id", "install_source")
+BATCH = ("run_id", "cohort_date", "install_source")
 
 
 def sourced_sessions(events: DataFrame) -> DataFrame:
@@ -99,6 +103,30 @@ def source_quality(events: DataFrame) -> DataFrame:
     )
 
 
+def cohort_source_retention(events: DataFrame, days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Retention of the players that each source brought on each day.
+
+    Unlike the ratio in :func:`installs_by_source`, this follows the same players. A rate is null
+    while the cohort is too young for it, and installs without a date are left out.
+    """
+    observed_days = F.datediff("run_end", "cohort_date")
+    rates = [
+        F.when(observed_days >= day, percent(f"d{day}_users", "installs")).alias(f"d{day}_retention")
+        for day in days
+    ]
+    return (
+        installed_players(events)
+        .where(F.col("cohort_date") != DEFAULT_DATE)
+        .groupBy(*BATCH)
+        .agg(
+            F.count("*").alias("installs"),
+            *[F.count_if(retained(day)).alias(f"d{day}_users") for day in days],
+        )
+        .join(run_ends(events), "run_id")
+        .select(*BATCH, "installs", *rates)
+    )
+
+
 def unit_economics(events: DataFrame, channel_costs: DataFrame) -> DataFrame:
     """Revenue per install against the cost of an install, for every source in every run.
 

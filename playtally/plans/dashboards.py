@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import runs
+from playtally.operators import health, runs
 from playtally.operators.dashboards import DASHBOARDS
 from playtally.operators.filters import EventFilter, headline_figures
 from playtally.session import output_folder
@@ -69,3 +69,8 @@ def dashboard_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key metrics of every run, with their change from the baseline run."""
     return runs.scenario_deltas(read_events(spark, data_dir))
+
+
+def product_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's engagement, retention and payer mix against the healthy ranges."""
+    return health.scorecard(read_events(spark, data_dir))

@@ -91,3 +91,8 @@ def rollout_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which variant of each experiment to roll out, and why."""
     ab_variants = read_table(spark, data_dir, "ab_variants")
     return rollout.rollout_recommendation(read_events(spark, data_dir), ab_variants)
+
+
+def ab_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players who started out in each variant, and their share of the test."""
+    return balance.enrolment(read_events(spark, data_dir))

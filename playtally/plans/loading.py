@@ -144,3 +144,15 @@ def validate_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields that each event carries, with their types and ranges."""
     return quality.payload_field_catalog(read_events(spark, data_dir))
+
+
+def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and users of every run in the log."""
+    return runs.run_sizes(read_events(spark, data_dir))
+
+
+def settings_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that events use but the settings tables lack, and the other way around."""
+    tables = ("ab_variants", "channel_costs", "promo_calendar", "shop_products")
+    settings = {name: read_table(spark, data_dir, name) for name in tables}
+    return quality.settings_coverage(read_events(spark, data_dir), **settings)

@@ -54,3 +54,13 @@ def first_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion from opening the shop to completing a payment."""
     return funnels.payment_funnel(read_events(spark, data_dir))
+
+
+def payment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed payments per product and reason, and the players who never bought after all."""
+    return funnels.payment_failures(read_events(spark, data_dir))
+
+
+def repeat_purchase_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion to a first purchase, and from each purchase to the next."""
+    return payers.repeat_purchase_ladder(read_events(spark, data_dir))

@@ -21,14 +21,14 @@ def _replayed(home: Folder, data_dir: str, name: str = "game_events") -> DataFra
     return replay(table_path(data_dir, name), TABLES[name], home / f"arriving_{name}")
 
 
-def _built(home: Folder, data_dir: str, name: str) -> DataFrame:
-    table = RollupTable(home / name, rollups.ROLLUPS[name])
+def _built(home: Folder, data_dir: str, rollup: rollups.Rollup) -> DataFrame:
+    table = RollupTable(home / rollup.name, rollup)
     table.add_events(read_events(home.spark, data_dir), "game-events")
     return table.read()
 
 
-def _streamed(home: Folder, data_dir: str, name: str) -> DataFrame:
-    table = RollupTable(home / f"live_{name}", rollups.ROLLUPS[name])
+def _streamed(home: Folder, data_dir: str, rollup: rollups.Rollup) -> DataFrame:
+    table = RollupTable(home / f"live_{rollup.name}", rollup)
     maintain(table, _replayed(home, data_dir)).awaitTermination()
     return table.read()
 
@@ -36,7 +36,7 @@ def _streamed(home: Folder, data_dir: str, name: str) -> DataFrame:
 def rollup_events_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The exact daily event rollup, built from two loads that cover the same days and players."""
     rollup, events = rollups.EXACT_DAILY_EVENTS, read_events(spark, data_dir)
-    table = RollupTable(output_folder(spark, output) / "exact_daily_events", rollup)
+    table = RollupTable(output_folder(spark, output) / rollup.name, rollup)
     comes_first = F.substring("event_id", -1, 1).between("0", "9")
     table.add_events(events.where(comes_first), "first")
     table.add_events(events.where(~comes_first), "second")
@@ -45,20 +45,21 @@ def rollup_events_daily(spark: SparkSession, data_dir: str, output: str | None =
 
 def rollup_monthly_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly event totals and distinct users, merged from a stored daily rollup."""
-    return rollups.monthly_totals(_built(output_folder(spark, output), data_dir, "daily_events"))
+    days = _built(output_folder(spark, output), data_dir, rollups.SKETCHED_DAILY_EVENTS)
+    return rollups.monthly_totals(days)
 
 
 def approx_rolling_audience(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Estimated daily, weekly and monthly active users per platform, from stored sketches."""
-    summaries = _built(output_folder(spark, output), data_dir, "daily_audience")
+    summaries = _built(output_folder(spark, output), data_dir, rollups.DAILY_AUDIENCE)
     return rollups.estimated_rolling_audience(summaries)
 
 
 def stream_events_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The daily event rollup with estimated users and sessions, kept current from a stream."""
-    states = _streamed(output_folder(spark, output), data_dir, "daily_events")
+    states = _streamed(output_folder(spark, output), data_dir, rollups.SKETCHED_DAILY_EVENTS)
     return rollups.estimates(rollups.SKETCHED_DAILY_EVENTS, states)
 
 
@@ -66,18 +67,18 @@ def stream_retention_states(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Estimated returning users per cohort and platform, kept current from a stream."""
-    states = _streamed(output_folder(spark, output), data_dir, "cohort_returns")
+    states = _streamed(output_folder(spark, output), data_dir, rollups.COHORT_RETURNS)
     return rollups.estimates(rollups.COHORT_RETURNS, states)
 
 
 def stream_iap_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Exact daily payment attempts, purchases, payers and revenue, kept current from a stream."""
-    return rollups.payment_stats(_streamed(output_folder(spark, output), data_dir, "daily_payments"))
+    return rollups.payment_stats(_streamed(output_folder(spark, output), data_dir, rollups.DAILY_PAYMENTS))
 
 
 def stream_player_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every player's newest state snapshot, kept current from a stream."""
-    return rollups.player_states(_streamed(output_folder(spark, output), data_dir, "player_state"))
+    return rollups.player_states(_streamed(output_folder(spark, output), data_dir, rollups.PLAYER_STATE))
 
 
 def stream_activity_windows(

@@ -1,0 +1,5 @@
+SELECT run_id, step::INT AS purchase_number, count(*) FILTER (purchases >= step) AS buyers,
+    buyers / nullif(count(*) FILTER (purchases >= step - 1), 0) AS conversion
+FROM (SELECT run_id, user_id, count(*) FILTER (is_purchase) AS purchases FROM unique_log GROUP BY ALL),
+    range(1, 6) AS steps(step)
+GROUP BY 1, 2

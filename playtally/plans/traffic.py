@@ -63,3 +63,8 @@ def acquisition_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     install_plan = read_table(spark, data_dir, "install_plan")
     values = acquisition.channel_value(read_events(spark, data_dir))
     return acquisition.budget_plan(values, channel_costs, install_plan)
+
+
+def cohort_source_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day 1, 7 and 30 retention of each source's installs of each day."""
+    return traffic.cohort_source_retention(read_events(spark, data_dir))

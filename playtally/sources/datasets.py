@@ -14,7 +14,7 @@ def publish(folder: Folder, datasets: Mapping[str, DataFrame]) -> dict[str, Data
     unusable = [name for name in datasets if not name.isidentifier()]
     if unusable:
         raise ValueError(f"Dataset names must be plain words: {unusable}")
-    folder.claim()
+    folder.claim("datasets")
 
     def refresh(name: str, rows: DataFrame) -> DataFrame:
         path = (folder / name).path

@@ -68,7 +68,7 @@ class EventTable:
 
     def quarantined(self) -> DataFrame:
         """The lines in quarantine."""
-        if not self._rejected.folder.is_claimed():
+        if not self._rejected.exists():
             return no_rows(self.folder.spark, QUARANTINED_LINE)
         return self._rejected.read()
 

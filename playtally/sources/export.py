@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import payload
@@ -12,8 +12,10 @@ from playtally.schema import ENVELOPE_FIELDS, FLAT_EVENT, JSON_FIELDS, NESTED_BL
 from playtally.session import checkpointed, concurrently
 from playtally.sources.flatten import flatten_lines, flatten_rows, parse_lines
 from playtally.sources.folder import Folder
+from playtally.sources.inbox import read_lines
 
-METADATA = "last_event_date date, counters array<struct<stat: string, item: string, total: bigint>>"
+_PARTITIONS = ["run_id", "format"]
+_METADATA = "last_event_date date, counters array<struct<stat: string, item: string, total: bigint>>"
 
 
 def _embedded(name: str) -> Column:
@@ -73,7 +75,7 @@ class RunExport:
 
     def write(self, events: DataFrame) -> None:
         """Export every run in ``events``, in place of an earlier export of the same run."""
-        self.folder.claim()
+        self.folder.claim("exported runs")
         lines = events.select("run_id", nested_line().alias("value"))
         flat = events.select("run_id", *[F.col(f.name).cast(f.dataType) for f in FLAT_EVENT])
         counters = F.sort_array(F.collect_list(F.struct("stat", "item", "total")))
@@ -91,17 +93,15 @@ class RunExport:
 
     def read_jsonl(self) -> DataFrame:
         """The exported JSON lines as the loader reads them."""
-        lines = self._reader("value string", "*.gz").text(self.folder.path, lineSep="\n")
-        return flatten_lines(parse_lines(self._labelled(lines).withColumnRenamed("value", "line_text")))
+        return flatten_lines(parse_lines(read_lines(self.folder, _PARTITIONS, "*.gz")))
 
     def read_parquet(self) -> DataFrame:
         """The exported Parquet rows as the loader reads them."""
-        rows = self._reader(FLAT_EVENT.toDDL(), "*.parquet").parquet(self.folder.path)
-        return flatten_rows(self._labelled(rows))
+        return flatten_rows(self._load("parquet", FLAT_EVENT.toDDL()))
 
     def read_metadata(self) -> DataFrame:
         """Each run's last event date and counters, as they were at the time of the export."""
-        return self._labelled(self._reader(METADATA, "*.json").json(self.folder.path))
+        return self._load("json", _METADATA)
 
     def verified_counters(self) -> DataFrame:
         """The counters of both formats as read back. Raises if either differs from the metadata."""
@@ -122,15 +122,12 @@ class RunExport:
             self.folder.path,
             format=file_format,
             mode="overwrite",
-            partitionBy=["run_id", "format"],
+            partitionBy=_PARTITIONS,
             partitionOverwriteMode="dynamic",
             compression=compression,
         )
 
-    def _reader(self, columns: str, files: str) -> DataFrameReader:
-        reader = self.spark.read.schema(f"{columns}, run_id string, format string")
-        return reader.option("pathGlobFilter", files)
-
-    @staticmethod
-    def _labelled(rows: DataFrame) -> DataFrame:
+    def _load(self, file_format: str, columns: str) -> DataFrame:
+        schema = f"{columns}, run_id string, format string"
+        rows = self.spark.read.load(self.folder.path, file_format, schema, pathGlobFilter=f"*.{file_format}")
         return rows.fillna("", "run_id").drop("format")

@@ -72,26 +72,26 @@ class Folder:
         if not self._file_system.rename(draft._location, (self / name)._location):
             raise OSError(f"Could not write {name} in {self.path}.")
 
-    def is_claimed(self) -> bool:
-        """Whether this library set the folder up."""
-        return (self / OWNER_MARKER).exists()
-
-    def description(self) -> str:
-        """The text that the folder was claimed with."""
+    def purpose(self) -> str:
+        """What the folder was claimed for."""
         text = self.read_note(OWNER_MARKER)
         if text is None:
             raise FileNotFoundError(f"{self.path} is not a playtally table.")
         return text
 
-    def claim(self, description: str = "") -> Folder:
-        """Set the folder up for this library, unless that has been done before.
+    def claim(self, purpose: str) -> Folder:
+        """Set the folder up for one purpose, unless that has been done before.
 
-        Tables replace their own rows, so a folder that already holds other files is refused.
+        Tables replace their own rows. So that they can never replace anything else, a folder that
+        holds other files or serves another purpose is refused.
         """
-        if not self.is_claimed():
+        claimed_for = self.read_note(OWNER_MARKER)
+        if claimed_for is None:
             if any(not name.startswith(f".{OWNER_MARKER}") for name in self.names()):
                 raise FileExistsError(f"{self.path} holds files that playtally did not write.")
-            self.write_note(OWNER_MARKER, description)
+            self.write_note(OWNER_MARKER, purpose)
+        elif claimed_for != purpose:
+            raise FileExistsError(f"{self.path} is in use for {claimed_for}, not for {purpose}.")
         return self
 
     def _new_child(self, prefix: str) -> Folder:

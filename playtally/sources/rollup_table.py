@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.rollups import Rollup
+from playtally.operators.rollups import ROLLUPS, Rollup
 from playtally.schema import STORED_EVENT
 from playtally.sources.folder import Folder, file_name_for
 from playtally.sources.stored import StoredTable, no_rows, partitions_of
@@ -22,7 +22,7 @@ class RollupTable:
 
     def __init__(self, folder: Folder, rollup: Rollup):
         self.spark = folder.spark
-        self.folder = folder.claim()
+        self.folder = folder.claim(rollup.name)
         self.rollup = rollup
         self._rows = StoredTable(folder / "rows", rollup.partition_by, rollup.keys)
         self._members = StoredTable(folder / "members", [*rollup.partition_by, "load_id"])
@@ -31,6 +31,14 @@ class RollupTable:
         nothing = rollup.inputs(no_rows(self.spark, STORED_EVENT))
         self._rows.create(rollup.merge(rollup.summarize(nothing)).schema)
 
+    @classmethod
+    def open(cls, folder: Folder) -> "RollupTable":
+        """An existing table of one of the library's own rollups."""
+        rollup = ROLLUPS.get(folder.purpose())
+        if rollup is None:
+            raise ValueError(f"{folder.path} is not a rollup.")
+        return cls(folder, rollup)
+
     def read(self) -> DataFrame:
         """The stored rows, with their states."""
         return self._rows.read()

@@ -16,6 +16,8 @@ from playtally.functions.numbers import all_of
 from playtally.session import new_id
 from playtally.sources.folder import Folder
 
+_SCHEMA_NOTE = "_SCHEMA"
+
 
 class StoredTable:
     """A table in a folder of its own, which also records the table's schema."""
@@ -35,12 +37,20 @@ class StoredTable:
 
     def create(self, schema: T.StructType) -> None:
         """Set up an empty table. An existing one is left as it is."""
-        self.folder.claim(schema.json())
+        self.folder.claim(f"a table by {', '.join(self.partition_by)}")
+        if not self.exists():
+            self.folder.write_note(_SCHEMA_NOTE, schema.json())
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return (self.folder / _SCHEMA_NOTE).exists()
 
     @cached_property
     def schema(self) -> T.StructType:
         """The schema that the table was created with."""
-        return T.StructType.fromJson(json.loads(self.folder.description()))
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table in {self.folder.path}.")
+        return T.StructType.fromJson(json.loads(self.folder.read_note(_SCHEMA_NOTE)))
 
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
@@ -72,7 +82,7 @@ class StoredTable:
 
     def delete_run(self, run_id: str) -> None:
         """Take out every row of one run, if there are any."""
-        if self.folder.is_claimed() and self._has_run(run_id):
+        if self.exists() and self._has_run(run_id):
             self._insert_overwrite(run_id, no_rows(self.spark, self.schema))
 
     def _files(self) -> DataFrame:

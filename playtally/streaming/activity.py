@@ -19,9 +19,7 @@ class ActivityLog:
     """
 
     def __init__(self, folder: Folder, idle_minutes: int = IDLE_MINUTES):
-        self.folder = folder.claim(str(idle_minutes))
-        if folder.description() != str(idle_minutes):
-            raise ValueError(f"{folder.path} was built for pauses of {folder.description()} minutes.")
+        self.folder = folder.claim(f"activity with pauses of {idle_minutes} minutes")
         self.idle_minutes = idle_minutes
         self._fragments = StoredTable(folder / "fragments", ["run_id", "load_id"], ["user_id", "slot"])
         self._fragments.create(self._of_load(no_rows(folder.spark, STORED_EVENT), "").schema)

@@ -32,7 +32,7 @@ def replay(path: str, schema: T.StructType, pieces: Folder, batches: int = 3) ->
     table = spark.read.schema(schema).parquet(path)
     files = len(table.inputFiles())
     if files < batches:
-        path, files = (pieces.claim() / "files").path, batches
+        path, files = (pieces.claim(f"pieces of {path}") / "files").path, batches
         if pieces.read_note(_CUT) is None:
             table.repartition(files).write.parquet(path, mode="overwrite")
             pieces.write_note(_CUT)
