@@ -7,35 +7,35 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally import adhoc
 from playtally.operators.dashboards import DASHBOARDS
 from playtally.operators.filters import EventFilter
-from playtally.operators.rollups import ROLLUPS
+from playtally.operators.rollups import ROLLUPS, estimates
 from playtally.operators.runs import run_sizes
 from playtally.plans.catalog import jobs
 from playtally.schema import STORED_EVENT
-from playtally.session import build_session, new_id
-from playtally.sources.datasets import publish
+from playtally.session import build_session
+from playtally.sources.datasets import dataset_path, publish
 from playtally.sources.event_table import EventTable, compact
-from playtally.sources.export import RunExport
+from playtally.sources.export import FORMATS, RunExport
 from playtally.sources.folder import Folder
 from playtally.sources.inbox import FolderInbox
-from playtally.sources.loader import REFUSALS, LoadRequest
+from playtally.sources.loader import LoadRequest
 from playtally.sources.rollup_table import RollupTable
-from playtally.sources.workspaces import team_names, team_table
-from playtally.streaming.arrivals import watch
+from playtally.sources.store import Store
+from playtally.sources.workspaces import TEAM_COUNT, team_names, team_table
+from playtally.streaming.arrivals import watch, watch_lines
+from playtally.streaming.ingest import LineIngest
 from playtally.streaming.rollups import maintain
 
 Options = argparse.Namespace
 
 
-def _table(spark: SparkSession, options: Options) -> EventTable:
-    return EventTable(Folder(spark, options.table))
-
-
-def _show(rows: DataFrame, options: Options) -> None:
-    rows.show(options.rows, truncate=False)
+def _existing_table(spark: SparkSession, options: Options) -> EventTable:
+    return EventTable.open(Folder(spark, options.table))
 
 
 def _selected_events(spark: SparkSession, options: Options) -> DataFrame:
@@ -48,62 +48,114 @@ def _selected_events(spark: SparkSession, options: Options) -> DataFrame:
         variants=dict(options.variant),
         sources=options.source,
     )
-    return selection.apply(_table(spark, options).read())
+    return selection.apply(_existing_table(spark, options).read())
+
+
+def _show(rows: DataFrame, options: Options) -> None:
+    rows.show(options.rows, truncate=False)
+
+
+def _show_runs(table: EventTable, options: Options) -> None:
+    _show(run_sizes(table.read()).orderBy("run_id"), options)
+
+
+def _publish(folder: Folder, datasets: dict[str, DataFrame]) -> DataFrame:
+    first, *_ = publish(folder, datasets).values()
+    for name in datasets:
+        print(f"{name}: {dataset_path(folder, name)}")
+    return first
+
+
+def _job_arguments(job: Callable, options: Options) -> dict:
+    """The ``--set`` values, each converted to the type of its parameter's default."""
+    parameters = inspect.signature(job).parameters
+    arguments = {"output": options.output} if "output" in parameters else {}
+    for name, text in options.set:
+        default = parameters[name].default if name in parameters else None
+        if not isinstance(default, str | int | tuple):
+            raise ValueError(f"{job.__name__} has no setting {name}.")
+        arguments[name] = tuple(text.split(",")) if isinstance(default, tuple) else type(default)(text)
+    return arguments
 
 
 def run_job(spark: SparkSession, options: Options) -> None:
     """Run a job on a folder of tables."""
     job = jobs()[options.job]
-    stores_tables = "output" in inspect.signature(job).parameters
-    result = job(spark, options.data, options.output) if stores_tables else job(spark, options.data)
+    result = job(spark, options.data, **_job_arguments(job, options))
     if options.output:
-        result = publish(Folder(spark, options.output) / "results", {options.job: result})[options.job]
+        result = _publish(Folder(spark, options.output) / "results", {options.job: result})
     _show(result, options)
 
 
-def show_runs(spark: SparkSession, options: Options) -> None:
+def run_sql(spark: SparkSession, options: Options) -> None:
+    """Query the views events, players and player_variants with Spark SQL."""
+    adhoc.register(_selected_events(spark, options))
+    _show(spark.sql(options.query), options)
+
+
+def list_runs(spark: SparkSession, options: Options) -> None:
     """Show the events and users of every run in an event table."""
-    _show(run_sizes(_table(spark, options).read()).orderBy("run_id"), options)
+    _show_runs(_existing_table(spark, options), options)
 
 
 def load(spark: SparkSession, options: Options) -> None:
     """Load a .jsonl.gz or .parquet file into an event table."""
     parent, slash, name = options.file.rstrip("/").rpartition("/")
-    inbox = FolderInbox(Folder(spark, parent if slash else "."))
-    request = LoadRequest(name, options.run_id, options.replace)
-    status = request.apply(inbox, _table(spark, options), options.load_id or new_id())
-    if status in REFUSALS:
+    inbox, table = FolderInbox(Folder(spark, parent if slash else ".")), EventTable(Folder(spark, options.table))
+    status = LoadRequest(name, options.run_id, options.replace).apply(inbox, table, options.load_id)
+    if status.is_refusal:
         raise ValueError(f"{options.file} was not loaded: {status.replace('_', ' ')}.")
-    show_runs(spark, options)
+    _show_runs(table, options)
+
+
+def ingest(spark: SparkSession, options: Options) -> None:
+    """Stream the JSON-lines files that arrive in a folder per run into an event table."""
+    lines = LineIngest(EventTable(Folder(spark, options.table)))
+    arriving = watch_lines(spark, options.arrivals, options.files_per_batch)
+    lines.maintain(arriving, options.interval).awaitTermination()
+    _show(lines.account().orderBy("run_id"), options)
 
 
 def delete_run(spark: SparkSession, options: Options) -> None:
-    """Delete a run from an event table and from rollups of it."""
-    rollups = [RollupTable.open(Folder(spark, path)) for path in options.rollup]
-    for table in (_table(spark, options), *rollups):
-        table.delete_run(options.run_id)
-    show_runs(spark, options)
+    """Delete a run from an event table."""
+    table = _existing_table(spark, options)
+    table.delete_run(options.run_id)
+    _show_runs(table, options)
+
+
+def list_leftovers(spark: SparkSession, options: Options) -> None:
+    """List the folders that a table no longer uses, for its owner to remove."""
+    for path in Store.open(Folder(spark, options.table)).leftovers():
+        print(path)
 
 
 def compact_table(spark: SparkSession, options: Options) -> None:
     """Copy an event table into a new one that holds each event once."""
     target = EventTable(Folder(spark, options.output))
-    compact(_table(spark, options).read(), target)
-    _show(run_sizes(target.read()).orderBy("run_id"), options)
+    compact(_existing_table(spark, options).read(), target)
+    _show_runs(target, options)
 
 
 def refresh_dashboard(spark: SparkSession, options: Options) -> None:
     """Refresh a dashboard's datasets from an event table."""
     datasets = DASHBOARDS[options.dashboard](_selected_events(spark, options))
-    headline, *_ = publish(Folder(spark, options.output), datasets).values()
-    _show(headline, options)
+    _show(_publish(Folder(spark, options.output), datasets), options)
 
 
 def export_runs(spark: SparkSession, options: Options) -> None:
     """Export runs as JSON lines and Parquet, and check the files against their metadata."""
-    export = RunExport(Folder(spark, options.output))
-    export.write(_selected_events(spark, options))
+    formats = [options.format] if options.format else FORMATS
+    events, parent = _selected_events(spark, options), Folder(spark, options.output)
+    export = RunExport.write(events, parent, formats, gzip=not options.uncompressed)
     _show(export.verified_counters().where("stat = 'total_events'").drop("item"), options)
+    print(export.folder.path)
+
+
+def refresh_rollup(spark: SparkSession, options: Options) -> None:
+    """Bring a rollup up to date with an event table, reading only what is new."""
+    table = RollupTable(Folder(spark, options.output), ROLLUPS[options.rollup])
+    table.follow(_existing_table(spark, options))
+    _show(estimates(table.rollup, table.read()), options)
 
 
 def stream_rollup(spark: SparkSession, options: Options) -> None:
@@ -111,7 +163,7 @@ def stream_rollup(spark: SparkSession, options: Options) -> None:
     table = RollupTable(Folder(spark, options.output), ROLLUPS[options.rollup])
     arriving = watch(spark, options.arrivals, STORED_EVENT, options.files_per_batch)
     maintain(table, arriving, options.interval).awaitTermination()
-    print(f"{options.output} holds {table.read().count()} rows.")
+    _show(estimates(table.rollup, table.read()), options)
 
 
 def set_up_teams(spark: SparkSession, options: Options) -> None:
@@ -129,6 +181,11 @@ def _add_filters(parser: argparse.ArgumentParser) -> None:
         filters.add_argument(flag, type=date.fromisoformat, metavar="YYYY-MM-DD")
 
 
+def _add_pacing(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--interval", help="keep polling, for instance every '5 minutes'")
+    parser.add_argument("--files-per-batch", type=int)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The command line, with each command's function as its ``action``."""
     parser = argparse.ArgumentParser(prog="playtally", description=__doc__)
@@ -146,28 +203,37 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("run", run_job, "--data")
     sub.add_argument("job", choices=jobs(), metavar="JOB")
     sub.add_argument("--output", help="keep the result and the job's tables in this folder")
+    sub.add_argument("--set", action="append", default=[], nargs=2, metavar=("PARAMETER", "VALUE"))
+
+    sub = command("sql", run_sql, "--table")
+    sub.add_argument("query")
+    _add_filters(sub)
 
     sub = command("load", load, "--table", "--run-id")
     sub.add_argument("file")
     sub.add_argument("--replace", action="store_true", help="replace the run's rows")
     sub.add_argument("--load-id", help="a name under which repeating this load does not double it")
 
-    sub = command("delete-run", delete_run, "--table", "--run-id")
-    sub.add_argument("--rollup", action="append", default=[], help="the folder of a rollup")
-
     sub = command("dashboard", refresh_dashboard, "--table", "--output")
     sub.add_argument("dashboard", choices=DASHBOARDS)
     _add_filters(sub)
 
+    sub = command("export", export_runs, "--table", "--output")
+    sub.add_argument("--format", choices=FORMATS, help="write only this format")
+    sub.add_argument("--uncompressed", action="store_true", help="do not gzip the JSON lines")
+    _add_filters(sub)
+
     sub = command("stream", stream_rollup, "--arrivals", "--output")
     sub.add_argument("rollup", choices=ROLLUPS)
-    sub.add_argument("--interval", help="keep polling, for instance every '5 minutes'")
-    sub.add_argument("--files-per-batch", type=int)
+    _add_pacing(sub)
 
-    _add_filters(command("export", export_runs, "--table", "--output"))
-    command("runs", show_runs, "--table")
+    _add_pacing(command("ingest", ingest, "--arrivals", "--table"))
+    command("rollup", refresh_rollup, "--table", "--output").add_argument("rollup", choices=ROLLUPS)
+    command("runs", list_runs, "--table")
+    command("delete-run", delete_run, "--table", "--run-id")
     command("compact", compact_table, "--table", "--output")
-    command("teams", set_up_teams, "--output").add_argument("--count", type=int, default=13)
+    command("leftovers", list_leftovers, "--table")
+    command("teams", set_up_teams, "--output").add_argument("--count", type=int, default=TEAM_COUNT)
     return parser
 
 
@@ -176,13 +242,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in jobs().items():
-            print(f"{name:28}{job.__doc__.splitlines()[0]}")
+            print(f"{name:30}{job.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
     try:
         options.action(SparkSession.getActiveSession() or build_session(), options)
-    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as refusal:
         print(f"playtally: {refusal}", file=sys.stderr)
         return 1
     return 0

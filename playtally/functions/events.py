@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playtally.functions import payload
-from playtally.functions.json_values import members, parse_object, text_value
+from playtally.functions.json_values import parse_object, text_value
 from playtally.schema import struct_of
 
 
@@ -25,7 +25,12 @@ def is_purchase() -> Column:
 
 def is_first_session() -> Column:
     """Whether the event opens a session that the client calls the player's first."""
-    return is_session() & payload.field("is_first_session", payload.FLAG_OR_FALSE)
+    return is_session() & payload.flag("is_first_session")
+
+
+def claimed_source() -> Column:
+    """The traffic source named by a first session, empty if unreadable; null on other events."""
+    return F.when(is_first_session(), payload.field("install_source", payload.TEXT_OR_EMPTY))
 
 
 def session_age() -> Column:
@@ -43,21 +48,7 @@ def event_month() -> Column:
     return F.year("event_date") * 100 + F.month("event_date")
 
 
-def variants() -> Column:
-    """The event's experiments, as an array of (``test_name``, ``variant``).
-
-    Only non-empty text in ``ab_tests`` assigns a variant.
-    """
-    pairs = F.transform(
-        F.map_entries(members(F.col("ab_tests"))),
-        lambda entry: F.struct(
-            entry["key"].alias("test_name"), text_value(entry["value"]).alias("variant")
-        ),
-    )
-    return F.filter(pairs, lambda pair: pair["variant"] != "")
-
-
 def variant_of(test_name: str) -> Column:
-    """The event's variant in one experiment, null if it has none."""
+    """The event's variant in one experiment, null unless ``ab_tests`` gives it non-empty text."""
     parsed = parse_object(F.col("ab_tests"), struct_of(**{test_name: payload.TEXT.parsed_as}))
     return F.nullif(text_value(parsed[test_name]), F.lit(""))

@@ -4,16 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-def _bracketed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+# JSON types by the name that Spark gives a variant's type. Whole numbers beyond 64 bits become
+# decimals, and every type that is not listed is a number with a fraction or an exponent.
+_JSON_TYPES = {
+    "BIGINT": "integer",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+    **{f"DECIMAL({digits},0)": "integer" for digits in range(19, 39)},
+}
 
 
 def is_single_value(text: Column) -> Column:
-    """Whether the text is one complete JSON value with nothing after it; null if it is no JSON."""
-    return F.json_array_length(_bracketed(text)) == 1
+    """True if the text is one complete JSON value with nothing after it, otherwise null."""
+    followed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    return F.from_json(followed, "complete boolean", STRICT_JSON)["complete"]
 
 
 def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
@@ -22,7 +31,8 @@ def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
     ``from_json`` stops reading after the first value. Parsing the text as an array element makes
     it notice whatever follows the object as well.
     """
-    return F.get(F.from_json(_bracketed(text), T.ArrayType(schema), _STRICT), 0)
+    bracketed = F.concat(F.lit("["), text, F.lit("]"))
+    return F.get(F.from_json(bracketed, T.ArrayType(schema), STRICT_JSON), 0)
 
 
 def evaluated_once(parsed: Column) -> Column:
@@ -43,20 +53,7 @@ def text_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def json_type(value: Column, integer: str = "integer") -> Column:
-    """Name a variant's type: string, number, boolean, array, object or null.
-
-    A number written without fraction or exponent gets the name ``integer`` instead.
-    """
-    kind = F.schema_of_variant(value)
-    beyond_bigint = r"^DECIMAL\((19|[23]\d),0\)"
-    return (
-        F.when(kind == "BIGINT", integer)
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.rlike(beyond_bigint), integer)
-        .when(kind.rlike("^(DECIMAL|DOUBLE)"), "number")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .otherwise("null")
-    )
+def json_type(value: Column) -> Column:
+    """Name a variant's type: integer, number, string, boolean, array, object or null."""
+    names = F.str_to_map(F.lit(";".join(map("=".join, _JSON_TYPES.items()))), F.lit(";"), F.lit("="))
+    return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))

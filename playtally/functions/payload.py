@@ -64,6 +64,17 @@ def field(name: str, kind: FieldType) -> Column:
     return kind.convert(_parse({name: kind})[name])
 
 
+def may_hold_true() -> Column:
+    """A cheap test that fails only if no field can be true, not even one spelled with escapes."""
+    text = F.col("event_properties")
+    return text.contains("true") | text.contains("\\u")
+
+
+def flag(name: str) -> Column:
+    """Whether a payload field is true. Most payloads in which it is not are never parsed."""
+    return F.when(may_hold_true(), field(name, FLAG_OR_FALSE)).otherwise(False)
+
+
 def with_fields(events: DataFrame, only: Column | None = None, /, **fields: FieldType) -> DataFrame:
     """Add a column for each named payload field, parsing every payload a single time.
 

@@ -1,16 +1,19 @@
-"""Planning user acquisition: how uncertain the plan's revenue is, and where to move its budget."""
+"""Planning user acquisition: the plan's range of revenue, payback times, and where to move the budget."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.hashing import uniform_draw
 from playtally.functions.numbers import holds, or_zero, ratio, sum_if
-from playtally.operators.forecasts import valued_cohort_days
+from playtally.operators.forecasts import ltv_curve, valued_cohort_days
 from playtally.operators.fraud import install_batches
 from playtally.operators.log import for_each_setting
 from playtally.operators.players import installed_players
 from playtally.operators.retention import COHORT, has_come
 from playtally.operators.traffic import SOURCE, acquisition_cost
+from playtally.session import checkpointed
 
 # How far a source's installs and its players' value may turn out from the plan, as factors.
 VOLUME_RANGE = (0.7, 1.3)
@@ -18,6 +21,10 @@ VALUE_RANGE = (0.5, 1.5)
 
 SCENARIOS_PER_BLOCK = 5_000
 
+# Outcomes are counted in whole steps of this share of the base. That bounds the number of values
+# from which percentiles are read, and makes their sum independent of its order.
+OUTCOME_STEP = 0.0002
+
 
 def planned_installs(install_plan: DataFrame) -> DataFrame:
     """The ``planned_installs`` of each source over the whole plan."""
@@ -40,35 +47,61 @@ def monte_carlo_revenue(
         .agg(ratio(F.sum("spend"), F.count("*")).alias("per_player"))
         .join(planned_installs(install_plan), "install_source", "left")
         .withColumn("base", F.col("per_player") * F.col("planned_installs"))
-        .withColumn("source", F.when(F.col("base") != 0, F.struct("install_source", "base")))
+        .withColumn("key", F.xxhash64(F.lit(seed), *SOURCE))
+        .withColumn("source", F.when(F.col("base") != 0, F.struct("key", "base")))
         .groupBy("run_id")
         .agg(F.sort_array(F.collect_list("source")).alias("sources"))
     )
 
-    def add_drawn(total: Column, source: Column) -> Column:
-        identity = (F.lit(seed), F.col("run_id"), source["install_source"], F.col("scenario"))
+    def summed(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("sources", F.lit(0.0), lambda total, source: total + term(source))
+
+    def drawn(source: Column) -> Column:
+        identity = (source["key"], F.col("scenario"))
         volume = uniform_draw(*VOLUME_RANGE, *identity, F.lit("volume"))
         value = uniform_draw(*VALUE_RANGE, *identity, F.lit("value"))
-        return total + source["base"] * volume * value
+        return source["base"] * volume * value
 
-    base = F.aggregate("sources", F.lit(0.0), lambda total, source: total + source["base"])
+    step = F.col("step")
     blocks = F.sequence(F.lit(0), F.lit(scenarios - 1), F.lit(SCENARIOS_PER_BLOCK))
     block_end = F.least(F.col("block") + SCENARIOS_PER_BLOCK, F.lit(scenarios)) - 1
     outcomes = (
-        bases.select("*", base.alias("base_revenue"), F.explode(blocks).alias("block"))
+        bases.withColumn("base_revenue", summed(lambda source: source["base"]))
+        .withColumn("step", summed(lambda source: F.abs(source["base"])) * OUTCOME_STEP)
+        .withColumn("block", F.explode(blocks))
         .repartition(events.sparkSession.sparkContext.defaultParallelism, "run_id", "block")
         .withColumn("scenario", F.explode(F.sequence("block", block_end)))
-        .withColumn("revenue", F.aggregate("sources", F.lit(0.0), add_drawn))
+        .withColumn("steps", or_zero(F.rint(ratio(summed(drawn), step))))
     )
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    found = F.percentile("steps", list(quantiles.values()))
+    return (
+        outcomes.groupBy("run_id", "base_revenue", step)
+        .agg(
+            (F.avg("steps") * step).alias("mean_revenue"),
+            *[(found[place] * step).alias(name) for place, name in enumerate(quantiles)],
+        )
+        .drop("step")
+    )
+
+
+def channel_payback(events: DataFrame, channel_costs: DataFrame) -> DataFrame:
+    """The day of life on which each source's players have earned back what they cost.
+
+    ``payback_day`` is null for a source without a price, and for one that has not paid back within
+    the ``observed_days``.
+    """
+    repaid = F.col("ltv") >= F.col("cac_usd")
     return (
-        outcomes.groupBy("run_id", "base_revenue")
+        ltv_curve(events, by=["install_source"])
+        .join(channel_costs, "install_source", "left")
+        .groupBy(*SOURCE, "cac_usd")
         .agg(
-            F.avg(F.col("revenue").cast("decimal(24,6)")).cast("double").alias("mean_revenue"),
-            F.percentile("revenue", list(quantiles.values())).alias("quantiles"),
+            F.max("eligible").alias("installs"),
+            F.max("day_n").alias("observed_days"),
+            F.max_by("ltv", "day_n").alias("ltv"),
+            F.min(F.when(repaid, F.col("day_n"))).alias("payback_day"),
         )
-        .withColumns({name: F.col("quantiles")[n] for n, name in enumerate(quantiles)})
-        .drop("quantiles")
     )
 
 
@@ -120,6 +153,7 @@ def budget_plan(
     The total stays as planned unless no sound channel is left. Channels that are free, have no
     price or were never seen in the run keep their plan.
     """
+    values = checkpointed(values)
     priced = planned_installs(install_plan).join(channel_costs, "install_source", "full")
     channels = (
         for_each_setting(values.select("run_id").distinct(), priced)

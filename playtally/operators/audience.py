@@ -13,6 +13,9 @@ from playtally.schema import PLAYER
 # Calendar days covered by daily, weekly and monthly active users.
 AUDIENCE_SPANS = {"dau": 1, "wau": 7, "mau": 30}
 
+# A player who stays away for longer counts as churned.
+MAX_IDLE_DAYS = 14
+
 # Parts of the UTC day (first hour, hour after the last) and the share of sessions expected in each.
 DAY_PARTS = (
     (0, 7, 0.05),
@@ -83,7 +86,7 @@ def rolling_audience(events: DataFrame) -> DataFrame:
     )
 
 
-def churn_labels(events: DataFrame, max_idle_days: int = 14) -> DataFrame:
+def churn_labels(events: DataFrame, max_idle_days: int = MAX_IDLE_DAYS) -> DataFrame:
     """Mark players whose last session lies more than ``max_idle_days`` before their run's end."""
     players = (
         events.where(is_session())

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.events import variants
 from playtally.functions.hashing import md5_remainder
+from playtally.functions.json_values import members, text_value
 from playtally.functions.numbers import ratio, sum_if
-from playtally.operators.experiments.groups import exposure_counts, per_test
-from playtally.operators.log import for_each_setting
+from playtally.operators.experiments.groups import exposure_counts, per_player_and_test
+from playtally.operators.log import events_of, for_each_setting
 from playtally.schema import PLAYER
 
 BUCKETS = 10_000
@@ -49,12 +49,11 @@ def assignment_check(
     events: DataFrame, run_settings: DataFrame, ab_variants: DataFrame
 ) -> DataFrame:
     """Every player's rightful variants, and how many distinct events were logged under another."""
-    texts = exposure_counts(events).withColumn("logged", variants())
-    in_this_test = F.filter("logged", lambda pair: pair["test_name"] == F.col("test_name"))
+    texts = exposure_counts(events).repartition(*PLAYER).withColumn("logged", members(F.col("ab_tests")))
     logged = F.col("logged_variant")
     return (
         assign(texts, run_settings, ab_variants)
-        .withColumn("logged_variant", F.get(in_this_test, 0)["variant"])
+        .withColumn("logged_variant", F.nullif(text_value(F.col("logged")[F.col("test_name")]), F.lit("")))
         .groupBy(*PLAYER, "test_name", "bucket", "variant")
         .agg(
             sum_if(logged.isNotNull(), "events").alias("logged_events"),
@@ -63,12 +62,12 @@ def assignment_check(
     )
 
 
-def sticky_audit(events: DataFrame, ab_variants: DataFrame) -> DataFrame:
-    """Players who changed variant or entered a test too young, each event counted once."""
+def _violations(tallies: DataFrame, ab_variants: DataFrame) -> DataFrame:
+    """The audit's findings, from ``events`` counted by player, ``ab_tests`` text and age."""
     min_ages = ab_variants.groupBy("test_name").agg(F.max("min_days").alias("min_days"))
     too_young = F.col("days_since_install") < F.col("min_days")
     return (
-        per_test(exposure_counts(events, "days_since_install"))
+        per_player_and_test(tallies)
         .join(min_ages, "test_name", "left")
         .groupBy(*PLAYER, "test_name", "variant")
         .agg(F.sum("events").alias("events"), sum_if(too_young, "events").alias("early_events"))
@@ -80,3 +79,16 @@ def sticky_audit(events: DataFrame, ab_variants: DataFrame) -> DataFrame:
         )
         .where((F.size("variants") > 1) | (F.col("early_events") > 0))
     )
+
+
+def sticky_audit(events: DataFrame, ab_variants: DataFrame) -> DataFrame:
+    """Players who changed variant or entered a test too young, each event counted once.
+
+    Copies cannot change who is found. So a first pass ignores them, and only the events of the few
+    players it finds are shuffled to be counted exactly.
+    """
+    rough = events.groupBy(*PLAYER, "ab_tests").agg(
+        F.min("days_since_install").alias("days_since_install"), F.count("*").alias("events")
+    )
+    theirs = events_of(events, _violations(rough, ab_variants))
+    return _violations(exposure_counts(theirs, "days_since_install"), ab_variants)

@@ -1,6 +1,7 @@
 """The effect of each variant: its size, its significance, and where it differs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,17 @@ from playtally.functions.numbers import ratio
 from playtally.operators.experiments.groups import (
     CONTROL,
     GROUP,
+    LATE_OFFER_TEST,
     TEST,
+    of_veterans,
     player_variants,
+    players_in_test,
+    with_earnings,
     with_outcomes,
 )
+from playtally.operators.monetization import AD_VIEW_USD
 from playtally.operators.players import installed_players, paid, retained
+from playtally.operators.traffic import ORGANIC
 from playtally.schema import PLAYER
 
 # Standard normal quantiles: the customary 95% interval, two-sided 5% significance, and 80% power.
@@ -35,17 +42,11 @@ def _of_control(value: Column, variant: str, *peers: str) -> Column:
     return F.max(F.when(F.col(variant) == CONTROL, value)).over(Window.partitionBy(*peers))
 
 
-def group_moments(events: DataFrame) -> DataFrame:
-    """``users``, ``mean`` and population ``variance`` per variant and per-player ``metric``.
+def moments_of(players: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
+    """``users``, ``mean`` and population ``variance`` per variant and ``metric``.
 
-    The metrics are ``d1`` and ``d7`` retention, ``conversion`` and ``revenue``.
+    ``players`` has one row for each player and test, on which every metric is a number.
     """
-    metrics = {
-        "d1": retained(1).cast("int"),
-        "d7": retained(7).cast("int"),
-        "conversion": paid().cast("int"),
-        "revenue": F.col("spend"),
-    }
     moments = [
         F.struct(
             F.lit(name).alias("metric"),
@@ -56,15 +57,46 @@ def group_moments(events: DataFrame) -> DataFrame:
         for name, value in metrics.items()
     ]
     return (
-        with_outcomes(player_variants(events), events)
-        .groupBy(*GROUP)
+        players.groupBy(*GROUP)
         .agg(F.count("*").alias("users"), F.array(*moments).alias("moments"))
         .select(*GROUP, "users", F.inline("moments"))
     )
 
 
+def group_moments(events: DataFrame) -> DataFrame:
+    """:func:`moments_of` ``d1`` and ``d7`` retention, ``conversion`` and ``revenue``."""
+    metrics = {
+        "d1": retained(1).cast("int"),
+        "d7": retained(7).cast("int"),
+        "conversion": paid().cast("int"),
+        "revenue": F.col("spend"),
+    }
+    return moments_of(with_outcomes(player_variants(events), events), metrics)
+
+
+def revenue_moments(events: DataFrame, ad_view_usd: Decimal = AD_VIEW_USD) -> DataFrame:
+    """:func:`moments_of` ``ad_views``, ``iap_revenue`` and the ``total_revenue`` from both."""
+    metrics = {
+        "ad_views": F.col("ad_views"),
+        "iap_revenue": F.col("spend"),
+        "total_revenue": F.col("spend") + F.col("ad_views") * F.lit(ad_view_usd),
+    }
+    return moments_of(with_earnings(player_variants(events), events), metrics)
+
+
+def veteran_moments(events: DataFrame, test_name: str = LATE_OFFER_TEST) -> DataFrame:
+    """:func:`moments_of` ``d60`` retention, ``conversion`` and ``revenue`` in the veterans' test.
+
+    What players did before the offer could reach them is left out, as it would only add noise.
+    """
+    later = of_veterans(events)
+    players = players_in_test(later, test_name).withColumn("test_name", F.lit(test_name))
+    metrics = {"d60": retained(60).cast("int"), "conversion": paid().cast("int"), "revenue": F.col("spend")}
+    return moments_of(with_outcomes(players, later), metrics)
+
+
 def significance(moments: DataFrame) -> DataFrame:
-    """From :func:`group_moments`, each difference from control with a 95% interval and a t-test.
+    """From :func:`moments_of`, each difference from control with a 95% interval and a t-test.
 
     The t-test pools the variances. Groups of fewer than two players are left out.
     """
@@ -119,7 +151,7 @@ def power_analysis(moments: DataFrame, lifts_pct: Sequence[int] = (5, 10, 25)) -
 
 def segment_effect(events: DataFrame) -> DataFrame:
     """Each variant's retention and its difference from control, for organic and paid installs."""
-    segment = F.when(F.col("install_source") == "organic", "organic").otherwise("paid")
+    segment = F.when(F.col("install_source") == ORGANIC, ORGANIC).otherwise("paid")
     days = (1, 7)
     rates = (
         player_variants(events)

@@ -7,7 +7,8 @@ reduced to a player's distinct texts first, and only those are parsed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.events import named, variants
+from playtally.functions.events import named, variant_of
+from playtally.functions.json_values import evaluated_once, members, text_value
 from playtally.operators.log import once
 from playtally.operators.players import all_players
 from playtally.schema import PLAYER
@@ -16,15 +17,44 @@ CONTROL = "control"
 TEST = ("run_id", "test_name")
 GROUP = (*TEST, "variant")
 
+# The experiments that have a readout of their own.
+ONBOARDING_TEST = "onboarding_length"
+STARTER_PRICE_TEST = "starter_pack_price"
+LATE_OFFER_TEST = "late_game_offer"
+
+VETERAN_AGE = 30
+
 
 def per_test(rows: DataFrame) -> DataFrame:
-    """Replace ``ab_tests`` by one row for each ``test_name`` and ``variant`` in it."""
-    return rows.select("*", F.inline(variants())).drop("ab_tests")
+    """Replace ``ab_tests`` by one row for each ``test_name`` and ``variant`` in it.
+
+    Only non-empty text assigns a variant.
+    """
+    return (
+        rows.select("*", F.explode(members(F.col("ab_tests"))).alias("test_name", "variant"))
+        .withColumn("variant", text_value(F.col("variant")))
+        .where(F.col("variant") != "")
+        .drop("ab_tests")
+    )
+
+
+def per_player_and_test(texts: DataFrame) -> DataFrame:
+    """Like :func:`per_test` for a few rows per player, which are brought together beforehand.
+
+    Later steps by player then need not shuffle the multiplied rows.
+    """
+    return per_test(texts.repartition(*PLAYER))
 
 
 def exposures(events: DataFrame) -> DataFrame:
     """Every test and variant that a player was seen in. A pair can come more than once."""
-    return per_test(events.select(*PLAYER, "ab_tests").distinct())
+    return per_player_and_test(events.select(*PLAYER, "ab_tests").distinct())
+
+
+def exposures_to(events: DataFrame, test_name: str) -> DataFrame:
+    """Like :func:`exposures`, for a single test."""
+    texts = events.select(*PLAYER, "ab_tests").distinct()
+    return texts.select(*PLAYER, evaluated_once(variant_of(test_name)).alias("variant")).dropna()
 
 
 def exposure_counts(events: DataFrame, *columns: str) -> DataFrame:
@@ -47,10 +77,22 @@ def player_variants(events: DataFrame) -> DataFrame:
 
 def players_in_test(events: DataFrame, test_name: str) -> DataFrame:
     """Like :func:`player_variants`, for a single test."""
-    return player_variants(events).where(F.col("test_name") == test_name).drop("test_name")
+    return exposures_to(events, test_name).groupBy(*PLAYER).agg(F.max("variant").alias("variant"))
 
 
-def with_outcomes(members: DataFrame, events: DataFrame) -> DataFrame:
+def with_outcomes(players: DataFrame, events: DataFrame) -> DataFrame:
     """Add each player's ``last_age``, ``purchases`` and ``spend`` in ``events``."""
     played = all_players(events.where(named("session_start", "iap_purchase")))
-    return members.join(played, list(PLAYER), "left").fillna(0, ["purchases", "spend"])
+    return players.join(played, list(PLAYER), "left").fillna(0, ["purchases", "spend"])
+
+
+def with_earnings(players: DataFrame, events: DataFrame) -> DataFrame:
+    """Add each player's ``purchases``, ``spend`` and ``ad_views`` in ``events``, copies included."""
+    ad_views = F.count_if(named("ad_completed")).alias("ad_views")
+    earned = all_players(events.where(named("iap_purchase", "ad_completed")), ad_views)
+    return players.join(earned, list(PLAYER), "left").fillna(0, ["purchases", "spend", "ad_views"])
+
+
+def of_veterans(events: DataFrame) -> DataFrame:
+    """The events of players who were old enough for the veterans' offer at the time."""
+    return events.where(F.col("days_since_install") >= VETERAN_AGE)

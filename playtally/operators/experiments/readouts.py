@@ -10,20 +10,23 @@ from playtally.functions.events import is_purchase, is_session, named
 from playtally.functions.numbers import or_zero, percent, ratio, rounded_ratio, sum_if
 from playtally.operators.experiments.groups import (
     GROUP,
+    LATE_OFFER_TEST,
+    ONBOARDING_TEST,
+    STARTER_PRICE_TEST,
     exposures,
-    per_test,
+    exposures_to,
+    of_veterans,
+    per_player_and_test,
     players_in_test,
+    with_earnings,
     with_outcomes,
 )
 from playtally.operators.log import once
 from playtally.operators.monetization import AD_VIEW_USD
-from playtally.operators.players import all_players, outcomes, paid, retained
+from playtally.operators.players import outcomes, paid, retained
 from playtally.operators.retention import retention_by
 from playtally.schema import PLAYER
 
-ONBOARDING_TEST = "onboarding_length"
-STARTER_PRICE_TEST = "starter_pack_price"
-LATE_OFFER_TEST = "late_game_offer"
 STARTER_PRODUCT = "starter_pack"
 
 
@@ -34,7 +37,7 @@ def variant_retention(events: DataFrame) -> DataFrame:
         .groupBy(*PLAYER, "ab_tests")
         .agg(F.max("days_since_install").alias("days_since_install"))
     )
-    return retention_by(per_test(oldest), GROUP, (1, 7))
+    return retention_by(per_player_and_test(oldest), GROUP, (1, 7))
 
 
 def variant_summary(events: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def variant_summary(events: DataFrame) -> DataFrame:
         F.count_if(named("gacha_summon")).alias("pulls"),
     )
     members = (
-        per_test(texts)
+        per_player_and_test(texts)
         .groupBy(*GROUP, "user_id")
         .agg(
             F.max("last_seen").alias("last_age"),
@@ -75,16 +78,10 @@ def variant_total_revenue(events: DataFrame, ad_view_usd: Decimal = AD_VIEW_USD)
 
     Everything that a variant's members did in the run counts, copies included.
     """
-    earning = all_players(
-        events.where(named("iap_purchase", "ad_completed")),
-        F.count_if(named("ad_completed")).alias("ad_views"),
-    )
     users, payers = F.count("*"), F.count_if(paid())
-    spend, ad_views = or_zero(F.sum("spend")), or_zero(F.sum("ad_views"))
+    spend, ad_views = F.sum("spend"), F.sum("ad_views")
     return (
-        exposures(events)
-        .distinct()
-        .join(earning, list(PLAYER), "left")
+        with_earnings(exposures(events).distinct(), events)
         .groupBy(*GROUP)
         .agg(
             users.alias("total_users"),
@@ -102,8 +99,8 @@ def variant_total_revenue(events: DataFrame, ad_view_usd: Decimal = AD_VIEW_USD)
 
 def late_offer_readout(events: DataFrame, test_name: str = LATE_OFFER_TEST) -> DataFrame:
     """Conversion, revenue and day 60 survival per variant, on what players did from age 30 on."""
-    veterans = events.where(F.col("days_since_install") >= 30)
-    members = exposures(veterans).where(F.col("test_name") == test_name).distinct()
+    veterans = of_veterans(events)
+    members = exposures_to(veterans, test_name).distinct()
     users, payers = F.count("*"), F.count_if(paid())
     return (
         with_outcomes(members, veterans)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.events import is_session, variant_of
 from playtally.functions.numbers import all_of, or_zero
+from playtally.operators.log import events_of
 from playtally.operators.players import installs, outcomes, paid, retained
 from playtally.schema import PLAYER
 
@@ -44,36 +45,39 @@ class EventFilter:
             conditions.append(F.col("event_date") >= self.first_date)
         if self.last_date:
             conditions.append(F.col("event_date") <= self.last_date)
-        conditions += [variant_of(test) == variant for test, variant in self.variants.items()]
         return all_of(conditions)
 
+    def keeps_variants(self) -> Column:
+        """The criterion on ``ab_tests``."""
+        return all_of(variant_of(test) == variant for test, variant in self.variants.items())
+
     def keeps_player(self) -> Column:
         """The criterion on the player's ``install_source``."""
         return _one_of("install_source", self.sources)
 
     def apply(self, events: DataFrame) -> DataFrame:
         """The selected events, ready for any operator."""
-        kept = events.where(self.keeps_event())
+        kept = events.where(self.keeps_event() & self.keeps_variants())
         if not self.sources:
             return kept
-        players = installs(events).where(self.keeps_player())
-        return kept.join(players, list(PLAYER), "left_semi").select(*events.columns)
+        in_runs = events.where(_one_of("run_id", self.runs))
+        return events_of(kept, installs(in_runs).where(self.keeps_player()))
 
 
 def headline_figures(events: DataFrame, filters: Mapping[str, EventFilter]) -> DataFrame:
     """Events, sessions, players, payers and revenue under each named filter, copies included.
 
-    All filters share one pass: a player's rows are first summed by which filters they meet, and
-    only those sums are joined to the player's source and handed to the filters.
+    All filters share one pass: a player's rows are first summed by the plain criteria they meet,
+    and variants and sources are looked at only for those sums.
     """
     meets = [rule.keeps_event().alias(f"meets_{n}") for n, rule in enumerate(filters.values())]
     matching = [
-        F.when(F.col(f"meets_{n}") & rule.keeps_player(), name)
+        F.when(F.col(f"meets_{n}") & rule.keeps_variants() & rule.keeps_player(), name)
         for n, (name, rule) in enumerate(filters.items())
     ]
     sums = [F.sum(name).alias(name) for name in ("events", "sessions", "purchases", "spend")]
     figures = (
-        events.groupBy(*PLAYER, *meets)
+        events.groupBy(*PLAYER, "ab_tests", *meets)
         .agg(F.count("*").alias("events"), F.count_if(is_session()).alias("sessions"), *outcomes())
         .join(installs(events), list(PLAYER), "left")
         .withColumn("filter_name", F.explode(F.array_compact(F.array(*matching))))

@@ -1,6 +1,6 @@
 """Telling bought bot traffic from real players, and what it does to costs and metrics."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import payload
@@ -8,7 +8,7 @@ from playtally.functions.events import is_purchase, is_session, named
 from playtally.functions.numbers import doubles, percent, ratio, rounded_ratio, sum_if
 from playtally.operators.log import once
 from playtally.operators.players import installed_players, installs, paid, retained
-from playtally.operators.traffic import BATCH, SOURCE, acquisition_cost, scheduled_installs
+from playtally.operators.traffic import BATCH, ORGANIC, SOURCE, acquisition_cost, scheduled_installs
 from playtally.schema import PLAYER
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -105,6 +105,27 @@ def suspected_bots(
     )
 
 
+def bot_share(players: DataFrame, channel_costs: DataFrame) -> DataFrame:
+    """How many of each source's installs are bots, going by :func:`suspected_bots`, and their cost.
+
+    Real people also leave after one short session. The share of suspects among a run's organic
+    installs measures that, so only the suspects beyond it count as ``estimated_bots``.
+    """
+    sources = players.groupBy(*SOURCE).agg(
+        F.count("*").alias("installs"), F.count_if("is_suspect").alias("suspects")
+    )
+    share = F.col("suspect_share")
+    natural = F.max(F.when(F.col("install_source") == ORGANIC, share)).over(Window.partitionBy("run_id"))
+    beyond_natural = F.when(share > natural, share - natural).when(share <= natural, 0.0)
+    return (
+        sources.withColumn("suspect_share", ratio("suspects", "installs"))
+        .withColumn("estimated_bots", F.col("installs") * beyond_natural)
+        .join(channel_costs, "install_source", "left")
+        .withColumn("wasted_usd", acquisition_cost("estimated_bots"))
+        .select(*SOURCE, "installs", "suspects", share, "estimated_bots", "wasted_usd")
+    )
+
+
 def install_batches(events: DataFrame, larger_than: int = 10, below_pct: int = 15) -> DataFrame:
     """Totals for each source's installs of one day.
 

@@ -29,26 +29,33 @@ def users_per_step(events: DataFrame, steps: dict[str, Column]) -> DataFrame:
     )
 
 
-def install_funnel(events: DataFrame) -> DataFrame:
-    """Players who installed, finished the tutorial, summoned and bought, one row per step.
+def funnel_overview(events: DataFrame) -> DataFrame:
+    """Players who installed, finished the tutorial, summoned and bought, in one row per run.
 
     Steps are counted on their own, so a lost event does not hide what a player did later.
     """
-    steps = {
-        "Install": is_first_session(),
-        "Tutorial Complete": named("tutorial_complete"),
-        "First Gacha": named("gacha_summon"),
-        "First Purchase": is_purchase(),
+    later = dict(zip(("tutorial", "gacha", "purchase"), map(named, MILESTONES)))
+    counts = users_per_step(events, {"installs": is_first_session(), **later})
+    return counts.withColumns({f"pct_{step}": percent(step, "installs", 1) for step in later})
+
+
+def install_funnel(events: DataFrame) -> DataFrame:
+    """The :func:`funnel_overview` with one row per step, as funnel charts want it."""
+    labels = {
+        "installs": "Install",
+        "tutorial": "Tutorial Complete",
+        "gacha": "First Gacha",
+        "purchase": "First Purchase",
     }
     rows = [
-        F.struct(F.lit(order).alias("step_order"), F.lit(step).alias("step"), F.col(step).alias("users"))
-        for order, step in enumerate(steps, start=1)
+        F.struct(F.lit(order).alias("step_order"), F.lit(label).alias("step"), F.col(step).alias("users"))
+        for order, (step, label) in enumerate(labels.items(), start=1)
     ]
     return (
-        users_per_step(events, steps)
-        .select("run_id", "Install", F.inline(F.array(*rows)))
-        .withColumn("pct_of_install", percent("users", "Install", 1))
-        .drop("Install")
+        funnel_overview(events)
+        .select("run_id", "installs", F.inline(F.array(*rows)))
+        .withColumn("pct_of_install", percent("users", "installs", 1))
+        .drop("installs")
     )
 
 
@@ -121,7 +128,7 @@ def ordered_funnel(events: DataFrame, milestones: Sequence[str] = MILESTONES) ->
     for order, name in enumerate(milestones, start=2):
         step = step.when(named(name), order)
     relevant = events.where(named(*names))
-    moments = relevant.select(*PLAYER, "event_timestamp", step.alias("step")).dropna().distinct()
+    moments = relevant.select(*PLAYER, "event_timestamp", step.alias("step")).dropna()
 
     series = Series.of(moments, PLAYER, ["event_timestamp", "step"], relevant.select(*PLAYER))
     reached = [f"reached_{order}" for order in range(1, len(names) + 1)]

@@ -8,7 +8,7 @@ from playtally.functions.distributions import chi_square_term
 from playtally.functions.events import named
 from playtally.functions.numbers import holds, or_zero, ratio, sum_if
 from playtally.operators.log import event_series, once
-from playtally.operators.series import position, previous, running_max
+from playtally.operators.series import max_before, position
 
 LEGENDARY = "legendary"
 
@@ -36,15 +36,14 @@ def pity_audit(events: DataFrame) -> DataFrame:
     }
     order = ["event_timestamp", "summon_index", "event_id"]
     legendary = F.col("hero_rarity") == LEGENDARY
-    after = F.col("number") - or_zero("last_legendary")
     summons = (
         event_series(events.where(named("gacha_summon")), fields, order=order)
         .with_running(number=position())
-        .with_running(last_legendary=running_max(F.when(legendary, F.col("number"))))
-        .with_running(previous_count=previous(after))
+        .with_running(last_legendary=max_before(F.when(legendary, F.col("number"))))
         .rows()
     )
-    before = or_zero("previous_count")
+    before = F.col("number") - 1 - or_zero("last_legendary")
+    after = F.when(legendary, 0).otherwise(before + 1)
     counter_ok = (F.col("pity_counter_before") == before) & (F.col("pity_counter_after") == after)
     trigger_ok = F.col("pity_triggered") == (legendary & (before >= SOFT_PITY))
     return summons.select(

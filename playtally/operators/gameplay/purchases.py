@@ -6,11 +6,8 @@ from pyspark.sql import functions as F
 from playtally.functions import payload
 from playtally.functions.events import is_purchase, variant_of
 from playtally.functions.numbers import add_up, holds
-from playtally.operators.experiments.readouts import (
-    STARTER_PRICE_TEST,
-    STARTER_PRODUCT,
-    starter_prices,
-)
+from playtally.operators.experiments.groups import STARTER_PRICE_TEST
+from playtally.operators.experiments.readouts import STARTER_PRODUCT, starter_prices
 from playtally.operators.log import event_series, once
 from playtally.operators.series import position, running_sum
 

@@ -88,6 +88,6 @@ def session_gaps(events: DataFrame) -> DataFrame:
 def timelines(events: DataFrame) -> DataFrame:
     """Each player's events with their ``position`` in time order, for support and debugging."""
     shown = ["event_name", "event_timestamp", "session_id", "days_since_install", "event_properties"]
-    series = Series.of(once(events, "user_id", *shown), PLAYER, TIME_ORDER, events.select(*PLAYER))
+    series = Series.of(events.select(*PLAYER, "event_id", *shown), PLAYER, TIME_ORDER, distinct=True)
     numbered = series.with_running(position=position()).rows()
     return numbered.select(*PLAYER, "event_id", "position", *shown)

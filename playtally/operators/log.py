@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from playtally.functions import payload
 from playtally.operators.series import Series
-from playtally.schema import PLAYER, TIME_ORDER
+from playtally.schema import EVENT_KEY, PLAYER, TIME_ORDER
+from playtally.session import checkpointed
 
+MAX_BROADCAST_PLAYERS = 1_000_000
 MAX_SETTINGS_ROWS = 100_000
 
 
@@ -18,7 +20,7 @@ def once(events: DataFrame, *columns: Column | str) -> DataFrame:
     Copies of an event are equal in every column, so a distinct over the narrow projection removes
     them, and does so before the shuffle wherever they lie together.
     """
-    return events.select("run_id", "event_id", *columns).distinct()
+    return events.select(*EVENT_KEY, *columns).distinct()
 
 
 def event_series(
@@ -35,7 +37,20 @@ def event_series(
     """
     parsed = payload.with_fields(events, **fields).dropna(subset=list(required))
     kept = dict.fromkeys(["event_id", *keys, *order, *fields, *columns])
-    return Series.of(parsed.select(*kept).distinct(), keys, order, sized_by=events.select(*PLAYER))
+    return Series.of(parsed.select(*kept), keys, order, sized_by=events.select(*PLAYER), distinct=True)
+
+
+def events_of(events: DataFrame, players: DataFrame) -> DataFrame:
+    """The events of some players. This runs a job that counts them.
+
+    Few players are broadcast. Many are joined hour by hour, which splits up a busy account.
+    """
+    players = checkpointed(players.select(*PLAYER).distinct())
+    if players.count() <= MAX_BROADCAST_PLAYERS:
+        return events.join(F.broadcast(players), list(PLAYER), "left_semi").select(*events.columns)
+    hourly = events.withColumn("hour", F.date_trunc("hour", "event_timestamp"))
+    hours = hourly.select(*PLAYER, "hour").distinct().join(players, list(PLAYER), "left_semi")
+    return hourly.join(hours, hours.columns, "left_semi").select(*events.columns)
 
 
 def runs(events: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from playtally.functions import payload
 from playtally.functions.events import named, variant_of
 from playtally.functions.numbers import holds, or_zero, sum_if
-from playtally.operators.experiments.groups import CONTROL
-from playtally.operators.experiments.readouts import ONBOARDING_TEST
+from playtally.operators.experiments.groups import CONTROL, ONBOARDING_TEST
 from playtally.operators.log import for_each_setting, once, run_ends
 from playtally.operators.players import installed_players, retained
 from playtally.schema import PLAYER

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions import payload
 from playtally.functions.events import is_first_session, is_purchase, is_session, named, revenue
-from playtally.functions.numbers import doubles, percent, ratio, rounded_ratio, users_if
+from playtally.functions.numbers import doubles, percent, ratio, rounded_ratio
+from playtally.operators.log import run_ends
 from playtally.operators.players import outcomes, paid
 from playtally.operators.retention import COHORT
 
@@ -52,7 +53,7 @@ def daily_revenue(events: DataFrame) -> DataFrame:
 
 def cohort_conversion(events: DataFrame) -> DataFrame:
     """The share of each cohort that pays, and the share with a purchase logged as their first."""
-    first_purchase = is_purchase() & payload.field("is_first_purchase", payload.FLAG_OR_FALSE)
+    first_purchase = is_purchase() & payload.flag("is_first_purchase")
     cohorts = (
         events.groupBy(*COHORT, "user_id")
         .agg(F.bool_or(is_purchase()).alias("paid"), F.bool_or(first_purchase).alias("first"))
@@ -91,13 +92,13 @@ def product_mix(events: DataFrame) -> DataFrame:
 
 def vip_distribution(events: DataFrame) -> DataFrame:
     """Players per VIP level, from the state snapshots of each run's last day."""
-    is_snapshot = named("player_state_snapshot")
-    level = F.when(is_snapshot, F.col("vip_level")).alias("vip_level")
+    ends = run_ends(events).toDF("run_id", "snapshot_date")
+    some_run_ends = F.array_contains(ends.agg(F.collect_set("snapshot_date")).scalar(), F.col("event_date"))
     return (
-        events.groupBy("run_id", "event_date", level)
-        .agg(users_if(is_snapshot).alias("users"))
-        .withColumn("snapshot_date", F.max("event_date").over(Window.partitionBy("run_id")))
-        .where((F.col("event_date") == F.col("snapshot_date")) & F.col("vip_level").isNotNull())
+        events.where(named("player_state_snapshot") & some_run_ends)
+        .groupBy("run_id", "vip_level", F.col("event_date").alias("snapshot_date"))
+        .agg(F.count_distinct("user_id").alias("users"))
+        .join(ends, ends.columns, "left_semi")
         .select("run_id", "vip_level", "snapshot_date", "users")
     )
 

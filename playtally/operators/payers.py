@@ -10,6 +10,7 @@ from playtally.functions.events import is_purchase, revenue
 from playtally.functions.numbers import doubles, percent, ratio
 from playtally.operators.series import Series, position, running_sum
 from playtally.schema import PLAYER
+from playtally.session import checkpointed
 
 # Lifetime spend in dollars from which a payer is a dolphin, and above which they are a whale.
 DOLPHIN_FROM_USD = 10
@@ -21,14 +22,9 @@ def _top_count(payers: Column, pct: Column | int) -> Column:
     return F.call_function("div", payers * pct + 99, F.lit(100))
 
 
-def _by_falling_spend(rows: DataFrame, purchases: DataFrame, *ties: str) -> Series:
+def _by_falling_spend(rows: DataFrame, *ties: str) -> Series:
     """Each run's rows from the largest ``spend`` down, without ranking a run in a single task."""
-    return Series.of(
-        rows.withColumn("minus_spend", -F.col("spend")),
-        ["run_id"],
-        ["minus_spend", *ties],
-        sized_by=purchases.select("run_id"),
-    )
+    return Series.of(rows.withColumn("minus_spend", -F.col("spend")), ["run_id"], ["minus_spend", *ties])
 
 
 def whale_concentration(events: DataFrame, top_pcts: Sequence[int] = (1, 5, 10)) -> DataFrame:
@@ -36,9 +32,9 @@ def whale_concentration(events: DataFrame, top_pcts: Sequence[int] = (1, 5, 10))
 
     Equal spenders are interchangeable here, so only the distinct amounts are put in order.
     """
-    purchases = events.where(is_purchase())
-    amounts = (
-        purchases.groupBy(*PLAYER)
+    amounts = checkpointed(
+        events.where(is_purchase())
+        .groupBy(*PLAYER)
         .agg(F.sum(revenue()).alias("spend"))
         .groupBy("run_id", "spend")
         .agg(F.count("*").alias("payers"))
@@ -47,7 +43,7 @@ def whale_concentration(events: DataFrame, top_pcts: Sequence[int] = (1, 5, 10))
     totals = amounts.groupBy("run_id").agg(
         F.sum(payers).alias("total_payers"), F.sum(payers * F.col("spend")).alias("total_revenue")
     )
-    ranked = _by_falling_spend(amounts, purchases).with_running(reached=running_sum(payers)).rows()
+    ranked = _by_falling_spend(amounts).with_running(reached=running_sum(payers)).rows()
     places_left = F.col("top_payers") - (F.col("reached") - payers)
     taken = F.greatest(F.least(payers, places_left), F.lit(0))
     return (
@@ -61,46 +57,38 @@ def whale_concentration(events: DataFrame, top_pcts: Sequence[int] = (1, 5, 10))
     )
 
 
-def whale_profile(events: DataFrame, top_pct: int = 10) -> DataFrame:
-    """How much, how often and what each run's top payers buy, copies included."""
-    purchases = events.where(is_purchase())
-    priced = payload.with_fields(
-        purchases, product_id=payload.TEXT_OR_EMPTY, price_usd=payload.MONEY_OR_ZERO
+def buying_habits(events: DataFrame) -> DataFrame:
+    """How much, how often and what each payer buys, copies included."""
+    purchases = payload.with_fields(
+        events.where(is_purchase()), product_id=payload.TEXT_OR_EMPTY, price_usd=payload.MONEY_OR_ZERO
     )
-    spenders = (
-        priced.groupBy(*PLAYER, "product_id")
-        .agg(F.sum("price_usd").alias("spend"))
+    return (
+        purchases.groupBy(*PLAYER, "product_id", "event_date", "days_since_install")
+        .agg(F.sum("price_usd").alias("spend"), F.count("*").alias("purchases"))
+        .repartition(*PLAYER)
+        .withColumn("on_product", F.sum("spend").over(Window.partitionBy(*PLAYER, "product_id")))
         .groupBy(*PLAYER)
         .agg(
             F.sum("spend").alias("spend"),
-            F.min_by("product_id", F.struct(-F.col("spend"), "product_id")).alias("top_product"),
+            F.sum("purchases").alias("purchases"),
+            F.count_distinct("event_date").alias("purchase_days"),
+            F.min("days_since_install").alias("first_day"),
+            F.max("days_since_install").alias("last_day"),
+            F.min_by("product_id", F.struct(-F.col("on_product"), "product_id")).alias("top_product"),
         )
     )
-    habits = purchases.groupBy(*PLAYER).agg(
-        F.count("*").alias("purchases"),
-        F.count_distinct("event_date").alias("purchase_days"),
-        F.min("days_since_install").alias("first_day"),
-        F.max("days_since_install").alias("last_day"),
-    )
-    places = purchases.groupBy("run_id").agg(
-        _top_count(F.count_distinct("user_id"), top_pct).alias("places")
-    )
-    ranked = _by_falling_spend(spenders, purchases, "user_id").with_running(spend_rank=position())
+
+
+def whale_profile(events: DataFrame, top_pct: int = 10) -> DataFrame:
+    """The :func:`buying_habits` of each run's top payers, with their ``spend_rank``."""
+    payers = checkpointed(buying_habits(events))
+    places = payers.groupBy("run_id").agg(_top_count(F.count("*"), top_pct).alias("places"))
+    ranked = _by_falling_spend(payers, "user_id").with_running(spend_rank=position()).rows()
     return (
-        ranked.rows()
-        .join(places, "run_id")
+        ranked.join(places, "run_id")
         .where(F.col("spend_rank") <= F.col("places"))
-        .join(habits, list(PLAYER))
-        .select(
-            *PLAYER,
-            "spend_rank",
-            F.col("spend").cast("double"),
-            "purchases",
-            "purchase_days",
-            "first_day",
-            "last_day",
-            "top_product",
-        )
+        .select(*PLAYER, "spend_rank", *payers.drop(*PLAYER).columns)
+        .withColumns(doubles("spend"))
     )
 
 

@@ -51,12 +51,14 @@ def with_install_claim(events: DataFrame, columns: Sequence[str] = INSTALL_COLUM
     """
     parsed = payload.with_fields(
         events,
-        is_session(),
+        is_session() & payload.may_hold_true(),
         is_first_session=payload.FLAG_OR_FALSE,
         install_source=payload.TEXT_OR_EMPTY,
     )
     claim = F.when(F.col("is_first_session"), F.struct(*TIME_ORDER, *columns))
-    return parsed.withColumn("install", claim)
+    # Finding the least claim takes a sort, which need not carry the payloads that have been read.
+    unread = F.when(~is_session(), F.col("event_properties"))
+    return parsed.withColumns({"install": claim, "event_properties": unread})
 
 
 def _per_install(claims: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -10,52 +10,65 @@ from playtally.functions.events import event_month, named, revenue
 from playtally.functions.json_values import json_type, members
 from playtally.functions.numbers import as_column, holds, or_zero, ratio
 from playtally.operators.experiments.groups import per_test
+from playtally.schema import PLAYER
 
 
-def _problem(field_name: Column, problem: Column) -> Column:
-    return F.struct(field_name.alias("field_name"), problem.alias("problem"))
+def _field(name: Column, kind: Column) -> Column:
+    return F.struct(name.alias("name"), kind.alias("type"))
 
 
-def _field_problem(field: Column) -> Column:
-    """What is wrong with a field that is present, or null if nothing is."""
-    listed, found = F.col("listed")[field["name"]], field["type"]
-    fits = found.isin("null", listed) | ((found == "integer") & (listed == "number"))
-    problem = F.when(listed.isNull(), "unexpected").otherwise("wrong_type")
-    return F.when(listed.isNull() | ~fits, _problem(field["name"], problem))
+def _problem(field_name: Column, problem: Column | str) -> Column:
+    return F.struct(field_name.alias("field_name"), F.lit(problem).alias("problem"))
 
 
-def _is_missing(name: Column) -> Column:
-    return ~F.exists("fields", lambda field: (field["name"] == name) & (field["type"] != "null"))
+def _usual_shapes(payload_fields: DataFrame) -> DataFrame:
+    """Each event's sorted ``fields`` when its optional ones are all given, all null or all absent."""
+    name, optional = F.col("field_name"), F.col("optional_fields")
+    given, null = _field(name, F.col("field_type")), _field(name, F.lit("null"))
+    field = F.when(F.col("is_required") | (optional == "given"), given).when(optional == "null", null)
+    return (
+        payload_fields.withColumn("optional_fields", F.explode(F.lit(["given", "null", "absent"])))
+        .groupBy("event_name", optional)
+        .agg(F.sort_array(F.collect_list(field)).alias("fields"))
+    )
+
+
+def _problems() -> Column:
+    """What is wrong with a row's ``fields``, given the event's ``listed`` and ``required`` ones."""
+
+    def misfit(field: Column) -> Column:
+        listed, found = F.col("listed")[field["name"]], field["type"]
+        fits = found.isin("null", listed) | ((found == "integer") & (listed == "number"))
+        problem = F.when(listed.isNull(), "unexpected").otherwise("wrong_type")
+        return F.when(listed.isNull() | ~fits, _problem(field["name"], problem))
+
+    filled = F.filter("fields", lambda field: field["type"] != "null")["name"]
+    missing = F.transform(F.array_except("required", filled), lambda name: _problem(name, "missing"))
+    return (
+        F.when(F.isnull("listed"), F.array(_problem(F.lit(""), "unknown_event")))
+        .when(F.isnull("fields"), F.array(_problem(F.lit(""), "not_an_object")))
+        .otherwise(F.array_union(F.array_compact(F.transform("fields", misfit)), missing))
+    )
 
 
 def payload_violations(events: DataFrame, payload_fields: DataFrame) -> DataFrame:
     """Count the rows that break the event taxonomy, by field and problem, with an example each.
 
     A row is an ``unknown_event``, or ``not_an_object``, or has fields that are ``missing``, of the
-    ``wrong_type`` or ``unexpected``. Types are strict here: a number in quotes is a string. Sound
-    rows are dropped within the scan, so only violations are shuffled.
+    ``wrong_type`` or ``unexpected``. Types are strict here: a number in quotes is a string. Nearly
+    all rows have one of a few sound shapes, and only the others are examined field by field.
     """
     taxonomy = payload_fields.groupBy("event_name").agg(
         F.map_from_entries(F.collect_list(F.struct("field_name", "field_type"))).alias("listed"),
         F.collect_list(F.when(F.col("is_required"), F.col("field_name"))).alias("required"),
     )
-    fields = F.transform(
-        F.map_entries(members(F.col("event_properties"))),
-        lambda entry: F.struct(entry["key"].alias("name"), json_type(entry["value"]).alias("type")),
-    )
-    present = F.array_compact(F.transform("fields", _field_problem))
-    missing = F.transform(
-        F.filter("required", _is_missing), lambda name: _problem(name, F.lit("missing"))
-    )
-    problems = (
-        F.when(F.isnull("listed"), F.array(_problem(F.lit(""), F.lit("unknown_event"))))
-        .when(F.isnull("fields"), F.array(_problem(F.lit(""), F.lit("not_an_object"))))
-        .otherwise(F.array_union(present, missing))
-    )
+    entries = F.map_entries(members(F.col("event_properties")))
+    fields = F.sort_array(F.transform(entries, lambda entry: _field(entry["key"], json_type(entry["value"]))))
     return (
         events.select("run_id", "event_name", "event_id", fields.alias("fields"))
+        .join(_usual_shapes(payload_fields), ["event_name", "fields"], "left_anti")
         .join(taxonomy, "event_name", "left")
-        .select("run_id", "event_name", "event_id", F.inline(problems))
+        .select("run_id", "event_name", "event_id", F.inline(_problems()))
         .groupBy("run_id", "event_name", "field_name", "problem")
         .agg(F.count("*").alias("events"), F.min("event_id").alias("example_event_id"))
     )
@@ -69,18 +82,18 @@ def payload_field_catalog(events: DataFrame) -> DataFrame:
     # A row without fields still yields one entry, so that first entries count the event's rows.
     entries = F.posexplode_outer(members(F.col("event_properties")))
     kind, value = F.col("json_type"), F.col("value")
-    number = F.when(kind == "number", value.cast("double"))
     strings = F.count_distinct(F.when(kind == "string", value.cast("string")))
     all_rows = F.sum("first_entries").over(Window.partitionBy("event_name"))
     return (
         events.select("event_name", entries.alias("place", "field_name", "value"))
-        .withColumn("json_type", json_type(value, integer="number"))
+        .withColumn("json_type", F.replace(json_type(value), F.lit("integer"), F.lit("number")))
+        .withColumn("number", F.when(kind == "number", value.cast("double")))
         .groupBy("event_name", "field_name", "json_type")
         .agg(
             F.count("*").alias("events"),
             F.count_if(~holds(F.col("place") > 0)).alias("first_entries"),
-            F.min(number).alias("min_value"),
-            F.max(number).alias("max_value"),
+            F.min("number").alias("min_value"),
+            F.max("number").alias("max_value"),
             F.when(kind == "string", strings).alias("distinct_strings"),
         )
         .withColumn("first_entries", ratio("events", all_rows))
@@ -89,6 +102,22 @@ def payload_field_catalog(events: DataFrame) -> DataFrame:
     )
 
 
+def event_inventory(events: DataFrame, payload_fields: DataFrame) -> DataFrame:
+    """Every event name of the log or the taxonomy: how often, by how many players and when it occurs.
+
+    Rows of all runs count, copies included. A name that is not ``listed`` is a client bug, and a
+    listed one without events is a feature that nobody has instrumented.
+    """
+    seen = events.groupBy("event_name").agg(
+        F.count("*").alias("events"),
+        F.count_distinct(*PLAYER).alias("players"),
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+    )
+    listed = payload_fields.select("event_name", F.lit(True).alias("listed")).distinct()
+    return listed.join(seen, "event_name", "full").fillna({"listed": False, "events": 0, "players": 0})
+
+
 def copy_inflation(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows and revenue per run and month ``before`` and ``after`` copies were removed."""
     month = event_month().alias("event_month")

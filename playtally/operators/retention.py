@@ -58,6 +58,15 @@ def retention_anomaly(events: DataFrame, larger_than: int = 500, below_pct: int
     )
 
 
+def cohort_day_users(events: DataFrame, last_day: int = MATRIX_DAYS) -> DataFrame:
+    """The cells of the :func:`retention_matrix` that are not 0, one per row, as heat maps want them."""
+    return (
+        events.where(is_session() & F.col("days_since_install").between(0, last_day))
+        .groupBy(*COHORT, F.col("days_since_install").alias("day_n"))
+        .agg(F.count_distinct("user_id").alias("users"))
+    )
+
+
 def retention_matrix(events: DataFrame) -> DataFrame:
     """Cohorts against the users active on each exact day of life, as ``day_0`` to ``day_30``.
 
@@ -73,18 +82,20 @@ def retention_matrix(events: DataFrame) -> DataFrame:
     )
 
 
-def cohort_days(events: DataFrame, last_day: int = CURVE_DAYS) -> DataFrame:
+def cohort_days(events: DataFrame, last_day: int = CURVE_DAYS, by: Sequence[str] = ()) -> DataFrame:
     """The life of each install cohort, with one row for every ``day_n`` from 0 to ``last_day``.
 
     A player belongs to the cohort of their install; those without a dated install are left out.
+    Cohorts can be split further ``by`` columns of the install, such as its source or platform.
     ``active`` and ``revenue`` (copies included) are those of that exact age, and ``cum_revenue``
     is that of all ages up to it. ``observed_days`` is the age the cohort had reached when its run
     ended, which tells an idle day from one that has not come yet.
     """
     # Ages outside the range collapse into the day on either side, which bounds a player's rows.
     day_n = F.least(F.greatest("days_since_install", F.lit(-1)), F.lit(last_day + 1))
+    traits, cohort = ["cohort_date", *by], [*COHORT, *by]
     player_days = (
-        with_install_claim(events.where(named("session_start", "iap_purchase")), ["cohort_date"])
+        with_install_claim(events.where(named("session_start", "iap_purchase")), traits)
         .groupBy(*PLAYER, day_n.alias("day_n"))
         .agg(
             F.min("install").alias("claim"),
@@ -92,18 +103,18 @@ def cohort_days(events: DataFrame, last_day: int = CURVE_DAYS) -> DataFrame:
             F.sum(revenue()).alias("revenue"),
         )
         .withColumn("install", F.min("claim").over(Window.partitionBy(*PLAYER)))
-        .withColumn("cohort_date", F.col("install.cohort_date"))
+        .withColumns({name: F.col("install")[name] for name in traits})
         .where(F.col("cohort_date") != DEFAULT_DATE)
     )
     cohorts = (
-        player_days.groupBy(*COHORT, "day_n")
+        player_days.groupBy(*cohort, "day_n")
         .agg(
             F.count_if(F.col("claim") == F.col("install")).alias("installs"),
             F.count_if("active").alias("active"),
             F.sum("revenue").alias("revenue"),
         )
         .withColumn("entry", F.struct("day_n", F.struct("active", "revenue")))
-        .groupBy(*COHORT)
+        .groupBy(*cohort)
         .agg(
             F.sum("installs").alias("cohort_size"),
             sum_if(F.col("day_n") < 0, "revenue").alias("opening_revenue"),
@@ -111,7 +122,7 @@ def cohort_days(events: DataFrame, last_day: int = CURVE_DAYS) -> DataFrame:
         )
     )
     day = F.col("days")[F.col("day_n")]
-    so_far = Window.partitionBy(*COHORT).orderBy("day_n")
+    so_far = Window.partitionBy(*cohort).orderBy("day_n")
     return (
         cohorts.withColumn("day_n", F.explode(F.sequence(F.lit(0), F.lit(last_day))))
         .withColumns({"active": or_zero(day["active"]), "revenue": or_zero(day["revenue"])})

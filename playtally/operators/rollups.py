@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.functions import payload
 from playtally.functions.events import event_month, is_purchase, is_session, named, revenue
@@ -35,22 +36,34 @@ SKETCH = State(distinct_sketch, F.hll_union_agg)
 class Rollup:
     """The definition of a rollup.
 
-    ``inputs`` maps events, row by row, to the partition and key columns and to one column for each
+    It reads some ``columns`` of the events with one of the ``event_names``, or of all events.
+    ``prepare`` maps these, row by row, to the partition and key columns and to one column for each
     of the ``states`` and each of the ``exact_distinct`` counts.
     """
 
     name: str
-    inputs: Callable[[DataFrame], DataFrame]
+    columns: Sequence[str]
+    prepare: Callable[[DataFrame], DataFrame]
     partition_by: Sequence[str]
     keys: Sequence[str]
     states: Mapping[str, State]
     exact_distinct: Sequence[str] = ()
+    event_names: Sequence[str] = ()
 
     @property
     def group(self) -> list[str]:
         """The columns that identify a row."""
         return [*self.partition_by, *self.keys]
 
+    def needed(self, events: DataFrame) -> DataFrame:
+        """The rows and columns of the log that the rollup depends on."""
+        rows = events.where(named(*self.event_names)) if self.event_names else events
+        return rows.select(*dict.fromkeys([*PLAYER, "event_name", *self.keys, *self.columns]))
+
+    def inputs(self, events: DataFrame) -> DataFrame:
+        """What the events contribute, not yet aggregated. This also works on a stream."""
+        return self.prepare(self.needed(events)).select(*self.group, *self.states, *self.exact_distinct)
+
     def summarize(self, inputs: DataFrame) -> DataFrame:
         """One row of states per group. Exact distinct counts start at 0."""
         built = [state.build(name).alias(name) for name, state in self.states.items()]
@@ -67,10 +80,10 @@ class Rollup:
         counts = [F.count_if(F.col("measure") == name).alias(name) for name in self.exact_distinct]
         return members.groupBy(*self.group).agg(*counts)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Combine rows of states, in any order, into one row per group."""
+    def merge(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        """Combine rows of states, in any order, into one row per group, of the same ``schema``."""
         states = {**self.states, **dict.fromkeys(self.exact_distinct, TOTAL)}
-        merged = [state.merge(name).alias(name) for name, state in states.items()]
+        merged = [state.merge(name).cast(schema[name].dataType).alias(name) for name, state in states.items()]
         return rows.groupBy(*self.group).agg(*merged)
 
 
@@ -80,77 +93,60 @@ _PAYMENT_KEYS = ("event_date", "platform", "country")
 _RETENTION_DAYS = {"users_d1": 1, "users_d7": 7, "users_d30": 30}
 
 
-def _event_inputs(events: DataFrame) -> DataFrame:
-    return events.select(
-        "run_id",
-        event_month().alias("event_month"),
-        *_EVENT_KEYS,
-        F.lit(1).alias("event_count"),
-        F.col("user_id").alias("unique_users"),
-        F.col("session_id").alias("unique_sessions"),
-    )
+def _count_events(events: DataFrame) -> DataFrame:
+    return events.withColumns({"event_month": event_month(), "event_count": F.lit(1)})
 
 
-def _audience_inputs(events: DataFrame) -> DataFrame:
-    return events.where(is_session()).select(
-        "run_id",
-        event_month().alias("event_month"),
-        "platform",
-        "event_date",
-        F.lit(1).alias("sessions"),
-        F.col("user_id").alias("users"),
-    )
+def _count_events_and_users(events: DataFrame) -> DataFrame:
+    members = {"user_id": "unique_users", "session_id": "unique_sessions"}
+    return _count_events(events).withColumnsRenamed(members)
 
 
-def _cohort_inputs(events: DataFrame) -> DataFrame:
-    user, age = F.col("user_id"), F.col("days_since_install")
-    return events.where(is_session()).select(
-        "run_id",
-        "cohort_date",
-        "platform",
-        F.lit(1).alias("sessions"),
-        user.alias("users_d0"),
-        *[F.when(age >= day, user).alias(name) for name, day in _RETENTION_DAYS.items()],
-    )
+def _count_sessions(sessions: DataFrame) -> DataFrame:
+    counted = sessions.withColumns({"event_month": event_month(), "sessions": F.lit(1)})
+    return counted.withColumnRenamed("user_id", "users")
 
 
-def _payment_inputs(events: DataFrame) -> DataFrame:
-    return events.where(named("iap_initiated", "iap_failed", "iap_purchase")).select(
-        "run_id",
-        event_month().alias("event_month"),
-        *_PAYMENT_KEYS,
-        F.lit(1).alias("attempts"),
-        is_purchase().cast("int").alias("purchases"),
-        revenue().alias("revenue_usd"),
-        F.col("user_id").alias("attempting_users"),
-        F.when(is_purchase(), F.col("user_id")).alias("paying_users"),
+def _count_returns(sessions: DataFrame) -> DataFrame:
+    user, age = F.col("user_id"), F.col("days_since_install")
+    returned = {name: F.when(age >= day, user) for name, day in _RETENTION_DAYS.items()}
+    return sessions.withColumns({"sessions": F.lit(1), "users_d0": user, **returned})
+
+
+def _count_payments(payments: DataFrame) -> DataFrame:
+    return payments.withColumns(
+        {
+            "event_month": event_month(),
+            "attempts": F.lit(1),
+            "purchases": is_purchase().cast("int"),
+            "revenue_usd": revenue(),
+            "attempting_users": F.col("user_id"),
+            "paying_users": F.when(is_purchase(), F.col("user_id")),
+        }
     )
 
 
-def _snapshot_inputs(events: DataFrame) -> DataFrame:
+def _read_snapshots(snapshots: DataFrame) -> DataFrame:
     fields = dict.fromkeys(("gold_balance", "gems_balance", "team_power", "arena_rating"), payload.INTEGER)
     fields["guild_id"] = payload.TEXT
-    snapshots = payload.with_fields(
-        events.where(named("player_state_snapshot")),
-        **fields,
-        heroes_by_rarity=payload.integer_member("legendary"),
-    )
+    parsed = payload.with_fields(snapshots, **fields, heroes_by_rarity=payload.integer_member("legendary"))
     legendary = F.col("heroes_by_rarity").alias("legendary_heroes")
     # Structs compare field by field, so the greatest one is the newest snapshot, taken whole.
-    state = F.struct(*TIME_ORDER, "player_level", "vip_level", *fields, legendary)
-    return snapshots.select(*PLAYER, state.alias("state"))
+    return parsed.withColumn("state", F.struct(*TIME_ORDER, "player_level", "vip_level", *fields, legendary))
 
 
 EVENT_COUNTS = Rollup(
     name="event_counts",
-    inputs=_event_inputs,
+    columns=(),
+    prepare=_count_events,
     partition_by=_RUN_MONTH,
     keys=("event_date", "event_name"),
     states={"event_count": TOTAL},
 )
 EXACT_DAILY_EVENTS = Rollup(
     name="exact_daily_events",
-    inputs=_event_inputs,
+    columns=("session_id",),
+    prepare=_count_events_and_users,
     partition_by=_RUN_MONTH,
     keys=_EVENT_KEYS,
     states={"event_count": TOTAL},
@@ -158,28 +154,35 @@ EXACT_DAILY_EVENTS = Rollup(
 )
 SKETCHED_DAILY_EVENTS = Rollup(
     name="daily_events",
-    inputs=_event_inputs,
+    columns=("session_id",),
+    prepare=_count_events_and_users,
     partition_by=_RUN_MONTH,
     keys=_EVENT_KEYS,
     states={"event_count": TOTAL, "unique_users": SKETCH, "unique_sessions": SKETCH},
 )
 DAILY_AUDIENCE = Rollup(
     name="daily_audience",
-    inputs=_audience_inputs,
+    event_names=("session_start",),
+    columns=(),
+    prepare=_count_sessions,
     partition_by=_RUN_MONTH,
     keys=("platform", "event_date"),
     states={"sessions": TOTAL, "users": SKETCH},
 )
 COHORT_RETURNS = Rollup(
     name="cohort_returns",
-    inputs=_cohort_inputs,
+    event_names=("session_start",),
+    columns=("days_since_install",),
+    prepare=_count_returns,
     partition_by=("run_id",),
     keys=("cohort_date", "platform"),
     states={"sessions": TOTAL, "users_d0": SKETCH, **dict.fromkeys(_RETENTION_DAYS, SKETCH)},
 )
 DAILY_PAYMENTS = Rollup(
     name="daily_payments",
-    inputs=_payment_inputs,
+    event_names=("iap_initiated", "iap_failed", "iap_purchase"),
+    columns=("event_properties",),
+    prepare=_count_payments,
     partition_by=_RUN_MONTH,
     keys=_PAYMENT_KEYS,
     states={"attempts": TOTAL, "purchases": TOTAL, "revenue_usd": TOTAL},
@@ -187,7 +190,9 @@ DAILY_PAYMENTS = Rollup(
 )
 PLAYER_STATE = Rollup(
     name="player_state",
-    inputs=_snapshot_inputs,
+    event_names=("player_state_snapshot",),
+    columns=(*TIME_ORDER, "player_level", "vip_level", "event_properties"),
+    prepare=_read_snapshots,
     partition_by=("run_id",),
     keys=("user_id",),
     states={"state": GREATEST},

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.events import event_month, revenue
+from playtally.functions.events import claimed_source, event_month, revenue
 from playtally.functions.numbers import doubles, percent, ratio, rounded_ratio
 from playtally.operators.players import all_players, outcomes, paid, retained
 from playtally.schema import PLAYER
+from playtally.session import checkpointed
 
 BASELINE_RUN = "baseline"
 SHARED_WORKSPACE = "shared"
@@ -32,6 +33,35 @@ def monthly_sizes(events: DataFrame) -> DataFrame:
     )
 
 
+def run_counters(events: DataFrame) -> DataFrame:
+    """Each run's events, users and installs in ``total``, and by event name and by source.
+
+    Every ``stat`` either sums rows or counts users, so all of them come from a single pass.
+    """
+
+    def tally(stat: str, item: Column, rows: Column, member: Column) -> Column:
+        columns = {"stat": F.lit(stat), "item": item, "rows": rows, "member": member}
+        return F.struct(*[column.alias(name) for name, column in columns.items()])
+
+    user, rows, source = F.col("user_id"), F.col("count"), F.col("source")
+    no_item, no_rows, nobody = F.lit(""), F.lit(0), F.lit(None).cast("string")
+    tallies = F.array(
+        tally("total_events", no_item, rows, nobody),
+        tally("events_by_type", F.col("event_name"), rows, nobody),
+        tally("unique_users", no_item, no_rows, user),
+        tally("total_installs", no_item, no_rows, F.when(source.isNotNull(), user)),
+        tally("installs_by_source", source, no_rows, user),
+    )
+    return (
+        events.groupBy(*PLAYER, "event_name", claimed_source().alias("source"))
+        .count()
+        .select("run_id", F.inline(tallies))
+        .dropna(subset="item")
+        .groupBy("run_id", "stat", "item")
+        .agg((F.sum("rows") + F.count_distinct("member")).alias("total"))
+    )
+
+
 def run_totals(events: DataFrame) -> DataFrame:
     """The counts and exact revenue behind each run's key metrics, copies included."""
     players = all_players(
@@ -102,29 +132,24 @@ def workspace_comparison(
 
     ``events`` has a ``workspace`` column. Any of the ``teams`` without events gets one empty row.
     """
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("workspace", *PLAYER)
-            .agg(*outcomes(), F.count("*").alias("events"))
-            .groupBy("workspace", "run_id")
-            .agg(
-                F.sum("events").alias("events"),
-                F.count("*").alias("users"),
-                F.count_if(paid()).alias("payers"),
-                F.sum("spend").cast("double").alias("revenue"),
-            )
-            .withColumn("arpu", ratio("revenue", "users"))
+    totals = checkpointed(
+        events.groupBy("workspace", *PLAYER)
+        .agg(*outcomes(), F.count("*").alias("events"))
+        .groupBy("workspace", "run_id")
+        .agg(
+            F.sum("events").alias("events"),
+            F.count("*").alias("users"),
+            F.count_if(paid()).alias("payers"),
+            F.sum("spend").cast("double").alias("revenue"),
+            ratio(F.sum("spend"), F.count("*")).alias("arpu"),
         )
-
+    )
     is_baseline = (F.col("workspace") == SHARED_WORKSPACE) & (F.col("run_id") == baseline)
-    baseline_arpu = totals(events.where(is_baseline)).select("arpu").scalar()
     listed = events.sparkSession.tvf.explode(F.lit(list(teams))).toDF("workspace")
     return (
-        totals(events)
-        .join(listed, "workspace", "full")
+        totals.join(listed, "workspace", "full")
         .fillna({"run_id": "", "events": 0, "users": 0, "payers": 0, "revenue": 0.0})
-        .withColumn("arpu_delta", F.col("arpu") - baseline_arpu)
+        .withColumn("arpu_delta", F.col("arpu") - totals.where(is_baseline).select("arpu").scalar())
     )
 
 

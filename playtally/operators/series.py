@@ -20,10 +20,10 @@ from playtally.functions.numbers import as_column, or_zero
 from playtally.session import checkpointed
 
 SLICE_ROWS_SETTING = "spark.playtally.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 1_000_000
 
-# These two bound the only tables that the library broadcasts by hint.
-MAX_SLICES = 10_000
+# These two bound the tables that a series broadcasts.
+MAX_SLICES = 100_000
 MAX_LISTED_KEYS = 10_000
 
 SLICE = "_slice"
@@ -44,9 +44,9 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
-def _cumulative(aggregate: Callable, value: Column | str, combine: Callable) -> Running:
+def _cumulative(aggregate: Callable, value: Column | str, combine: Callable, up_to: int = 0) -> Running:
     def within(window: WindowSpec) -> Column:
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, up_to))
 
     return Running(within, lambda order: aggregate(value), aggregate, combine)
 
@@ -61,6 +61,11 @@ def running_max(value: Column | str) -> Running:
     return _cumulative(F.max, value, F.greatest)
 
 
+def max_before(value: Column | str) -> Running:
+    """The greatest non-null value on earlier rows."""
+    return _cumulative(F.max, value, F.greatest, up_to=-1)
+
+
 def running_min(value: Column | str) -> Running:
     """The least non-null value up to and including the row."""
     return _cumulative(F.min, value, F.least)
@@ -82,6 +87,26 @@ def previous(value: Column | str) -> Running:
     )
 
 
+def _split(rows: DataFrame, counted: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of keys that occur at most ``limit`` times in ``counted``, the others, and their count."""
+    sizes = counted.groupBy(*counted.columns).count().where(F.col("count") > limit)
+    long_keys = sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)
+    if not long_keys:
+        return rows, None, 0
+    if len(long_keys) > MAX_LISTED_KEYS:
+        return rows.limit(0), rows, counted.count()
+    listed = F.broadcast(rows.sparkSession.createDataFrame(long_keys, sizes.schema))
+    short, long = (rows.join(listed, counted.columns, how) for how in ("left_anti", "left_semi"))
+    return short, long, sum(key["count"] for key in long_keys)
+
+
+def _without_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the first of equal rows, on the shuffle and sort that the series needs anyway."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    is_first = F.row_number().over(window) == F.rank().over(window)
+    return rows.withColumn("_first", is_first).where("_first").drop("_first")
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by ``keys`` and sorted by ``order``, with the long groups cut into slices."""
@@ -98,30 +123,24 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         sized_by: DataFrame | None = None,
+        distinct: bool = False,
     ) -> Series:
         """Arrange ``rows`` into series. Keys must not be null. This runs a counting job.
 
         ``sized_by`` makes the count cheaper. It consists of some of the key columns and has at
-        least as many rows for each of their values, such as the raw events behind ``rows``.
+        least as many rows for each of their values, such as the raw events behind ``rows``. With
+        ``distinct``, copies of a row are dropped; no other rows may then tie in ``order``.
         """
-        spark = rows.sparkSession
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        counted = rows.select(*keys) if sized_by is None else sized_by
-        sizes = counted.groupBy(*counted.columns).count().where(F.col("count") > slice_rows)
-        long_keys = sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)
-        if not long_keys:
-            return cls(keys, order, rows)
-
-        if len(long_keys) > MAX_LISTED_KEYS:
-            short, long = rows.where(F.lit(False)), rows
-        else:
-            listed = F.broadcast(spark.createDataFrame(long_keys, sizes.schema))
-            short = rows.join(listed, counted.columns, "left_anti")
-            long = rows.join(listed, counted.columns, "left_semi")
-        slices = min(math.ceil(sum(key["count"] for key in long_keys) / slice_rows), MAX_SLICES)
-        cut = long.repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id())
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        short, long, long_rows = _split(rows, rows.select(*keys) if sized_by is None else sized_by, slice_rows)
+        if distinct:
+            short = _without_ties(short, keys, order)
+        if long is None:
+            return cls(keys, order, short)
+        slices = min(math.ceil(long_rows / slice_rows), MAX_SLICES)
+        cut = (long.distinct() if distinct else long).repartitionByRange(slices, *keys, *order)
         # Range bounds are sampled anew by every job, so the cut is stored before it is used twice.
-        return cls(keys, order, short, checkpointed(cut))
+        return cls(keys, order, short, checkpointed(cut.withColumn(SLICE, F.spark_partition_id())))
 
     def with_running(self, **values: Running) -> Series:
         """Add running values as new columns. A later call can build on them."""

@@ -15,6 +15,9 @@ from playtally.schema import DEFAULT_DATE
 SOURCE = ("run_id", "install_source")
 BATCH = ("run_id", "cohort_date", "install_source")
 
+# The source of installs that nobody paid for.
+ORGANIC = "organic"
+
 
 def sourced_sessions(events: DataFrame) -> DataFrame:
     """Session starts with the ``install_source`` and ``is_first_session`` of their own payload."""
@@ -28,7 +31,7 @@ def sourced_sessions(events: DataFrame) -> DataFrame:
 def scheduled_installs(events: DataFrame, run_settings: DataFrame) -> DataFrame:
     """First sessions whose cohort lies within their run's planned days, with its ``run_day``."""
     return (
-        sourced_sessions(events)
+        sourced_sessions(events.where(payload.may_hold_true()))
         .where("is_first_session")
         .join(run_settings, "run_id")
         .withColumn("run_day", F.datediff("cohort_date", "start_date"))

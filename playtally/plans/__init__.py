@@ -3,17 +3,18 @@
 A job never changes its input. One that stores something takes an ``output`` folder, and without
 one works in a new scratch folder under ``spark.checkpoint.dir``.
 
-``sql/`` states most jobs a second time, as straightforward DuckDB SQL with no regard for scale.
-The tests hold every job to its SQL.
+Beside each topic's ``jobs.py``, SQL files state most jobs a second time, as straightforward DuckDB
+SQL with no regard for scale. The tests hold every job to its SQL.
 """
 
-from importlib import resources
+from pathlib import Path
 
-_SQL = resources.files(__name__) / "sql"
+_HERE = Path(__file__).parent
 
+SQL_FILES = {path.stem: path for path in _HERE.glob("*/*.sql")}
 
-def plain_sql(job_name: str) -> str:
-    """A job's result as one self-contained SQL query over views named like the input tables."""
-    shared = (_SQL / "shared_definitions.sql").read_text(encoding="utf-8")
-    query = (_SQL / f"{job_name}.sql").read_text(encoding="utf-8")
-    return f"{shared}\nSELECT * FROM (\n{query})"
+
+def plain_sql(name: str) -> str:
+    """One of the SQL files as a self-contained query over views named like the input tables."""
+    shared = (_HERE / "shared_definitions.sql").read_text(encoding="utf-8")
+    return f"{shared}\nSELECT * FROM (\n{SQL_FILES[name].read_text(encoding='utf-8')})"

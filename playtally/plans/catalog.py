@@ -5,17 +5,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from playtally.plans import (
-    dashboards,
-    engagement,
-    experiments,
-    gameplay,
-    loading,
-    outlook,
-    revenue,
-    rollups,
-    traffic,
-)
+from playtally.plans.dashboards import jobs as dashboards
+from playtally.plans.engagement import jobs as engagement
+from playtally.plans.experiments import jobs as experiments
+from playtally.plans.gameplay import jobs as gameplay
+from playtally.plans.loading import jobs as loading
+from playtally.plans.outlook import jobs as outlook
+from playtally.plans.revenue import jobs as revenue
+from playtally.plans.rollups import jobs as rollups
+from playtally.plans.traffic import jobs as traffic
 
 TOPICS = (loading, rollups, dashboards, engagement, revenue, traffic, experiments, gameplay, outlook)
 

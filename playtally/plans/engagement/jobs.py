@@ -31,9 +31,11 @@ def rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.rolling_audience(read_events(spark, data_dir))
 
 
-def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player, marked as churned after more than two idle weeks."""
-    return audience.churn_labels(read_events(spark, data_dir))
+def churn_labels(
+    spark: SparkSession, data_dir: str, max_idle_days: int = audience.MAX_IDLE_DAYS
+) -> DataFrame:
+    """Every player, marked as churned if they have been idle for too long, by default two weeks."""
+    return audience.churn_labels(read_events(spark, data_dir), max_idle_days)
 
 
 def session_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +66,13 @@ def top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def platform_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, events and revenue per platform and for the twenty largest countries."""
     return runs.platform_country_mix(read_events(spark, data_dir))
+
+
+def cohort_day_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users of each cohort on each exact day of life up to 30, one row per cell."""
+    return retention.cohort_day_users(read_events(spark, data_dir))
+
+
+def funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new-player funnel of each run in a single row."""
+    return funnels.funnel_overview(read_events(spark, data_dir))

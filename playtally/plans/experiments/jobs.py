@@ -96,3 +96,18 @@ def rollout_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players who started out in each variant, and their share of the test."""
     return balance.enrolment(read_events(spark, data_dir))
+
+
+def ab_group_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's mix of platforms, countries, sources and payers."""
+    return balance.cross_tables(read_events(spark, data_dir))
+
+
+def ab_revenue_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether variants change ad views, purchase revenue and the two revenues together."""
+    return effects.significance(effects.revenue_moments(read_events(spark, data_dir)))
+
+
+def late_game_offer_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the veterans' offers change conversion, revenue and day 60 retention."""
+    return effects.significance(effects.veteran_moments(read_events(spark, data_dir)))

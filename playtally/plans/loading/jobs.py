@@ -12,12 +12,12 @@ from playtally.operators.rollups import EVENT_COUNTS
 from playtally.session import concurrently, output_folder, scratch_folder
 from playtally.sources.event_table import EventTable, UserLookupTable, compact
 from playtally.sources.export import RunExport
-from playtally.sources.flatten import flatten_rows, run_of_file
+from playtally.sources.flatten import flatten_lines, flatten_rows, run_of_file
 from playtally.sources.inbox import UnpackedInbox
-from playtally.sources.loader import RequestQueue, load_lines
+from playtally.sources.loader import RequestQueue
 from playtally.sources.rollup_table import RollupTable
-from playtally.sources.tables import read_events, read_table
-from playtally.sources.workspaces import side_by_side, team_names, team_table
+from playtally.sources.tables import read_events, read_table, table_path
+from playtally.sources.workspaces import TEAM_COUNT, side_by_side, team_names, team_table
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,8 @@ def load_jsonl_files(spark: SparkSession, data_dir: str, output: str | None = No
     inbox = UnpackedInbox(scratch_folder(spark, "inbox"))
     inbox.unpack_lines(read_table(spark, data_dir, "event_lines"))
     table = EventTable(output_folder(spark, output) / "events")
-    load_lines(table, inbox.lines().withColumn("run_id", run_of_file()), "event-lines")
+    lines = inbox.lines().withColumn("run_id", run_of_file())
+    table.append(flatten_lines(lines), load_id=table_path(data_dir, "event_lines"))
     return _report_runs(table)
 
 
@@ -43,7 +44,8 @@ def load_parquet_files(spark: SparkSession, data_dir: str, output: str | None =
     inbox = UnpackedInbox(scratch_folder(spark, "inbox"))
     inbox.unpack_rows(read_table(spark, data_dir, "flat_events"))
     table = EventTable(output_folder(spark, output) / "events")
-    table.append(flatten_rows(inbox.rows().withColumn("run_id", run_of_file())), "flat-events")
+    rows = inbox.rows().withColumn("run_id", run_of_file())
+    table.append(flatten_rows(rows), load_id=table_path(data_dir, "flat_events"))
     return _report_runs(table)
 
 
@@ -52,9 +54,9 @@ def replace_run(
 ) -> DataFrame:
     """Store the log, reload one run from ``flat_events``, and describe every run and month."""
     table = EventTable(output_folder(spark, output) / "events")
-    table.append(read_events(spark, data_dir), "game-events")
+    table.append(read_events(spark, data_dir), load_id=data_dir)
     export = read_table(spark, data_dir, "flat_events").withColumn("run_id", F.lit(run_id))
-    table.replace_run(run_id, flatten_rows(export), "flat-events")
+    table.replace_run(run_id, flatten_rows(export))
     return runs.monthly_sizes(table.read())
 
 
@@ -68,9 +70,10 @@ def delete_run(
     home, events = output_folder(spark, output), read_events(spark, data_dir)
     table, rollup = EventTable(home / "events"), RollupTable(home / "event_counts", EVENT_COUNTS)
     fills = (table.append, rollup.add_events)
-    concurrently(spark, [partial(fill, events, "game-events") for fill in fills])
+    concurrently(spark, [partial(fill, events, load_id=data_dir) for fill in fills])
     for run_id in run_ids:
-        concurrently(spark, [partial(stored.delete_run, run_id) for stored in (table, rollup)])
+        table.delete_run(run_id)
+        rollup.delete_run(run_id)
     rolled_up = rollup.read().groupBy("run_id").agg(F.sum("event_count").alias("rollup_events"))
     return runs.run_sizes(table.read()).join(rolled_up, "run_id", "full")
 
@@ -89,7 +92,7 @@ def run_load_requests(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def team_workspace_comparison(
-    spark: SparkSession, data_dir: str, output: str | None = None, teams: int = 13
+    spark: SparkSession, data_dir: str, output: str | None = None, teams: int = TEAM_COUNT
 ) -> DataFrame:
     """Give each team a table with the flat files it asked for, and compare all with the baseline."""
     root, names = output_folder(spark, output), team_names(teams)
@@ -103,7 +106,7 @@ def team_workspace_comparison(
     deliveries = read_table(spark, data_dir, "flat_events").join(wanted, "file_name")
 
     def deliver(team: str) -> None:
-        tables[team].append(flatten_rows(deliveries.where(F.col("team") == team)), "flat-events")
+        tables[team].append(flatten_rows(deliveries.where(F.col("team") == team)), load_id=data_dir)
 
     recipients = deliveries.agg(F.collect_set("team")).first()[0]
     concurrently(spark, [partial(deliver, team) for team in recipients])
@@ -114,8 +117,8 @@ def team_workspace_comparison(
 
 def export_run_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every run as JSON lines and as Parquet, and return the counters of both read back."""
-    export = RunExport(output_folder(spark, output) / "export")
-    export.write(read_events(spark, data_dir))
+    export = RunExport.write(read_events(spark, data_dir), output_folder(spark, output))
+    logger.info("Exported to %s.", export.folder.path)
     return export.verified_counters()
 
 
@@ -131,7 +134,7 @@ def player_timeline_lookup(
 ) -> DataFrame:
     """Store the log by user, and fetch one user's events in time order."""
     table = UserLookupTable(output_folder(spark, output) / "events_by_user")
-    table.write(read_events(spark, data_dir))
+    table.append(read_events(spark, data_dir), load_id=data_dir)
     return timelines(table.events_of(user_id)).drop("user_id")
 
 
@@ -156,3 +159,9 @@ def settings_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ("ab_variants", "channel_costs", "promo_calendar", "shop_products")
     settings = {name: read_table(spark, data_dir, name) for name in tables}
     return quality.settings_coverage(read_events(spark, data_dir), **settings)
+
+
+def event_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kind of event, listed or logged, with its rows, players and dates."""
+    taxonomy = read_table(spark, data_dir, "payload_fields")
+    return quality.event_inventory(read_events(spark, data_dir), taxonomy)

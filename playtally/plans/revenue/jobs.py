@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import funnels, monetization, payers
+from playtally.operators import forecasts, funnels, monetization, payers
 from playtally.sources.tables import read_events
 
 
@@ -64,3 +64,8 @@ def payment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion to a first purchase, and from each purchase to the next."""
     return payers.repeat_purchase_ladder(read_events(spark, data_dir))
+
+
+def ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per install by each day of life up to 90, among the players old enough."""
+    return forecasts.ltv_curve(read_events(spark, data_dir))

@@ -17,19 +17,19 @@ from playtally.streaming.ingest import LineIngest
 from playtally.streaming.rollups import maintain
 
 
-def _replayed(home: Folder, data_dir: str, name: str = "game_events") -> DataFrame:
-    return replay(table_path(data_dir, name), TABLES[name], home / f"arriving_{name}")
+def _replayed(home: Folder, data_dir: str, name: str = "game_events", **narrowing) -> DataFrame:
+    return replay(table_path(data_dir, name), TABLES[name], home / "arrivals", **narrowing)
 
 
 def _built(home: Folder, data_dir: str, rollup: rollups.Rollup) -> DataFrame:
     table = RollupTable(home / rollup.name, rollup)
-    table.add_events(read_events(home.spark, data_dir), "game-events")
+    table.add_events(read_events(home.spark, data_dir), load_id=data_dir)
     return table.read()
 
 
 def _streamed(home: Folder, data_dir: str, rollup: rollups.Rollup) -> DataFrame:
     table = RollupTable(home / f"live_{rollup.name}", rollup)
-    maintain(table, _replayed(home, data_dir)).awaitTermination()
+    maintain(table, _replayed(table.folder, data_dir, needed=rollup.needed)).awaitTermination()
     return table.read()
 
 
@@ -38,8 +38,8 @@ def rollup_events_daily(spark: SparkSession, data_dir: str, output: str | None =
     rollup, events = rollups.EXACT_DAILY_EVENTS, read_events(spark, data_dir)
     table = RollupTable(output_folder(spark, output) / rollup.name, rollup)
     comes_first = F.substring("event_id", -1, 1).between("0", "9")
-    table.add_events(events.where(comes_first), "first")
-    table.add_events(events.where(~comes_first), "second")
+    table.add_events(events.where(comes_first), f"first part of {data_dir}")
+    table.add_events(events.where(~comes_first), f"second part of {data_dir}")
     return rollups.estimates(rollup, table.read())
 
 
@@ -85,15 +85,20 @@ def stream_activity_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, idle_minutes: int = IDLE_MINUTES
 ) -> DataFrame:
     """Every player's stretches of play, cut by idle time and kept current from a stream."""
-    home = output_folder(spark, output)
-    activity = ActivityLog(home / "activity", idle_minutes)
-    activity.maintain(_replayed(home, data_dir)).awaitTermination()
+    activity = ActivityLog(output_folder(spark, output) / "activity", idle_minutes)
+    activity.maintain(_replayed(activity.folder, data_dir, needed=activity.needed)).awaitTermination()
     return activity.stretches()
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest ``event_lines`` as a stream, each event once, and account for every line."""
-    home = output_folder(spark, output)
-    ingest = LineIngest(EventTable(home / "ingested_events"))
+    home = output_folder(spark, output) / "ingested_events"
+    ingest = LineIngest(EventTable(home))
     ingest.maintain(_replayed(home, data_dir, "event_lines")).awaitTermination()
     return ingest.account()
+
+
+def latest_player_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's newest state snapshot, straight from the log and without a stored table."""
+    snapshots = rollups.PLAYER_STATE.inputs(read_events(spark, data_dir))
+    return rollups.player_states(rollups.PLAYER_STATE.summarize(snapshots))

@@ -1,4 +1,4 @@
--- Definitions that every query in this folder can use. A payload field is null where unreadable.
+-- Definitions that every query in the topic folders can use. A payload field is null where unreadable.
 WITH parsed AS NOT MATERIALIZED (
     SELECT *,
         days_since_install AS age,

@@ -68,3 +68,15 @@ def acquisition_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_source_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day 1, 7 and 30 retention of each source's installs of each day."""
     return traffic.cohort_source_retention(read_events(spark, data_dir))
+
+
+def channel_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of life on which each source's players have earned back their cost."""
+    channel_costs = read_table(spark, data_dir, "channel_costs")
+    return acquisition.channel_payback(read_events(spark, data_dir), channel_costs)
+
+
+def bot_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each source's installs are bots, and what was paid for them."""
+    channel_costs = read_table(spark, data_dir, "channel_costs")
+    return fraud.bot_share(fraud.suspected_bots(read_events(spark, data_dir)), channel_costs)

@@ -6,6 +6,9 @@ from pyspark.sql import types as T
 
 PLAYER = ("run_id", "user_id")
 
+# Rows that agree in these columns are copies of one event.
+EVENT_KEY = ("run_id", "event_id")
+
 # Timestamps tie often, so the event id settles the order.
 TIME_ORDER = ("event_timestamp", "event_id")
 
@@ -21,6 +24,11 @@ def struct_of(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def extended(schema: T.StructType, **fields: T.DataType) -> T.StructType:
+    """A schema with further nullable fields at its end."""
+    return T.StructType([*schema, *struct_of(**fields)])
+
+
 ENVELOPE_FIELDS = {
     "event_id": _TEXT,
     "event_name": _TEXT,
@@ -57,14 +65,12 @@ NESTED_EVENT = struct_of(
     **JSON_FIELDS,
 )
 
-QUARANTINED_LINE = struct_of(
-    run_id=_TEXT, file_name=_TEXT, line_id=_LONG, line_text=_TEXT, load_id=_TEXT
-)
+LINE_FIELDS = {"line_id": _LONG, "file_name": _TEXT, "line_text": _TEXT}
 
 TABLES = {
     "game_events": STORED_EVENT,
-    "event_lines": struct_of(line_id=_LONG, file_name=_TEXT, line_text=_TEXT),
-    "flat_events": T.StructType([*FLAT_EVENT.fields, T.StructField("file_name", _TEXT)]),
+    "event_lines": struct_of(**LINE_FIELDS),
+    "flat_events": extended(FLAT_EVENT, file_name=_TEXT),
     "load_requests": struct_of(
         request_id=_LONG,
         team=_TEXT,

@@ -1,13 +1,13 @@
 """The Spark session, the shared folder that jobs work in, and running jobs side by side."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from playtally.sources.folder import Folder
 
@@ -28,6 +28,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("playtally").config(map=defaults | (settings or {}))
@@ -66,9 +67,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def new_id() -> str:
-    """A random name for a load or a temporary view."""
-    return uuid.uuid4().hex
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for one block. Whatever gets lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
+    """Share out a scan that has fewer tasks than there are cores, ahead of costly work on each row.
+
+    That happens with small files and with gzip, which cannot be split. Larger scans are left alone.
+    """
+    if scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
+        return scan
+    return scan.hint("rebalance", *by)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -2,24 +2,37 @@
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from playtally.session import concurrently
 from playtally.sources.folder import Folder
+from playtally.sources.store import Layout, Store
+
+_PURPOSE = "datasets"
 
 
 def publish(folder: Folder, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each dataset under its name, in place of its earlier version, and read it back."""
-    unusable = [name for name in datasets if not name.isidentifier()]
+    """Replace the earlier versions of some datasets, and return the new ones as read back.
+
+    They switch together, so a dashboard never mixes two refreshes and a failed one changes nothing.
+    """
+    unusable = [name for name in datasets if not name.isidentifier() or name.startswith("_")]
     if unusable:
         raise ValueError(f"Dataset names must be plain words: {unusable}")
-    folder.claim("datasets")
+    store = Store(folder, _PURPOSE)
+    earlier = [part for name in datasets for part in store.parts(name)]
+    layouts = [Layout(name, rows.schema) for name, rows in datasets.items()]
+    writes = [partial(store.write, layout, datasets[layout.name]) for layout in layouts]
+    written = concurrently(folder.spark, writes)
+    store.commit(add=chain(*written), drop=earlier)
+    return {layout.name: store.read(layout, parts) for layout, parts in zip(layouts, written)}
 
-    def refresh(name: str, rows: DataFrame) -> DataFrame:
-        path = (folder / name).path
-        rows.write.parquet(path, mode="overwrite")
-        return folder.spark.read.schema(rows.schema).parquet(path)
 
-    written = concurrently(folder.spark, [partial(refresh, *entry) for entry in datasets.items()])
-    return dict(zip(datasets, written))
+def dataset_path(folder: Folder, name: str) -> str:
+    """The folder of plain Parquet files that holds a dataset's current version."""
+    parts = Store(folder, _PURPOSE).parts(name)
+    if not parts:
+        raise FileNotFoundError(f"There is no dataset {name} in {folder.path}.")
+    return (folder / parts[0]).path

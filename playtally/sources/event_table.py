@@ -1,112 +1,134 @@
-"""The stored event log, the quarantine beside it, and a copy laid out for finding one user."""
+"""The stored event log with its quarantine, and a copy laid out for finding one user."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playtally.functions.events import event_month
-from playtally.schema import QUARANTINED_LINE, STORED_EVENT, TIME_ORDER, struct_of
-from playtally.session import new_id
+from playtally.schema import LINE_FIELDS, STORED_EVENT, TIME_ORDER, extended
 from playtally.sources.folder import Folder
-from playtally.sources.stored import StoredTable, no_rows
-
-_USER_BLOOM_FILTER = {"parquet.bloom.filter.enabled#user_id": "true"}
-_PLACEMENT = struct_of(event_month=T.IntegerType(), load_id=T.StringType())
+from playtally.sources.store import Layout, Store
+
+_USER_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#user_id": "true",
+    "parquet.bloom.filter.expected.ndv#user_id": "100000",
+}
+
+# Rejected lines are a partition of the same table, so one pass and one commit settle a whole file.
+_EVENTS = Layout(
+    "events",
+    extended(STORED_EVENT, **LINE_FIELDS, quarantined=T.BooleanType(), event_month=T.IntegerType()),
+    partition_by=("run_id", "quarantined", "event_month"),
+    sort_by=("event_name", "user_id", *TIME_ORDER),
+    options=_USER_BLOOM_FILTER,
+)
+_EVENTS_BY_USER = Layout(
+    "events",
+    extended(STORED_EVENT, user_bucket=T.LongType()),
+    partition_by=("user_bucket",),
+    sort_by=("user_id",),
+    options=_USER_BLOOM_FILTER,
+)
 
 
 class EventTable:
     """Events stored by run and month, and sorted by event name, user and time.
 
-    Nearly every report picks event names, so that order lets a scan skip most row groups. Within a
-    month each load has a partition of its own: repeating a load under the same id overwrites it
-    instead of doubling it.
+    Nearly every report picks event names, so that order lets a scan skip most row groups. Loading
+    sorts each file on its own and shuffles nothing; :func:`compact` orders the table as a whole.
+    Every change that is given a ``load_id`` happens once, however often it is asked for.
     """
 
+    PURPOSE = "events"
+
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._rows = StoredTable(
-            folder,
-            partition_by=["run_id", *_PLACEMENT.names],
-            sort_by=["event_name", "user_id", *TIME_ORDER],
-            options=_USER_BLOOM_FILTER,
-        )
-        self._rejected = StoredTable(folder / "_quarantine" / "lines", ["run_id", "load_id"])
+        self._store = Store(folder, self.PURPOSE)
+
+    @classmethod
+    def open(cls, folder: Folder) -> "EventTable":
+        """An existing table, so that a mistyped path is not taken for an empty one."""
+        if Store.open(folder).purpose != cls.PURPOSE:
+            raise ValueError(f"{folder.path} is not an event table.")
+        return cls(folder)
 
     def create(self) -> "EventTable":
         """Set up the empty table. If it exists, its rows are kept."""
-        self._rows.create(T.StructType([*STORED_EVENT, *_PLACEMENT]))
+        self._store.create()
         return self
 
-    def read(self, without_load: str | None = None) -> DataFrame:
-        """The stored events, optionally leaving out those of one load."""
-        rows = self._rows.read()
-        if without_load is not None:
-            rows = rows.where(F.col("load_id") != without_load)
-        return rows.select(*STORED_EVENT.names)
+    def has_load(self, load_id: str | None) -> bool:
+        """Whether the change with this id has been made."""
+        return load_id in self._store.loads()
 
-    def append(self, events: DataFrame, load_id: str | None = None, cluster: bool = False) -> None:
-        """Add events. Give a ``load_id`` to make the call safe to repeat."""
-        self._rows.overwrite_partitions(self._placed(events, load_id), cluster)
+    def deliveries(self) -> set[str]:
+        """A name for what each write has brought of each run, as far as that is still in the table."""
+        return {part.partition("/quarantined=")[0] for part in self._store.parts(_EVENTS.name)}
 
-    def replace_run(self, run_id: str, events: DataFrame, load_id: str | None = None) -> None:
-        """Make ``events`` the only rows of a run, and drop the lines quarantined for it before."""
-        self._rows.overwrite_run(run_id, self._placed(events, load_id))
-        self._rejected.delete_run(run_id)
+    def read(self, delivery: str | None = None) -> DataFrame:
+        """The stored events, or only those of one of the :meth:`deliveries`."""
+        rows = self._store.read(_EVENTS, None if delivery is None else [delivery])
+        return rows.where("NOT quarantined").selectExpr(*STORED_EVENT.names)
 
-    def delete_run(self, run_id: str) -> None:
-        """Take a run's events and quarantined lines out of the table."""
-        self._rows.delete_run(run_id)
-        self._rejected.delete_run(run_id)
+    def quarantined(self) -> DataFrame:
+        """The lines that could not be loaded, kept so that they can be repaired."""
+        return self._store.read(_EVENTS).where("quarantined").select("run_id", *LINE_FIELDS)
 
-    def quarantine(self, lines: DataFrame, load_id: str) -> None:
-        """Keep unreadable lines, so that they can be repaired and loaded later."""
-        if "line_id" not in lines.columns:
-            lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
-        kept = lines.withColumn("load_id", F.lit(load_id)).select(*QUARANTINED_LINE.names)
-        self.create()
-        self._rejected.overwrite_partitions(kept)
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add stored events, or the result of :func:`~playtally.sources.flatten.flatten_lines`."""
+        if not self.has_load(load_id):
+            self._store.commit(add=self._write(rows), load_id=load_id)
 
-    def quarantined(self) -> DataFrame:
-        """The lines in quarantine."""
-        if not self._rejected.exists():
-            return no_rows(self.folder.spark, QUARANTINED_LINE)
-        return self._rejected.read()
+    def replace_run(self, run_id: str, rows: DataFrame, load_id: str | None = None) -> None:
+        """Make ``rows`` all there is of a run, even in months that they do not cover."""
+        if not self.has_load(load_id):
+            written = self._write(rows.withColumn("run_id", F.lit(run_id)))
+            self._store.commit(add=written, drop=self._store.parts_of_run(run_id), load_id=load_id)
+
+    def delete_run(self, run_id: str, load_id: str | None = None) -> None:
+        """Take a run's events and quarantined lines out of the table."""
+        if not self.has_load(load_id):
+            self._store.commit(drop=self._store.parts_of_run(run_id), load_id=load_id)
 
-    @staticmethod
-    def _placed(events: DataFrame, load_id: str | None) -> DataFrame:
-        load = F.lit(load_id or new_id()).alias("load_id")
-        return events.select(*STORED_EVENT.names, event_month().alias("event_month"), load)
+    def _write(self, rows: DataFrame) -> list[str]:
+        if "quarantined" not in rows.columns:
+            rows = rows.selectExpr(*STORED_EVENT.names, "false AS quarantined")
+        return self._store.write(_EVENTS, rows.withColumn("event_month", event_month()))
 
 
 def compact(events: DataFrame, target: EventTable) -> None:
-    """Write each event once into a new table, in files that do not overlap in sort order."""
-    target.append(events.distinct(), load_id="compacted", cluster=True)
+    """Write each event once into a new table, in files that do not overlap in sort order.
+
+    Copies are removed first, which shrinks them before any shuffle. The ranges then end on the
+    event id, so that even the busiest account is shared out evenly.
+    """
+    order = ["run_id", event_month(), *_EVENTS.sort_by]
+    target.append(events.distinct().repartitionByRange(*order), load_id="compacted")
 
 
 class UserLookupTable:
-    """A copy of the log in which one user's rows lie together.
+    """A copy of the log in which one user's rows are quick to find.
 
-    A hash of the user id picks the partition. Inside it, files cover consecutive ranges of users
-    and carry bloom filters, so a lookup reads a few row groups while a very busy account is still
-    written by many tasks.
+    A hash of the user id picks the partition. Inside it, files are sorted by user and carry bloom
+    filters, so a lookup reads only the pages with that user. Writing shuffles nothing, so a very
+    busy account is no burden.
     """
 
-    BUCKETS = 16
+    BUCKETS = 8
 
     def __init__(self, folder: Folder):
-        self._rows = StoredTable(
-            folder, ["user_bucket"], ["user_id", "run_id", *TIME_ORDER], _USER_BLOOM_FILTER
-        )
-
-    def _bucket(self, user_id: Column) -> Column:
-        return F.pmod(F.xxhash64(user_id), F.lit(self.BUCKETS))
+        self._store = Store(folder, f"events in {self.BUCKETS} buckets of users")
 
-    def write(self, events: DataFrame) -> None:
-        """Fill the table."""
-        bucketed = events.withColumn("user_bucket", self._bucket(F.col("user_id")))
-        self._rows.overwrite_partitions(bucketed, cluster=True)
+    def append(self, events: DataFrame, load_id: str | None = None) -> None:
+        """Add events, unless a load of this id is already in the table."""
+        if load_id not in self._store.loads():
+            bucketed = events.withColumn("user_bucket", self._bucket(F.col("user_id")))
+            self._store.commit(add=self._store.write(_EVENTS_BY_USER, bucketed), load_id=load_id)
 
     def events_of(self, user_id: str) -> DataFrame:
         """The user's rows in every run."""
-        wanted = (F.col("user_bucket") == self._bucket(F.lit(user_id))) & (F.col("user_id") == user_id)
-        return self._rows.read().where(wanted).drop("user_bucket")
+        bucket = self._store.read(_EVENTS_BY_USER).where(F.col("user_bucket") == self._bucket(F.lit(user_id)))
+        return bucket.where(F.col("user_id") == user_id).drop("user_bucket")
+
+    def _bucket(self, user_id: Column) -> Column:
+        return F.pmod(F.xxhash64(user_id), F.lit(self.BUCKETS))

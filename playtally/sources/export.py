@@ -1,133 +1,113 @@
 """Exporting runs in the two formats that the loader reads, with counters to check them by."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions import payload
-from playtally.functions.events import is_session
 from playtally.functions.json_values import is_single_value
-from playtally.schema import ENVELOPE_FIELDS, FLAT_EVENT, JSON_FIELDS, NESTED_BLOCKS, PLAYER
-from playtally.session import checkpointed, concurrently
-from playtally.sources.flatten import flatten_lines, flatten_rows, parse_lines
+from playtally.operators.log import run_ends
+from playtally.operators.runs import run_counters
+from playtally.schema import ENVELOPE_FIELDS, FLAT_EVENT, JSON_FIELDS, NESTED_BLOCKS, STORED_EVENT
+from playtally.session import checkpointed, concurrently, spread
+from playtally.sources.flatten import flatten_lines, flatten_rows
 from playtally.sources.folder import Folder
-from playtally.sources.inbox import read_lines
+from playtally.sources.inbox import GZIPPED_LINES, LINE_END, read_lines
 
-_PARTITIONS = ["run_id", "format"]
+FORMATS = ("jsonl", "parquet")
+
+_PARTITIONS = ["run_id", "file"]
 _METADATA = "last_event_date date, counters array<struct<stat: string, item: string, total: bigint>>"
+_ISO_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
 def _embedded(name: str) -> Column:
     """A JSON column as one member of a line. Text that is not JSON is kept as a JSON string."""
     text = F.col(name)
-    well_formed = is_single_value(text) & F.try_parse_json(text).isNotNull()
-    value = F.when(well_formed, F.replace(text, F.lit("\n"), F.lit(" ")))
+    value = F.when(is_single_value(text), F.replace(text, F.lit(LINE_END), F.lit(" ")))
     return F.concat(F.lit(f',"{name}":'), value.otherwise(F.to_json(text.cast("variant"))))
 
 
 def nested_line() -> Column:
     """A stored event as one line of nested JSON."""
     blocks = [F.struct(*names).alias(block) for block, names in NESTED_BLOCKS.items()]
-    typed = F.to_json(
-        F.struct(*ENVELOPE_FIELDS, *blocks), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
-    )
+    typed = F.to_json(F.struct(*ENVELOPE_FIELDS, *blocks), _ISO_TIMES)
     # The JSON columns are spliced in as they are, since parsing them would respell their numbers.
     unclosed = F.concat(F.rtrim(typed, F.lit("}")), F.lit("}"))
     return F.concat(unclosed, *map(_embedded, JSON_FIELDS), F.lit("}"))
 
 
-def run_counters(events: DataFrame) -> DataFrame:
-    """Each run's events, users and installs in ``total``, and by event name and by source."""
-    parsed = payload.with_fields(
-        events, is_session(), is_first_session=payload.FLAG_OR_FALSE, install_source=payload.TEXT_OR_EMPTY
-    )
-    source = F.when(F.col("is_first_session"), F.col("install_source")).alias("source")
-    user, rows, nobody = F.col("user_id"), F.col("count"), F.lit(None).cast("string")
-
-    def tally(stat: str, item: Column, events: Column, member: Column) -> Column:
-        columns = {"stat": F.lit(stat), "item": item, "events": events, "member": member}
-        return F.struct(*[column.alias(name) for name, column in columns.items()])
-
-    tallies = F.array(
-        tally("total_events", F.lit(""), rows, nobody),
-        tally("events_by_type", F.col("event_name"), rows, nobody),
-        tally("unique_users", F.lit(""), F.lit(0), user),
-        tally("total_installs", F.lit(""), F.lit(0), F.when(F.col("source").isNotNull(), user)),
-        tally("installs_by_source", F.col("source"), F.lit(0), user),
-    )
-    return (
-        parsed.groupBy(*PLAYER, "event_name", source)
-        .count()
-        .select("run_id", F.inline(tallies))
-        .dropna(subset="item")
-        .groupBy("run_id", "stat", "item")
-        .agg((F.sum("events") + F.count_distinct("member")).alias("total"))
-    )
-
-
 class RunExport:
-    """A folder per run, holding gzipped JSON lines, flat Parquet and a metadata file."""
-
-    def __init__(self, folder: Folder):
-        self.spark = folder.spark
-        self.folder = folder
+    """A folder per run that holds its events in one format or both, and a metadata file.
 
-    def write(self, events: DataFrame) -> None:
-        """Export every run in ``events``, in place of an earlier export of the same run."""
-        self.folder.claim("exported runs")
-        lines = events.select("run_id", nested_line().alias("value"))
-        flat = events.select("run_id", *[F.col(f.name).cast(f.dataType) for f in FLAT_EVENT])
-        counters = F.sort_array(F.collect_list(F.struct("stat", "item", "total")))
-        metadata = (
-            events.groupBy("run_id")
-            .agg(F.max("event_date").alias("last_event_date"))
-            .join(run_counters(events).groupBy("run_id").agg(counters.alias("counters")), "run_id")
-        )
-        writes = [
-            partial(self._save, lines, "jsonl", "text", "gzip"),
-            partial(self._save, flat, "parquet", "parquet", "snappy"),
-            partial(self._save, metadata, "metadata", "json", "none"),
-        ]
-        concurrently(self.spark, writes)
-
-    def read_jsonl(self) -> DataFrame:
-        """The exported JSON lines as the loader reads them."""
-        return flatten_lines(parse_lines(read_lines(self.folder, _PARTITIONS, "*.gz")))
+    Each of these is a folder of parts named like a file, and can be handed to the loader as it is.
+    """
 
-    def read_parquet(self) -> DataFrame:
-        """The exported Parquet rows as the loader reads them."""
-        return flatten_rows(self._load("parquet", FLAT_EVENT.toDDL()))
+    def __init__(self, folder: Folder, formats: Sequence[str] = FORMATS):
+        self.folder = folder
+        self.formats = formats
+
+    @classmethod
+    def write(
+        cls, events: DataFrame, parent: Folder, formats: Sequence[str] = FORMATS, gzip: bool = True
+    ) -> "RunExport":
+        """Export every run in ``events`` to a new folder inside ``parent``."""
+        export = cls(parent.new_child("export-").create(), formats)
+        writes = {"jsonl": partial(export._write_jsonl, gzip=gzip), "parquet": export._write_parquet}
+        chosen = [*[writes[name] for name in formats], export._write_metadata]
+        concurrently(parent.spark, [partial(write, events) for write in chosen])
+        return export
+
+    def read(self, name: str) -> DataFrame:
+        """The events in one of the formats, as the loader reads them."""
+        if name == "parquet":
+            return flatten_rows(self._load("parquet", FLAT_EVENT.toDDL()))
+        lines = flatten_lines(read_lines(self.folder, _PARTITIONS, "*.txt*"))
+        return lines.where("NOT quarantined").select(*STORED_EVENT.names)
 
     def read_metadata(self) -> DataFrame:
         """Each run's last event date and counters, as they were at the time of the export."""
         return self._load("json", _METADATA)
 
     def verified_counters(self) -> DataFrame:
-        """The counters of both formats as read back. Raises if either differs from the metadata."""
-        jsonl, parquet = (
-            run_counters(events).select("run_id", F.lit(name).alias("format"), "stat", "item", "total")
-            for name, events in (("jsonl", self.read_jsonl()), ("parquet", self.read_parquet()))
-        )
-        found = checkpointed(jsonl.unionByName(parquet))
+        """The counters of each format as read back. Raises if any differs from the metadata."""
+        counters = [run_counters(self.read(name)).withColumn("format", F.lit(name)) for name in self.formats]
+        found = checkpointed(reduce(DataFrame.unionByName, counters))
         recorded = self.read_metadata().select("run_id", F.inline("counters"))
         witnesses = found.drop("format").unionByName(recorded).groupBy(*recorded.columns).count()
-        disputed = witnesses.where(F.col("count") != 3).first()
+        disputed = witnesses.where(F.col("count") != len(self.formats) + 1).first()
         if disputed:
             raise ValueError(f"The export in {self.folder.path} contradicts its metadata: {disputed}")
-        return found
-
-    def _save(self, rows: DataFrame, name: str, file_format: str, compression: str) -> None:
-        rows.withColumn("format", F.lit(name)).write.save(
+        return found.select("run_id", "format", "stat", "item", "total")
+
+    def _write_jsonl(self, events: DataFrame, gzip: bool) -> None:
+        lines = spread(events).select("run_id", nested_line().alias("value"))
+        file_name, options = ("events.jsonl.gz", GZIPPED_LINES) if gzip else ("events.jsonl", {})
+        self._save(lines, file_name, format="text", **options)
+
+    def _write_parquet(self, events: DataFrame) -> None:
+        flat = events.withColumn("cohort_date", F.col("cohort_date").cast("string"))
+        rows = flat.selectExpr("run_id", *FLAT_EVENT.names)
+        self._save(rows, "events.parquet", format="parquet", compression="snappy")
+
+    def _write_metadata(self, events: DataFrame) -> None:
+        counters = F.sort_array(F.collect_list(F.struct("stat", "item", "total"))).alias("counters")
+        last_dates = run_ends(events).toDF("run_id", "last_event_date")
+        rows = last_dates.join(run_counters(events).groupBy("run_id").agg(counters), "run_id")
+        self._save(rows, "metadata.json", format="json")
+
+    def _save(self, rows: DataFrame, file_name: str, **options: str) -> None:
+        # Nothing is there to overwrite. The mode lets several jobs write to the new folder at once.
+        rows.withColumn("file", F.lit(file_name)).write.save(
             self.folder.path,
-            format=file_format,
             mode="overwrite",
             partitionBy=_PARTITIONS,
             partitionOverwriteMode="dynamic",
-            compression=compression,
+            **options,
         )
 
     def _load(self, file_format: str, columns: str) -> DataFrame:
-        schema = f"{columns}, run_id string, format string"
-        rows = self.spark.read.load(self.folder.path, file_format, schema, pathGlobFilter=f"*.{file_format}")
-        return rows.fillna("", "run_id").drop("format")
+        reader = self.folder.spark.read.schema(f"{columns}, run_id string, file string")
+        rows = reader.load(self.folder.path, file_format, pathGlobFilter=f"*.{file_format}")
+        return rows.fillna("", "run_id").drop("file")

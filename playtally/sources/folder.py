@@ -1,21 +1,31 @@
-"""Folders and small marker files on any file system that Spark can reach."""
+"""Folders and small notes on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
-from urllib.parse import quote
+from pathlib import PurePosixPath
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
-OWNER_MARKER = "_PLAYTALLY"
+# Spark files both null and empty text under this partition name.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Everything that this process has made and may therefore remove again.
+_made_here: set[PurePosixPath] = set()
 
-def file_name_for(label: str, text: str) -> str:
+
+def partition_name(column: str, text: str) -> str:
     """A single path element for any text, so that names from the data cannot leave a folder."""
-    return f"{label}={quote(text, safe='')}"
+    return f"{column}={quote(text, safe='')}"
+
+
+def partition_value(name: str) -> str:
+    """The text that a folder named ``column=value`` stands for."""
+    value = name.partition("=")[2]
+    return "" if value == _EMPTY_PARTITION else unquote(value)
 
 
 class Folder:
@@ -31,24 +41,31 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
-    @cached_property
-    def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    @property
+    def name(self) -> str:
+        """The last element of the path."""
+        return self._normalized.name
 
-    @cached_property
-    def _file_system(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def create(self) -> Folder:
+        """Make the folder, unless it is there."""
+        self._file_system.mkdirs(self._location)
+        return self
 
     def exists(self) -> bool:
         """Whether a file or folder is at this path."""
         return self._file_system.exists(self._location)
 
     def names(self) -> list[str]:
-        """The sorted names directly inside the folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._location)
-        return sorted(entry.getPath().getName() for entry in entries)
+        """The sorted names inside the folder, if it exists, but for those that Spark ignores."""
+        entries = self._file_system.listStatus(self._location) if self.exists() else []
+        names = [entries[index].getPath().getName() for index in range(len(entries))]
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def descendants(self, depth: int) -> list[Folder]:
+        """Everything exactly ``depth`` levels below the folder."""
+        if depth == 0:
+            return [self]
+        return [below for name in self.names() for below in (self / name).descendants(depth - 1)]
 
     def read_note(self, name: str) -> str | None:
         """The text of a small file in the folder, or ``None`` if there is no such file."""
@@ -61,53 +78,47 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str = "") -> None:
-        """Add a small file to the folder. It appears whole or not at all."""
-        draft = self / f".{name}.{uuid.uuid4().hex}"
+    def write_note(self, name: str, text: str) -> None:
+        """Add a small file to the folder. It appears whole or not at all, and replaces nothing."""
+        draft, note = self / f".{name}.{uuid.uuid4().hex}", self / name
         stream = self._file_system.create(draft._location, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._file_system.rename(draft._location, (self / name)._location):
-            raise OSError(f"Could not write {name} in {self.path}.")
-
-    def purpose(self) -> str:
-        """What the folder was claimed for."""
-        text = self.read_note(OWNER_MARKER)
-        if text is None:
-            raise FileNotFoundError(f"{self.path} is not a playtally table.")
-        return text
-
-    def claim(self, purpose: str) -> Folder:
-        """Set the folder up for one purpose, unless that has been done before.
-
-        Tables replace their own rows. So that they can never replace anything else, a folder that
-        holds other files or serves another purpose is refused.
-        """
-        claimed_for = self.read_note(OWNER_MARKER)
-        if claimed_for is None:
-            if any(not name.startswith(f".{OWNER_MARKER}") for name in self.names()):
-                raise FileExistsError(f"{self.path} holds files that playtally did not write.")
-            self.write_note(OWNER_MARKER, purpose)
-        elif claimed_for != purpose:
-            raise FileExistsError(f"{self.path} is in use for {claimed_for}, not for {purpose}.")
-        return self
-
-    def _new_child(self, prefix: str) -> Folder:
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(child._location)
+        if note.exists() or not self._file_system.rename(draft._location, note._location):
+            raise FileExistsError(f"{note.path} has been written by someone else.")
+        _made_here.add(note._normalized)
+
+    def new_child(self, prefix: str) -> Folder:
+        """A subfolder for the caller to fill, under a name that nobody has used."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        _made_here.add(child._normalized)
         return child
 
     def temporary_child(self, prefix: str) -> Folder:
         """Make a uniquely named subfolder that is removed when the application ends."""
-        child = self._new_child(prefix)
+        child = (self / f"{prefix}-{uuid.uuid4().hex}").create()
         self._file_system.deleteOnExit(child._location)
         return child
 
-    @contextmanager
-    def working_child(self, prefix: str) -> Iterator[Folder]:
-        """Make a uniquely named subfolder for one block. If the block fails, it stays for recovery."""
-        child = self._new_child(prefix)
-        yield child
-        self._file_system.delete(child._location, True)
+    def discard_if_made_here(self) -> None:
+        """Remove a note of this process, or anything within its :meth:`new_child` folders.
+
+        Any other path is left alone, so a wrong argument or setting can never cost anyone a file.
+        """
+        if _made_here.intersection([self._normalized, *self._normalized.parents]):
+            self._file_system.delete(self._location, True)
+            _made_here.discard(self._normalized)
+
+    @cached_property
+    def _normalized(self) -> PurePosixPath:
+        return PurePosixPath(posixpath.normpath(self.path))
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

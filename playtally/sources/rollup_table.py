@@ -1,47 +1,37 @@
 """A stored rollup into which loads are merged, each exactly once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.rollups import ROLLUPS, Rollup
+from playtally.operators.rollups import Rollup
 from playtally.schema import STORED_EVENT
-from playtally.sources.folder import Folder, file_name_for
-from playtally.sources.stored import StoredTable, no_rows, partitions_of
+from playtally.session import cached
+from playtally.sources.event_table import EventTable
+from playtally.sources.folder import Folder
+from playtally.sources.store import Layout, Store, no_rows, partition_of
 
-_STAGED_LOAD = "_LOAD"
+_WITHDRAWN = "withdrawn "
 
 
 class RollupTable:
     """One row per group of a :class:`Rollup`. A load rewrites only the partitions it touches.
 
-    Parquet partitions cannot be swapped in one step, and merging a load twice would count it
-    twice. So the merged partitions are first written aside, then copied over the stored ones, and
-    then the load is marked as applied. After a stop, only the copying is ever repeated. One writer
-    at a time is assumed.
+    For exact distinct counts, a second table remembers the members of each group. It only ever
+    grows by the members that are new, and is committed together with the counts.
     """
 
     def __init__(self, folder: Folder, rollup: Rollup):
-        self.spark = folder.spark
-        self.folder = folder.claim(rollup.name)
+        self.folder = folder
         self.rollup = rollup
-        self._rows = StoredTable(folder / "rows", rollup.partition_by, rollup.keys)
-        self._members = StoredTable(folder / "members", [*rollup.partition_by, "load_id"])
-        self._staged = folder / "staged"
-        self._applied = folder / "applied"
-        nothing = rollup.inputs(no_rows(self.spark, STORED_EVENT))
-        self._rows.create(rollup.merge(rollup.summarize(nothing)).schema)
-
-    @classmethod
-    def open(cls, folder: Folder) -> "RollupTable":
-        """An existing table of one of the library's own rollups."""
-        rollup = ROLLUPS.get(folder.purpose())
-        if rollup is None:
-            raise ValueError(f"{folder.path} is not a rollup.")
-        return cls(folder, rollup)
+        self._store = Store(folder, rollup.name)
+        nothing = rollup.inputs(no_rows(folder.spark, STORED_EVENT))
+        self._rows = Layout("rows", rollup.summarize(nothing).schema, rollup.partition_by, rollup.keys)
+        if rollup.exact_distinct:
+            self._members = Layout("members", rollup.members(nothing).schema, rollup.partition_by)
 
     def read(self) -> DataFrame:
         """The stored rows, with their states."""
-        return self._rows.read()
+        return self._store.read(self._rows)
 
     def add_events(self, events: DataFrame, load_id: str) -> None:
         """Merge a load of events into the table, unless a load of this id is already in it."""
@@ -49,46 +39,51 @@ class RollupTable:
 
     def add_inputs(self, inputs: DataFrame, load_id: str) -> None:
         """Like :meth:`add_events`, for events that have been through the rollup's ``inputs``."""
-        self._finish_staged_loads()
-        if self._is_applied(load_id):
+        if load_id in self._store.loads():
             return
-        touched = partitions_of(inputs, self.rollup.partition_by)
-        parts = self.rollup.summarize(inputs).unionByName(self.read().where(touched))
-        if self.rollup.exact_distinct:
-            newcomers = self._admit_members(inputs, touched, load_id)
-            parts = parts.unionByName(self.rollup.count_members(newcomers), allowMissingColumns=True)
-        stored_types = [F.col(field.name).cast(field.dataType) for field in self._rows.schema]
-        with self._staged.working_child("load") as staged:
-            self.rollup.merge(parts).select(*stored_types).write.parquet((staged / "rows").path)
-            staged.write_note(_STAGED_LOAD, load_id)
-            self._publish(staged, load_id)
-
-    def delete_run(self, run_id: str) -> None:
-        """Take a run out of the rollup."""
-        self._finish_staged_loads()
-        self._rows.delete_run(run_id)
-        self._members.delete_run(run_id)
+        summary = self.rollup.summarize(inputs)
+        if not self._store.parts(self._rows.name):
+            self._merge(inputs, summary, set(), load_id)
+            return
+        with cached(summary):
+            partitions = summary.select(*[F.col(name).cast("string") for name in self.rollup.partition_by])
+            self._merge(inputs, summary, set(map(tuple, partitions.distinct().collect())), load_id)
 
-    def _admit_members(self, inputs: DataFrame, touched: Column, load_id: str) -> DataFrame:
-        """Store and return the members that no other load has brought to their group."""
+    def delete_run(self, run_id: str, load_id: str | None = None) -> None:
+        """Take a run out of the rollup."""
+        if load_id not in self._store.loads():
+            self._store.commit(drop=self._store.parts_of_run(run_id), load_id=load_id)
+
+    def follow(self, events: EventTable) -> None:
+        """Catch up with the loads, replacements and deletions in an event table.
+
+        Only new events are read. A rollup that follows a table must not be fed in any other way.
+        """
+        present = events.deliveries()
+        merged = {load for load in self._store.loads() if not load.startswith(_WITHDRAWN)}
+        # A run leaves the event table as a whole, so one missing delivery stands for all of it.
+        for delivery in merged - present:
+            self.delete_run(partition_of(delivery)[0], _WITHDRAWN + delivery)
+        for delivery in sorted(present - merged):
+            self.add_events(events.read(delivery), delivery)
+
+    def _merge(self, inputs: DataFrame, rows: DataFrame, touched: set[tuple], load_id: str) -> None:
+        outdated, admitted = self._parts_in(self._rows, touched), []
+        if outdated:
+            rows = rows.unionByName(self._store.read(self._rows, outdated))
+        if self.rollup.exact_distinct:
+            admitted = self._write_new_members(inputs, touched)
+            newcomers = self.rollup.count_members(self._store.read(self._members, admitted))
+            rows = rows.unionByName(newcomers, allowMissingColumns=True)
+        if outdated or admitted:
+            rows = self.rollup.merge(rows, self._rows.schema)
+        merged = self._store.write(self._rows, rows)
+        self._store.commit(add=merged + admitted, drop=outdated, load_id=load_id)
+
+    def _write_new_members(self, inputs: DataFrame, touched: set[tuple]) -> list[str]:
         members = self.rollup.members(inputs)
-        labelled = members.withColumn("load_id", F.lit(load_id))
-        self._members.create(labelled.schema)
-        own = F.col("load_id") == load_id
-        known = self._members.read().where(touched & ~own)
-        self._members.overwrite_partitions(labelled.join(known, members.columns, "left_anti"))
-        return self._members.read().where(own)
-
-    def _is_applied(self, load_id: str) -> bool:
-        return (self._applied / file_name_for("load", load_id)).exists()
-
-    def _publish(self, staged: Folder, load_id: str) -> None:
-        rows = self.spark.read.schema(self._rows.schema).parquet((staged / "rows").path)
-        self._rows.overwrite_partitions(rows)
-        self._applied.write_note(file_name_for("load", load_id))
-
-    def _finish_staged_loads(self) -> None:
-        for name in self._staged.names():
-            load_id = (self._staged / name).read_note(_STAGED_LOAD)
-            if load_id is not None and not self._is_applied(load_id):
-                self._publish(self._staged / name, load_id)
+        known = self._store.read(self._members, self._parts_in(self._members, touched))
+        return self._store.write(self._members, members.join(known, members.columns, "left_anti"))
+
+    def _parts_in(self, layout: Layout, partitions: set[tuple]) -> list[str]:
+        return [part for part in self._store.parts(layout.name) if partition_of(part) in partitions]

@@ -1,13 +1,12 @@
 """Keeping every player's stretches of play current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.operators.activity import IDLE_MINUTES, activity_fragments, stretches
 from playtally.schema import PLAYER, STORED_EVENT
 from playtally.sources.folder import Folder
-from playtally.sources.stored import StoredTable, no_rows
+from playtally.sources.store import Layout, Store, no_rows
 from playtally.streaming.arrivals import feed
 
 
@@ -19,23 +18,26 @@ class ActivityLog:
     """
 
     def __init__(self, folder: Folder, idle_minutes: int = IDLE_MINUTES):
-        self.folder = folder.claim(f"activity with pauses of {idle_minutes} minutes")
+        self.folder = folder
         self.idle_minutes = idle_minutes
-        self._fragments = StoredTable(folder / "fragments", ["run_id", "load_id"], ["user_id", "slot"])
-        self._fragments.create(self._of_load(no_rows(folder.spark, STORED_EVENT), "").schema)
+        self._store = Store(folder, f"activity with pauses of {idle_minutes} minutes")
+        self._fragments = Layout("fragments", activity_fragments(no_rows(folder.spark, STORED_EVENT)).schema)
+
+    @staticmethod
+    def needed(events: DataFrame) -> DataFrame:
+        """The columns that stretches are made from."""
+        return events.select(*PLAYER, "event_name", "event_timestamp")
 
     def add_events(self, events: DataFrame, load_id: str) -> None:
-        """Store the fragments of a load, in place of any stored under the same id."""
-        self._fragments.overwrite_partitions(self._of_load(events, load_id))
+        """Store the fragments of a load, unless a load of this id is already in the log."""
+        if load_id not in self._store.loads():
+            written = self._store.write(self._fragments, activity_fragments(events, self.idle_minutes))
+            self._store.commit(add=written, load_id=load_id)
 
     def maintain(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start adding a stream of events."""
-        needed = events.select(*PLAYER, "event_name", "event_timestamp")
-        return feed(needed, self.folder, self.add_events, interval)
+        return feed(self.needed(events), self.folder, self.add_events, interval)
 
     def stretches(self) -> DataFrame:
         """All stretches so far, including those that may still go on."""
-        return stretches(self._fragments.read(), self.idle_minutes)
-
-    def _of_load(self, events: DataFrame, load_id: str) -> DataFrame:
-        return activity_fragments(events, self.idle_minutes).withColumn("load_id", F.lit(load_id))
+        return stretches(self._store.read(self._fragments), self.idle_minutes)

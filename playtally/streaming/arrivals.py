@@ -4,41 +4,69 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playtally.sources.folder import Folder
+from playtally.sources.inbox import LINE_END
+from playtally.sources.store import Layout, Store
 
-_CUT = "_CUT"
+REPLAY_BATCHES = 3
+MAX_ROWS_PER_PIECE = 100_000
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark would pass over a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def watch(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files in a folder, and of those that arrive there later."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
-def replay(path: str, schema: T.StructType, pieces: Folder, batches: int = 3) -> DataFrame:
-    """Read a finished table as a stream of several batches, as a backfill does.
+def watch_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """``file_name`` and ``line_text`` from the text files that arrive in a folder's subfolders."""
+    lines = _reader(spark, files_per_batch).text(f"{path}/*", lineSep=LINE_END)
+    # Spark reports a file as a URI, in which a plus stands for itself.
+    encoded = F.replace(F.substring_index("_metadata.file_path", "/", -2), F.lit("+"), F.lit("%2B"))
+    return lines.select(F.url_decode(encoded).alias("file_name"), F.col("value").alias("line_text"))
 
-    A table of many files is streamed where it lies. One of too few is first cut into more inside
-    ``pieces``. That is done only once, so that a resumed stream meets the same files.
+
+def replay(
+    path: str,
+    schema: T.StructType,
+    pieces: Folder,
+    needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    batches: int = REPLAY_BATCHES,
+) -> DataFrame:
+    """Read a finished table as a stream of about so many ``batches``, as a backfill does.
+
+    A table of many files is streamed where it lies. Of one with too few, the ``needed`` rows and
+    columns are first cut into more files inside ``pieces``. That is done only once, so that a
+    resumed stream meets the same files.
     """
     spark = pieces.spark
     table = spark.read.schema(schema).parquet(path)
     files = len(table.inputFiles())
     if files < batches:
-        path, files = (pieces.claim(f"pieces of {path}") / "files").path, batches
-        if pieces.read_note(_CUT) is None:
-            table.repartition(files).write.parquet(path, mode="overwrite")
-            pieces.write_note(_CUT)
+        cut = _cut(needed(table), Store(pieces, f"pieces of {path}"), batches)
+        path, files = cut.path, len(cut.names())
     return watch(spark, path, schema, math.ceil(files / batches))
 
 
+def _cut(rows: DataFrame, store: Store, batches: int) -> Folder:
+    if not store.parts("pieces"):
+        piece_rows = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_PIECE)
+        layout = Layout("pieces", rows.schema, options={"maxRecordsPerFile": str(piece_rows)})
+        store.commit(add=store.write(layout, rows))
+    return store.folder / store.parts("pieces")[0]
+
+
 def feed(
     stream: DataFrame,
     home: Folder,

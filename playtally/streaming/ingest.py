@@ -1,37 +1,34 @@
 """Ingesting arriving JSON lines so that every event is stored once."""
 
-from functools import partial
+import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.schema import struct_of
-from playtally.session import concurrently
+from playtally.schema import EVENT_KEY
+from playtally.session import cached
 from playtally.sources.event_table import EventTable
-from playtally.sources.flatten import flatten_lines, has_event_id, parse_lines, run_of_file
-from playtally.sources.stored import StoredTable, partitions_of
+from playtally.sources.flatten import flatten_lines, run_of_file
 from playtally.streaming.arrivals import feed
 
-_EVENT_KEY = ["run_id", "event_id"]
-_RECEIPT = struct_of(
-    run_id=T.StringType(), received=T.LongType(), good=T.LongType(), load_id=T.StringType()
-)
+# Up to this size, a batch's ids are sent to the stored events, which then need no shuffle.
+MAX_BROADCAST_ID_BYTES = 64 * 2**20
+_ROW_OVERHEAD_BYTES = 32
+
+_RECEIPT = "run_id string, received bigint, good bigint"
 
 
 class LineIngest:
     """Feeds an event table from lines with ``line_id``, ``file_name`` and ``line_text``.
 
     The table itself is the record of which events are known, so a copy is recognised however late
-    it comes and whichever way its original was loaded. Lines without a usable event id could never
-    be recognised and go to quarantine.
+    it comes. Lines without a usable event id could never be recognised and go to quarantine.
     """
 
     def __init__(self, table: EventTable):
         self.table = table.create()
-        self._receipts = StoredTable(table.folder / "_ingest" / "receipts", ["load_id"])
-        self._receipts.create(_RECEIPT)
+        self._receipts = (table.folder / "receipts").create()
 
     def maintain(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start ingesting a stream of lines."""
@@ -39,40 +36,49 @@ class LineIngest:
 
     def add_lines(self, lines: DataFrame, load_id: str) -> None:
         """Ingest one batch. Doing so again under the same id changes nothing."""
-        parsed = parse_lines(lines.withColumn("run_id", run_of_file())).persist()
-        try:
-            # What an interrupted attempt at this batch stored is about to be overwritten.
-            stored = self.table.read(without_load=load_id).where(partitions_of(parsed, ["run_id"]))
-            good = has_event_id()
-            events = flatten_lines(parsed.where(good))
-            # Narrowing to the batch's ids first lets Spark scan past ids without shuffling them.
-            known = stored.select(*_EVENT_KEY).join(events.select(*_EVENT_KEY), _EVENT_KEY, "left_semi")
-            new = events.dropDuplicates(_EVENT_KEY).join(known, _EVENT_KEY, "left_anti")
-            receipt = parsed.groupBy("run_id").agg(
-                F.count("*").alias("received"),
-                F.count_if(good).alias("good"),
-                F.lit(load_id).alias("load_id"),
-            )
-            writes = [
-                partial(self.table.append, new, load_id),
-                partial(self.table.quarantine, parsed.where(~good), load_id),
-                partial(self._receipts.overwrite_partitions, receipt),
-            ]
-            concurrently(lines.sparkSession, writes)
-        finally:
-            parsed.unpersist()
+        if self.table.has_load(load_id):
+            return
+        with cached(flatten_lines(lines.withColumn("run_id", run_of_file()), require_id=True)) as rows:
+            receipt = self._receipt(rows, load_id)
+            events = rows.where("NOT quarantined")
+            new = events.dropDuplicates(list(EVENT_KEY))
+            if self.table.deliveries():
+                new = new.join(self._known_among(events, receipt), list(EVENT_KEY), "left_anti")
+            self.table.append(new.unionByName(rows.where("quarantined")), load_id)
 
     def account(self) -> DataFrame:
-        """What became of each run's lines, counted in the event table and in the quarantine."""
-        received = self._receipts.read().groupBy("run_id").agg(
-            F.sum("received").alias("received"), F.sum("good").alias("good")
-        )
-        stored = self.table.read().groupBy("run_id").agg(F.count("*").alias("stored"))
-        rejected = self.table.quarantined().groupBy("run_id").agg(F.count("*").alias("quarantined"))
+        """What became of each run's lines, in a table that nothing else has been loaded into."""
+        receipts = self.table.folder.spark.read.schema(_RECEIPT).json(self._receipts.path)
+        stored = self.table.read().selectExpr("run_id", "1 AS stored")
+        rejected = self.table.quarantined().selectExpr("run_id", "1 AS quarantined")
         return (
-            received.join(stored, "run_id", "left")
-            .join(rejected, "run_id", "left")
-            .fillna(0)
-            .withColumn("duplicates", F.col("good") - F.col("stored"))
-            .drop("good")
+            receipts.unionByName(stored, allowMissingColumns=True)
+            .unionByName(rejected, allowMissingColumns=True)
+            .groupBy("run_id")
+            .agg(
+                F.sum("received").alias("received"),
+                F.count("stored").alias("stored"),
+                F.count("quarantined").alias("quarantined"),
+                (F.sum("good") - F.count("stored")).alias("duplicates"),
+            )
         )
+
+    def _receipt(self, rows: DataFrame, load_id: str) -> list[Row]:
+        """Count a batch's lines per run, and keep the counts for :meth:`account`."""
+        id_bytes = F.octet_length("run_id") + F.octet_length("event_id") + _ROW_OVERHEAD_BYTES
+        runs = rows.groupBy("run_id").agg(
+            F.count("*").alias("received"),
+            F.count_if(~F.col("quarantined")).alias("good"),
+            F.sum(id_bytes).alias("id_bytes"),
+        )
+        receipt, note = runs.collect(), f"{load_id}.json"
+        if self._receipts.read_note(note) is None:
+            self._receipts.write_note(note, "\n".join(json.dumps(run.asDict()) for run in receipt))
+        return receipt
+
+    def _known_among(self, events: DataFrame, receipt: list[Row]) -> DataFrame:
+        """Stored ids, including every one that occurs among ``events``."""
+        stored = self.table.read().where(F.col("run_id").isin([run.run_id for run in receipt]))
+        if sum(run.id_bytes for run in receipt) <= MAX_BROADCAST_ID_BYTES:
+            stored = stored.join(F.broadcast(events.select(*EVENT_KEY)), list(EVENT_KEY), "left_semi")
+        return stored.select(*EVENT_KEY)

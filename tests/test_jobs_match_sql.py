@@ -1,14 +1,13 @@
 """Every job that SQL can state returns what DuckDB computes from the same tables."""
 
-from importlib import resources
-
 import pytest
 
+from playtally.plans import SQL_FILES
 from playtally.plans.catalog import jobs
 from tests.support import assert_same_records, records, sql_records
 
 JOBS = jobs()
-STATED = [name for name in JOBS if (resources.files("playtally.plans") / f"sql/{name}.sql").is_file()]
+STATED = {name: name for name in JOBS if name in SQL_FILES} | {"stream_player_state": "latest_player_state"}
 ORDERED = [
     "ad_cap_audit",
     "arena_rating_replay",
@@ -27,7 +26,7 @@ ORDERED = [
 
 
 def check(spark, name, data_dir):
-    expected = sql_records(name, data_dir)
+    expected = sql_records(STATED[name], data_dir)
     assert expected, "the tables give this job nothing to find"
     assert_same_records(records(JOBS[name](spark, data_dir)), expected)
 
@@ -49,5 +48,5 @@ def test_with_long_series_cut_into_slices(spark, messy_dir, tiny_slices, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
-    expected = sql_records(name, empty_dir) if name in STATED else []
+    expected = sql_records(STATED[name], empty_dir) if name in STATED else []
     assert_same_records(records(JOBS[name](spark, empty_dir)), expected)
