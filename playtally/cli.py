@@ -101,7 +101,8 @@ def list_runs(spark: SparkSession, options: Options) -> None:
 def load(spark: SparkSession, options: Options) -> None:
     """Load a .jsonl.gz or .parquet file into an event table."""
     parent, slash, name = options.file.rstrip("/").rpartition("/")
-    inbox, table = FolderInbox(Folder(spark, parent if slash else ".")), EventTable(Folder(spark, options.table))
+    inbox = FolderInbox(Folder(spark, parent if slash else "."))
+    table = EventTable(Folder(spark, options.table))
     status = LoadRequest(name, options.run_id, options.replace).apply(inbox, table, options.load_id)
     if status.is_refusal:
         raise ValueError(f"{options.file} was not loaded: {status.replace('_', ' ')}.")

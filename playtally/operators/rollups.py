@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions import payload
-from playtally.functions.events import event_month, is_purchase, is_session, named, revenue
+from playtally.functions.events import event_month, is_purchase, named, revenue
 from playtally.functions.hashing import distinct_sketch, merged_estimate
 from playtally.functions.numbers import doubles, sum_if
 from playtally.operators.audience import AUDIENCE_SPANS

@@ -132,7 +132,8 @@ class Series:
         ``distinct``, copies of a row are dropped; no other rows may then tie in ``order``.
         """
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        short, long, long_rows = _split(rows, rows.select(*keys) if sized_by is None else sized_by, slice_rows)
+        counted = rows.select(*keys) if sized_by is None else sized_by
+        short, long, long_rows = _split(rows, counted, slice_rows)
         if distinct:
             short = _without_ties(short, keys, order)
         if long is None:

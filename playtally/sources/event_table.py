@@ -1,13 +1,15 @@
 """The stored event log with its quarantine, and a copy laid out for finding one user."""
 
-from pyspark.sql import Column, DataFrame
+import zlib
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playtally.functions.events import event_month
 from playtally.schema import LINE_FIELDS, STORED_EVENT, TIME_ORDER, extended
 from playtally.sources.folder import Folder
-from playtally.sources.store import Layout, Store
+from playtally.sources.store import Layout, Store, partition_of
 
 _USER_BLOOM_FILTER = {
     "parquet.bloom.filter.enabled#user_id": "true",
@@ -29,6 +31,7 @@ _EVENTS_BY_USER = Layout(
     sort_by=("user_id",),
     options=_USER_BLOOM_FILTER,
 )
+_BUCKETS_NOTE = "_BUCKETS"
 
 
 class EventTable:
@@ -107,28 +110,35 @@ def compact(events: DataFrame, target: EventTable) -> None:
 
 
 class UserLookupTable:
-    """A copy of the log in which one user's rows are quick to find.
+    """A copy of the log in which one user's rows lie together.
 
-    A hash of the user id picks the partition. Inside it, files are sorted by user and carry bloom
-    filters, so a lookup reads only the pages with that user. Writing shuffles nothing, so a very
-    busy account is no burden.
+    A hash of the user id picks the partition, and the first load sets their number by its size.
+    Inside a partition, files are sorted by user and carry bloom filters, so a lookup reads a few
+    pages. The partition of a very busy account is split over many tasks when it is written.
     """
 
-    BUCKETS = 8
+    MIN_BUCKETS, MAX_BUCKETS = 16, 8192
 
     def __init__(self, folder: Folder):
-        self._store = Store(folder, f"events in {self.BUCKETS} buckets of users")
+        self.folder = folder
+        self._store = Store(folder, "events by user")
 
     def append(self, events: DataFrame, load_id: str | None = None) -> None:
         """Add events, unless a load of this id is already in the table."""
-        if load_id not in self._store.loads():
-            bucketed = events.withColumn("user_bucket", self._bucket(F.col("user_id")))
-            self._store.commit(add=self._store.write(_EVENTS_BY_USER, bucketed), load_id=load_id)
+        if load_id in self._store.loads():
+            return
+        if self.folder.read_note(_BUCKETS_NOTE) is None:
+            buckets = min(max(events.rdd.getNumPartitions(), self.MIN_BUCKETS), self.MAX_BUCKETS)
+            self.folder.write_note(_BUCKETS_NOTE, str(buckets))
+        bucketed = events.withColumn("user_bucket", F.crc32(F.encode("user_id", "UTF-8")) % self._buckets())
+        written = self._store.write(_EVENTS_BY_USER, bucketed.hint("rebalance", "user_bucket"))
+        self._store.commit(add=written, load_id=load_id)
 
     def events_of(self, user_id: str) -> DataFrame:
-        """The user's rows in every run."""
-        bucket = self._store.read(_EVENTS_BY_USER).where(F.col("user_bucket") == self._bucket(F.lit(user_id)))
-        return bucket.where(F.col("user_id") == user_id).drop("user_bucket")
+        """The user's rows in every run. Files of other partitions are not even listed."""
+        bucket = str(zlib.crc32(user_id.encode()) % self._buckets())
+        parts = [part for part in self._store.parts(_EVENTS_BY_USER.name) if partition_of(part) == (bucket,)]
+        return self._store.read(_EVENTS_BY_USER, parts).where(F.col("user_id") == user_id).drop("user_bucket")
 
-    def _bucket(self, user_id: Column) -> Column:
-        return F.pmod(F.xxhash64(user_id), F.lit(self.BUCKETS))
+    def _buckets(self) -> int:
+        return int(self.folder.read_note(_BUCKETS_NOTE) or self.MIN_BUCKETS)

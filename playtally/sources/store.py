@@ -39,8 +39,20 @@ def partition_of(part: str) -> tuple[str, ...]:
     return tuple(partition_value(name) for name in part.split("/")[2:])
 
 
-def _write_of(part: str) -> str:
-    return "/".join(part.split("/")[:2])
+def _lineage(part: str) -> list[str]:
+    """The folders from a part's write down to the part itself."""
+    names = part.split("/")
+    return ["/".join(names[:depth]) for depth in range(2, len(names) + 1)]
+
+
+def _in_file_order(layout: Layout, rows: DataFrame) -> DataFrame:
+    if not layout.sort_by:
+        return rows
+    # If Spark can see that a partition column is constant, it drops that column from the sort. The
+    # writer then no longer recognises the order and puts its own, coarser sort in its place.
+    opaque = f"inline(array(struct({', '.join(layout.partition_by)})))"
+    others = [name for name in rows.columns if name not in layout.partition_by]
+    return rows.selectExpr(*others, opaque).sortWithinPartitions(*layout.partition_by, *layout.sort_by)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -94,9 +106,8 @@ class Store:
     def write(self, layout: Layout, rows: DataFrame) -> list[str]:
         """Write rows to new parts, which no reader sees until they are committed."""
         target = (self.folder / layout.name).new_child("write=")
-        order = [*layout.partition_by, *layout.sort_by]
-        ordered = rows.sortWithinPartitions(*order) if order else rows
-        ordered.write.options(**layout.options).parquet(target.path, partitionBy=list(layout.partition_by))
+        writer = _in_file_order(layout, rows).write.options(**layout.options)
+        writer.parquet(target.path, partitionBy=list(layout.partition_by))
         return [self._relative(part) for part in target.descendants(len(layout.partition_by))]
 
     def commit(self, add: Iterable[str] = (), drop: Iterable[str] = (), load_id: str | None = None) -> None:
@@ -113,21 +124,22 @@ class Store:
         }
         self._commits.write_note(self._note_name(after), json.dumps(after))
         (self._commits / self._note_name(before)).discard_if_made_here()
-        in_use = set(map(_write_of, after["parts"]))
-        for path in {part if _write_of(part) in in_use else _write_of(part) for part in dropped}:
-            (self.folder / path).discard_if_made_here()
+        in_use = {name for part in after["parts"] for name in _lineage(part)}
+        for name in {name for part in dropped for name in _lineage(part)} - in_use:
+            (self.folder / name).discard_if_made_here()
 
     def leftovers(self) -> list[str]:
         """Folders that no table uses any more. Their owner can remove them while no job is writing."""
-        parts = self._latest()["parts"]
+        parts = set(self._latest()["parts"])
+        in_use = {name for part in parts for name in _lineage(part)}
 
         def unused(folder: Folder) -> list[str]:
             name = self._relative(folder)
             if name in parts:
                 return []
-            if any(part.startswith(f"{name}/") for part in parts):
-                return [path for below in folder.descendants(1) for path in unused(below)]
-            return [folder.path] if folder.names() else []
+            if name not in in_use:
+                return [folder.path]
+            return [path for below in folder.descendants(1) for path in unused(below)]
 
         writes = [folder for folder in self.folder.descendants(2) if folder.name.startswith("write=")]
         return [path for write in writes for path in unused(write)]

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from playtally.operators.series import SLICE_ROWS_SETTING
 from playtally.session import CHECKPOINT_SETTING, build_session
 from playtally.sources.folder import Folder
 from tests.messy_tables import messy_tables
@@ -14,7 +13,7 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries tasks, in a zone with daylight saving on which no result may depend."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
@@ -22,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -53,8 +52,6 @@ def folder(spark, tmp_path):
 
 
 @pytest.fixture
-def tiny_slices(spark):
-    """Make a few rows count as a long series, so that small inputs take the sliced path."""
-    spark.conf.set(SLICE_ROWS_SETTING, "25")
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+def restart(monkeypatch):
+    """A function after whose call the library takes all existing files for those of another process."""
+    return lambda: monkeypatch.setattr("playtally.sources.folder._made_here", set())

@@ -158,7 +158,9 @@ def _line(rng: random.Random) -> str | None:
     moment = flat["event_timestamp"] + timedelta(microseconds=rng.choice([0, 999]))
     flat |= {
         "event_id": rng.choice([f"id{rng.randrange(150)}"] * 8 + ["12", 12]),
-        "event_timestamp": moment.isoformat(rng.choice("T ")) + rng.choice(["Z", "+05:30", "-08:00", "", "?"]),
+        "event_timestamp": moment.isoformat(rng.choice("T ")) + rng.choice(
+            ["Z", "+05:30", "-08:00", "", "?"]
+        ),
         "cohort_date": rng.choice(["2024-03-01", "2024-03-02T10:00:00", "2024-02-30", "01.03.2024"]),
         "device_model": rng.choice([" Phone ", "true", "[x]", "ü\n\"\\"]),
         **dict.fromkeys(JSON_FIELDS, {"price_usd": 5.0, "name": "é", "items": [{"n": 1}]}),

@@ -3,17 +3,23 @@
 import itertools
 import json
 import math
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from playtally.operators.series import SLICE_ROWS_SETTING
 from playtally.plans import plain_sql
 from playtally.schema import TABLES
+from playtally.sources.store import Store
 from playtally.sources.tables import table_path
 
 LAUNCH = date(2024, 3, 1)
@@ -90,6 +96,44 @@ def write_tables(data_dir: Path, **tables) -> str:
     return str(data_dir)
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files anywhere below a folder."""
+    return set(folder.rglob("part-*.parquet"))
+
+
+@contextmanager
+def setting(spark, name: str, value: str):
+    """Change one setting of the session for a block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def tiny_slices(spark):
+    """Make a few rows count as a long series, so that small inputs take the sliced path."""
+    return setting(spark, SLICE_ROWS_SETTING, "25")
+
+
+@contextmanager
+def stopped(moment: str, load: str | None = None):
+    """Expect a block to be cut off right ``before`` or ``after`` it commits a ``load``."""
+    commit = Store.commit
+
+    def interrupted(store, add=(), drop=(), load_id=None):
+        if load_id != load or moment == "after":
+            commit(store, add, drop, load_id)
+        if load_id == load:
+            raise RuntimeError("stopped by the test")
+
+    with (
+        mock.patch.object(Store, "commit", interrupted),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield
+
+
 def records(rows: DataFrame) -> list[dict]:
     """A DataFrame's rows as dicts."""
     return [row.asDict() for row in rows.collect()]
@@ -126,3 +170,37 @@ def assert_same_records(actual: list[dict], expected: list[dict]) -> None:
         assert list(got) == list(wanted), f"{list(got)} != {list(wanted)}"
         assert all(_same(got[name], wanted[name]) for name in got), f"\n{got}\n!=\n{wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def assert_estimates(actual: list[dict], exact: list[dict], *estimated: str) -> None:
+    """The ``estimated`` counts are within 5% or 1 in 99% of the rows, and all else is exact."""
+
+    def by_exact_columns(rows: list[dict]) -> dict:
+        return {tuple(row[name] for name in row if name not in estimated): row for row in rows}
+
+    got, wanted = by_exact_columns(actual), by_exact_columns(exact)
+    assert len(actual) == len(exact) > 0
+    assert got.keys() == wanted.keys()
+    near = [
+        all(abs(got[key][name] - row[name]) <= max(0.05 * row[name], min(row[name], 1)) for name in estimated)
+        for key, row in wanted.items()
+    ]
+    assert sum(near) >= 0.99 * len(near)
+
+
+def _area(density, end: float) -> float:
+    nodes, weights = np.polynomial.legendre.leggauss(300)
+    return float(weights @ density((nodes + 1) * end / 2) * end / 2)
+
+
+def chi_square_tail(statistic: float, dof: int) -> float:
+    """The upper tail of the chi-square distribution, by integrating the density of its root."""
+    log_scale = (1 - dof / 2) * math.log(2) - math.lgamma(dof / 2)
+    root = max(math.sqrt(statistic), 1e-12)
+    return 1 - _area(lambda x: np.exp(log_scale + (dof - 1) * np.log(x) - x * x / 2), root)
+
+
+def t_tails(statistic: float, dof: int) -> float:
+    """Both tails of Student's t distribution, by integrating its density."""
+    scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
+    return 1 - 2 * _area(lambda x: scale * (1 + x * x / dof) ** (-(dof + 1) / 2), abs(statistic))

@@ -1,13 +1,15 @@
 """Every job that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playtally.plans import SQL_FILES
 from playtally.plans.catalog import jobs
-from tests.support import assert_same_records, records, sql_records
+from tests.support import assert_same_records, records, sql_records, tiny_slices
 
 JOBS = jobs()
-STATED = {name: name for name in JOBS if name in SQL_FILES} | {"stream_player_state": "latest_player_state"}
+SQL_OF = {name: name for name in JOBS if name in SQL_FILES} | {"stream_player_state": "latest_player_state"}
 ORDERED = [
     "ad_cap_audit",
     "arena_rating_replay",
@@ -25,28 +27,60 @@ ORDERED = [
 ]
 
 
-def check(spark, name, data_dir):
-    expected = sql_records(STATED[name], data_dir)
-    assert expected, "the tables give this job nothing to find"
-    assert_same_records(records(JOBS[name](spark, data_dir)), expected)
+def running_ahead(request, spark, data_dir):
+    """Start the jobs of all selected tests that use a fixture. One small job keeps only one core busy."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            name: pool.submit(lambda job: records(job(spark, data_dir)), JOBS[name])
+            for name in [item.callspec.params["name"] for item in users]
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    yield from running_ahead(request, spark, sample_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_tables(spark, messy_dir, name):
-    check(spark, name, messy_dir)
+@pytest.fixture(scope="module")
+def on_messy(request, spark, messy_dir):
+    yield from running_ahead(request, spark, messy_dir)
 
 
-@pytest.mark.parametrize("name", ORDERED)
-def test_with_long_series_cut_into_slices(spark, messy_dir, tiny_slices, name):
-    check(spark, name, messy_dir)
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    yield from running_ahead(request, spark, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def in_slices(request, spark, messy_dir):
+    with tiny_slices(spark):
+        yield from running_ahead(request, spark, messy_dir)
+
+
+def check(results, name, data_dir):
+    expected = sql_records(SQL_OF[name], data_dir)
+    assert expected, "the tables give this job nothing to find"
+    assert_same_records(results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", SQL_OF)
+def test_on_sample_tables(on_sample, sample_dir, name):
+    check(on_sample, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", SQL_OF)
+def test_on_messy_tables(on_messy, messy_dir, name):
+    check(on_messy, name, messy_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    expected = sql_records(STATED[name], empty_dir) if name in STATED else []
-    assert_same_records(records(JOBS[name](spark, empty_dir)), expected)
+def test_on_empty_tables(on_empty, empty_dir, name):
+    expected = sql_records(SQL_OF[name], empty_dir) if name in SQL_OF else []
+    assert_same_records(on_empty[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_with_long_series_cut_into_slices(in_slices, messy_dir, name):
+    check(in_slices, name, messy_dir)
