@@ -71,9 +71,20 @@ class Rollup:
         return inputs.groupBy(*self.group).agg(*built, *uncounted)
 
     def members(self, inputs: DataFrame) -> DataFrame:
-        """Each distinct ``member`` of each exactly counted ``measure``, per group."""
+        """The ``member`` that each row brings to each exactly counted ``measure`` of its group."""
         listed = inputs.unpivot(self.group, list(self.exact_distinct), "measure", "member")
-        return listed.dropna(subset="member").distinct()
+        return listed.dropna(subset="member")
+
+    def new_members(self, inputs: DataFrame, known: DataFrame) -> DataFrame:
+        """The distinct :meth:`members` that are not ``known`` yet. One aggregation settles both."""
+        arrived = self.members(inputs).withColumn("is_new", F.lit(True))
+        return (
+            arrived.unionByName(known.withColumn("is_new", F.lit(False)))
+            .groupBy(*known.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
+        )
 
     def count_members(self, members: DataFrame) -> DataFrame:
         """What ``members`` that are new to their groups add to the exact counts."""

@@ -90,14 +90,14 @@ def previous(value: Column | str) -> Running:
 def _split(rows: DataFrame, counted: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None, int]:
     """The rows of keys that occur at most ``limit`` times in ``counted``, the others, and their count."""
     sizes = counted.groupBy(*counted.columns).count().where(F.col("count") > limit)
-    long_keys = sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)
-    if not long_keys:
+    long_keys = sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS + 1).toArrow()
+    if len(long_keys) == 0:
         return rows, None, 0
     if len(long_keys) > MAX_LISTED_KEYS:
         return rows.limit(0), rows, counted.count()
     listed = F.broadcast(rows.sparkSession.createDataFrame(long_keys, sizes.schema))
     short, long = (rows.join(listed, counted.columns, how) for how in ("left_anti", "left_semi"))
-    return short, long, sum(key["count"] for key in long_keys)
+    return short, long, sum(long_keys["count"].to_pylist())
 
 
 def _without_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally.functions.json_values import is_single_value
 from playtally.operators.log import run_ends
 from playtally.operators.runs import run_counters
-from playtally.schema import ENVELOPE_FIELDS, FLAT_EVENT, JSON_FIELDS, NESTED_BLOCKS, STORED_EVENT
+from playtally.schema import ENVELOPE_FIELDS, FLAT_EVENT, JSON_FIELDS, NESTED_BLOCKS, NESTED_EVENT
 from playtally.session import checkpointed, concurrently, spread
 from playtally.sources.flatten import flatten_lines, flatten_rows
 from playtally.sources.folder import Folder
@@ -18,6 +18,7 @@ from playtally.sources.inbox import GZIPPED_LINES, LINE_END, read_lines
 FORMATS = ("jsonl", "parquet")
 
 _PARTITIONS = ["run_id", "file"]
+_COUNTED_MEMBERS = (*ENVELOPE_FIELDS, "event_properties")
 _METADATA = "last_event_date date, counters array<struct<stat: string, item: string, total: bigint>>"
 _ISO_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
@@ -59,12 +60,12 @@ class RunExport:
         concurrently(parent.spark, [partial(write, events) for write in chosen])
         return export
 
-    def read(self, name: str) -> DataFrame:
-        """The events in one of the formats, as the loader reads them."""
+    def read(self, name: str, members: Sequence[str] = tuple(NESTED_EVENT.names)) -> DataFrame:
+        """The events in one of the formats as the loader reads them, with at least these ``members``."""
         if name == "parquet":
             return flatten_rows(self._load("parquet", FLAT_EVENT.toDDL()))
-        lines = flatten_lines(read_lines(self.folder, _PARTITIONS, "*.txt*"))
-        return lines.where("NOT quarantined").select(*STORED_EVENT.names)
+        lines = flatten_lines(read_lines(self.folder, _PARTITIONS, "*.txt*"), members=members)
+        return lines.where("NOT quarantined").drop("line_text", "quarantined")
 
     def read_metadata(self) -> DataFrame:
         """Each run's last event date and counters, as they were at the time of the export."""
@@ -72,7 +73,10 @@ class RunExport:
 
     def verified_counters(self) -> DataFrame:
         """The counters of each format as read back. Raises if any differs from the metadata."""
-        counters = [run_counters(self.read(name)).withColumn("format", F.lit(name)) for name in self.formats]
+        counters = [
+            run_counters(self.read(name, _COUNTED_MEMBERS)).withColumn("format", F.lit(name))
+            for name in self.formats
+        ]
         found = checkpointed(reduce(DataFrame.unionByName, counters))
         recorded = self.read_metadata().select("run_id", F.inline("counters"))
         witnesses = found.drop("format").unionByName(recorded).groupBy(*recorded.columns).count()

@@ -81,9 +81,8 @@ class RollupTable:
         self._store.commit(add=merged + admitted, drop=outdated, load_id=load_id)
 
     def _write_new_members(self, inputs: DataFrame, touched: set[tuple]) -> list[str]:
-        members = self.rollup.members(inputs)
         known = self._store.read(self._members, self._parts_in(self._members, touched))
-        return self._store.write(self._members, members.join(known, members.columns, "left_anti"))
+        return self._store.write(self._members, self.rollup.new_members(inputs, known))
 
     def _parts_in(self, layout: Layout, partitions: set[tuple]) -> list[str]:
         return [part for part in self._store.parts(layout.name) if partition_of(part) in partitions]

@@ -54,14 +54,14 @@ def replay(
     table = spark.read.schema(schema).parquet(path)
     files = len(table.inputFiles())
     if files < batches:
-        cut = _cut(needed(table), Store(pieces, f"pieces of {path}"), batches)
+        cut = _cut(needed(table), Store(pieces, f"pieces of {path}"), pieces=2 * batches)
         path, files = cut.path, len(cut.names())
     return watch(spark, path, schema, math.ceil(files / batches))
 
 
-def _cut(rows: DataFrame, store: Store, batches: int) -> Folder:
+def _cut(rows: DataFrame, store: Store, pieces: int) -> Folder:
     if not store.parts("pieces"):
-        piece_rows = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_PIECE)
+        piece_rows = min(math.ceil(rows.count() / pieces), MAX_ROWS_PER_PIECE)
         layout = Layout("pieces", rows.schema, options={"maxRecordsPerFile": str(piece_rows)})
         store.commit(add=store.write(layout, rows))
     return store.folder / store.parts("pieces")[0]

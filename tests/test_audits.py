@@ -11,7 +11,8 @@ def summons(rarities: list[str]) -> list[dict]:
     for index, rarity in enumerate(rarities, start=1):
         lucky = rarity == "legendary"
         counters = {"pity_counter_before": misses, "pity_counter_after": 0 if lucky else misses + 1}
-        payloads.append(counters | {"summon_index": index, "hero_rarity": rarity, "pity_triggered": lucky and misses >= 75})
+        outcome = {"summon_index": index, "hero_rarity": rarity, "pity_triggered": lucky and misses >= 75}
+        payloads.append(counters | outcome)
         misses = counters["pity_counter_after"]
     return [event("gacha_summon", **fields) for fields in reversed(payloads)]
 

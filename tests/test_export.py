@@ -27,27 +27,24 @@ def json_value(text: str):
         return text
 
 
+def decoded(events) -> list[dict]:
+    return [row | {name: json_value(row[name]) for name in JSON_FIELDS} for row in records(events)]
+
+
 def test_parquet_round_trip_is_exact(spark, messy_dir, messy_export):
     assert_same_records(records(messy_export.read("parquet")), records(read_events(spark, messy_dir)))
 
 
 def test_json_lines_hold_the_value_of_every_json_column(spark, messy_dir, messy_export):
-    files = Path(messy_export.folder.path).rglob("part-*.gz")
+    files, names = Path(messy_export.folder.path).rglob("part-*.gz"), ["event_id", *JSON_FIELDS]
     lines = [json.loads(line) for path in files for line in gzip.decompress(path.read_bytes()).splitlines()]
-    original = records(read_events(spark, messy_dir))
-    assert_same_records(
-        [{name: line[name] for name in ("event_id", *JSON_FIELDS)} for line in lines],
-        [{"event_id": row["event_id"]} | {name: json_value(row[name]) for name in JSON_FIELDS} for row in original],
-    )
+    written = [{name: line[name] for name in names} for line in lines]
+    assert_same_records(written, decoded(read_events(spark, messy_dir).select(*names)))
 
 
 def test_json_lines_load_to_the_same_events(spark, messy_dir, messy_export):
-    def decoded(row: dict) -> dict:
-        return row | {name: json_value(row[name]) for name in JSON_FIELDS}
-
     with_defaults = read_events(spark, messy_dir).replace("null", "{}", list(JSON_FIELDS))
-    loaded = messy_export.read("jsonl")
-    assert_same_records(list(map(decoded, records(loaded))), list(map(decoded, records(with_defaults))))
+    assert_same_records(decoded(messy_export.read("jsonl")), decoded(with_defaults))
 
 
 def test_files_are_readable_without_spark(spark, folder):

@@ -44,7 +44,7 @@ def test_copies_and_the_future_of_held_out_players_change_no_prediction(spark, s
     later = F.substring("user_id", -1, 1).isin("0", "5") & (F.col("days_since_install") > 0)
     blinded = events.withColumn("event_name", F.when(later, "hidden").otherwise(F.col("event_name")))
     full, blind = (
-        {(run, user): chance for run, user, chance in picked(returns.early_return_model(log), "run_id", "user_id", "p_return")}
+        {(row.run_id, row.user_id): row.p_return for row in returns.early_return_model(log).collect()}
         for log in (events, blinded.union(blinded))
     )
     assert len(blind) > 0.95 * len(full)
