@@ -130,7 +130,7 @@ def ordered_funnel(events: DataFrame, milestones: Sequence[str] = MILESTONES) ->
     relevant = events.where(named(*names))
     moments = relevant.select(*PLAYER, "event_timestamp", step.alias("step")).dropna()
 
-    series = Series.of(moments, PLAYER, ["event_timestamp", "step"], relevant.select(*PLAYER))
+    series = Series.of(moments, PLAYER, ["event_timestamp", "step"], relevant.select(*PLAYER), distinct=True)
     reached = [f"reached_{order}" for order in range(1, len(names) + 1)]
     summaries, before = [], None
     for order, (name, column) in enumerate(zip(names, reached), start=1):

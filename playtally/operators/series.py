@@ -16,14 +16,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playtally.functions.numbers import as_column, or_zero
+from playtally.functions.numbers import all_of, as_column, or_zero
 from playtally.session import checkpointed
 
 SLICE_ROWS_SETTING = "spark.playtally.sliceRows"
 DEFAULT_SLICE_ROWS = 1_000_000
 
-# These two bound the tables that a series broadcasts.
+# One row per slice is broadcast, so beyond this number the slices grow instead.
 MAX_SLICES = 100_000
+
+# With more long keys than this, all keys are treated as long.
 MAX_LISTED_KEYS = 10_000
 
 SLICE = "_slice"
@@ -87,17 +89,18 @@ def previous(value: Column | str) -> Running:
     )
 
 
-def _split(rows: DataFrame, counted: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None, int]:
-    """The rows of keys that occur at most ``limit`` times in ``counted``, the others, and their count."""
+def _long_keys(counted: DataFrame, limit: int) -> tuple[Column, int]:
+    """A condition that holds for every key with more than ``limit`` rows, and how many rows those have.
+
+    It lists values column by column, so that it reaches the file scan. That a short series can meet
+    it too does no harm.
+    """
     sizes = counted.groupBy(*counted.columns).count().where(F.col("count") > limit)
-    long_keys = sizes.orderBy(F.desc("count")).limit(MAX_LISTED_KEYS + 1).toArrow()
-    if len(long_keys) == 0:
-        return rows, None, 0
-    if len(long_keys) > MAX_LISTED_KEYS:
-        return rows.limit(0), rows, counted.count()
-    listed = F.broadcast(rows.sparkSession.createDataFrame(long_keys, sizes.schema))
-    short, long = (rows.join(listed, counted.columns, how) for how in ("left_anti", "left_semi"))
-    return short, long, sum(long_keys["count"].to_pylist())
+    found = sizes.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)
+    if len(found) > MAX_LISTED_KEYS:
+        return F.lit(True), counted.count()
+    listed = all_of(F.col(name).isin({key[name] for key in found}) for name in counted.columns)
+    return listed, sum(key["count"] for key in found)
 
 
 def _without_ties(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -131,15 +134,16 @@ class Series:
         least as many rows for each of their values, such as the raw events behind ``rows``. With
         ``distinct``, copies of a row are dropped; no other rows may then tie in ``order``.
         """
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        counted = rows.select(*keys) if sized_by is None else sized_by
-        short, long, long_rows = _split(rows, counted, slice_rows)
+        spark = rows.sparkSession
+        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        is_long, long_rows = _long_keys(rows.select(*keys) if sized_by is None else sized_by, slice_rows)
+        short, long = rows.where(~is_long), rows.where(is_long)
         if distinct:
-            short = _without_ties(short, keys, order)
-        if long is None:
+            short, long = _without_ties(short, keys, order), long.distinct()
+        if long_rows == 0:
             return cls(keys, order, short)
-        slices = min(math.ceil(long_rows / slice_rows), MAX_SLICES)
-        cut = (long.distinct() if distinct else long).repartitionByRange(slices, *keys, *order)
+        slices = max(math.ceil(long_rows / slice_rows), spark.sparkContext.defaultParallelism)
+        cut = long.repartitionByRange(min(slices, MAX_SLICES), *keys, *order)
         # Range bounds are sampled anew by every job, so the cut is stored before it is used twice.
         return cls(keys, order, short, checkpointed(cut.withColumn(SLICE, F.spark_partition_id())))
 
