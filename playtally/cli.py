@@ -98,6 +98,11 @@ def list_runs(spark: SparkSession, options: Options) -> None:
     _show_runs(_existing_table(spark, options), options)
 
 
+def list_quarantine(spark: SparkSession, options: Options) -> None:
+    """Show the lines that could not be loaded into an event table."""
+    _show(_existing_table(spark, options).quarantined(), options)
+
+
 def load(spark: SparkSession, options: Options) -> None:
     """Load a .jsonl.gz or .parquet file into an event table."""
     parent, slash, name = options.file.rstrip("/").rpartition("/")
@@ -231,6 +236,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_pacing(command("ingest", ingest, "--arrivals", "--table"))
     command("rollup", refresh_rollup, "--table", "--output").add_argument("rollup", choices=ROLLUPS)
     command("runs", list_runs, "--table")
+    command("quarantine", list_quarantine, "--table")
     command("delete-run", delete_run, "--table", "--run-id")
     command("compact", compact_table, "--table", "--output")
     command("leftovers", list_leftovers, "--table")

@@ -1,12 +1,11 @@
 """Stretches of play, found from idle time instead of from the logged session ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.events import is_session
 from playtally.functions.numbers import holds
 from playtally.functions.times import epoch, seconds_between
-from playtally.operators.series import Series, previous, running_max
 from playtally.schema import PLAYER
 
 IDLE_MINUTES = 30
@@ -37,11 +36,15 @@ def activity_fragments(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> D
 
 
 def stretches(fragments: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
-    """Join :func:`activity_fragments` wherever the pause is no longer than ``idle_minutes``."""
-    continues = holds(seconds_between("paused_at", "started_at") <= idle_minutes * 60)
+    """Join :func:`activity_fragments` wherever the pause is no longer than ``idle_minutes``.
+
+    However busy a player is, they have at most one row per slot, so a plain window will do.
+    """
+    in_time = Window.partitionBy(*PLAYER).orderBy("slot")
+    pause = seconds_between(F.lag("ended_at").over(in_time), "started_at")
     slots = (
-        Series.of(_joined(fragments, "slot"), PLAYER, ["slot"], fragments.select(*PLAYER))
-        .with_running(paused_at=previous("ended_at"))
-        .with_running(first_slot=running_max(F.when(~continues, F.col("slot"))))
+        _joined(fragments, "slot")
+        .withColumn("begins_stretch", ~holds(pause <= idle_minutes * 60))
+        .withColumn("stretch", F.count_if("begins_stretch").over(in_time))
     )
-    return _joined(slots.rows(), "first_slot").drop("first_slot")
+    return _joined(slots, "stretch").drop("stretch")

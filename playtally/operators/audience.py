@@ -7,6 +7,7 @@ from playtally.functions import payload
 from playtally.functions.distributions import chi_square_term
 from playtally.functions.events import is_session, named
 from playtally.functions.numbers import ratio, rounded_ratio, sum_if, users_if
+from playtally.operators.joins import lookup
 from playtally.operators.log import once, run_ends
 from playtally.schema import PLAYER
 
@@ -98,7 +99,7 @@ def churn_labels(events: DataFrame, max_idle_days: int = MAX_IDLE_DAYS) -> DataF
     )
     idle_days = F.datediff("run_end", "last_session_date")
     return (
-        players.join(run_ends(events), "run_id")
+        players.join(lookup(run_ends(events)), "run_id")
         .withColumns({"idle_days": idle_days, "churned": idle_days > max_idle_days})
         .drop("run_end")
     )

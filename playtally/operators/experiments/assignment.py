@@ -7,7 +7,7 @@ from playtally.functions.hashing import md5_remainder
 from playtally.functions.json_values import members, text_value
 from playtally.functions.numbers import ratio, sum_if
 from playtally.operators.experiments.groups import exposure_counts, per_player_and_test
-from playtally.operators.log import events_of, for_each_setting
+from playtally.operators.joins import events_of, for_each_setting
 from playtally.schema import PLAYER
 
 BUCKETS = 10_000

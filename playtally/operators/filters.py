@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.events import is_session, variant_of
 from playtally.functions.numbers import all_of, or_zero
-from playtally.operators.log import events_of
+from playtally.operators.joins import events_of
 from playtally.operators.players import installs, outcomes, paid, retained
 from playtally.schema import PLAYER
 

@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from playtally.functions import payload
 from playtally.functions.events import is_session, named, revenue
-from playtally.functions.numbers import holds, or_zero, sum_if, users_if
+from playtally.functions.numbers import holds, sum_if, users_if
 from playtally.operators.gameplay.gacha import LEGENDARY
-from playtally.operators.log import for_each_setting, once
+from playtally.operators.joins import for_each_setting, lookup
+from playtally.operators.log import once, runs
+from playtally.session import checkpointed
+
+_DAY = ("run_id", "event_date")
+
+
+def _is_limited() -> Column:
+    return F.col("promo_type") == "limited"
 
 
 def _is_on() -> Column:
@@ -48,6 +56,14 @@ def banner_performance(events: DataFrame, promo_calendar: DataFrame) -> DataFram
     )
 
 
+def _schedule(days: DataFrame, promo_calendar: DataFrame) -> DataFrame:
+    """The promotions that are on during each of the ``days``, and which limited banner ``leads``."""
+    seniority = F.when(_is_limited(), F.struct("start_date", "promo_id"))
+    leads = seniority == F.min(seniority).over(Window.partitionBy(*_DAY))
+    running = for_each_setting(days, promo_calendar).where(_is_on())
+    return running.select(*_DAY, "promo_id", leads.alias("leads"))
+
+
 def promo_activity(events: DataFrame, promo_calendar: DataFrame) -> DataFrame:
     """Active players, summons and revenue during every promotion, in every run.
 
@@ -55,30 +71,24 @@ def promo_activity(events: DataFrame, promo_calendar: DataFrame) -> DataFrame:
     one that began first leads, and ``leading_pulls`` credits each summon to that one alone. Date
     ranges are resolved on the run's calendar, so the events need only a join on equal dates.
     """
-    day = ["run_id", "event_date"]
-    limited = F.col("promo_type") == "limited"
-    seniority = F.when(limited & _is_on(), F.struct("start_date", "promo_id"))
-    schedule = for_each_setting(events.select(*day).distinct(), promo_calendar).withColumns(
-        {
-            "leads": seniority == F.min(seniority).over(Window.partitionBy(*day)),
-            # An uncovered day matches no activity, yet keeps the promotion in the result.
-            "event_date": F.when(_is_on(), F.col("event_date")),
-        }
-    )
+    days = checkpointed(events.select(*_DAY).distinct())
     relevant = events.where(named("session_start", "gacha_summon", "iap_purchase"))
-    visitor = F.when(is_session(), F.col("user_id")).alias("visitor")
-    activity = (
-        once(relevant, "event_date", "event_name", visitor, revenue().alias("revenue"))
-        .groupBy(*day, "visitor")
-        .agg(F.count_if(named("gacha_summon")).alias("pulls"), F.sum("revenue").alias("revenue"))
-    )
-    return (
-        schedule.join(activity, day, "left")
+    pulled = named("gacha_summon")
+    totals = (
+        once(relevant, "user_id", "event_date", "event_name", revenue().alias("revenue"))
+        .join(lookup(_schedule(days, promo_calendar)), list(_DAY))
         .groupBy("run_id", "promo_id")
         .agg(
-            F.count_distinct("visitor").alias("active_users"),
-            or_zero(F.sum("pulls")).alias("pulls"),
-            or_zero(F.sum("revenue")).cast("double").alias("revenue"),
-            F.when(F.bool_or(limited), sum_if(F.col("leads"), "pulls")).alias("leading_pulls"),
+            users_if(is_session()).alias("active_users"),
+            F.count_if(pulled).alias("pulls"),
+            F.sum("revenue").cast("double").alias("revenue"),
+            F.count_if(pulled & F.col("leads")).alias("leading_pulls"),
         )
     )
+    return (
+        for_each_setting(runs(days), promo_calendar.select("promo_id", "promo_type"))
+        .join(totals, ["run_id", "promo_id"], "left")
+        .fillna(0)
+        .withColumn("leading_pulls", F.when(_is_limited(), F.col("leading_pulls")))
+        .drop("promo_type")
+    )

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from playtally.functions import payload
 from playtally.operators.series import Series
 from playtally.schema import EVENT_KEY, PLAYER, TIME_ORDER
-from playtally.session import checkpointed
-
-MAX_BROADCAST_PLAYERS = 1_000_000
-MAX_SETTINGS_ROWS = 100_000
 
 
 def once(events: DataFrame, *columns: Column | str) -> DataFrame:
@@ -40,19 +36,6 @@ def event_series(
     return Series.of(parsed.select(*kept), keys, order, sized_by=events.select(*PLAYER), distinct=True)
 
 
-def events_of(events: DataFrame, players: DataFrame) -> DataFrame:
-    """The events of some players. This runs a job that counts them.
-
-    Few players are broadcast. Many are joined hour by hour, which splits up a busy account.
-    """
-    players = checkpointed(players.select(*PLAYER).distinct())
-    if players.count() <= MAX_BROADCAST_PLAYERS:
-        return events.join(F.broadcast(players), list(PLAYER), "left_semi").select(*events.columns)
-    hourly = events.withColumn("hour", F.date_trunc("hour", "event_timestamp"))
-    hours = hourly.select(*PLAYER, "hour").distinct().join(players, list(PLAYER), "left_semi")
-    return hourly.join(hours, hours.columns, "left_semi").select(*events.columns)
-
-
 def runs(events: DataFrame) -> DataFrame:
     """The ``run_id`` of every run that has events."""
     return events.select("run_id").distinct()
@@ -61,17 +44,3 @@ def runs(events: DataFrame) -> DataFrame:
 def run_ends(events: DataFrame) -> DataFrame:
     """Each run with ``run_end``, the last date on which it has an event of any kind."""
     return events.groupBy("run_id").agg(F.max("event_date").alias("run_end"))
-
-
-def for_each_setting(rows: DataFrame, settings: DataFrame) -> DataFrame:
-    """Repeat every row for each entry of a hand-kept list, such as experiments or promotions.
-
-    The list travels to the tasks as one value. A list too long for that fails the query rather
-    than being cut short.
-    """
-    entries = F.collect_list(F.struct(*settings.columns))
-    too_long = F.raise_error(f"A settings table has more than {MAX_SETTINGS_ROWS} rows.")
-    checked = settings.limit(MAX_SETTINGS_ROWS + 1).agg(
-        F.when(F.count("*") <= MAX_SETTINGS_ROWS, entries).otherwise(too_long)
-    )
-    return rows.select("*", F.inline(checked.scalar()))

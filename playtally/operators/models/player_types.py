@@ -1,5 +1,7 @@
 """Behavioural player types, which the log does not record."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from playtally.functions.events import named, session_age
 from playtally.operators.log import once
 from playtally.schema import PLAYER
-from playtally.session import checkpointed
+from playtally.session import checkpointed, concurrently
 
 COUNTED_EVENTS = {
     "sessions": "session_start",
@@ -18,7 +20,7 @@ COUNTED_EVENTS = {
     "purchases": "iap_purchase",
 }
 TRAITS = (*COUNTED_EVENTS, "active_days")
-MAX_STARTS = 5
+STARTS = 3
 
 
 def behaviour(events: DataFrame) -> DataFrame:
@@ -36,13 +38,10 @@ def behaviour(events: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, types: int, seed: int) -> KMeansModel:
-    """Weighted k-means, started again should a cluster end up empty."""
-    for start in range(MAX_STARTS):
-        model = KMeans(k=types, seed=seed + start, weightCol="count", maxIter=100).fit(points)
-        sizes = model.summary.clusterSizes
-        if all(sizes) or sum(sizes) < types:
-            break
-    return model
+    """The best of several weighted k-means runs, since a single one can settle on a poor split."""
+    learners = [KMeans(k=types, seed=seed + start, weightCol="count", maxIter=100) for start in range(STARTS)]
+    models = concurrently(points.sparkSession, [partial(learner.fit, points) for learner in learners])
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def player_types(events: DataFrame, types: int = 6, seed: int = 0) -> DataFrame:

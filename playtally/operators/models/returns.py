@@ -12,7 +12,8 @@ from playtally.functions import payload
 from playtally.functions.events import named, variant_of
 from playtally.functions.numbers import holds, or_zero, sum_if
 from playtally.operators.experiments.groups import CONTROL, ONBOARDING_TEST
-from playtally.operators.log import for_each_setting, once, run_ends
+from playtally.operators.joins import for_each_setting, lookup
+from playtally.operators.log import once, run_ends
 from playtally.operators.players import installed_players, retained
 from playtally.schema import PLAYER
 from playtally.session import checkpointed
@@ -121,7 +122,7 @@ def early_return_model(events: DataFrame, day: int = 7) -> DataFrame:
     players = (
         installed_players(events, [*traits, "cohort_date", "days_since_install"])
         .join(_first_day_activity(events), list(PLAYER), "left")
-        .join(run_ends(events), "run_id")
+        .join(lookup(run_ends(events)), "run_id")
         .where(F.datediff("run_end", "cohort_date") >= day)
         .select(
             *PLAYER,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions import payload
 from playtally.functions.events import is_purchase, revenue
 from playtally.functions.numbers import doubles, percent, ratio
+from playtally.operators.joins import lookup
 from playtally.operators.series import Series, position, running_sum
 from playtally.schema import PLAYER
 from playtally.session import checkpointed
@@ -47,7 +48,7 @@ def whale_concentration(events: DataFrame, top_pcts: Sequence[int] = (1, 5, 10))
     places_left = F.col("top_payers") - (F.col("reached") - payers)
     taken = F.greatest(F.least(payers, places_left), F.lit(0))
     return (
-        ranked.join(totals, "run_id")
+        ranked.join(lookup(totals), "run_id")
         .withColumn("top_pct", F.explode(F.lit(list(top_pcts))))
         .withColumn("top_payers", _top_count(F.col("total_payers"), F.col("top_pct")))
         .groupBy("run_id", "top_pct", "total_payers", "top_payers", "total_revenue")
@@ -85,7 +86,7 @@ def whale_profile(events: DataFrame, top_pct: int = 10) -> DataFrame:
     places = payers.groupBy("run_id").agg(_top_count(F.count("*"), top_pct).alias("places"))
     ranked = _by_falling_spend(payers, "user_id").with_running(spend_rank=position()).rows()
     return (
-        ranked.join(places, "run_id")
+        ranked.join(lookup(places), "run_id")
         .where(F.col("spend_rank") <= F.col("places"))
         .select(*PLAYER, "spend_rank", *payers.drop(*PLAYER).columns)
         .withColumns(doubles("spend"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from playtally.functions import payload
 from playtally.functions.events import is_session
 from playtally.functions.numbers import doubles, percent, ratio, rounded_ratio
-from playtally.operators.log import for_each_setting, run_ends, runs
+from playtally.operators.joins import for_each_setting
+from playtally.operators.log import run_ends, runs
 from playtally.operators.players import installed_players, paid, retained
 from playtally.schema import DEFAULT_DATE
 

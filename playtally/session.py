@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.sources.folder import Folder
 
@@ -69,22 +69,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for one block. Whatever gets lost is computed again."""
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`checkpointed`, but as Parquet that is removed again after the block."""
+    folder = shared_folder(rows.sparkSession).new_child("staged-")
     try:
-        yield rows.persist()
+        rows.write.parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     finally:
-        rows.unpersist()
+        folder.discard_if_made_here()
 
 
-def spread(scan: DataFrame, *by: Column | str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan that has fewer tasks than there are cores, ahead of costly work on each row.
 
     That happens with small files and with gzip, which cannot be split. Larger scans are left alone.
     """
     if scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
         return scan
-    return scan.hint("rebalance", *by)
+    return scan.hint("rebalance")
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -1,11 +1,9 @@
 """A stored rollup into which loads are merged, each exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtally.operators.rollups import Rollup
 from playtally.schema import STORED_EVENT
-from playtally.session import cached
 from playtally.sources.event_table import EventTable
 from playtally.sources.folder import Folder
 from playtally.sources.store import Layout, Store, no_rows, partition_of
@@ -41,13 +39,15 @@ class RollupTable:
         """Like :meth:`add_events`, for events that have been through the rollup's ``inputs``."""
         if load_id in self._store.loads():
             return
-        summary = self.rollup.summarize(inputs)
-        if not self._store.parts(self._rows.name):
-            self._merge(inputs, summary, set(), load_id)
-            return
-        with cached(summary):
-            partitions = summary.select(*[F.col(name).cast("string") for name in self.rollup.partition_by])
-            self._merge(inputs, summary, set(map(tuple, partitions.distinct().collect())), load_id)
+        summary = self._store.write(self._rows, self.rollup.summarize(inputs))
+        touched = set(map(partition_of, summary))
+        outdated = self._parts_in(self._rows, touched)
+        admitted = self._write_new_members(inputs, touched) if self.rollup.exact_distinct else []
+        if outdated or admitted:
+            merged = self._write_merged(summary + outdated, admitted)
+            self._store.commit(add=merged + admitted, drop=summary + outdated, load_id=load_id)
+        else:
+            self._store.commit(add=summary, load_id=load_id)
 
     def delete_run(self, run_id: str, load_id: str | None = None) -> None:
         """Take a run out of the rollup."""
@@ -67,18 +67,12 @@ class RollupTable:
         for delivery in sorted(present - merged):
             self.add_events(events.read(delivery), delivery)
 
-    def _merge(self, inputs: DataFrame, rows: DataFrame, touched: set[tuple], load_id: str) -> None:
-        outdated, admitted = self._parts_in(self._rows, touched), []
-        if outdated:
-            rows = rows.unionByName(self._store.read(self._rows, outdated))
-        if self.rollup.exact_distinct:
-            admitted = self._write_new_members(inputs, touched)
-            newcomers = self.rollup.count_members(self._store.read(self._members, admitted))
+    def _write_merged(self, row_parts: list[str], member_parts: list[str]) -> list[str]:
+        rows = self._store.read(self._rows, row_parts)
+        if member_parts:
+            newcomers = self.rollup.count_members(self._store.read(self._members, member_parts))
             rows = rows.unionByName(newcomers, allowMissingColumns=True)
-        if outdated or admitted:
-            rows = self.rollup.merge(rows, self._rows.schema)
-        merged = self._store.write(self._rows, rows)
-        self._store.commit(add=merged + admitted, drop=outdated, load_id=load_id)
+        return self._store.write(self._rows, self.rollup.merge(rows, self._rows.schema))
 
     def _write_new_members(self, inputs: DataFrame, touched: set[tuple]) -> list[str]:
         known = self._store.read(self._members, self._parts_in(self._members, touched))

@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 from playtally.sources.folder import Folder, partition_value
 
+# Only the newest note counts, but a reader may be about to open one that has just been superseded.
+_NOTES_KEPT = 10
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -39,6 +42,10 @@ def partition_of(part: str) -> tuple[str, ...]:
     return tuple(partition_value(name) for name in part.split("/")[2:])
 
 
+def _note_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _lineage(part: str) -> list[str]:
     """The folders from a part's write down to the part itself."""
     names = part.split("/")
@@ -122,8 +129,8 @@ class Store:
             "parts": sorted({*before["parts"], *add} - dropped),
             "loads": before["loads"] + ([] if load_id is None else [load_id]),
         }
-        self._commits.write_note(self._note_name(after), json.dumps(after))
-        (self._commits / self._note_name(before)).discard_if_made_here()
+        self._commits.write_note(_note_name(after["number"]), json.dumps(after))
+        (self._commits / _note_name(after["number"] - _NOTES_KEPT)).discard_if_made_here()
         in_use = {name for part in after["parts"] for name in _lineage(part)}
         for name in {name for part in dropped for name in _lineage(part)} - in_use:
             (self.folder / name).discard_if_made_here()
@@ -155,7 +162,3 @@ class Store:
 
     def _relative(self, folder: Folder) -> str:
         return folder.path.removeprefix(f"{self.folder.path}/")
-
-    @staticmethod
-    def _note_name(state: dict) -> str:
-        return f"{state['number']:010d}.json"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.schema import EVENT_KEY
-from playtally.session import cached, spread
+from playtally.session import spread, staged
 from playtally.sources.event_table import EventTable
 from playtally.sources.flatten import flatten_lines, run_of_file
 from playtally.streaming.arrivals import feed
@@ -39,7 +39,7 @@ class LineIngest:
         if self.table.has_load(load_id):
             return
         labelled = spread(lines).withColumn("run_id", run_of_file())
-        with cached(flatten_lines(labelled, require_id=True)) as rows:
+        with staged(flatten_lines(labelled, require_id=True)) as rows:
             receipt = self._receipt(rows, load_id)
             events = rows.where("NOT quarantined")
             new = events.dropDuplicates(list(EVENT_KEY))

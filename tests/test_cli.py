@@ -41,6 +41,11 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert [name for name, _ in listed] == list(jobs())
 
 
+def test_every_job_is_in_the_documentation():
+    page = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in page] == []
+
+
 def test_a_job_takes_settings_and_keeps_its_result(run, sample_dir, folder):
     run("run", "churn_labels", "--data", sample_dir, "--set", "max_idle_days", "3", "--output", folder.path)
     labels = pq.read_table(dataset_path(folder / "results", "churn_labels")).to_pylist()
@@ -97,6 +102,8 @@ def test_arriving_lines_are_ingested_once(run, tmp_path):
     assert run(*ingest) == [["run 1+2", "2", "1", "1", "0"]]
     (arrivals / "2.jsonl.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     assert run(*ingest) == [["run 1+2", "4", "2", "1", "1"]]
+    ((*_, file_name, text),) = run("quarantine", "--table", tmp_path / "table")
+    assert (file_name, text) == ("run 1+2/1.jsonl", "not JSON, made up for the test")
 
 
 def test_arriving_events_feed_a_rollup(spark, run, tmp_path):

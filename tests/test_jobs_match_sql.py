@@ -21,7 +21,6 @@ ORDERED = [
     "player_timeline_lookup",
     "purchase_ledger_audit",
     "session_gaps",
-    "stream_activity_windows",
     "whale_concentration",
     "whale_profile",
 ]

@@ -60,6 +60,14 @@ def test_events_are_filtered_in_one_scan_and_parsed_at_most_once(plan_of, name,
     assert (plan.count("Exchange"), plan.count("from_json")) == (shuffles, parses)
 
 
+@pytest.mark.parametrize("name", ["churn_labels", "promo_activity", "whale_concentration", "whale_profile"])
+def test_players_are_never_shuffled_by_run_or_day_to_be_joined(spark, plan_of, name):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(name)
+    assert "BroadcastHashJoin [run_id" in plan
+    assert not re.search(r"SortMergeJoin \[run_id#\d+(, event_date#\d+)?]", plan)
+
+
 def test_a_run_filter_prunes_the_stored_table(spark, sample_dir, folder, plan_of):
     table = EventTable(folder)
     table.append(read_events(spark, sample_dir))

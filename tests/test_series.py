@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from playtally.operators import series
 from playtally.operators.gameplay import arena
-from playtally.operators.log import events_of, for_each_setting
 from playtally.operators.series import SLICE, Series
 from tests.support import assert_same_records, event, frame, picked, records, tiny_slices
 
@@ -98,18 +97,3 @@ def test_an_arena_history_at_both_rating_limits_replays_in_slices(spark):
         sliced = arena.arena_rating_replay(battles)
     assert picked(plain, "replayed_rating", "deviating_battles") == [(rating, deviating)]
     assert_same_records(records(sliced), records(plain))
-
-
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_events_of_players_with_and_without_a_broadcast(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("playtally.operators.log.MAX_BROADCAST_PLAYERS", broadcast_limit)
-    wanted = [event("x", "u1", age=9, at=at) for at in ("02:30", "02:31", "19:00")]
-    events = frame(spark, [*wanted, wanted[0], event("x", "u2"), event("x", "u1", run="other")])
-    assert_same_records(records(events_of(events, frame(spark, wanted))), [*wanted, wanted[0]])
-
-
-def test_an_overlong_settings_table_fails_instead_of_being_cut(spark, monkeypatch):
-    monkeypatch.setattr("playtally.operators.log.MAX_SETTINGS_ROWS", 3)
-    assert for_each_setting(spark.range(2), spark.range(3).toDF("setting")).count() == 6
-    with pytest.raises(Exception, match="more than 3 rows"):
-        for_each_setting(spark.range(2), spark.range(4).toDF("setting")).collect()
