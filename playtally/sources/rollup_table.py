@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from playtally.operators.rollups import Rollup
 from playtally.schema import STORED_EVENT
+from playtally.session import staged
 from playtally.sources.event_table import EventTable
 from playtally.sources.folder import Folder
 from playtally.sources.store import Layout, Store, no_rows, partition_of
@@ -39,15 +40,13 @@ class RollupTable:
         """Like :meth:`add_events`, for events that have been through the rollup's ``inputs``."""
         if load_id in self._store.loads():
             return
-        summary = self._store.write(self._rows, self.rollup.summarize(inputs))
-        touched = set(map(partition_of, summary))
-        outdated = self._parts_in(self._rows, touched)
-        admitted = self._write_new_members(inputs, touched) if self.rollup.exact_distinct else []
-        if outdated or admitted:
-            merged = self._write_merged(summary + outdated, admitted)
-            self._store.commit(add=merged + admitted, drop=summary + outdated, load_id=load_id)
-        else:
-            self._store.commit(add=summary, load_id=load_id)
+        summary = self.rollup.summarize(inputs)
+        if not self._store.parts(self._rows.name):
+            self._merge(inputs, summary, set(), load_id)
+            return
+        with staged(summary) as rows:
+            partitions = rows.select(*self.rollup.partition_by).distinct().collect()
+            self._merge(inputs, rows, {tuple(map(str, values)) for values in partitions}, load_id)
 
     def delete_run(self, run_id: str, load_id: str | None = None) -> None:
         """Take a run out of the rollup."""
@@ -67,12 +66,20 @@ class RollupTable:
         for delivery in sorted(present - merged):
             self.add_events(events.read(delivery), delivery)
 
-    def _write_merged(self, row_parts: list[str], member_parts: list[str]) -> list[str]:
-        rows = self._store.read(self._rows, row_parts)
-        if member_parts:
-            newcomers = self.rollup.count_members(self._store.read(self._members, member_parts))
+    def _merge(self, inputs: DataFrame, rows: DataFrame, touched: set[tuple], load_id: str) -> None:
+        """Store a load's summary ``rows``, merged with what the ``touched`` partitions hold."""
+        outdated = self._parts_in(self._rows, touched)
+        admitted = self._write_new_members(inputs, touched) if self.rollup.exact_distinct else []
+        if outdated:
+            rows = rows.unionByName(self._store.read(self._rows, outdated))
+        if admitted:
+            newcomers = self.rollup.count_members(self._store.read(self._members, admitted))
             rows = rows.unionByName(newcomers, allowMissingColumns=True)
-        return self._store.write(self._rows, self.rollup.merge(rows, self._rows.schema))
+        if outdated or admitted:
+            rows = self.rollup.merge(rows, self._rows.schema)
+        # Rebalancing gives a small partition one file, and still splits a large one over many tasks.
+        merged = self._store.write(self._rows, rows.hint("rebalance", *self.rollup.partition_by))
+        self._store.commit(add=merged + admitted, drop=outdated, load_id=load_id)
 
     def _write_new_members(self, inputs: DataFrame, touched: set[tuple]) -> list[str]:
         known = self._store.read(self._members, self._parts_in(self._members, touched))
