@@ -18,7 +18,7 @@ from playtally.operators.runs import run_sizes
 from playtally.plans.catalog import jobs
 from playtally.schema import STORED_EVENT
 from playtally.session import build_session
-from playtally.sources.datasets import dataset_path, publish
+from playtally.sources.datasets import dataset_path, expose, publish
 from playtally.sources.event_table import EventTable, compact
 from playtally.sources.export import FORMATS, RunExport
 from playtally.sources.folder import Folder
@@ -52,17 +52,19 @@ def _selected_events(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _show(rows: DataFrame, options: Options) -> None:
-    rows.show(options.rows, truncate=False)
+    rows.orderBy(*rows.columns).show(options.rows, truncate=False)
 
 
 def _show_runs(table: EventTable, options: Options) -> None:
-    _show(run_sizes(table.read()).orderBy("run_id"), options)
+    _show(run_sizes(table.read()), options)
 
 
-def _publish(folder: Folder, datasets: dict[str, DataFrame]) -> DataFrame:
+def _publish(folder: Folder, datasets: dict[str, DataFrame], options: Options) -> DataFrame:
     first, *_ = publish(folder, datasets).values()
     for name in datasets:
         print(f"{name}: {dataset_path(folder, name)}")
+        if options.database:
+            expose(folder, name, options.database)
     return first
 
 
@@ -83,14 +85,14 @@ def run_job(spark: SparkSession, options: Options) -> None:
     job = jobs()[options.job]
     result = job(spark, options.data, **_job_arguments(job, options))
     if options.output:
-        result = _publish(Folder(spark, options.output) / "results", {options.job: result})
+        result = _publish(Folder(spark, options.output) / "results", {options.job: result}, options)
     _show(result, options)
 
 
 def run_sql(spark: SparkSession, options: Options) -> None:
     """Query the views events, players and player_variants with Spark SQL."""
     adhoc.register(_selected_events(spark, options))
-    _show(spark.sql(options.query), options)
+    spark.sql(options.query).show(options.rows, truncate=False)
 
 
 def list_runs(spark: SparkSession, options: Options) -> None:
@@ -119,7 +121,7 @@ def ingest(spark: SparkSession, options: Options) -> None:
     lines = LineIngest(EventTable(Folder(spark, options.table)))
     arriving = watch_lines(spark, options.arrivals, options.files_per_batch)
     lines.maintain(arriving, options.interval).awaitTermination()
-    _show(lines.account().orderBy("run_id"), options)
+    _show(lines.account(), options)
 
 
 def delete_run(spark: SparkSession, options: Options) -> None:
@@ -145,7 +147,7 @@ def compact_table(spark: SparkSession, options: Options) -> None:
 def refresh_dashboard(spark: SparkSession, options: Options) -> None:
     """Refresh a dashboard's datasets from an event table."""
     datasets = DASHBOARDS[options.dashboard](_selected_events(spark, options))
-    _show(_publish(Folder(spark, options.output), datasets), options)
+    _show(_publish(Folder(spark, options.output), datasets, options), options)
 
 
 def export_runs(spark: SparkSession, options: Options) -> None:
@@ -210,6 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=jobs(), metavar="JOB")
     sub.add_argument("--output", help="keep the result and the job's tables in this folder")
     sub.add_argument("--set", action="append", default=[], nargs=2, metavar=("PARAMETER", "VALUE"))
+    sub.add_argument("--database", help="with --output, also keep a view of the result in this database")
 
     sub = command("sql", run_sql, "--table")
     sub.add_argument("query")
@@ -222,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("dashboard", refresh_dashboard, "--table", "--output")
     sub.add_argument("dashboard", choices=DASHBOARDS)
+    sub.add_argument("--database", help="also keep a view of each dataset in this database")
     _add_filters(sub)
 
     sub = command("export", export_runs, "--table", "--output")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.events import is_session, named, revenue
 from playtally.functions.numbers import or_zero, percent, ratio, sum_if
 from playtally.operators.log import run_ends
-from playtally.operators.players import retained, with_install_claim
+from playtally.operators.players import with_install_claim
 from playtally.schema import DEFAULT_DATE, PLAYER
 
 COHORT = ("run_id", "cohort_date")
@@ -16,31 +16,31 @@ MATRIX_DAYS = 30
 CURVE_DAYS = 90
 
 
-def retention_by(sessions: DataFrame, keys: Sequence[str], days: Sequence[int]) -> DataFrame:
+def retention_by(
+    sessions: DataFrame, keys: Sequence[str], days: Sequence[int], exact_day: bool = False
+) -> DataFrame:
     """Per group: ``users``, and for each day N the ``dN_users`` and ``dN_retention`` among them."""
-    counts = (
+    age = F.col("days_since_install")
+    returned = {f"d{day}_users": age == day if exact_day else age >= day for day in days}
+    return (
         sessions.groupBy(*keys, "user_id")
-        .agg(F.max("days_since_install").alias("last_age"))
+        .agg(*[F.bool_or(condition).alias(name) for name, condition in returned.items()])
         .groupBy(*keys)
-        .agg(
-            F.count("*").alias("users"),
-            *[F.count_if(retained(day)).alias(f"d{day}_users") for day in days],
-        )
-    )
-    return counts.withColumns(
-        {f"d{day}_retention": percent(f"d{day}_users", "users") for day in days}
+        .agg(F.count("*").alias("users"), *[F.count_if(name).alias(name) for name in returned])
+        .withColumns({f"d{day}_retention": percent(f"d{day}_users", "users") for day in days})
     )
 
 
 def cohort_retention(
-    events: DataFrame, days: Sequence[int] = (1, 7, 14, 30), charted_above: int = 100
+    events: DataFrame, days: Sequence[int] = (1, 7, 14, 30), charted_above: int = 100, exact_day: bool = False
 ) -> DataFrame:
     """Retention of each cohort as logged on its sessions; young cohorts are not adjusted.
 
-    ``charted`` marks the cohorts that are large enough to show.
+    With ``exact_day``, later sessions do not count for a day. ``charted`` marks the cohorts that
+    are large enough to show.
     """
     return (
-        retention_by(events.where(is_session()), COHORT, days)
+        retention_by(events.where(is_session()), COHORT, days, exact_day)
         .withColumnRenamed("users", "d0_users")
         .withColumn("charted", F.col("d0_users") > charted_above)
     )

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT run_id, user_id, is_session, is_purchase, age, dollars, [
         true,
         run_id = 'baseline',
@@ -19,5 +19,5 @@ SELECT filter_name, count(user_id) AS events, count(*) FILTER (is_session) AS se
     count(DISTINCT (run_id, user_id)) FILTER (is_purchase) AS payers,
     count(DISTINCT (run_id, user_id)) FILTER (is_session AND age >= 7) AS d7_players,
     coalesce(sum(dollars), 0)::DOUBLE AS revenue
-FROM filters LEFT JOIN judged ON coalesce(meets[place], list_bool_and(meets))
+FROM filters LEFT JOIN checked ON coalesce(meets[place], list_bool_and(meets))
 GROUP BY 1

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT run_id, event_name, event_id, p,
         CASE WHEN event_name NOT IN (SELECT event_name FROM payload_fields) THEN 'unknown_event'
             WHEN json_type(p) IS DISTINCT FROM 'OBJECT' THEN 'not_an_object' END AS flaw
@@ -10,14 +10,14 @@ present AS (
             WHEN entry.type = 'DOUBLE' THEN 'number'
             WHEN entry.type = 'VARCHAR' THEN 'string'
             ELSE lower(entry.type) END AS found
-    FROM judged, json_each(p) AS entry WHERE flaw IS NULL
+    FROM checked, json_each(p) AS entry WHERE flaw IS NULL
 )
 SELECT run_id, event_name, field_name, problem, count(*) AS events, min(event_id) AS example_event_id
 FROM (
-    SELECT run_id, event_name, event_id, '' AS field_name, flaw AS problem FROM judged
+    SELECT run_id, event_name, event_id, '' AS field_name, flaw AS problem FROM checked
     UNION ALL
     SELECT run_id, event_name, event_id, field_name, 'missing'
-    FROM judged JOIN payload_fields USING (event_name)
+    FROM checked JOIN payload_fields USING (event_name)
     WHERE flaw IS NULL AND is_required AND coalesce(json_type(p -> field_name), 'NULL') = 'NULL'
     UNION ALL
     SELECT run_id, event_name, event_id, field_name,

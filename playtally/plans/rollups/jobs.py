@@ -8,9 +8,10 @@ from playtally.operators.activity import IDLE_MINUTES
 from playtally.schema import TABLES
 from playtally.session import output_folder
 from playtally.sources.event_table import EventTable
+from playtally.sources.flatten import flatten_rows
 from playtally.sources.folder import Folder
 from playtally.sources.rollup_table import RollupTable
-from playtally.sources.tables import read_events, table_path
+from playtally.sources.tables import read_events, read_table, table_path
 from playtally.streaming.activity import ActivityLog
 from playtally.streaming.arrivals import replay
 from playtally.streaming.ingest import LineIngest
@@ -43,6 +44,20 @@ def rollup_events_daily(spark: SparkSession, data_dir: str, output: str | None =
     return rollups.estimates(rollup, table.read())
 
 
+def rollup_after_reload(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = "more_whales"
+) -> DataFrame:
+    """Daily event counts that follow the event table while one run is reloaded from ``flat_events``."""
+    home = output_folder(spark, output) / "reloaded"
+    table, counts = EventTable(home / "events"), RollupTable(home / "event_counts", rollups.EVENT_COUNTS)
+    table.append(read_events(spark, data_dir), load_id=data_dir)
+    counts.follow(table)
+    export = read_table(spark, data_dir, "flat_events").withColumn("run_id", F.lit(run_id))
+    table.replace_run(run_id, flatten_rows(export))
+    counts.follow(table)
+    return rollups.estimates(counts.rollup, counts.read())
+
+
 def rollup_monthly_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly event totals and distinct users, merged from a stored daily rollup."""
     days = _built(output_folder(spark, output), data_dir, rollups.SKETCHED_DAILY_EVENTS)

@@ -36,3 +36,15 @@ def dataset_path(folder: Folder, name: str) -> str:
     if not parts:
         raise FileNotFoundError(f"There is no dataset {name} in {folder.path}.")
     return (folder / parts[0]).path
+
+
+def expose(folder: Folder, name: str, database: str) -> None:
+    """Point a view in Spark's catalog at a dataset's current version, as a fixed name for charts."""
+    spark, schema = folder.spark, _quoted(database)
+    files = Folder(spark, dataset_path(folder, name)).uri
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    spark.sql(f"CREATE OR REPLACE VIEW {schema}.{_quoted(name)} AS SELECT * FROM parquet.{_quoted(files)}")
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

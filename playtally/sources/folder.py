@@ -46,6 +46,11 @@ class Folder:
         """The last element of the path."""
         return self._normalized.name
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def create(self) -> Folder:
         """Make the folder, unless it is there."""
         self._file_system.mkdirs(self._location)
@@ -55,6 +60,10 @@ class Folder:
         """Whether a file or folder is at this path."""
         return self._file_system.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The sorted names inside the folder, if it exists, but for those that Spark ignores."""
         entries = self._file_system.listStatus(self._location) if self.exists() else []

@@ -1,5 +1,8 @@
 """A stored rollup into which loads are merged, each exactly once."""
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from playtally.operators.rollups import Rollup
@@ -9,12 +12,29 @@ from playtally.sources.event_table import EventTable
 from playtally.sources.folder import Folder
 from playtally.sources.store import Layout, Store, no_rows, partition_of
 
+# Stored rows of up to this size per partition are cheap enough to rewrite with every load.
+SMALL_PART_BYTES = 256 * 2**20
+
 _WITHDRAWN = "withdrawn "
 
 
+def worth_rewriting(sizes: Mapping[str, int]) -> list[str]:
+    """Which of one partition's parts to merge with a load: all but those that dwarf the rest.
+
+    A large part thus waits until about as much has been added again, and few parts can be waiting.
+    """
+    parts = sorted(sizes, key=sizes.get)
+    while parts and sizes[parts[-1]] > SMALL_PART_BYTES + sum(map(sizes.get, parts[:-1])):
+        parts.pop()
+    return parts
+
+
 class RollupTable:
     """One row per group of a :class:`Rollup`. A load rewrites only the partitions it touches.
 
+    In a very large partition, such as all players of a run, loads are merged into a second part
+    beside the bulk. Their cost then follows their own size, and reading combines the parts.
+
     For exact distinct counts, a second table remembers the members of each group. It only ever
     grows by the members that are new, and is committed together with the counts.
     """
@@ -30,7 +50,10 @@ class RollupTable:
 
     def read(self) -> DataFrame:
         """The stored rows, with their states."""
-        return self._store.read(self._rows)
+        parts = self._store.parts(self._rows.name)
+        rows = self._store.read(self._rows, parts)
+        is_merged = len(parts) == len(set(map(partition_of, parts)))
+        return rows if is_merged else self.rollup.merge(rows, self._rows.schema)
 
     def add_events(self, events: DataFrame, load_id: str) -> None:
         """Merge a load of events into the table, unless a load of this id is already in it."""
@@ -68,7 +91,7 @@ class RollupTable:
 
     def _merge(self, inputs: DataFrame, rows: DataFrame, touched: set[tuple], load_id: str) -> None:
         """Store a load's summary ``rows``, merged with what the ``touched`` partitions hold."""
-        outdated = self._parts_in(self._rows, touched)
+        outdated = self._parts_to_rewrite(touched)
         admitted = self._write_new_members(inputs, touched) if self.rollup.exact_distinct else []
         if outdated:
             rows = rows.unionByName(self._store.read(self._rows, outdated))
@@ -85,5 +108,11 @@ class RollupTable:
         known = self._store.read(self._members, self._parts_in(self._members, touched))
         return self._store.write(self._members, self.rollup.new_members(inputs, known))
 
+    def _parts_to_rewrite(self, touched: set[tuple]) -> list[str]:
+        partitions = defaultdict(dict)
+        for part in self._parts_in(self._rows, touched):
+            partitions[partition_of(part)][part] = (self.folder / part).size()
+        return [part for sizes in partitions.values() for part in worth_rewriting(sizes)]
+
     def _parts_in(self, layout: Layout, partitions: set[tuple]) -> list[str]:
         return [part for part in self._store.parts(layout.name) if partition_of(part) in partitions]

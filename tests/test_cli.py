@@ -87,6 +87,13 @@ def test_a_dashboard_can_be_filtered(run, table, tmp_path):
     assert headline == [["a", "2024-03-01", "1", "2", "1", "9.98", "9.98", "9.98"]]
 
 
+def test_a_view_follows_each_refresh(spark, run, table, tmp_path):
+    refresh = ("dashboard", "runs", "--table", table, "--output", tmp_path / "board", "--database", "charts")
+    for run_id in "ab":
+        run(*refresh, "--run-id", run_id)
+        assert [row.run_id for row in spark.table("charts.run_overview").collect()] == [run_id]
+
+
 def test_sql_sees_the_selected_events(run, table):
     query = "SELECT count(*), sum(json_number(event_properties, 'price_usd')) FROM events"
     assert run("sql", query, "--table", table, "--variant", "t", "x") == [["2", "9.980000"]]

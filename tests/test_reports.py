@@ -21,6 +21,8 @@ def test_retention_counts_later_days_but_the_matrix_only_exact_ones(spark):
     assert picked(
         rates, "d0_users", "d1_retention", "d7_retention", "d14_retention"
     ) == [(3, 33.33, 33.33, 0)]
+    exact = retention.cohort_retention(events, days=[7, 9], exact_day=True)
+    assert picked(exact, "d7_users", "d9_users") == [(0, 1)]
     assert picked(retention.retention_matrix(events), "day_0", "day_1", "day_7", "day_9") == [(3, 0, 0, 1)]
 
 

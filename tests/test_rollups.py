@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.operators import rollups
 from playtally.plans.rollups import jobs
 from playtally.sources.event_table import EventTable
-from playtally.sources.rollup_table import RollupTable
+from playtally.sources.rollup_table import RollupTable, worth_rewriting
 from playtally.sources.tables import read_events
 from tests.support import (
     assert_estimates,
@@ -43,7 +43,9 @@ def test_estimates_are_close_to_the_exact_counts(request, spark, tables, job, sq
     assert_estimates(records(job(spark, data_dir)), sql_records(sql, data_dir), *estimated)
 
 
-def test_the_split_into_loads_does_not_matter(spark, messy_dir, exact):
+@pytest.mark.parametrize("small_part_bytes", [0, 2**30])
+def test_the_split_into_loads_does_not_matter(spark, messy_dir, exact, monkeypatch, small_part_bytes):
+    monkeypatch.setattr("playtally.sources.rollup_table.SMALL_PART_BYTES", small_part_bytes)
     events = read_events(spark, messy_dir)
     for level in (2, 0, 2, 1, 9):
         exact.add_events(events.where(F.col("vip_level") == level), f"level {level}")
@@ -59,6 +61,15 @@ def test_a_load_rewrites_only_the_months_it_touches(spark, exact, tmp_path):
     assert rewritten == {("run_id=a", "event_month=202403"), ("run_id=b", "event_month=202404")}
 
 
+def test_a_large_partition_is_seldom_rewritten_and_has_few_parts():
+    sizes, written, load = {}, 0, 2**30
+    for number in range(1000):
+        sizes[f"part {number}"] = load + sum(sizes.pop(part) for part in worth_rewriting(sizes))
+        written += sizes[f"part {number}"]
+        assert len(sizes) <= 12
+    assert written < 12 * 1000 * load
+
+
 @pytest.mark.parametrize("moment", ["before", "after"])
 def test_a_stopped_load_can_be_repeated_even_after_another(spark, exact, restart, moment):
     stopped_load = frame(spark, [event("x", "u1"), event("x", "u2")])
