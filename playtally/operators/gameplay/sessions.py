@@ -7,7 +7,6 @@ from playtally.functions import payload
 from playtally.functions.events import is_session, named
 from playtally.functions.numbers import all_of, sum_if
 from playtally.functions.times import whole_seconds_between
-from playtally.operators.log import once
 from playtally.operators.series import Series, position, previous
 from playtally.schema import PLAYER, TIME_ORDER
 
@@ -28,35 +27,32 @@ def session_summary(events: DataFrame) -> DataFrame:
 
     ``status`` is ``ok``, ``mismatch`` (events were lost or the client miscounted) or ``no_end``.
     """
-    in_session = events.where(F.col("session_id") != "")
-    spending = payload.with_fields(
-        in_session, named("economy_sink"), currency=payload.TEXT, amount=payload.INTEGER
+    in_session, is_end = events.where(F.col("session_id") != ""), named("session_end")
+    fields = {"currency": payload.TEXT, **dict.fromkeys(["amount", *REPORTED_TOTALS], payload.INTEGER)}
+    reported = F.when(is_end, F.struct(*TIME_ORDER, *REPORTED_TOTALS)).alias("report")
+    facts = payload.with_fields(in_session, named("economy_sink") | is_end, **fields).select(
+        *SESSION, *TIME_ORDER, "event_name", "currency", "amount", reported
     )
+    # As a series, a session is rid of its copies and summed up on one and the same shuffle. Sorting
+    # is quickest with the most varied key in front.
+    keys = ("session_id", *PLAYER)
+    unique = Series.of(facts, keys, ["event_id"], in_session.select(*SESSION), distinct=True).rows()
     started, ended = F.min("event_timestamp"), F.max("event_timestamp")
-    rebuilt = (
-        once(spending, "user_id", "session_id", "event_name", "event_timestamp", "currency", "amount")
-        .groupBy(*SESSION)
-        .agg(
-            started.alias("started_at"),
-            ended.alias("ended_at"),
-            whole_seconds_between(started, ended).alias("duration_sec"),
-            F.count_if(~named("session_end")).alias("events"),
-            F.count_if(named("stage_start")).alias("stages"),
-            sum_if(F.col("currency") == "gems", "amount").alias("gems_spent"),
-            sum_if(F.col("currency") == "gold", "amount").alias("gold_spent"),
-            F.bool_or(is_session()).alias("has_start"),
-        )
-    )
-    ends = payload.with_fields(
-        in_session.where(named("session_end")), **dict.fromkeys(REPORTED_TOTALS, payload.INTEGER)
-    )
-    reports = ends.groupBy(*SESSION).agg(
-        F.max_by(F.struct(*REPORTED_TOTALS), F.struct(*TIME_ORDER)).alias("report")
+    rebuilt = unique.groupBy(*keys).agg(
+        started.alias("started_at"),
+        ended.alias("ended_at"),
+        whole_seconds_between(started, ended).alias("duration_sec"),
+        F.count_if(~is_end).alias("events"),
+        F.count_if(named("stage_start")).alias("stages"),
+        sum_if(~is_end & (F.col("currency") == "gems"), "amount").alias("gems_spent"),
+        sum_if(~is_end & (F.col("currency") == "gold"), "amount").alias("gold_spent"),
+        F.bool_or(is_session()).alias("has_start"),
+        F.max("report").alias("report"),
     )
     report = F.col("report")
     agrees = all_of(report[field] == F.col(column) for field, column in REPORTED_TOTALS.items())
     status = F.when(report.isNull(), "no_end").when(agrees, "ok").otherwise("mismatch")
-    return rebuilt.join(reports, list(SESSION), "left").withColumn("status", status).drop("report")
+    return rebuilt.select(*SESSION, *rebuilt.drop(*SESSION, "report").columns, status.alias("status"))
 
 
 def session_gaps(events: DataFrame) -> DataFrame:

@@ -14,25 +14,30 @@ from playtally.sources.folder import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Rows per player compress so well that a small shuffle block can still be a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches share much of their generated code, which is then compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """Start a session, or return the active one.
+    """Start a session with the library's defaults and your ``settings``, or return the active one.
 
-    Adaptive execution matters to the library: joins carry no broadcast hints, so it is Spark that
-    measures each side and broadcasts only the ones that turn out small.
+    The defaults only make jobs faster. Results are the same in any session.
     """
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("playtally").config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName("playtally").config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -11,7 +11,9 @@ from playtally.schema import LINE_FIELDS, STORED_EVENT, TIME_ORDER, extended
 from playtally.sources.folder import Folder
 from playtally.sources.store import Layout, Store, partition_of
 
-_USER_BLOOM_FILTER = {
+# Small pages and a bloom filter on the user let a reader skip most of a sorted file.
+_SKIPPABLE = {
+    "parquet.page.row.count.limit": "4096",
     "parquet.bloom.filter.enabled#user_id": "true",
     "parquet.bloom.filter.expected.ndv#user_id": "100000",
 }
@@ -22,14 +24,14 @@ _EVENTS = Layout(
     extended(STORED_EVENT, **LINE_FIELDS, quarantined=T.BooleanType(), event_month=T.IntegerType()),
     partition_by=("run_id", "quarantined", "event_month"),
     sort_by=("event_name", "user_id", *TIME_ORDER),
-    options=_USER_BLOOM_FILTER,
+    options=_SKIPPABLE,
 )
 _EVENTS_BY_USER = Layout(
     "events",
     extended(STORED_EVENT, user_bucket=T.LongType()),
     partition_by=("user_bucket",),
     sort_by=("user_id",),
-    options=_USER_BLOOM_FILTER,
+    options=_SKIPPABLE,
 )
 _BUCKETS_NOTE = "_BUCKETS"
 
@@ -37,7 +39,7 @@ _BUCKETS_NOTE = "_BUCKETS"
 class EventTable:
     """Events stored by run and month, and sorted by event name, user and time.
 
-    Nearly every report picks event names, so that order lets a scan skip most row groups. Loading
+    Nearly every report picks event names, so that order lets a scan skip most pages. Loading
     sorts each file on its own and shuffles nothing; :func:`compact` orders the table as a whole.
     Every change that is given a ``load_id`` happens once, however often it is asked for.
     """

@@ -14,7 +14,7 @@ recorded when it is run again. One writer at a time is assumed.
 import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 from playtally.sources.folder import Folder, partition_value
 
+_NOTES = "_commits"
+
 # Only the newest note counts, but a reader may be about to open one that has just been superseded.
 _NOTES_KEPT = 10
 
@@ -37,6 +39,22 @@ class Layout:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """What a note says: the store's whole state after so many changes."""
+
+    purpose: str
+    number: int = 0
+    parts: Sequence[str] = ()
+    loads: Sequence[str] = ()
+
+
+def _newest_commit(folder: Folder) -> _Commit | None:
+    notes = folder / _NOTES
+    names = notes.names()
+    return _Commit(**json.loads(notes.read_note(names[-1]))) if names else None
+
+
 def partition_of(part: str) -> tuple[str, ...]:
     """The partition values of a part, as text."""
     return tuple(partition_value(name) for name in part.split("/")[2:])
@@ -46,10 +64,10 @@ def _note_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _lineage(part: str) -> list[str]:
-    """The folders from a part's write down to the part itself."""
-    names = part.split("/")
-    return ["/".join(names[:depth]) for depth in range(2, len(names) + 1)]
+def _folders_of(parts: Iterable[str]) -> set[str]:
+    """All folders from each part's write down to the part itself."""
+    paths = [part.split("/") for part in parts]
+    return {"/".join(names[:depth]) for names in paths for depth in range(2, len(names) + 1)}
 
 
 def _in_file_order(layout: Layout, rows: DataFrame) -> DataFrame:
@@ -73,38 +91,38 @@ class Store:
     def __init__(self, folder: Folder, purpose: str):
         self.folder = folder
         self.purpose = purpose
-        self._commits = folder / "_commits"
 
     @classmethod
     def open(cls, folder: Folder) -> "Store":
         """An existing store, whatever its purpose."""
-        commits = folder / "_commits"
-        if not commits.names():
+        commit = _newest_commit(folder)
+        if commit is None:
             raise FileNotFoundError(f"There is no table in {folder.path}.")
-        return cls(folder, json.loads(commits.read_note(commits.names()[-1]))["purpose"])
+        return cls(folder, commit.purpose)
 
     def create(self) -> None:
         """Set up an empty store. An existing one is left as it is."""
-        if self._latest()["number"] == 0:
+        if self._latest().number == 0:
             self.commit()
 
     def loads(self) -> set[str]:
         """The ids of the loads that have been committed."""
-        return set(self._latest()["loads"])
+        return set(self._latest().loads)
 
     def parts(self, table: str) -> list[str]:
         """The parts that make up a table now."""
-        return [part for part in self._latest()["parts"] if part.startswith(f"{table}/")]
+        return [part for part in self._latest().parts if part.startswith(f"{table}/")]
 
     def parts_of_run(self, run_id: str) -> list[str]:
         """One run's parts in all the tables, which must be partitioned by ``run_id`` first."""
-        return [part for part in self._latest()["parts"] if partition_of(part)[0] == run_id]
+        return [part for part in self._latest().parts if partition_of(part)[0] == run_id]
 
     def read(self, layout: Layout, parts: Sequence[str] | None = None) -> DataFrame:
         """A table as it is now, or only some of its ``parts``."""
         parts = self.parts(layout.name) if parts is None else parts
         if not parts:
             return no_rows(self.folder.spark, layout.schema)
+        # Spark takes paths as glob patterns, and a run's name can hold any character.
         literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", (self.folder / part).path) for part in parts]
         reader = self.folder.spark.read.schema(layout.schema)
         rows = reader.option("basePath", (self.folder / layout.name).path).parquet(*literal)
@@ -123,22 +141,22 @@ class Store:
         Dropped parts are erased if this application wrote them. Others become :meth:`leftovers`.
         """
         before, dropped = self._latest(), set(drop)
-        after = {
-            "purpose": self.purpose,
-            "number": before["number"] + 1,
-            "parts": sorted({*before["parts"], *add} - dropped),
-            "loads": before["loads"] + ([] if load_id is None else [load_id]),
-        }
-        self._commits.write_note(_note_name(after["number"]), json.dumps(after))
-        (self._commits / _note_name(after["number"] - _NOTES_KEPT)).discard_if_made_here()
-        in_use = {name for part in after["parts"] for name in _lineage(part)}
-        for name in {name for part in dropped for name in _lineage(part)} - in_use:
+        after = _Commit(
+            self.purpose,
+            before.number + 1,
+            parts=sorted({*before.parts, *add} - dropped),
+            loads=before.loads if load_id is None else [*before.loads, load_id],
+        )
+        notes = self.folder / _NOTES
+        notes.write_note(_note_name(after.number), json.dumps(asdict(after)))
+        (notes / _note_name(after.number - _NOTES_KEPT)).discard_if_made_here()
+        for name in _folders_of(dropped) - _folders_of(after.parts):
             (self.folder / name).discard_if_made_here()
 
     def leftovers(self) -> list[str]:
         """Folders that no table uses any more. Their owner can remove them while no job is writing."""
-        parts = set(self._latest()["parts"])
-        in_use = {name for part in parts for name in _lineage(part)}
+        parts = set(self._latest().parts)
+        in_use = _folders_of(parts)
 
         def unused(folder: Folder) -> list[str]:
             name = self._relative(folder)
@@ -151,14 +169,11 @@ class Store:
         writes = [folder for folder in self.folder.descendants(2) if folder.name.startswith("write=")]
         return [path for write in writes for path in unused(write)]
 
-    def _latest(self) -> dict:
-        names = self._commits.names()
-        if not names:
-            return {"purpose": self.purpose, "number": 0, "parts": [], "loads": []}
-        state = json.loads(self._commits.read_note(names[-1]))
-        if state["purpose"] != self.purpose:
-            raise FileExistsError(f"{self.folder.path} holds {state['purpose']}, not {self.purpose}.")
-        return state
+    def _latest(self) -> _Commit:
+        commit = _newest_commit(self.folder) or _Commit(self.purpose)
+        if commit.purpose != self.purpose:
+            raise FileExistsError(f"{self.folder.path} holds {commit.purpose}, not {self.purpose}.")
+        return commit
 
     def _relative(self, folder: Folder) -> str:
         return folder.path.removeprefix(f"{self.folder.path}/")

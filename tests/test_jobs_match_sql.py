@@ -21,6 +21,7 @@ ORDERED = [
     "player_timeline_lookup",
     "purchase_ledger_audit",
     "session_gaps",
+    "session_summary",
     "whale_concentration",
     "whale_profile",
 ]
