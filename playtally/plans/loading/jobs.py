@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally.operators import quality, runs
 from playtally.operators.gameplay.sessions import timelines
 from playtally.operators.rollups import EVENT_COUNTS
-from playtally.session import concurrently, output_folder, scratch_folder
+from playtally.session import concurrently, output_folder, scratch_folder, spread
 from playtally.sources.event_table import EventTable, UserLookupTable, compact
 from playtally.sources.export import RunExport
 from playtally.sources.flatten import flatten_lines, flatten_rows, run_of_file
@@ -141,12 +141,12 @@ def player_timeline_lookup(
 def validate_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the event taxonomy, by event, field and problem."""
     taxonomy = read_table(spark, data_dir, "payload_fields")
-    return quality.payload_violations(read_events(spark, data_dir), taxonomy)
+    return quality.payload_violations(spread(read_events(spark, data_dir)), taxonomy)
 
 
 def payload_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload fields that each event carries, with their types and ranges."""
-    return quality.payload_field_catalog(read_events(spark, data_dir))
+    return quality.payload_field_catalog(spread(read_events(spark, data_dir)))
 
 
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:

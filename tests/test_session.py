@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
 
 from playtally.operators import rollups
 from playtally.operators.gameplay import economy
-from playtally.session import CHECKPOINT_SETTING, checkpointed, concurrently, scratch_folder, spread
+from playtally.session import CHECKPOINT_SETTING, checkpointed, concurrently, scratch_folder, spread, staged
 from playtally.sources.event_table import EventTable
 from playtally.sources.rollup_table import RollupTable
 from playtally.sources.tables import read_events
@@ -72,3 +73,19 @@ def test_retried_tasks_do_not_disturb_a_sliced_series(spark, messy_dir, unreliab
     with tiny_slices(spark):
         findings = records(economy.balance_audit(unreliable_events))
     assert_same_records(findings, sql_records("balance_audit", messy_dir))
+
+
+def test_a_sliced_series_outlives_all_shuffle_output(spark, messy_dir):
+    with tiny_slices(spark):
+        findings = economy.balance_audit(read_events(spark, messy_dir))
+    # This is what Spark does on losing an executor; a local session has just the one.
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_records(records(findings), sql_records("balance_audit", messy_dir))
+
+
+def test_staged_rows_are_removed_after_their_block(spark):
+    with staged(spark.range(3)) as rows:
+        assert rows.count() == 3
+        files = [Path(urlparse(name).path) for name in rows.inputFiles()]
+    assert not any(path.exists() for path in files)
