@@ -32,7 +32,7 @@ def per_test(rows: DataFrame) -> DataFrame:
     """
     return (
         rows.select("*", F.explode(members(F.col("ab_tests"))).alias("test_name", "variant"))
-        .withColumn("variant", text_value(F.col("variant")))
+        .withColumn("variant", evaluated_once(text_value(F.col("variant"))))
         .where(F.col("variant") != "")
         .drop("ab_tests")
     )

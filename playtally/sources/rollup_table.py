@@ -92,7 +92,7 @@ class RollupTable:
     def _merge(self, inputs: DataFrame, rows: DataFrame, touched: set[tuple], load_id: str) -> None:
         """Store a load's summary ``rows``, merged with what the ``touched`` partitions hold."""
         outdated = self._parts_to_rewrite(touched)
-        admitted = self._write_new_members(inputs, touched) if self.rollup.exact_distinct else []
+        admitted = self._write_new_members(inputs, rows, touched) if self.rollup.exact_distinct else []
         if outdated:
             rows = rows.unionByName(self._store.read(self._rows, outdated))
         if admitted:
@@ -104,8 +104,9 @@ class RollupTable:
         merged = self._store.write(self._rows, rows.hint("rebalance", *self.rollup.partition_by))
         self._store.commit(add=merged + admitted, drop=outdated, load_id=load_id)
 
-    def _write_new_members(self, inputs: DataFrame, touched: set[tuple]) -> list[str]:
-        known = self._store.read(self._members, self._parts_in(self._members, touched))
+    def _write_new_members(self, inputs: DataFrame, summary: DataFrame, touched: set[tuple]) -> list[str]:
+        stored = self._store.read(self._members, self._parts_in(self._members, touched))
+        known = stored.join(summary, self.rollup.group, "left_semi")
         return self._store.write(self._members, self.rollup.new_members(inputs, known))
 
     def _parts_to_rewrite(self, touched: set[tuple]) -> list[str]:
