@@ -87,17 +87,22 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_note(self, name: str, content: str | bytes) -> None:
         """Add a small file to the folder. It appears whole or not at all, and replaces nothing."""
-        draft, note = self / f".{name}.{uuid.uuid4().hex}", self / name
+        draft = self / f".{name}.{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
-        if note.exists() or not self._file_system.rename(draft._location, note._location):
-            raise FileExistsError(f"{note.path} has been written by someone else.")
-        _made_here.add(note._normalized)
+        self.rename(draft.name, name)
+        _made_here.add((self / name)._normalized)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something in the folder a name that is not taken yet."""
+        target = self / new_name
+        if target.exists() or not self._file_system.rename((self / name)._location, target._location):
+            raise FileExistsError(f"{target.path} has been written by someone else.")
 
     def new_child(self, prefix: str) -> Folder:
         """A subfolder for the caller to fill, under a name that nobody has used."""
