@@ -12,7 +12,7 @@ top-level field. They read it as the reports do, and give '', 0 or false where i
 
 from pyspark.sql import DataFrame
 
-from playtally.functions.json_values import STRICT_JSON
+from playtally.functions.json_values import MARK, STRICT_JSON
 from playtally.functions.payload import DOLLARS
 from playtally.operators.experiments.groups import player_variants
 from playtally.operators.players import INSTALL_COLUMNS, installed_players
@@ -20,8 +20,9 @@ from playtally.operators.players import INSTALL_COLUMNS, installed_players
 
 def _member(parsed_as: str) -> str:
     options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items())
-    objects = f"from_json('[' || document || ']', 'array<map<string, {parsed_as}>>', map({options}))"
-    return f"get({objects}, 0)[field]"
+    marked = f"""'[' || document || ',{{"{MARK}":true}}]'"""
+    objects = f"from_json({marked}, 'array<map<string, {parsed_as}>>', map({options}))"
+    return f"get({objects}, if(map_contains_key(get({objects}, 1), '{MARK}'), 0, NULL))[field]"
 
 
 _NUMBER = DOLLARS.simpleString()

@@ -25,7 +25,7 @@ def is_purchase() -> Column:
 
 def is_first_session() -> Column:
     """Whether the event opens a session that the client calls the player's first."""
-    return is_session() & payload.flag("is_first_session")
+    return payload.flag("is_first_session", is_session())
 
 
 def claimed_source() -> Column:
@@ -40,7 +40,7 @@ def session_age() -> Column:
 
 def revenue() -> Column:
     """The dollars the event brought in: a purchase's readable price, otherwise 0."""
-    return F.when(is_purchase(), payload.field("price_usd", payload.MONEY_OR_ZERO)).otherwise(0)
+    return payload.field("price_usd", payload.MONEY_OR_ZERO, is_purchase())
 
 
 def event_month() -> Column:

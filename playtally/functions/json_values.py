@@ -1,11 +1,16 @@
 """Strict reading of JSON text whose values may be of any type."""
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Text that no input holds, not even one written to fool the parser.
+MARK = f"~{secrets.token_hex(6)}"
+
 # JSON types by the name that Spark gives a variant's type. Whole numbers beyond 64 bits become
 # decimals, and every type that is not listed is a number with a fraction or an exponent.
 _JSON_TYPES = {
@@ -19,20 +24,34 @@ _JSON_TYPES = {
 }
 
 
-def is_single_value(text: Column) -> Column:
-    """True if the text is one complete JSON value with nothing after it, otherwise null."""
-    followed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return F.from_json(followed, "complete boolean", STRICT_JSON)["complete"]
+def parse_marked(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """Parse text as the first element of an array whose second is a marked object.
 
+    ``from_json`` stops reading after one value and ignores the rest. The marked object comes second
+    only if the text is exactly one value, which :func:`whole_object` then checks.
+    """
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema, T.StructField(MARK, T.BooleanType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":true}}]')), T.ArrayType(schema), STRICT_JSON)
 
-def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
-    """Parse a JSON object; null if the text is anything else.
 
-    ``from_json`` stops reading after the first value. Parsing the text as an array element makes
-    it notice whatever follows the object as well.
+def whole_object(marked: Column) -> Column:
+    """The object that :func:`parse_marked` read; null if the text was anything else.
+
+    Both uses of ``marked`` are unconditional, so a projection or aggregate computes it only once.
     """
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    return F.get(F.from_json(bracketed, T.ArrayType(schema), STRICT_JSON), 0)
+    return F.get(marked, F.when(F.get(marked, 1)[MARK].isNotNull(), 0))
+
+
+def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """Parse a JSON object; null if the text is anything else."""
+    return whole_object(parse_marked(text, schema))
+
+
+def is_single_value(text: Column) -> Column:
+    """True if the text is one complete JSON value with nothing after it, otherwise false or null."""
+    followed = F.concat(F.lit("["), text, F.lit(f',"{MARK}"]'))
+    return F.get(F.from_json(followed, "array<string>", STRICT_JSON), 1) == MARK
 
 
 def evaluated_once(parsed: Column) -> Column:
@@ -43,9 +62,10 @@ def evaluated_once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
-def members(text: Column) -> Column:
-    """The top-level members of a JSON object as a map to variants; null for anything else."""
-    return parse_object(text, T.MapType(T.StringType(), T.VariantType()))
+def with_members(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add the top-level members of a JSON object as a map to variants; null for anything else."""
+    marked = parse_marked(F.col(text), T.MapType(T.StringType(), T.VariantType()))
+    return rows.withColumn(name, evaluated_once(marked)).withColumn(name, whole_object(F.col(name)))
 
 
 def text_value(value: Column) -> Column:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NOISE = 1e-9
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -68,3 +70,8 @@ def users_if(condition: Column) -> Column:
 def doubles(*names: str) -> dict[str, Column]:
     """Casts for ``withColumns`` that turn exact decimal totals into the doubles reports return."""
     return {name: F.col(name).cast("double") for name in names}
+
+
+def denoised(*names: str) -> dict[str, Column]:
+    """Values for ``withColumns`` in which what is left of floating-point cancellation becomes 0."""
+    return {name: F.when(F.abs(name) < NOISE, 0.0).otherwise(F.col(name)) for name in names}

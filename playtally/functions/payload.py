@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playtally.functions.json_values import evaluated_once, parse_object, text_value
+from playtally.functions.json_values import evaluated_once, parse_marked, text_value, whole_object
 from playtally.schema import struct_of
 
 # Money is summed as decimals, so totals do not depend on the order in which rows are added.
@@ -54,14 +54,15 @@ MONEY_OR_ZERO = MONEY.with_default(0)
 FLAG_OR_FALSE = FieldType(T.StringType(), lambda raw: raw.eqNullSafe("true"))
 
 
-def _parse(fields: dict[str, FieldType]) -> Column:
+def _parse(fields: dict[str, FieldType], only: Column | None) -> Column:
     schema = struct_of(**{name: kind.parsed_as for name, kind in fields.items()})
-    return parse_object(F.col("event_properties"), schema)
+    text = F.col("event_properties")
+    return parse_marked(text if only is None else F.when(only, text), schema)
 
 
-def field(name: str, kind: FieldType) -> Column:
-    """One payload field as an expression. For several fields, use :func:`with_fields`."""
-    return kind.convert(_parse({name: kind})[name])
+def field(name: str, kind: FieldType, only: Column | None = None) -> Column:
+    """One payload field as an expression. For several fields, and for ``only``, see :func:`with_fields`."""
+    return kind.convert(whole_object(_parse({name: kind}, only))[name])
 
 
 def may_hold_true() -> Column:
@@ -70,9 +71,9 @@ def may_hold_true() -> Column:
     return text.contains("true") | text.contains("\\u")
 
 
-def flag(name: str) -> Column:
+def flag(name: str, only: Column | None = None) -> Column:
     """Whether a payload field is true. Most payloads in which it is not are never parsed."""
-    return F.when(may_hold_true(), field(name, FLAG_OR_FALSE)).otherwise(False)
+    return field(name, FLAG_OR_FALSE, may_hold_true() if only is None else only & may_hold_true())
 
 
 def with_fields(events: DataFrame, only: Column | None = None, /, **fields: FieldType) -> DataFrame:
@@ -80,6 +81,6 @@ def with_fields(events: DataFrame, only: Column | None = None, /, **fields: Fiel
 
     If ``only`` is given, rows that fail it are not parsed and their fields count as unreadable.
     """
-    parsed = _parse(fields) if only is None else F.when(only, _parse(fields))
-    typed = {name: kind.convert(F.col("_payload")[name]) for name, kind in fields.items()}
+    parsed = _parse(fields, only)
+    typed = {name: kind.convert(whole_object(F.col("_payload"))[name]) for name, kind in fields.items()}
     return events.withColumn("_payload", evaluated_once(parsed)).withColumns(typed).drop("_payload")

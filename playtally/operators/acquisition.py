@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from playtally.functions.hashing import uniform_draw
 from playtally.functions.numbers import holds, or_zero, ratio, sum_if
-from playtally.operators.forecasts import ltv_curve, valued_cohort_days
+from playtally.operators.forecasts import valued_cohort_days
 from playtally.operators.fraud import install_batches
 from playtally.operators.joins import for_each_setting
+from playtally.operators.lifetime import ltv_curve
 from playtally.operators.players import installed_players
 from playtally.operators.retention import COHORT, has_come
 from playtally.operators.traffic import SOURCE, acquisition_cost

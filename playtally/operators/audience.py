@@ -40,7 +40,7 @@ def daily_sessions(events: DataFrame) -> DataFrame:
 
     A session counts on the day it starts, and its length on the day it ends.
     """
-    duration = payload.field("session_duration_sec", payload.INTEGER_OR_ZERO)
+    duration = payload.field("session_duration_sec", payload.INTEGER_OR_ZERO, ~is_session())
     days = (
         events.where(named("session_start", "session_end"))
         .groupBy("run_id", "event_date")
@@ -48,7 +48,7 @@ def daily_sessions(events: DataFrame) -> DataFrame:
             users_if(is_session()).alias("dau"),
             F.count_if(is_session()).alias("sessions"),
             F.count_if(~is_session()).alias("ends"),
-            sum_if(~is_session(), duration).alias("seconds"),
+            F.sum(duration).alias("seconds"),
         )
     )
     return days.withColumns(

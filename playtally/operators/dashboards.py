@@ -1,10 +1,14 @@
 """The datasets behind each dashboard. The first of each is its headline."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from playtally.functions.events import is_purchase, is_session
 from playtally.operators import audience, funnels, monetization, retention, runs, traffic
 from playtally.operators.experiments import readouts
 from playtally.operators.gameplay import progression
+from playtally.operators.log import condensed, run_ends
+from playtally.session import checkpointed
 
 
 def retention_datasets(events: DataFrame) -> dict[str, DataFrame]:
@@ -18,13 +22,16 @@ def retention_datasets(events: DataFrame) -> dict[str, DataFrame]:
 
 
 def monetization_datasets(events: DataFrame) -> dict[str, DataFrame]:
-    """What is earned, from whom and for what."""
+    """What is earned, from whom and for what. The log is read once, and its last days' snapshots again."""
+    by_day = is_session() | is_purchase()
+    kind = F.when(by_day, F.col("event_name")).otherwise("").alias("event_name")
+    brief = checkpointed(condensed(events, kind, F.when(by_day, F.col("event_date")).alias("day")))
     return {
-        "daily_revenue": monetization.daily_revenue(events),
-        "cohort_conversion": monetization.cohort_conversion(events),
-        "product_mix": monetization.product_mix(events),
-        "vip_distribution": monetization.vip_distribution(events),
-        "cohort_ltv": monetization.cohort_ltv(events),
+        "daily_revenue": monetization.daily_revenue(brief),
+        "cohort_conversion": monetization.cohort_conversion(brief),
+        "product_mix": monetization.product_mix(brief),
+        "vip_distribution": monetization.vip_distribution(events, run_ends(brief)),
+        "cohort_ltv": monetization.cohort_ltv(brief),
     }
 
 
@@ -37,14 +44,15 @@ def experiment_datasets(events: DataFrame) -> dict[str, DataFrame]:
 
 
 def funnel_datasets(events: DataFrame) -> dict[str, DataFrame]:
-    """How far new players get, what they do, and where they come from."""
+    """How far new players get, what they do, and where they come from. Only stage wins are read twice."""
+    brief = checkpointed(condensed(events, "event_name", "platform", "country"))
     return {
-        "install_funnel": funnels.install_funnel(events),
-        "top_event_types": runs.top_event_types(events),
+        "install_funnel": funnels.install_funnel(brief),
+        "top_event_types": runs.top_event_types(brief),
         "chapter_progress": progression.chapter_progress(events),
-        "platform_country_mix": runs.platform_country_mix(events),
-        "source_quality": traffic.source_quality(events),
-        "retention_anomaly": retention.retention_anomaly(events),
+        "platform_country_mix": runs.platform_country_mix(brief),
+        "source_quality": traffic.source_quality(brief),
+        "retention_anomaly": retention.retention_anomaly(brief),
     }
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.hashing import md5_remainder
-from playtally.functions.json_values import members, text_value
+from playtally.functions.json_values import text_value, with_members
 from playtally.functions.numbers import ratio, sum_if
 from playtally.operators.experiments.groups import exposure_counts, per_player_and_test
 from playtally.operators.joins import events_of, for_each_setting
@@ -49,7 +49,7 @@ def assignment_check(
     events: DataFrame, run_settings: DataFrame, ab_variants: DataFrame
 ) -> DataFrame:
     """Every player's rightful variants, and how many distinct events were logged under another."""
-    texts = exposure_counts(events).repartition(*PLAYER).withColumn("logged", members(F.col("ab_tests")))
+    texts = with_members(exposure_counts(events).repartition(*PLAYER), "logged", "ab_tests")
     logged = F.col("logged_variant")
     return (
         assign(texts, run_settings, ab_variants)

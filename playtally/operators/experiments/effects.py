@@ -7,20 +7,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.distributions import t_test_p_value
-from playtally.functions.numbers import ratio
+from playtally.functions.events import is_purchase, named, revenue
+from playtally.functions.numbers import denoised, ratio, sum_if
 from playtally.operators.experiments.groups import (
     CONTROL,
     GROUP,
     LATE_OFFER_TEST,
     TEST,
+    VETERAN_AGE,
     of_veterans,
+    per_player_and_test,
     player_variants,
     players_in_test,
     with_earnings,
+    with_first_day,
     with_outcomes,
 )
+from playtally.operators.lifetime import value_by_age
+from playtally.operators.log import once
 from playtally.operators.monetization import AD_VIEW_USD
-from playtally.operators.players import installed_players, paid, retained
+from playtally.operators.players import installed_players, installs, outcomes, paid, retained
 from playtally.operators.traffic import ORGANIC
 from playtally.schema import PLAYER
 
@@ -42,10 +48,11 @@ def _of_control(value: Column, variant: str, *peers: str) -> Column:
     return F.max(F.when(F.col(variant) == CONTROL, value)).over(Window.partitionBy(*peers))
 
 
-def moments_of(players: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
+def moments_of(players: DataFrame, metrics: Mapping[str, Column], by: Sequence[str] = (), **totals: Column) -> DataFrame:
     """``users``, ``mean`` and population ``variance`` per variant and ``metric``.
 
-    ``players`` has one row for each player and test, on which every metric is a number.
+    ``players`` has one row for each player, test and value of ``by``, on which every metric is a number.
+    ``totals`` are further aggregates of each group.
     """
     moments = [
         F.struct(
@@ -57,21 +64,24 @@ def moments_of(players: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
         for name, value in metrics.items()
     ]
     return (
-        players.groupBy(*GROUP)
-        .agg(F.count("*").alias("users"), F.array(*moments).alias("moments"))
-        .select(*GROUP, "users", F.inline("moments"))
+        players.groupBy(*GROUP, *by)
+        .agg(
+            F.count("*").alias("users"),
+            F.array(*moments).alias("moments"),
+            *[total.alias(name) for name, total in totals.items()],
+        )
+        .select(*GROUP, *by, "users", *totals, F.inline("moments"))
     )
 
 
+def _headline_metrics(earned: Column) -> dict[str, Column]:
+    rates = {"d1": retained(1), "d7": retained(7), "conversion": paid()}
+    return {name: rate.cast("int") for name, rate in rates.items()} | {"revenue": earned}
+
+
 def group_moments(events: DataFrame) -> DataFrame:
     """:func:`moments_of` ``d1`` and ``d7`` retention, ``conversion`` and ``revenue``."""
-    metrics = {
-        "d1": retained(1).cast("int"),
-        "d7": retained(7).cast("int"),
-        "conversion": paid().cast("int"),
-        "revenue": F.col("spend"),
-    }
-    return moments_of(with_outcomes(player_variants(events), events), metrics)
+    return moments_of(with_outcomes(player_variants(events), events), _headline_metrics(F.col("spend")))
 
 
 def revenue_moments(events: DataFrame, ad_view_usd: Decimal = AD_VIEW_USD) -> DataFrame:
@@ -95,36 +105,74 @@ def veteran_moments(events: DataFrame, test_name: str = LATE_OFFER_TEST) -> Data
     return moments_of(with_outcomes(players, later), metrics)
 
 
-def significance(moments: DataFrame) -> DataFrame:
-    """From :func:`moments_of`, each difference from control with a 95% interval and a t-test.
+def exposure_moments(events: DataFrame, ab_variants: DataFrame, ad_view_usd: Decimal = AD_VIEW_USD) -> DataFrame:
+    """Like :func:`group_moments`, on what players did from the age at which each test begins.
 
-    The t-test pools the variances. Groups of fewer than two players are left out.
+    Only players seen in a test at that age or later take part. ``d1`` and ``d7`` count from that
+    age, and ``revenue`` includes the estimate for ads.
     """
-    control = _of_control(F.struct("users", "mean", "variance"), "variant", *TEST, "metric")
+    age, first_day = F.col("days_since_install"), F.col("first_day")
+    texts = events.groupBy(*PLAYER, "ab_tests").agg(F.max(age).alias("last_seen"))
+    members = (
+        with_first_day(per_player_and_test(texts), ab_variants)
+        .where(F.col("last_seen") >= first_day)
+        .groupBy(*PLAYER, "test_name", "first_day")
+        .agg(F.max("variant").alias("variant"))
+    )
+    days = (
+        events.where(named("session_start", "iap_purchase", "ad_completed"))
+        .groupBy(*PLAYER, age)
+        .agg(*outcomes(), F.count_if(named("ad_completed")).alias("ad_views"))
+    )
+    sums = [sum_if(age >= first_day, name).alias(name) for name in ("purchases", "spend", "ad_views")]
+    players = (
+        members.join(days, list(PLAYER), "left")
+        .groupBy(*GROUP, "user_id")
+        .agg(F.max(F.col("last_age").cast("bigint") - first_day).alias("last_age"), *sums)
+    )
+    return moments_of(players, _headline_metrics(F.col("spend") + F.col("ad_views") * F.lit(ad_view_usd)))
+
+
+def _compared(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    control = _of_control(F.struct("users", "mean", "variance"), "variant", *TEST, *by, "metric")
     n1, n0 = F.col("users"), F.col("control.users")
     v1, v0 = F.col("variance"), F.col("control.variance")
-    diff = F.col("mean") - F.col("control.mean")
+    comparable = (F.col("variant") != CONTROL) & (n1 >= 2) & (n0 >= 2)
+    diff = F.when(comparable, F.col("mean") - F.col("control.mean"))
     margin = Z_INTERVAL * F.sqrt(v1 / n1 + v0 / n0)
-    pooled = (n1 * v1 + n0 * v0) / (n1 + n0 - 2)
+    pooled = ratio(n1 * v1 + n0 * v0, n1 + n0 - 2)
     t_stat = ratio(diff, F.sqrt(pooled * (1 / n1 + 1 / n0)))
-    return (
-        moments.withColumn("control", control)
-        .where((F.col("variant") != CONTROL) & (n1 >= 2) & (n0 >= 2))
-        .select(
-            *GROUP,
-            "metric",
-            "users",
-            n0.alias("control_users"),
-            F.col("control.mean").alias("control_mean"),
-            diff.alias("diff"),
-            (diff - margin).alias("ci_low"),
-            (diff + margin).alias("ci_high"),
-            t_stat.alias("t_stat"),
-            t_test_p_value(t_stat, n1 + n0 - 2).alias("p_value"),
-        )
+    return moments.withColumn("control", control).withColumns(
+        {
+            "control_users": n0,
+            "control_mean": F.col("control.mean"),
+            "diff": diff,
+            "ci_low": diff - margin,
+            "ci_high": diff + margin,
+            "t_stat": t_stat,
+            "p_value": t_test_p_value(t_stat, n1 + n0 - 2),
+        }
     )
 
 
+def significance(moments: DataFrame) -> DataFrame:
+    """From :func:`moments_of`, each difference from control with a 95% interval and a t-test.
+
+    The t-test pools the variances. Groups of fewer than two players are left out.
+    """
+    tests = ("control_users", "control_mean", "diff", "ci_low", "ci_high", "t_stat", "p_value")
+    return _compared(moments).where(F.col("diff").isNotNull()).select(*GROUP, "metric", "users", *tests)
+
+
+def beside_control(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`significance`, but with the ``mean_value`` of every group, control included.
+
+    Where there is nothing to compare, the comparison is null.
+    """
+    compared = _compared(moments, by).withColumnRenamed("mean", "mean_value")
+    return compared.withColumns(denoised("mean_value", "diff", "ci_low", "ci_high"))
+
+
 def power_analysis(moments: DataFrame, lifts_pct: Sequence[int] = (5, 10, 25)) -> DataFrame:
     """From :func:`group_moments`, the group size needed to detect relative lifts over control.
 
@@ -169,6 +217,52 @@ def segment_effect(events: DataFrame) -> DataFrame:
     return rates.withColumns({f"d{day}_effect": effect(F.col(f"d{day}_rate")) for day in days})
 
 
+def payer_age_effect(events: DataFrame) -> DataFrame:
+    """Each variant's effect on an active day's sessions, pulls, ad views and revenue, by segment.
+
+    A day is ``new`` or ``veteran`` by the player's age, and ``payer`` or ``non_payer`` by whether
+    they had bought on an earlier one. Every player in a segment weighs the same, however many days
+    they spent in it. Events count once.
+    """
+    age = F.col("days_since_install")
+    counted = {"sessions": "session_start", "pulls": "gacha_summon", "ad_views": "ad_completed"}
+    metrics = [*counted, "revenue"]
+    relevant = events.where(named(*counted.values(), "iap_purchase"))
+    days = (
+        once(relevant, "user_id", "event_name", age, revenue().alias("revenue"))
+        .groupBy(*PLAYER, age)
+        .agg(
+            *[F.count_if(named(event)).alias(metric) for metric, event in counted.items()],
+            F.sum("revenue").alias("revenue"),
+            F.bool_or(is_purchase()).alias("paid"),
+        )
+    )
+    first_paid = F.min(F.when(F.col("paid"), age)).over(Window.partitionBy(*PLAYER))
+    segments = F.array(
+        F.when(age < VETERAN_AGE, "new").otherwise("veteran"),
+        F.when(first_paid < age, "payer").otherwise("non_payer"),
+    )
+    players = (
+        days.withColumn("segments", segments)
+        .where(F.col("sessions") > 0)
+        .withColumn("segment", F.explode("segments"))
+        .groupBy(*PLAYER, "segment")
+        .agg(*[ratio(F.sum(metric), F.count("*")).alias(metric) for metric in metrics])
+        .join(player_variants(events), list(PLAYER))
+    )
+    moments = moments_of(players, {metric: F.col(metric) for metric in metrics}, ["segment"])
+    figures = ("users", "mean_value", F.col("diff").alias("effect"), "ci_low", "ci_high")
+    return beside_control(moments, ["segment"]).select(*TEST, "segment", "variant", "metric", *figures)
+
+
+def lifetime_value(events: DataFrame, ab_variants: DataFrame) -> DataFrame:
+    """Each variant's lifetime value by day of life, from the start of its test, and its lead over control."""
+    members = player_variants(events).join(installs(events, ["cohort_date"]), list(PLAYER))
+    days = value_by_age(with_first_day(members, ab_variants), events, GROUP)
+    lead = F.col("ltv") - _of_control(F.col("ltv"), "variant", *TEST, "day_n")
+    return days.withColumn("ltv_diff", lead).withColumns(denoised("revenue", "ltv", "ltv_diff"))
+
+
 def interaction_effect(events: DataFrame) -> DataFrame:
     """Whether two experiments change each other's effect, as a difference in differences.
 

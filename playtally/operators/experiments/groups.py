@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.events import named, variant_of
-from playtally.functions.json_values import evaluated_once, members, text_value
+from playtally.functions.json_values import evaluated_once, text_value, with_members
+from playtally.operators.joins import lookup
 from playtally.operators.log import once
 from playtally.operators.players import all_players
 from playtally.schema import PLAYER
@@ -21,6 +22,8 @@ GROUP = (*TEST, "variant")
 ONBOARDING_TEST = "onboarding_length"
 STARTER_PRICE_TEST = "starter_pack_price"
 LATE_OFFER_TEST = "late_game_offer"
+ENERGY_TEST = "energy_regen_rate"
+PITY_TEST = "gacha_pity_display"
 
 VETERAN_AGE = 30
 
@@ -31,7 +34,8 @@ def per_test(rows: DataFrame) -> DataFrame:
     Only non-empty text assigns a variant.
     """
     return (
-        rows.select("*", F.explode(members(F.col("ab_tests"))).alias("test_name", "variant"))
+        with_members(rows, "ab_tests", "ab_tests")
+        .select("*", F.explode("ab_tests").alias("test_name", "variant"))
         .withColumn("variant", evaluated_once(text_value(F.col("variant"))))
         .where(F.col("variant") != "")
         .drop("ab_tests")
@@ -80,6 +84,12 @@ def players_in_test(events: DataFrame, test_name: str) -> DataFrame:
     return exposures_to(events, test_name).groupBy(*PLAYER).agg(F.max("variant").alias("variant"))
 
 
+def with_first_day(rows: DataFrame, ab_variants: DataFrame) -> DataFrame:
+    """Add the age from which each row's test applies: its greatest ``min_days``, and at least 0."""
+    starts = lookup(ab_variants.groupBy("test_name").agg(F.max("min_days").alias("first_day")))
+    return rows.join(starts, "test_name", "left").withColumn("first_day", F.greatest("first_day", F.lit(0)))
+
+
 def with_outcomes(players: DataFrame, events: DataFrame) -> DataFrame:
     """Add each player's ``last_age``, ``purchases`` and ``spend`` in ``events``."""
     played = all_players(events.where(named("session_start", "iap_purchase")))

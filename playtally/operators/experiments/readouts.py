@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from playtally.functions import payload
 from playtally.functions.events import is_purchase, is_session, named
 from playtally.functions.numbers import or_zero, percent, ratio, rounded_ratio, sum_if
+from playtally.operators.experiments.effects import beside_control, moments_of
 from playtally.operators.experiments.groups import (
+    ENERGY_TEST,
     GROUP,
     LATE_OFFER_TEST,
     ONBOARDING_TEST,
+    PITY_TEST,
     STARTER_PRICE_TEST,
     exposures,
     exposures_to,
@@ -28,6 +31,10 @@ from playtally.operators.retention import retention_by
 from playtally.schema import PLAYER
 
 STARTER_PRODUCT = "starter_pack"
+ENERGY_SINK = "energy_refill"
+HIGH_PITY = 50
+
+_COMPARISON = ("diff", "ci_low", "ci_high", "p_value")
 
 
 def variant_retention(events: DataFrame) -> DataFrame:
@@ -190,3 +197,47 @@ def starter_price_readout(
             ratio(or_zero(F.sum("spend")), users).alias("revenue_per_user"),
         )
     )
+
+
+def energy_readout(events: DataFrame, test_name: str = ENERGY_TEST) -> DataFrame:
+    """Sessions and energy refills per active day for each variant, against control; events count once."""
+    spent = named("economy_sink")
+    relevant = payload.with_fields(events.where(is_session() | spent), spent, sink=payload.TEXT)
+    days = (
+        once(relevant.where(is_session() | (F.col("sink") == ENERGY_SINK)), "user_id", "event_name", "event_date")
+        .groupBy(*PLAYER, "event_date")
+        .agg(F.count_if(is_session()).alias("sessions"), F.count_if(spent).alias("refills"))
+    )
+    metrics = {f"{name}_per_day": F.col(name) for name in ("sessions", "refills")}
+    active_days = F.count_if(F.col("sessions") > 0)
+    players = (
+        days.groupBy(*PLAYER)
+        .agg(*[ratio(F.sum(name), active_days).alias(name) for name in ("sessions", "refills")])
+        .dropna()
+        .join(players_in_test(events, test_name), list(PLAYER))
+    )
+    compared = beside_control(moments_of(players.withColumn("test_name", F.lit(test_name)), metrics))
+    return compared.select("run_id", "variant", "metric", "users", "mean_value", *_COMPARISON)
+
+
+def pity_readout(events: DataFrame, test_name: str = PITY_TEST, high_pity: int = HIGH_PITY) -> DataFrame:
+    """Summons per variant with the pity counter at ``high_pity`` or more, where showing it should tell.
+
+    Players without a summon count as zeros, and events count once.
+    """
+    is_high = payload.field("pity_counter_before", payload.INTEGER_OR_ZERO) >= high_pity
+    summoners = (
+        once(events.where(named("gacha_summon")), "user_id", is_high.alias("is_high"))
+        .groupBy(*PLAYER)
+        .agg(F.count("*").alias("all"), F.count_if("is_high").alias("high"))
+    )
+    players = players_in_test(events, test_name).join(summoners, list(PLAYER), "left").fillna(0)
+    moments = moments_of(
+        players.withColumn("test_name", F.lit(test_name)),
+        {"high_pulls": F.col("high")},
+        pulls=F.sum("all"),
+        high_pulls=F.sum("high"),
+        high_users=F.count_if(F.col("high") > 0),
+    )
+    counts = ("users", "pulls", "high_pulls", "high_users", F.col("mean_value").alias("high_per_user"))
+    return beside_control(moments).select("run_id", "variant", *counts, *_COMPARISON)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.numbers import or_zero, ratio
 from playtally.operators.experiments.balance import sample_ratio_check
-from playtally.operators.experiments.effects import Z_INTERVAL, group_moments, significance
+from playtally.operators.experiments.effects import Z_INTERVAL, exposure_moments, significance
 from playtally.operators.experiments.groups import CONTROL, GROUP, TEST
 from playtally.session import checkpointed
 
@@ -54,6 +54,7 @@ def rollout_recommendation(
 ) -> DataFrame:
     """One decision for every run and enabled experiment, with the evidence for it.
 
+    Each experiment is measured from the age at which it begins, and its revenue includes ads.
     A variant wins if it significantly improves a metric and significantly harms none, with
     ``alpha`` divided over all comparisons in the experiment, and if its weighted lift is positive.
     The ``challenger`` is the best winner, or failing that the most promising variant.
@@ -62,7 +63,8 @@ def rollout_recommendation(
     challenger wins, ``keep_control`` if every variant does harm, and otherwise ``keep_testing``.
     """
     enabled = ab_variants.where("enabled")
-    moments = checkpointed(group_moments(events).join(enabled, ["test_name", "variant"], "left_semi"))
+    measured = exposure_moments(events, ab_variants)
+    moments = checkpointed(measured.join(enabled, ["test_name", "variant"], "left_semi"))
     splits = (
         sample_ratio_check(moments.select(*GROUP, "users").distinct(), enabled, BROKEN_SPLIT_ALPHA)
         .groupBy(*TEST)

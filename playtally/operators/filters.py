@@ -34,6 +34,11 @@ class EventFilter:
     variants: Mapping[str, str] = field(default_factory=dict)
     sources: Sequence[str] = ()
 
+    def months(self) -> tuple[int, int]:
+        """The first and the last month that the dates touch, as numbers such as 202403."""
+        first = self.first_date.year * 100 + self.first_date.month if self.first_date else -(2**31)
+        return first, self.last_date.year * 100 + self.last_date.month if self.last_date else 2**31 - 1
+
     def keeps_event(self) -> Column:
         """The criteria that can be judged from an event row, and so reach the file scan."""
         conditions = [
@@ -55,12 +60,12 @@ class EventFilter:
         """The criterion on the player's ``install_source``."""
         return _one_of("install_source", self.sources)
 
-    def apply(self, events: DataFrame) -> DataFrame:
-        """The selected events, ready for any operator."""
+    def apply(self, events: DataFrame, whole_log: DataFrame | None = None) -> DataFrame:
+        """The selected events, ready for any operator. If some are gone already, installs come from ``whole_log``."""
         kept = events.where(self.keeps_event() & self.keeps_variants())
         if not self.sources:
             return kept
-        in_runs = events.where(_one_of("run_id", self.runs))
+        in_runs = (events if whole_log is None else whole_log).where(_one_of("run_id", self.runs))
         return events_of(kept, installs(in_runs).where(self.keeps_player()))
 
 

@@ -52,25 +52,6 @@ def retention_power_law(curve: DataFrame, horizons: Sequence[int] = (60, 90, 180
     )
 
 
-def ltv_curve(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The revenue that one install has brought by each day of life, copies included.
-
-    Each day's ``revenue_per_player`` is taken over the players old enough to have reached it, and
-    ``ltv`` adds these up. Young cohorts thus inform the early days without flattening the late ones.
-    """
-    so_far = Window.partitionBy("run_id", *by).orderBy("day_n")
-    return (
-        cohort_days(events, by=by)
-        .where(has_come())
-        .groupBy("run_id", *by, "day_n")
-        .agg(
-            F.sum("cohort_size").alias("eligible"),
-            ratio(F.sum("revenue"), F.sum("cohort_size")).alias("revenue_per_player"),
-        )
-        .withColumn("ltv", F.sum("revenue_per_player").over(so_far))
-    )
-
-
 def ltv_horizon(events: DataFrame) -> DataFrame:
     """Each cohort's revenue per player by day 30, and its extrapolation to day 60.
 

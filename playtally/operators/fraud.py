@@ -80,7 +80,7 @@ def suspected_bots(
 
     Each event counts once. The source is reported but has no say in the flag.
     """
-    duration = F.when(named("session_end"), payload.field("session_duration_sec", payload.INTEGER))
+    duration = payload.field("session_duration_sec", payload.INTEGER, named("session_end"))
     relevant = events.where(named("session_start", "session_end", "stage_complete", "iap_purchase"))
     behaviour = (
         once(relevant, "user_id", "event_name", duration.alias("seconds"))

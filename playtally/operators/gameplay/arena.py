@@ -1,22 +1,21 @@
 """Replaying arena ratings battle by battle.
 
-Each change depends on the rating so far, so a history cannot be summed in pieces. But ratings are
-whole numbers that stay within a narrow range. A slice of a very long history is therefore replayed
-from every possible rating at once, and the slices' tables are then chained.
+Each change depends on the rating so far, yet a history can be replayed in independent chunks. A
+higher rating never falls below a lower one that fights the same battles, and the two soon meet.
+So the battles just before a chunk, replayed from both extremes, leave few ratings that it can start
+from, and usually one. The chunk is replayed from each of these, and the results are chained.
 """
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import payload
 from playtally.functions.events import named
-from playtally.functions.numbers import ratio
+from playtally.functions.numbers import ratio, sum_if
 from playtally.operators.log import event_series
-from playtally.operators.series import SLICE, position, running_sum
+from playtally.operators.series import position, running_sum
 from playtally.schema import PLAYER
 
 # Elo rules: every opponent is taken to hold the starting rating.
@@ -28,6 +27,8 @@ ELO_SCALE = 400
 REACH = math.ceil(ELO_SCALE * math.log10(K_FACTOR - 1))
 LOWEST_RATING, HIGHEST_RATING = START_RATING - REACH, START_RATING + REACH
 
+CHUNK_BATTLES = 4096
+
 
 def _state(rating: Column, deviations: Column) -> Column:
     return F.struct(
@@ -44,65 +45,58 @@ def _after_battle(state: Column, battle: Column) -> Column:
     return _state(rating + change, state["deviating_battles"] + deviates)
 
 
-def _after_slice(state: Column, table: Column) -> Column:
-    row = (state["replayed_rating"] - LOWEST_RATING).cast("int")
-    return _state(table["ratings"][row], state["deviating_battles"] + table["deviations"][row])
-
-
-def _slice_tables(battles: DataFrame) -> DataFrame:
-    """One row per slice: its totals, and the final rating and deviations from each first rating."""
-    every_rating = np.arange(LOWEST_RATING, HIGHEST_RATING + 1)
-    win_chance = 1 / (1 + 10 ** ((START_RATING - every_rating) / ELO_SCALE))
-    changes = [(K_FACTOR * (won - win_chance)).astype(np.int64) for won in (0, 1)]
-
-    def replay(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("battles")
-        ratings, deviations = every_rating.copy(), np.zeros_like(every_rating)
-        for won, logged in zip(rows["wins"], rows["rating_change"]):
-            change = changes[won][ratings - LOWEST_RATING]
-            deviations += change != logged
-            ratings += change
-        return rows.tail(1).assign(
-            wins=rows["wins"].sum(),
-            rating_change=rows["rating_change"].sum(),
-            gained=rows["gained"].max(),
-            ratings=[ratings],
-            deviations=[deviations],
-        )
+def _replayed(battles: str, rating: Column) -> Column:
+    return F.aggregate(battles, _state(rating, F.lit(0)), _after_battle)
+
+
+def _after_chunk(state: Column, chunk: Column) -> Column:
+    outcome = chunk["outcomes"][(state["replayed_rating"] - chunk["lowest"]).cast("int")]
+    return _state(outcome["replayed_rating"], state["deviating_battles"] + outcome["deviating_battles"])
+
 
-    schema = f"{battles.schema.toDDL()}, ratings array<bigint>, deviations array<bigint>"
-    return battles.groupBy(*PLAYER, SLICE).applyInPandas(replay, schema)
+def _chunks(battles: DataFrame, size: int) -> DataFrame:
+    """One row per chunk: its totals, and its ``outcomes`` from each start rating from the ``lowest`` on."""
+    number, place = F.floor((F.col("battles") - 1) / size), (F.col("battles") - 1) % size
+    also_leads_in = (place >= size * 3 // 4).cast("int")
+    is_own, battle = F.col("chunk") == number, F.struct("battles", "wins", "rating_change")
 
+    def start_from(extreme: int) -> Column:
+        reached = _replayed("lead_in", F.lit(extreme))["replayed_rating"]
+        return F.when(F.col("chunk") == 0, START_RATING).otherwise(reached)
 
-def _per_player(steps: DataFrame, advance, *inputs: str) -> DataFrame:
-    """Fold each player's ``steps``, which are single battles or whole slices, in order."""
-    in_order = F.sort_array(F.collect_list(F.struct("battles", *inputs)))
-    replayed = F.aggregate(in_order, _state(F.lit(START_RATING), F.lit(0)), advance)
+    starts = F.sequence("lowest", start_from(HIGHEST_RATING))
     return (
-        steps.groupBy(*PLAYER)
+        battles.withColumn("chunk", F.explode(F.sequence(number, number + also_leads_in)))
+        .groupBy(*PLAYER, "chunk")
+        .agg(
+            F.max("battles").alias("battles"),
+            F.max("gained").alias("gained"),
+            *[sum_if(is_own, name).alias(name) for name in ("wins", "rating_change")],
+            F.sort_array(F.collect_list(F.when(is_own, battle))).alias("own"),
+            F.sort_array(F.collect_list(F.when(~is_own, battle))).alias("lead_in"),
+        )
+        .withColumn("lowest", start_from(LOWEST_RATING))
+        .withColumn("outcomes", F.transform(starts, lambda rating: _replayed("own", rating)))
+    )
+
+
+def arena_rating_replay(events: DataFrame, chunk_battles: int = CHUNK_BATTLES) -> DataFrame:
+    """Each player's rating as logged and as the rules give it, and the battles that differ."""
+    fields = {"result": payload.TEXT_OR_EMPTY, "rating_change": payload.INTEGER_OR_ZERO}
+    series = event_series(events.where(named("arena_battle_end")), fields)
+    battles = series.with_running(battles=position(), gained=running_sum("rating_change")).rows()
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "lowest", "outcomes")))
+    return (
+        _chunks(battles.withColumn("wins", (F.col("result") == "win").cast("bigint")), chunk_battles)
+        .groupBy(*PLAYER)
         .agg(
             F.max("battles").alias("battles"),
             F.sum("wins").alias("wins"),
             ratio(F.sum("wins"), F.max("battles")).alias("win_rate"),
             (START_RATING + F.sum("rating_change")).alias("logged_rating"),
             (START_RATING + F.greatest(F.max("gained"), F.lit(0))).alias("peak_rating"),
-            replayed.alias("replayed"),
+            F.aggregate(in_order, _state(F.lit(START_RATING), F.lit(0)), _after_chunk).alias("replayed"),
         )
         .select("*", "replayed.*")
         .drop("replayed")
     )
-
-
-def arena_rating_replay(events: DataFrame) -> DataFrame:
-    """Each player's rating as logged and as the rules give it, and the battles that differ."""
-    fields = {"result": payload.TEXT_OR_EMPTY, "rating_change": payload.INTEGER_OR_ZERO}
-    series = event_series(events.where(named("arena_battle_end")), fields).with_running(
-        battles=position(), gained=running_sum("rating_change")
-    )
-    wins = (F.col("result") == "win").cast("bigint").alias("wins")
-    columns = [*PLAYER, "battles", wins, "rating_change", "gained"]
-    players = _per_player(series.short.select(*columns), _after_battle, "wins", "rating_change")
-    if series.sliced is None:
-        return players
-    tables = _slice_tables(series.sliced.select(*columns, SLICE))
-    return players.unionByName(_per_player(tables, _after_slice, "ratings", "deviations"))

@@ -1,14 +1,17 @@
 """The in-game economy: where currency comes from and goes, balances and login rewards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import payload
-from playtally.functions.events import named
+from playtally.functions.events import is_purchase, named
 from playtally.functions.numbers import holds, sum_if
+from playtally.operators.histograms import distribution
 from playtally.operators.log import event_series, once
 from playtally.operators.series import previous, running_max
-from playtally.schema import PLAYER
+from playtally.schema import PLAYER, TIME_ORDER
+
+CURRENCIES = ("gold", "gems", "energy", "summon_tickets")
 
 # Login rewards: gold by the day of a repeating calendar, or gems for each full week of a streak.
 REWARD_CALENDAR_DAYS = 30
@@ -45,6 +48,32 @@ def currency_flow(events: DataFrame) -> DataFrame:
     )
 
 
+def currency_stockpiles(events: DataFrame) -> DataFrame:
+    """What payers and non-payers hold of each currency at each age, by their last snapshot of that age.
+
+    Unreadable balances are skipped, and nothing carries over to an age without a snapshot.
+    """
+    age, is_snapshot = F.col("days_since_install"), named("player_state_snapshot")
+    fields = {f"{currency}_balance": payload.INTEGER for currency in CURRENCIES}
+    balances = [F.col(f"{currency}_balance").alias(currency) for currency in CURRENCIES]
+    first_paid = F.min(F.when(F.col("paid"), age)).over(Window.partitionBy(*PLAYER))
+    group = ["run_id", "days_since_install", "segment"]
+    holdings = (
+        payload.with_fields(events.where(is_snapshot | is_purchase()), is_snapshot, **fields)
+        .groupBy(*PLAYER, age)
+        .agg(
+            F.max(F.when(is_snapshot, F.struct(*TIME_ORDER, *balances))).alias("last"),
+            F.bool_or(is_purchase()).alias("paid"),
+        )
+        .withColumn("segment", F.when(first_paid <= age, "payer").otherwise("non_payer"))
+        .select(*group, "last.*")
+        .unpivot(group, list(CURRENCIES), "currency", "balance")
+        .dropna(subset="balance")
+    )
+    figures = distribution(holdings, [*group, "currency"], "balance", {"median_balance": 50, "p90_balance": 90})
+    return figures.withColumnRenamed("mean", "mean_balance")
+
+
 def balance_audit(events: DataFrame) -> DataFrame:
     """Currency movements whose balance does not follow from the one before.
 

@@ -46,40 +46,29 @@ def player_progression(events: DataFrame) -> DataFrame:
         .with_running(wins_so_far=running_sum(won.cast("int")))
         .rows()
     )
-    # The defeats that share a number of earlier wins form one streak.
-    streaks = (
-        attempts.groupBy(*PLAYER, "wins_so_far")
-        .agg(F.count_if(~won).alias("fails"))
-        .groupBy(*PLAYER)
-        .agg(
-            F.max("wins_so_far").alias("wins"),
-            F.sum("fails").alias("fails"),
-            F.max("fails").alias("longest_fail_streak"),
-            F.max_by("fails", "wins_so_far").alias("closing_fail_streak"),
-        )
+    # A win and the defeats after it share a number of wins. Defeats before any win have no stage.
+    streaks = attempts.groupBy(*PLAYER, F.col("wins_so_far").alias("wins")).agg(
+        F.count_if(~won).alias("fails"),
+        *[F.max(F.when(won, F.col(name))).alias(name) for name in (*STAGE, "is_first_clear")],
     )
-    rightful_claim = F.min_by("is_first_clear", F.struct(*TIME_ORDER)).cast("int")
-    clears = (
-        attempts.where(won)
-        .groupBy(*PLAYER, *STAGE)
-        .agg((F.count_if("is_first_clear") - rightful_claim).alias("false_claims"))
-        .groupBy(*PLAYER)
-        .agg(
-            F.count("*").alias("stages"),
-            F.max(F.struct(*STAGE)).alias("best"),
-            F.sum("false_claims").alias("false_claims"),
-        )
+    rightful_claim = F.min_by("is_first_clear", "wins").cast("int")
+    stages = streaks.groupBy(*PLAYER, *STAGE).agg(
+        F.max("wins").alias("wins"),
+        F.sum("fails").alias("fails"),
+        F.max("fails").alias("longest"),
+        F.max_by("fails", "wins").alias("closing"),
+        (F.count_if("is_first_clear") - rightful_claim).alias("false_claims"),
     )
-    return streaks.join(clears, list(PLAYER), "left").select(
-        *PLAYER,
-        "wins",
-        "fails",
-        or_zero("stages").alias("stages_cleared"),
-        F.col("best.chapter").alias("best_chapter"),
-        F.col("best.stage").alias("best_stage"),
-        or_zero("false_claims").alias("false_first_clears"),
-        "longest_fail_streak",
-        "closing_fail_streak",
+    best = F.max(F.struct(*STAGE))
+    return stages.groupBy(*PLAYER).agg(
+        F.max("wins").alias("wins"),
+        F.sum("fails").alias("fails"),
+        F.count("stage").alias("stages_cleared"),
+        best["chapter"].alias("best_chapter"),
+        best["stage"].alias("best_stage"),
+        or_zero(F.sum("false_claims")).alias("false_first_clears"),
+        F.max("longest").alias("longest_fail_streak"),
+        F.max_by("closing", "wins").alias("closing_fail_streak"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import payload
@@ -30,26 +30,44 @@ def scorecard(events: DataFrame, ranges: Mapping[str, tuple[float, float]] = HEA
     """One row per run and metric in ``ranges``, with the ``verdict`` low, healthy or high.
 
     Like the dashboards it includes copies. Events without a timestamp belong to no day and are
-    left out, as are unreadable session lengths.
+    left out, as are unreadable session lengths. Retention counts only the players whose cohort was
+    old enough when the run ended, and has no value and no verdict if there are none.
     """
     dated = events.where(F.col("event_date") != DEFAULT_DATE)
-    duration = F.when(named("session_end"), payload.field("session_duration_sec", payload.INTEGER))
+    duration = payload.field("session_duration_sec", payload.INTEGER, named("session_end"))
     players = all_players(
         dated.withColumn("seconds", duration),
         F.count_if(is_session()).alias("sessions"),
         F.count("seconds").alias("timed_sessions"),
         F.sum("seconds").alias("seconds_played"),
+        F.min(F.when(is_session(), F.nullif("cohort_date", F.lit(DEFAULT_DATE)))).alias("cohort_date"),
+        F.max("event_date").alias("last_seen"),
     )
-    whale_spend = sum_if(F.col("spend") > WHALE_ABOVE_USD, "spend")
-    totals = players.groupBy("run_id").agg(
-        F.sum("sessions").alias("sessions"),
-        ratio(F.sum("seconds_played"), F.sum("timed_sessions") * 60).alias("session_minutes"),
-        ratio(F.count_if(~paid()) * 100, F.count("*")).alias("non_payer_pct"),
-        ratio(whale_spend * 100, F.sum("spend")).alias("whale_revenue_pct"),
-        *[
-            ratio(F.count_if(retained(day)) * 100, F.count("last_age")).alias(f"d{day}_retention")
-            for day in (1, 7, 30)
-        ],
+    days = (1, 7, 30)
+    cohorts = players.groupBy("run_id", "cohort_date").agg(
+        F.count("*").alias("players"),
+        F.count_if(~paid()).alias("non_payers"),
+        sum_if(F.col("spend") > WHALE_ABOVE_USD, "spend").alias("whale_spend"),
+        F.max("last_seen").alias("last_seen"),
+        *[F.sum(name).alias(name) for name in ("sessions", "timed_sessions", "seconds_played", "spend")],
+        *[F.count_if(retained(day)).alias(f"d{day}_users") for day in days],
+    )
+    age = F.datediff(F.max("last_seen").over(Window.partitionBy("run_id")), "cohort_date")
+
+    def retention(day: int) -> Column:
+        eligible = F.col("age") >= day
+        return ratio(sum_if(eligible, f"d{day}_users") * 100, sum_if(eligible, "players"))
+
+    totals = (
+        cohorts.withColumn("age", age)
+        .groupBy("run_id")
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            ratio(F.sum("seconds_played"), F.sum("timed_sessions") * 60).alias("session_minutes"),
+            ratio(F.sum("non_payers") * 100, F.sum("players")).alias("non_payer_pct"),
+            ratio(F.sum("whale_spend") * 100, F.sum("spend")).alias("whale_revenue_pct"),
+            *[retention(day).alias(f"d{day}_retention") for day in days],
+        )
     )
     audience = (
         rolling_audience(dated)

@@ -39,12 +39,6 @@ def events_of(events: DataFrame, players: DataFrame) -> DataFrame:
 def for_each_setting(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Repeat every row for each entry of a hand-kept list, such as experiments or promotions.
 
-    The list travels to the tasks as one value. A list too long for that fails the query rather
-    than being cut short.
+    Spark broadcasts the list if its measured size allows, and pairs the partitions otherwise.
     """
-    entries = F.collect_list(F.struct(*settings.columns))
-    too_long = F.raise_error(f"A settings table has more than {MAX_LOOKUP_ROWS} rows.")
-    checked = settings.limit(MAX_LOOKUP_ROWS + 1).agg(
-        F.when(F.count("*") <= MAX_LOOKUP_ROWS, entries).otherwise(too_long)
-    )
-    return rows.select("*", F.inline(checked.scalar()))
+    return rows.join(settings)

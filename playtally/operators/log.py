@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import payload
+from playtally.functions.events import is_purchase, is_session
 from playtally.operators.series import Series
 from playtally.schema import EVENT_KEY, PLAYER, TIME_ORDER
 
@@ -19,6 +20,21 @@ def once(events: DataFrame, *columns: Column | str) -> DataFrame:
     return events.select(*EVENT_KEY, *columns).distinct()
 
 
+def condensed(events: DataFrame, *keys: Column | str) -> DataFrame:
+    """The log with a player's events that agree in ``keys`` as one row, which counts them in ``rows``.
+
+    ``keys`` must yield an ``event_name``. A row has the latest date and age of its events and no id,
+    time or payload. Only purchases and sessions that may be a first one stay as they are, so reports
+    on players, installs and revenue give the same answers on this far shorter log.
+    """
+    stays = is_purchase() | is_session() & payload.may_hold_true()
+    details = [F.when(stays, F.col(name)).alias(name) for name in (*TIME_ORDER, "event_properties")]
+    latest = [F.max(name).alias(name) for name in ("event_date", "days_since_install")]
+    rows = events.groupBy(*PLAYER, "cohort_date", *keys, *details).agg(F.count("*").alias("rows"), *latest)
+    copies = F.array_repeat(F.lit(1).cast("bigint"), F.col("rows").cast("int"))
+    return rows.withColumn("rows", F.explode(F.when(is_purchase(), copies).otherwise(F.array("rows"))))
+
+
 def event_series(
     events: DataFrame,
     fields: Mapping[str, payload.FieldType],

@@ -98,7 +98,7 @@ def uplift_model(
 
 def _first_day_activity(events: DataFrame) -> DataFrame:
     """Per player, the logarithms of their actions and seconds played at age 0."""
-    duration = F.when(named("session_end"), payload.field("session_duration_sec", payload.INTEGER))
+    duration = payload.field("session_duration_sec", payload.INTEGER, named("session_end"))
     first_day = events.where(named("session_end", *FIRST_DAY_ACTIONS)).where("days_since_install = 0")
     return (
         once(first_day, "user_id", "event_name", duration.alias("seconds"))

@@ -11,6 +11,7 @@ from playtally.functions.numbers import doubles, percent, ratio, rounded_ratio
 from playtally.operators.log import run_ends
 from playtally.operators.players import outcomes, paid
 from playtally.operators.retention import COHORT
+from playtally.session import checkpointed
 
 # The log holds no advertising income, so it is estimated at this many dollars per completed view.
 AD_VIEW_USD = Decimal("0.02")
@@ -53,7 +54,7 @@ def daily_revenue(events: DataFrame) -> DataFrame:
 
 def cohort_conversion(events: DataFrame) -> DataFrame:
     """The share of each cohort that pays, and the share with a purchase logged as their first."""
-    first_purchase = is_purchase() & payload.flag("is_first_purchase")
+    first_purchase = payload.flag("is_first_purchase", is_purchase())
     cohorts = (
         events.groupBy(*COHORT, "user_id")
         .agg(F.bool_or(is_purchase()).alias("paid"), F.bool_or(first_purchase).alias("first"))
@@ -90,16 +91,19 @@ def product_mix(events: DataFrame) -> DataFrame:
     )
 
 
-def vip_distribution(events: DataFrame) -> DataFrame:
-    """Players per VIP level, from the state snapshots of each run's last day."""
-    ends = run_ends(events).toDF("run_id", "snapshot_date")
-    some_run_ends = F.array_contains(ends.agg(F.collect_set("snapshot_date")).scalar(), F.col("event_date"))
+def vip_distribution(events: DataFrame, ends: DataFrame | None = None) -> DataFrame:
+    """Players per VIP level, from the state snapshots of each run's last day.
+
+    The runs' ``ends`` are found first, unless they are given, so that their dates reach the scan.
+    """
+    ends = checkpointed(run_ends(events)) if ends is None else ends
+    last_days = ends.agg(F.collect_set("run_end")).first()[0]
     return (
-        events.where(named("player_state_snapshot") & some_run_ends)
-        .groupBy("run_id", "vip_level", F.col("event_date").alias("snapshot_date"))
+        events.where(named("player_state_snapshot") & F.col("event_date").isin(last_days))
+        .groupBy("run_id", "vip_level", F.col("event_date").alias("run_end"))
         .agg(F.count_distinct("user_id").alias("users"))
-        .join(ends, ends.columns, "left_semi")
-        .select("run_id", "vip_level", "snapshot_date", "users")
+        .join(ends, ["run_id", "run_end"])
+        .select("run_id", "vip_level", F.col("run_end").alias("snapshot_date"), "users")
     )
 
 

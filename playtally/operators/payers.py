@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions import payload
 from playtally.functions.events import is_purchase, revenue
 from playtally.functions.numbers import doubles, percent, ratio
+from playtally.operators.histograms import reaching
 from playtally.operators.joins import lookup
 from playtally.operators.series import Series, position, running_sum
 from playtally.schema import PLAYER
@@ -133,26 +134,20 @@ def first_purchase_lag(events: DataFrame) -> DataFrame:
     )
 
 
-def repeat_purchase_ladder(events: DataFrame, steps: int = 5) -> DataFrame:
+def repeat_purchase_ladder(events: DataFrame) -> DataFrame:
     """How many players made a first purchase, a second and so on, each event counted once.
 
-    ``conversion`` is the fraction of the step before, and for the first step that of all players.
-    It shows whether the game is worse at winning payers or at keeping them.
+    The ladder goes as high as anyone in the run has climbed. ``conversion`` is the fraction of the
+    step before, and for the first step that of all players. It shows whether the game is worse at
+    winning payers or at keeping them.
     """
-    purchases = F.count_distinct(F.when(is_purchase(), F.col("event_id"))).alias("purchases")
-    reached = [F.count_if(F.col("purchases") >= number) for number in range(steps + 1)]
-    rungs = [
-        F.struct(
-            F.lit(number).alias("purchase_number"),
-            reached[number].alias("buyers"),
-            ratio(reached[number], reached[number - 1]).alias("conversion"),
-        )
-        for number in range(1, steps + 1)
-    ]
+    purchases = F.count_distinct(F.when(is_purchase(), F.col("event_id"))).cast("int").alias("purchase_number")
+    players = events.groupBy(*PLAYER).agg(purchases)
+    histogram = players.groupBy("run_id", "purchase_number").agg(F.count("*").alias("players"))
+    step_before = F.lag("reached").over(Window.partitionBy("run_id").orderBy("purchase_number"))
     return (
-        events.groupBy(*PLAYER)
-        .agg(purchases)
-        .groupBy("run_id")
-        .agg(F.array(*rungs).alias("rungs"))
-        .select("run_id", F.inline("rungs"))
+        reaching(histogram, ["run_id"], "purchase_number", F.lit(0))
+        .withColumn("conversion", ratio("reached", step_before))
+        .where(F.col("purchase_number") > 0)
+        .select("run_id", "purchase_number", F.col("reached").alias("buyers"), "conversion")
     )

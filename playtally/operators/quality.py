@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import payload
 from playtally.functions.events import event_month, named, revenue
-from playtally.functions.json_values import json_type, members
+from playtally.functions.json_values import json_type, with_members
 from playtally.functions.numbers import as_column, holds, or_zero, ratio
 from playtally.operators.experiments.groups import per_test
 from playtally.schema import PLAYER
@@ -62,10 +62,11 @@ def payload_violations(events: DataFrame, payload_fields: DataFrame) -> DataFram
         F.map_from_entries(F.collect_list(F.struct("field_name", "field_type"))).alias("listed"),
         F.collect_list(F.when(F.col("is_required"), F.col("field_name"))).alias("required"),
     )
-    entries = F.map_entries(members(F.col("event_properties")))
+    entries = F.map_entries("members")
     fields = F.sort_array(F.transform(entries, lambda entry: _field(entry["key"], json_type(entry["value"]))))
     return (
-        events.select("run_id", "event_name", "event_id", fields.alias("fields"))
+        with_members(events, "members", "event_properties")
+        .select("run_id", "event_name", "event_id", fields.alias("fields"))
         .join(_usual_shapes(payload_fields), ["event_name", "fields"], "left_anti")
         .join(taxonomy, "event_name", "left")
         .select("run_id", "event_name", "event_id", F.inline(_problems()))
@@ -80,7 +81,7 @@ def payload_field_catalog(events: DataFrame) -> DataFrame:
     ``fill_rate`` is the fraction of the event's rows, copies included, with that field and type.
     """
     # A row without fields still yields one entry, so that first entries count the event's rows.
-    entries = F.posexplode_outer(members(F.col("event_properties")))
+    events, entries = with_members(events, "members", "event_properties"), F.posexplode_outer("members")
     kind, value = F.col("json_type"), F.col("value")
     strings = F.count_distinct(F.when(kind == "string", value.cast("string")))
     all_rows = F.sum("first_entries").over(Window.partitionBy("event_name"))

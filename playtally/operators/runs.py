@@ -153,12 +153,17 @@ def workspace_comparison(
     )
 
 
+def _row_count(events: DataFrame) -> Column:
+    """Aggregate: the number of events, also in a :func:`~playtally.operators.log.condensed` log."""
+    return F.sum("rows") if "rows" in events.columns else F.count("*")
+
+
 def top_event_types(events: DataFrame, top: int = 20) -> DataFrame:
     """The most frequent event names of each run, copies included."""
     by_count = Window.partitionBy("run_id").orderBy(F.desc("event_count"), "event_name")
     return (
         events.groupBy("run_id", "event_name")
-        .agg(F.count("*").alias("event_count"))
+        .agg(_row_count(events).alias("event_count"))
         .select("run_id", "event_name", F.row_number().over(by_count).alias("position"), "event_count")
         .where(F.col("position") <= top)
     )
@@ -172,7 +177,7 @@ def platform_country_mix(events: DataFrame, top_countries: int = 20) -> DataFram
     by_users = Window.partitionBy("run_id", "dimension").orderBy(F.desc("users"), "segment")
     return (
         events.groupBy(*PLAYER, "platform", "country")
-        .agg(F.count("*").alias("events"), F.sum(revenue()).alias("revenue"))
+        .agg(_row_count(events).alias("events"), F.sum(revenue()).alias("revenue"))
         .unpivot([*PLAYER, "events", "revenue"], ["platform", "country"], "dimension", "segment")
         .groupBy("run_id", "dimension", "segment")
         .agg(

@@ -10,7 +10,7 @@ from playtally.operators.dashboards import DASHBOARDS
 from playtally.operators.filters import EventFilter, headline_figures
 from playtally.session import output_folder
 from playtally.sources.datasets import publish
-from playtally.sources.tables import read_events
+from playtally.sources.tables import DataDir, read_events
 
 # The selection that each of the dashboards' filter controls starts with.
 PRESETS = {
@@ -23,42 +23,42 @@ PRESETS = {
 }
 
 
-def _refreshed(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:
+def _refreshed(spark: SparkSession, data_dir: DataDir, output: str | None, name: str) -> DataFrame:
     datasets = DASHBOARDS[name](read_events(spark, data_dir))
     headline, *_ = publish(output_folder(spark, output) / f"{name}_dashboard", datasets).values()
     return headline
 
 
-def retention_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retention_dashboard(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Refresh the retention datasets; returns daily users, sessions and session length."""
     return _refreshed(spark, data_dir, output, "retention")
 
 
 def monetization_dashboard(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
 ) -> DataFrame:
     """Refresh the monetization datasets; returns daily revenue, payers, ARPDAU and ARPPU."""
     return _refreshed(spark, data_dir, output, "monetization")
 
 
-def ab_tests_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ab_tests_dashboard(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Refresh the experiment datasets; returns the summary of every test and variant."""
     return _refreshed(spark, data_dir, output, "experiments")
 
 
-def funnel_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def funnel_dashboard(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Refresh the funnel and engagement datasets; returns the funnel up to the first purchase."""
     return _refreshed(spark, data_dir, output, "funnel")
 
 
 def run_comparison_dashboard(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
 ) -> DataFrame:
     """Refresh the run comparison datasets; returns size, retention and revenue of every run."""
     return _refreshed(spark, data_dir, output, "runs")
 
 
-def dashboard_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_filters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Headline figures without a filter, under each preset, and under all presets combined."""
     filters = {name: EventFilter(**criteria) for name, criteria in PRESETS.items()}
     combined = EventFilter(**ChainMap(*PRESETS.values()))
@@ -66,11 +66,11 @@ def dashboard_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline_figures(events, {"none": EventFilter(), **filters, "combined": combined})
 
 
-def scenario_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_deltas(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Key metrics of every run, with their change from the baseline run."""
     return runs.scenario_deltas(read_events(spark, data_dir))
 
 
-def product_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_health_scorecard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each run's engagement, retention and payer mix against the healthy ranges."""
     return health.scorecard(read_events(spark, data_dir))

@@ -1,7 +1,10 @@
 WITH timed AS (
     SELECT run_id, user_id, event_date, age, is_session, is_purchase, dollars,
         if(event_name = 'session_end', session_duration_sec, NULL) AS seconds,
-        sum(dollars) OVER (PARTITION BY run_id, user_id) > 100 AS is_whale
+        sum(dollars) OVER (PARTITION BY run_id, user_id) > 100 AS is_whale,
+        max(event_date) OVER (PARTITION BY run_id)
+            - min(cohort_date) FILTER (is_session AND cohort_date <> DATE '1970-01-01')
+                OVER (PARTITION BY run_id, user_id) AS oldest
     FROM log WHERE event_date <> DATE '1970-01-01'
 ),
 visits AS (SELECT DISTINCT run_id, user_id, event_date FROM timed WHERE is_session),
@@ -12,14 +15,16 @@ monthly AS (
 ),
 figures AS (
     SELECT run_id, nullif(count(DISTINCT (user_id, event_date)) FILTER (is_session), 0) AS active_days,
-        nullif(count(DISTINCT user_id) FILTER (is_session), 0) AS played,
         [
             count(*) FILTER (is_session) / active_days,
             avg(seconds) / 60,
             active_days / max(monthly_users),
-            100 * count(DISTINCT user_id) FILTER (is_session AND age >= 1) / played,
-            100 * count(DISTINCT user_id) FILTER (is_session AND age >= 7) / played,
-            100 * count(DISTINCT user_id) FILTER (is_session AND age >= 30) / played,
+            100 * count(DISTINCT user_id) FILTER (is_session AND age >= 1 AND oldest >= 1)
+                / nullif(count(DISTINCT user_id) FILTER (oldest >= 1), 0),
+            100 * count(DISTINCT user_id) FILTER (is_session AND age >= 7 AND oldest >= 7)
+                / nullif(count(DISTINCT user_id) FILTER (oldest >= 7), 0),
+            100 * count(DISTINCT user_id) FILTER (is_session AND age >= 30 AND oldest >= 30)
+                / nullif(count(DISTINCT user_id) FILTER (oldest >= 30), 0),
             100 - 100 * count(DISTINCT user_id) FILTER (is_purchase) / count(DISTINCT user_id),
             100 * sum(if(is_whale, dollars, 0)) / nullif(sum(dollars), 0)
         ] AS measured

@@ -3,76 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import audience, funnels, retention, runs
-from playtally.sources.tables import read_events
+from playtally.sources.tables import DataDir, read_events
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Day 1, 7, 14 and 30 retention of every install cohort."""
     return retention.cohort_retention(read_events(spark, data_dir))
 
 
-def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Cohorts against the users active on each exact day of life from 0 to 30."""
     return retention.retention_matrix(read_events(spark, data_dir))
 
 
-def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The share of players active on each day of life, among those old enough."""
     return retention.retention_curve(read_events(spark, data_dir))
 
 
-def retention_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_anomaly(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every cohort, flagged if it is large and its day 1 retention collapsed."""
     return retention.retention_anomaly(read_events(spark, data_dir))
 
 
-def rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_audience(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Exact daily, weekly and monthly active users, and stickiness."""
     return audience.rolling_audience(read_events(spark, data_dir))
 
 
 def churn_labels(
-    spark: SparkSession, data_dir: str, max_idle_days: int = audience.MAX_IDLE_DAYS
+    spark: SparkSession, data_dir: DataDir, max_idle_days: int = audience.MAX_IDLE_DAYS
 ) -> DataFrame:
     """Every player, marked as churned if they have been idle for too long, by default two weeks."""
     return audience.churn_labels(read_events(spark, data_dir), max_idle_days)
 
 
-def session_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_hour_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """When sessions start during the day, against the expected shares."""
     return audience.session_hour_profile(read_events(spark, data_dir))
 
 
-def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_by_segment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The new-player funnel by platform and by traffic source."""
     return funnels.funnel_by_segment(read_events(spark, data_dir))
 
 
-def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The new-player funnel in strict time order, with the wait between steps."""
     return funnels.ordered_funnel(read_events(spark, data_dir))
 
 
-def tutorial_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def tutorial_steps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Players and skips at each tutorial step."""
     return funnels.tutorial_steps(read_events(spark, data_dir))
 
 
-def top_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_event_types(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The twenty most frequent event names of each run."""
     return runs.top_event_types(read_events(spark, data_dir))
 
 
-def platform_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_country_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Users, events and revenue per platform and for the twenty largest countries."""
     return runs.platform_country_mix(read_events(spark, data_dir))
 
 
-def cohort_day_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_day_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The users of each cohort on each exact day of life up to 30, one row per cell."""
     return retention.cohort_day_users(read_events(spark, data_dir))
 
 
-def funnel_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_overview(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The new-player funnel of each run in a single row."""
     return funnels.funnel_overview(read_events(spark, data_dir))

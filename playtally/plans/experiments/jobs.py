@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators.experiments import assignment, balance, effects, readouts, rollout
 from playtally.session import output_folder
 from playtally.sources.datasets import publish
-from playtally.sources.tables import read_events, read_table
+from playtally.sources.tables import DataDir, read_events, read_table
 
 
-def ab_assignment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ab_assignment(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Store every player's variants as the hash assigns them, with the events logged otherwise."""
     run_settings = read_table(spark, data_dir, "run_settings")
     ab_variants = read_table(spark, data_dir, "ab_variants")
@@ -17,13 +17,13 @@ def ab_assignment(spark: SparkSession, data_dir: str, output: str | None = None)
     return stored["assignments"]
 
 
-def ab_sticky_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_sticky_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Players who changed variant or entered a test too young."""
     ab_variants = read_table(spark, data_dir, "ab_variants")
     return assignment.sticky_audit(read_events(spark, data_dir), ab_variants)
 
 
-def ab_sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_sample_ratio_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether group sizes match the configured traffic split."""
     ab_variants = read_table(spark, data_dir, "ab_variants")
     sizes = balance.group_sizes(read_events(spark, data_dir))
@@ -31,7 +31,7 @@ def ab_sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_independence_tests(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
 ) -> DataFrame:
     """Store variants against platform, country, source and conversion, and test each table."""
     cells = balance.cross_tables(read_events(spark, data_dir))
@@ -39,75 +39,95 @@ def ab_independence_tests(
     return balance.independence_tests(stored["cross_tables"])
 
 
-def ab_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Day 1 and day 7 retention per variant."""
     return readouts.variant_retention(read_events(spark, data_dir))
 
 
-def ab_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_total_revenue(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Purchase plus estimated ad revenue per player, for each variant."""
     return readouts.variant_total_revenue(read_events(spark, data_dir))
 
 
-def late_game_offer_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_game_offer_readout(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The veterans' offer test, on players aged 30 days or more."""
     return readouts.late_offer_readout(read_events(spark, data_dir))
 
 
-def onboarding_test_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+def onboarding_test_readout(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tutorial completion, tutorial time and next-day sessions per onboarding variant."""
     return readouts.onboarding_readout(read_events(spark, data_dir))
 
 
-def starter_price_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+def starter_price_readout(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Starter pack sales and revenue per player at each offered price."""
     ab_variants = read_table(spark, data_dir, "ab_variants")
     return readouts.starter_price_readout(read_events(spark, data_dir), ab_variants)
 
 
-def ab_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_significance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Differences from control, with 95% intervals and t-tests."""
     moments = effects.group_moments(read_events(spark, data_dir))
     return effects.significance(moments)
 
 
-def ab_power_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_power_analysis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The group size that each experiment needs, against the size it has."""
     moments = effects.group_moments(read_events(spark, data_dir))
     return effects.power_analysis(moments)
 
 
-def ab_segment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_segment_effect(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each variant's effect on retention, for organic and for paid traffic."""
     return effects.segment_effect(read_events(spark, data_dir))
 
 
-def ab_interaction_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_interaction_effect(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether experiments that run together change each other's effect."""
     return effects.interaction_effect(read_events(spark, data_dir))
 
 
-def rollout_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollout_recommendation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which variant of each experiment to roll out, and why."""
     ab_variants = read_table(spark, data_dir, "ab_variants")
     return rollout.rollout_recommendation(read_events(spark, data_dir), ab_variants)
 
 
-def ab_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_group_sizes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The players who started out in each variant, and their share of the test."""
     return balance.enrolment(read_events(spark, data_dir))
 
 
-def ab_group_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_group_composition(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each variant's mix of platforms, countries, sources and payers."""
     return balance.cross_tables(read_events(spark, data_dir))
 
 
-def ab_revenue_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_revenue_significance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether variants change ad views, purchase revenue and the two revenues together."""
     return effects.significance(effects.revenue_moments(read_events(spark, data_dir)))
 
 
-def late_game_offer_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_game_offer_significance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether the veterans' offers change conversion, revenue and day 60 retention."""
     return effects.significance(effects.veteran_moments(read_events(spark, data_dir)))
+
+
+def energy_regen_readout(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Whether the speed of energy regeneration changes sessions and refills per active day."""
+    return readouts.energy_readout(read_events(spark, data_dir))
+
+
+def pity_display_readout(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Whether showing the pity counter brings more summons once it is high."""
+    return readouts.pity_readout(read_events(spark, data_dir))
+
+
+def ab_lifetime_value(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each variant's lifetime value by day of life, and its lead over control."""
+    return effects.lifetime_value(read_events(spark, data_dir), read_table(spark, data_dir, "ab_variants"))
+
+
+def ab_payer_age_effect(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each variant's effect on daily play and spending, by age and by whether players have paid."""
+    return effects.payer_age_effect(read_events(spark, data_dir))

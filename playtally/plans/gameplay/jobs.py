@@ -8,108 +8,119 @@ from playtally.operators.gameplay import (
     economy,
     gacha,
     guilds,
+    heroes,
     progression,
     promotions,
     purchases,
     sessions,
 )
-from playtally.sources.tables import read_events, read_table
+from playtally.sources.tables import DataDir, read_events, read_table
 
 
-def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each session rebuilt from its events and compared with what its end reports."""
     return sessions.session_summary(read_events(spark, data_dir))
 
 
-def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The pause before each session, against the one that the client logged."""
     return sessions.session_gaps(read_events(spark, data_dir))
 
 
-def currency_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def currency_flow(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Daily inflow and outflow of each currency, by reason."""
     return economy.currency_flow(read_events(spark, data_dir))
 
 
-def balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Currency movements whose balance does not follow from the previous one."""
     return economy.balance_audit(read_events(spark, data_dir))
 
 
-def login_streak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_streak_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Daily logins whose streak or reward breaks the rules."""
     return economy.login_streak_audit(read_events(spark, data_dir))
 
 
-def purchase_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_ledger_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each payer's purchases with running spend, checked against the logged values."""
     return purchases.purchase_ledger_audit(read_events(spark, data_dir))
 
 
-def offer_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_price_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Purchases charged at a price that was not on offer."""
     shop_products = read_table(spark, data_dir, "shop_products")
     ab_variants = read_table(spark, data_dir, "ab_variants")
     return purchases.offer_price_check(read_events(spark, data_dir), shop_products, ab_variants)
 
 
-def ad_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rewarded ads from opportunity to completion or skip."""
     return ads.ad_funnel(read_events(spark, data_dir))
 
 
-def ad_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_cap_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Players who were rewarded for more ads in a day than the cap allows."""
     return ads.ad_cap_audit(read_events(spark, data_dir))
 
 
-def pity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def pity_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Summons that disagree with the player's rebuilt pity counter."""
     return gacha.pity_audit(read_events(spark, data_dir))
 
 
-def gacha_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def gacha_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Observed hero rarities against the published odds."""
     return gacha.gacha_rates(read_events(spark, data_dir))
 
 
-def banner_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def banner_performance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Summons, spending and legendary heroes per banner."""
     promo_calendar = read_table(spark, data_dir, "promo_calendar")
     return promotions.banner_performance(read_events(spark, data_dir), promo_calendar)
 
 
-def promo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_activity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Players, summons and revenue during each promotion."""
     promo_calendar = read_table(spark, data_dir, "promo_calendar")
     return promotions.promo_activity(read_events(spark, data_dir), promo_calendar)
 
 
-def chapter_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def chapter_progress(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Players and completions per campaign chapter."""
     return progression.chapter_progress(read_events(spark, data_dir))
 
 
-def player_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_progression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each player's furthest stage, false first clears and streaks of defeats."""
     return progression.player_progression(read_events(spark, data_dir))
 
 
-def stage_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_difficulty(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Attempts, win rate and power shortfall per stage."""
     return progression.stage_difficulty(read_events(spark, data_dir))
 
 
-def level_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_path(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many players reach each level, how fast, and what it unlocks."""
     return progression.level_path(read_events(spark, data_dir))
 
 
-def arena_rating_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def arena_rating_replay(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each player's arena rating as logged and as replayed by the rules."""
     return arena.arena_rating_replay(read_events(spark, data_dir))
 
 
-def guild_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def guild_activity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Daily joins, leaves and boss damage per guild."""
     return guilds.guild_activity(read_events(spark, data_dir))
+
+
+def currency_stockpiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How much of each currency payers and non-payers hold as they age."""
+    return economy.currency_stockpiles(read_events(spark, data_dir))
+
+
+def hero_performance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How often each hero is summoned, levelled and fielded, and how often their teams win."""
+    return heroes.hero_performance(read_events(spark, data_dir))

@@ -4,48 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import acquisition, forecasts, retention
 from playtally.operators.models import player_types, returns
-from playtally.sources.tables import read_events, read_table
+from playtally.sources.tables import DataDir, read_events, read_table
 
 
-def retention_power_law(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_power_law(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A power law through each run's retention curve, read off at days 60, 90 and 180."""
     curve = retention.retention_curve(read_events(spark, data_dir))
     return forecasts.retention_power_law(curve)
 
 
-def ltv_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_horizon(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each cohort's lifetime value at day 30 and its extrapolation to day 60."""
     return forecasts.ltv_horizon(read_events(spark, data_dir))
 
 
-def ltv_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_sensitivity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How 30-day lifetime value moves with a few points of retention."""
     return forecasts.ltv_sensitivity(read_events(spark, data_dir))
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sixty days of revenue from existing players and planned installs."""
     install_plan = read_table(spark, data_dir, "install_plan")
     return forecasts.revenue_forecast(read_events(spark, data_dir), install_plan)
 
 
-def monte_carlo_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monte_carlo_revenue(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The range of the install plan's revenue when volume and value are uncertain."""
     install_plan = read_table(spark, data_dir, "install_plan")
     return acquisition.monte_carlo_revenue(read_events(spark, data_dir), install_plan)
 
 
-def ab_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_uplift_model(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each player's chance of returning under every onboarding variant."""
     ab_variants = read_table(spark, data_dir, "ab_variants")
     return returns.uplift_model(read_events(spark, data_dir), ab_variants)
 
 
-def early_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_return_model(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each player's chance of still playing after a week, from their first day."""
     return returns.early_return_model(read_events(spark, data_dir))
 
 
-def player_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_type_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every player, placed in one of six behavioural types."""
     return player_types.player_types(read_events(spark, data_dir))

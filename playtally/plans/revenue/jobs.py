@@ -2,70 +2,70 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import forecasts, funnels, monetization, payers
-from playtally.sources.tables import read_events
+from playtally.operators import funnels, lifetime, monetization, payers
+from playtally.sources.tables import DataDir, read_events
 
 
-def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_conversion(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The share of each install cohort that pays."""
     return monetization.cohort_conversion(read_events(spark, data_dir))
 
 
-def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Purchases, buyers and revenue per shop product."""
     return monetization.product_mix(read_events(spark, data_dir))
 
 
-def vip_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def vip_distribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Players per VIP level on each run's last day."""
     return monetization.vip_distribution(read_events(spark, data_dir))
 
 
-def cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_ltv(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Cumulative revenue per installed player, by cohort and age."""
     return monetization.cohort_ltv(read_events(spark, data_dir))
 
 
-def revenue_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_channels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Daily purchase revenue beside estimated ad revenue, with a seven-day total."""
     return monetization.revenue_channels(read_events(spark, data_dir))
 
 
-def whale_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def whale_concentration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The share of revenue from the top 1, 5 and 10 percent of payers."""
     return payers.whale_concentration(read_events(spark, data_dir))
 
 
-def whale_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def whale_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much, how often and what the top tenth of payers buy."""
     return payers.whale_profile(read_events(spark, data_dir))
 
 
-def payer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_segments(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Non-payers, minnows, dolphins and whales, with their shares of players and revenue."""
     return payers.payer_segments(read_events(spark, data_dir))
 
 
-def first_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_purchase_lag(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Payers by the age at which they first bought."""
     return payers.first_purchase_lag(read_events(spark, data_dir))
 
 
-def payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Conversion from opening the shop to completing a payment."""
     return funnels.payment_funnel(read_events(spark, data_dir))
 
 
-def payment_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_failures(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Failed payments per product and reason, and the players who never bought after all."""
     return funnels.payment_failures(read_events(spark, data_dir))
 
 
-def repeat_purchase_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_ladder(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Conversion to a first purchase, and from each purchase to the next."""
     return payers.repeat_purchase_ladder(read_events(spark, data_dir))
 
 
-def ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Revenue per install by each day of life up to 90, among the players old enough."""
-    return forecasts.ltv_curve(read_events(spark, data_dir))
+    return lifetime.ltv_curve(read_events(spark, data_dir))

@@ -2,9 +2,8 @@ WITH curve AS (
     SELECT run_id, install_source, age::INT AS day_n, count(*) AS eligible,
         sum(coalesce(sum(earned), 0)::DOUBLE / count(*))
             OVER (PARTITION BY run_id, install_source ORDER BY age) AS so_far
-    FROM (SELECT *, unnest(range(91)) AS age FROM dated)
+    FROM (SELECT *, unnest(range(run_end - cohort_date + 1)) AS age FROM dated)
     LEFT JOIN player_days USING (run_id, user_id, age)
-    WHERE age <= run_end - cohort_date
     GROUP BY run_id, install_source, age
 )
 SELECT run_id, install_source, cac_usd, max(eligible) AS installs, max(day_n) AS observed_days,

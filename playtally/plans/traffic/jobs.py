@@ -3,61 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import acquisition, fraud, traffic
-from playtally.sources.tables import read_events, read_table
+from playtally.sources.tables import DataDir, read_events, read_table
 
 
-def installs_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def installs_by_source(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Daily installs and returning users per source."""
     return traffic.installs_by_source(read_events(spark, data_dir))
 
 
-def install_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def install_decay_fit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How fast each run's daily installs decay."""
     run_settings = read_table(spark, data_dir, "run_settings")
     return traffic.install_decay_fit(read_events(spark, data_dir), run_settings)
 
 
-def source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_quality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Retention, conversion and revenue per source, and the ranking of the sources."""
     return traffic.source_quality(read_events(spark, data_dir))
 
 
-def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_economics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Lifetime value, acquisition cost and return per source."""
     channel_costs = read_table(spark, data_dir, "channel_costs")
     return traffic.unit_economics(read_events(spark, data_dir), channel_costs)
 
 
-def fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Return rates and session length per source."""
     return fraud.fraud_profile(read_events(spark, data_dir))
 
 
-def install_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def install_spikes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Daily installs per source, flagged where they are far above the usual."""
     run_settings = read_table(spark, data_dir, "run_settings")
     return fraud.install_spikes(read_events(spark, data_dir), run_settings)
 
 
-def suspected_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspected_bots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every installed player, flagged if they behave like a bot."""
     return fraud.suspected_bots(read_events(spark, data_dir))
 
 
-def clean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Key metrics with and without batches of bad traffic."""
     batches = fraud.install_batches(read_events(spark, data_dir))
     return fraud.clean_metrics(batches)
 
 
-def fraud_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_cost(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What each batch of bad traffic cost and earned back."""
     channel_costs = read_table(spark, data_dir, "channel_costs")
     batches = fraud.install_batches(read_events(spark, data_dir))
     return fraud.fraud_cost(batches, channel_costs)
 
 
-def acquisition_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def acquisition_budget_plan(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The install plan's budget, moved between channels by forecast value, cost and fraud."""
     channel_costs = read_table(spark, data_dir, "channel_costs")
     install_plan = read_table(spark, data_dir, "install_plan")
@@ -65,18 +65,18 @@ def acquisition_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.budget_plan(values, channel_costs, install_plan)
 
 
-def cohort_source_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_source_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Day 1, 7 and 30 retention of each source's installs of each day."""
     return traffic.cohort_source_retention(read_events(spark, data_dir))
 
 
-def channel_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_payback(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The day of life on which each source's players have earned back their cost."""
     channel_costs = read_table(spark, data_dir, "channel_costs")
     return acquisition.channel_payback(read_events(spark, data_dir), channel_costs)
 
 
-def bot_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def bot_share_by_source(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many of each source's installs are bots, and what was paid for them."""
     channel_costs = read_table(spark, data_dir, "channel_costs")
     return fraud.bot_share(fraud.suspected_bots(read_events(spark, data_dir)), channel_costs)

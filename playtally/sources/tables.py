@@ -1,20 +1,42 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.schema import TABLES
 
 
-def table_path(data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class GivenEvents:
+    """Stands in for a data folder, so that a report runs on these events, such as a stored table's.
+
+    The settings tables, if the report needs any, come from ``settings_dir``.
+    """
+
+    events: DataFrame
+    settings_dir: str | None = None
+
+
+DataDir = str | GivenEvents
+
+
+def table_path(data_dir: DataDir, name: str) -> str:
     """Where a table lies. It can be one file or a folder of files."""
-    return f"{data_dir}/{name}.parquet"
+    if not isinstance(data_dir, GivenEvents):
+        return f"{data_dir}/{name}.parquet"
+    if name == "game_events":
+        raise ValueError("This job loads files, so it cannot run on a stored table.")
+    if data_dir.settings_dir is None:
+        raise ValueError(f"This job also needs a data folder with the table {name}.")
+    return table_path(data_dir.settings_dir, name)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a pass to infer one."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Read the event log."""
-    return read_table(spark, data_dir, "game_events")
+    return data_dir.events if isinstance(data_dir, GivenEvents) else read_table(spark, data_dir, "game_events")

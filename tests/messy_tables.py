@@ -18,10 +18,12 @@ VARIANTS = {
     "starter_pack_price": ["control", "budget", "premium"],
     "gacha_pity_display": ["control", "shown"],
     "late_game_offer": ["control", "half_off"],
+    "energy_regen_rate": ["control", "fast"],
     "unlisted test": ["a", "control"],
 }
 
-_STAGE = {"chapter": [1, 2, 11], "stage": [1, 2, 120]}
+_STAGE = {"chapter": [1, 2, 11], "stage": [1, 2, 120], "stage_id": ["a", "a", "A"]}
+_HERO = {"hero_id": ["ivy", "Ivy", "benched", ""]}
 _MOVE = {"currency": ["gems", "gold", ""], "amount": [0, 10, 20], "balance_after": [10, 20, 30]}
 _AD = {"placement": ["shop", "map"], "ad_network": ["one", "two"]}
 _PRODUCT = {"product_id": ["starter_pack", "pouch", "ghost"], "price_usd": [0.01, 0.59, 1.295, 4.99, 5, 95]}
@@ -39,12 +41,14 @@ PAYLOADS = {
         "gold_spent": [0],
     },
     "economy_source": _MOVE | {"source": ["quest", "shop"]},
-    "economy_sink": _MOVE | {"sink": ["summon", "shop"]},
-    "stage_start": _STAGE,
+    "economy_sink": _MOVE | {"sink": ["summon", "shop", "energy_refill"]},
+    "stage_start": _STAGE | {"hero_ids": [[], ["ivy", "ivy", "", None, 4], ["ivy", "örn"]]},
+    "hero_levelup": _HERO | {"gold_spent": [5, 5_000_000_000]},
     "stage_complete": _STAGE | {"stars": [1, 3], "is_first_clear": [True, False]},
     "stage_fail": _STAGE | {"team_power": [90, 110], "required_power": [0, 100, -5]},
     "player_levelup": {"new_level": [2, 3, 5], "unlocked_features": [[], ["é", "Z", None, 4], ["arena"]]},
     "gacha_summon": {
+        **_HERO,
         "banner_id": ["always", "early", "draft", "ghost"],
         "summon_index": [1, 2, 10],
         "summon_cost_currency": ["gems", "summon_tickets"],

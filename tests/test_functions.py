@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playtally import adhoc
 from playtally.functions import payload
 from playtally.functions.distributions import chi_square_p_value, t_test_p_value
 from playtally.functions.events import variant_of
 from playtally.functions.hashing import md5_remainder, uniform_draw
-from playtally.functions.json_values import json_type, members
+from playtally.functions.json_values import json_type, parse_object
 from playtally.functions.numbers import rounded_ratio
 from playtally.functions.times import cut_to_milliseconds, whole_seconds_between
 from playtally.sources.tables import read_events
@@ -78,7 +79,8 @@ def test_json_types_tell_integers_from_other_numbers(spark):
         '{"<": 1}': "object",
     }
     texts = [f'{{"x": {value}}}' for value in kinds]
-    assert evaluated(spark, json_type(members(F.col("text"))["x"]), text=texts) == list(kinds.values())
+    members = parse_object(F.col("text"), T.MapType(T.StringType(), T.VariantType()))
+    assert evaluated(spark, json_type(members["x"]), text=texts) == list(kinds.values())
 
 
 def test_only_non_empty_text_is_a_variant(spark):

@@ -14,6 +14,8 @@ ORDERED = [
     "ad_cap_audit",
     "arena_rating_replay",
     "balance_audit",
+    "currency_stockpiles",
+    "hero_performance",
     "login_streak_audit",
     "ordered_funnel",
     "pity_audit",

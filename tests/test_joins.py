@@ -23,8 +23,5 @@ def test_events_of_few_and_of_many_players(spark, monkeypatch, limit):
     assert_same_records(records(joins.events_of(events, frame(spark, wanted))), [*wanted, wanted[0]])
 
 
-def test_an_overlong_settings_table_fails_instead_of_being_cut(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", 3)
-    assert joins.for_each_setting(spark.range(2), spark.range(3).toDF("setting")).count() == 6
-    with pytest.raises(Exception, match="more than 3 rows"):
-        joins.for_each_setting(spark.range(2), spark.range(4).toDF("setting")).collect()
+def test_a_settings_table_can_have_any_length(spark):
+    assert joins.for_each_setting(spark.range(2), spark.range(150_000).toDF("setting")).count() == 300_000

@@ -4,6 +4,8 @@ import gzip
 import json
 import logging
 from datetime import date, datetime
+from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -21,6 +23,8 @@ from tests.support import arrow_table, assert_same_records, frame, picked, recor
 
 MIDNIGHT_1970 = datetime(1970, 1, 1)
 
+exact_json = partial(json.loads, parse_float=Decimal)
+
 
 def attempt(convert, value, default):
     try:
@@ -34,7 +38,7 @@ def as_object(value) -> dict:
 
 
 def as_text(value) -> str:
-    return str(value) if type(value) in (str, int, float) else ""
+    return str(value) if type(value) in (str, int, Decimal) else ""
 
 
 def loaded_by_hand(run_id: str, nested: dict) -> dict:
@@ -74,7 +78,7 @@ def test_json_lines_load_as_python_reads_them(request, spark, folder, caplog, ta
     data_dir = request.getfixturevalue(tables)
     expected, rejected = [], []
     for line in pq.read_table(table_path(data_dir, "event_lines")).to_pylist():
-        nested = attempt(json.loads, line["line_text"], None)
+        nested = attempt(exact_json, line["line_text"], None)
         if isinstance(nested, dict):
             expected.append(loaded_by_hand(line["file_name"].split("/")[0], nested))
         else:
@@ -83,7 +87,7 @@ def test_json_lines_load_as_python_reads_them(request, spark, folder, caplog, ta
     with caplog.at_level(logging.INFO, "playtally"):
         stored = records(jobs.load_jsonl_files(spark, data_dir, folder.path))
 
-    decoded = [row | {name: json.loads(row[name]) for name in JSON_FIELDS} for row in stored]
+    decoded = [row | {name: exact_json(row[name]) for name in JSON_FIELDS} for row in stored]
     assert_same_records(decoded, expected)
     assert picked(EventTable(folder / "events").quarantined(), "file_name", "line_text") == sorted(rejected)
     assert len(caplog.messages) == len({row["run_id"] for row in expected})
@@ -93,6 +97,7 @@ def test_only_whole_objects_are_events(spark):
     whole = ["{}", ' {"event_id": "a"}\r', '{"device": "n/a", "user_properties": [1]}']
     broken = [None, "", "null", "[{}]", '"{}"', '{"a": 1', '{"a": tru}', "{'a': 1}", '{"a": NaN}']
     broken += ["{} x", "{}{}", "{},{}", "{}}", "{}]", '{},"a":1', '{"device": {"platform": "a\tb"}}']
+    broken += ['{},"complete":true}', '{"a": 01.5}', '{"a": 1.}', "{1.5: 2}"]
     verdicts = [row["quarantined"] for row in flattened(spark, whole + broken)]
     assert verdicts == [False] * len(whole) + [True] * len(broken)
 
@@ -118,6 +123,13 @@ def test_times_keep_their_clock_reading_to_the_millisecond(spark):
     assert [row["event_timestamp"] for row in rows] == list(readings.values())
 
 
+def test_numbers_keep_their_digits(spark):
+    numbers = '{"a":0.12345678901234567891,"b":[1e400,-2.50E-3,7],"c":"1.10, \\"2.20]"}'
+    line = f'{{"user_id": 12345678.5, "device": {{"os_version": 17.10 }}, "ab_tests": 1.0, "event_properties": {numbers}}}'
+    (row,) = flattened(spark, [line])
+    assert [row[name] for name in ("user_id", "os_version", *JSON_FIELDS)] == ["12345678.5", "17.10", "1.0", numbers]
+
+
 def test_long_values_are_kept_whole(spark):
     text = "é\\\"x" * 10_000
     (row,) = flattened(
