@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,7 @@ from playtally.sources.inbox import FolderInbox
 from playtally.sources.loader import LoadRequest
 from playtally.sources.rollup_table import RollupTable
 from playtally.sources.store import Store
+from playtally.sources.tables import DataDir, GivenEvents, read_events
 from playtally.sources.workspaces import TEAM_COUNT, team_names, team_table
 from playtally.streaming.arrivals import watch, watch_lines
 from playtally.streaming.ingest import LineIngest
@@ -38,8 +40,8 @@ def _existing_table(spark: SparkSession, options: Options) -> EventTable:
     return EventTable.open(Folder(spark, options.table))
 
 
-def _selected_events(spark: SparkSession, options: Options) -> DataFrame:
-    selection = EventFilter(
+def _selection(options: Options) -> EventFilter:
+    return EventFilter(
         runs=options.run_id,
         first_date=options.first_date,
         last_date=options.last_date,
@@ -48,7 +50,21 @@ def _selected_events(spark: SparkSession, options: Options) -> DataFrame:
         variants=dict(options.variant),
         sources=options.source,
     )
-    return selection.apply(_existing_table(spark, options).read())
+
+
+def _selected_events(spark: SparkSession, options: Options) -> DataFrame:
+    return _existing_table(spark, options).select(_selection(options))
+
+
+def _job_input(spark: SparkSession, options: Options) -> DataDir:
+    if options.table:
+        return GivenEvents(_selected_events(spark, options), options.data)
+    if not options.data:
+        raise ValueError("Name a folder of tables with --data, or an event table with --table.")
+    selection = _selection(options)
+    if not any(astuple(selection)):
+        return options.data
+    return GivenEvents(selection.apply(read_events(spark, options.data)), options.data)
 
 
 def _show(rows: DataFrame, options: Options) -> None:
@@ -81,9 +97,9 @@ def _job_arguments(job: Callable, options: Options) -> dict:
 
 
 def run_job(spark: SparkSession, options: Options) -> None:
-    """Run a job on a folder of tables."""
+    """Run a job on a folder of tables, or a report on an event table."""
     job = jobs()[options.job]
-    result = job(spark, options.data, **_job_arguments(job, options))
+    result = job(spark, _job_input(spark, options), **_job_arguments(job, options))
     if options.output:
         result = _publish(Folder(spark, options.output) / "results", {options.job: result}, options)
     _show(result, options)
@@ -208,11 +224,14 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--rows", type=int, default=20, help="how many result rows to print")
         return sub
 
-    sub = command("run", run_job, "--data")
+    sub = command("run", run_job)
+    sub.add_argument("--data", help="the folder of input tables; with --table, of the settings tables")
+    sub.add_argument("--table", help="take the events from this event table")
     sub.add_argument("job", choices=jobs(), metavar="JOB")
     sub.add_argument("--output", help="keep the result and the job's tables in this folder")
     sub.add_argument("--set", action="append", default=[], nargs=2, metavar=("PARAMETER", "VALUE"))
     sub.add_argument("--database", help="with --output, also keep a view of the result in this database")
+    _add_filters(sub)
 
     sub = command("sql", run_sql, "--table")
     sub.add_argument("query")

@@ -1,5 +1,7 @@
 """Stretches of play, found from idle time instead of from the logged session ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,6 @@ from playtally.schema import PLAYER
 IDLE_MINUTES = 30
 
 
-def _joined(pieces: DataFrame, by: str) -> DataFrame:
-    return pieces.groupBy(*PLAYER, by).agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("events").alias("events"),
-        F.sum("session_starts").alias("session_starts"),
-    )
-
-
 def activity_fragments(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
     """Sum up each player's events per clock ``slot`` of ``idle_minutes``, copies included.
 
@@ -35,16 +28,23 @@ def activity_fragments(events: DataFrame, idle_minutes: int = IDLE_MINUTES) -> D
     )
 
 
-def stretches(fragments: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
-    """Join :func:`activity_fragments` wherever the pause is no longer than ``idle_minutes``.
+def stretches(pieces: DataFrame, idle_minutes: int = IDLE_MINUTES, within: Sequence[str] = ()) -> DataFrame:
+    """Join fragments and earlier stretches wherever the pause is no longer than ``idle_minutes``.
 
-    However busy a player is, they have at most one row per slot, so a plain window will do.
+    Pieces that differ in the ``within`` columns are kept apart. However busy a player is, they have
+    only a few pieces per slot, so a plain window will do.
     """
-    in_time = Window.partitionBy(*PLAYER).orderBy("slot")
-    pause = seconds_between(F.lag("ended_at").over(in_time), "started_at")
-    slots = (
-        _joined(fragments, "slot")
-        .withColumn("begins_stretch", ~holds(pause <= idle_minutes * 60))
-        .withColumn("stretch", F.count_if("begins_stretch").over(in_time))
+    in_time = Window.partitionBy(*PLAYER, *within).orderBy("started_at")
+    reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("begins", ~holds(seconds_between(reached, "started_at") <= idle_minutes * 60))
+        .withColumn("stretch", F.count_if("begins").over(in_time))
+        .groupBy(*PLAYER, *within, "stretch")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("events").alias("events"),
+            F.sum("session_starts").alias("session_starts"),
+        )
+        .drop("stretch")
     )
-    return _joined(slots, "stretch").drop("stretch")

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from playtally.functions import payload
 from playtally.functions.events import event_month, is_purchase, named, revenue
@@ -38,7 +37,7 @@ class Rollup:
 
     It reads some ``columns`` of the events with one of the ``event_names``, or of all events.
     ``prepare`` maps these, row by row, to the partition and key columns and to one column for each
-    of the ``states`` and each of the ``exact_distinct`` counts.
+    of the ``states`` and each of the ``exact_distinct`` counts. Those need ``event_date`` among the keys.
     """
 
     name: str
@@ -65,38 +64,25 @@ class Rollup:
         return self.prepare(self.needed(events)).select(*self.group, *self.states, *self.exact_distinct)
 
     def summarize(self, inputs: DataFrame) -> DataFrame:
-        """One row of states per group. Exact distinct counts start at 0."""
+        """One row of states per group and, with exact counts, per combination of the members counted."""
         built = [state.build(name).alias(name) for name, state in self.states.items()]
-        uncounted = [F.lit(0).cast("bigint").alias(name) for name in self.exact_distinct]
-        return inputs.groupBy(*self.group).agg(*built, *uncounted)
-
-    def members(self, inputs: DataFrame) -> DataFrame:
-        """The ``member`` that each row brings to each exactly counted ``measure`` of its group."""
-        listed = inputs.unpivot(self.group, list(self.exact_distinct), "measure", "member")
-        return listed.dropna(subset="member")
-
-    def new_members(self, inputs: DataFrame, known: DataFrame) -> DataFrame:
-        """The distinct :meth:`members` that are not ``known`` yet. One aggregation settles both."""
-        arrived = self.members(inputs).withColumn("is_new", F.lit(True))
-        return (
-            arrived.unionByName(known.withColumn("is_new", F.lit(False)))
-            .groupBy(*known.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-
-    def count_members(self, members: DataFrame) -> DataFrame:
-        """What ``members`` that are new to their groups add to the exact counts."""
-        counts = [F.count_if(F.col("measure") == name).alias(name) for name in self.exact_distinct]
-        return members.groupBy(*self.group).agg(*counts)
-
-    def merge(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        """Combine rows of states, in any order, into one row per group, of the same ``schema``."""
-        states = {**self.states, **dict.fromkeys(self.exact_distinct, TOTAL)}
-        merged = [state.merge(name).cast(schema[name].dataType).alias(name) for name, state in states.items()]
-        return rows.groupBy(*self.group).agg(*merged)
+        return inputs.groupBy(*self.group, *self.exact_distinct).agg(*built)
 
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        """Combine summaries, in any order, into the one that all their inputs together would give."""
+        return summaries.groupBy(*self.group, *self.exact_distinct).agg(*self._merged_states(summaries))
+
+    def count(self, summaries: DataFrame) -> DataFrame:
+        """Combine summaries into one row per group, with the number of its distinct members."""
+        counts = [F.count_distinct(name).alias(name) for name in self.exact_distinct]
+        return summaries.groupBy(*self.group).agg(*self._merged_states(summaries), *counts)
+
+    def _merged_states(self, summaries: DataFrame) -> list[Column]:
+        schema = summaries.schema
+        return [state.merge(name).cast(schema[name].dataType).alias(name) for name, state in self.states.items()]
+
+
+USER_BUCKETS = 16
 
 _RUN_MONTH = ("run_id", "event_month")
 _EVENT_KEYS = ("event_date", "event_name", "platform", "country")
@@ -143,7 +129,8 @@ def _read_snapshots(snapshots: DataFrame) -> DataFrame:
     parsed = payload.with_fields(snapshots, **fields, heroes_by_rarity=payload.integer_member("legendary"))
     legendary = F.col("heroes_by_rarity").alias("legendary_heroes")
     # Structs compare field by field, so the greatest one is the newest snapshot, taken whole.
-    return parsed.withColumn("state", F.struct(*TIME_ORDER, "player_level", "vip_level", *fields, legendary))
+    state = F.struct(*TIME_ORDER, "player_level", "vip_level", *fields, legendary)
+    return parsed.withColumns({"state": state, "user_bucket": F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))})
 
 
 EVENT_COUNTS = Rollup(
@@ -204,7 +191,7 @@ PLAYER_STATE = Rollup(
     event_names=("player_state_snapshot",),
     columns=(*TIME_ORDER, "player_level", "vip_level", "event_properties"),
     prepare=_read_snapshots,
-    partition_by=("run_id",),
+    partition_by=("run_id", "user_bucket"),
     keys=("user_id",),
     states={"state": GREATEST},
 )

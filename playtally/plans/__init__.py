@@ -1,7 +1,8 @@
 """Ready-made jobs. Each takes a session and a folder of tables, and returns a DataFrame.
 
 A job never changes its input. One that stores something takes an ``output`` folder, and without
-one works in a new scratch folder under ``spark.checkpoint.dir``.
+one works in a new scratch folder under ``spark.checkpoint.dir``. Run again on the same folder, it
+takes up the input files that have come since. A report also takes ``GivenEvents`` for its tables.
 
 Beside each topic's ``jobs.py``, SQL files state most jobs a second time, as straightforward DuckDB
 SQL with no regard for scale. The tests hold every job to its SQL.

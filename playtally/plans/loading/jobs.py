@@ -1,26 +1,36 @@
 """Jobs that fill, change, export and inspect the stored event log."""
 
 import logging
-from functools import partial
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators import quality, runs
+from playtally.operators.filters import EventFilter
 from playtally.operators.gameplay.sessions import timelines
 from playtally.operators.rollups import EVENT_COUNTS
-from playtally.session import concurrently, output_folder, scratch_folder, spread
+from playtally.plans.experiments.jobs import ab_significance
+from playtally.session import concurrently, output_folder, scratch_folder, spread, staged
 from playtally.sources.event_table import EventTable, UserLookupTable, compact
 from playtally.sources.export import RunExport
 from playtally.sources.flatten import flatten_lines, flatten_rows, run_of_file
 from playtally.sources.inbox import UnpackedInbox
+from playtally.sources.intake import pending, shipments
 from playtally.sources.loader import RequestQueue
 from playtally.sources.rollup_table import RollupTable
-from playtally.sources.tables import read_events, read_table, table_path
+from playtally.sources.tables import DataDir, GivenEvents, read_events, read_table
 from playtally.sources.workspaces import TEAM_COUNT, side_by_side, team_names, team_table
 
 logger = logging.getLogger(__name__)
 
+_DATES = EventFilter(first_date=date(2024, 1, 20), last_date=date(2024, 2, 29))
+_RUNS = ("baseline", "run_20240415_081204", "run_20240417_064418")
+SELECTIONS = {"all": EventFilter(), "dates": _DATES, "combined": replace(_DATES, platforms=["android"], runs=_RUNS)}
+
 
 def _report_runs(table: EventTable) -> DataFrame:
     events = table.read()
@@ -29,32 +39,68 @@ def _report_runs(table: EventTable) -> DataFrame:
     return events
 
 
+def _store_log(table: EventTable | UserLookupTable, data_dir: str) -> None:
+    for events, load_id in pending(table, data_dir):
+        table.append(events, load_id)
+
+
+def _roll_up_log(table: RollupTable, data_dir: str) -> None:
+    for events, load_id in pending(table, data_dir):
+        table.add_events(events, load_id)
+
+
+def _load_lines(table: EventTable, data_dir: str) -> None:
+    for packed, load_id in pending(table, data_dir, "event_lines"):
+        inbox = UnpackedInbox(scratch_folder(table.folder.spark, "inbox"))
+        inbox.unpack_lines(packed)
+        table.append(flatten_lines(inbox.lines().withColumn("run_id", run_of_file())), load_id)
+
+
+def _load_rows(table: EventTable, data_dir: str) -> None:
+    for packed, load_id in pending(table, data_dir, "flat_events"):
+        inbox = UnpackedInbox(scratch_folder(table.folder.spark, "inbox"))
+        inbox.unpack_rows(packed)
+        table.append(flatten_rows(inbox.rows().withColumn("run_id", run_of_file())), load_id)
+
+
 def load_jsonl_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the nested JSON files packed in ``event_lines`` and return the event table."""
-    inbox = UnpackedInbox(scratch_folder(spark, "inbox"))
-    inbox.unpack_lines(read_table(spark, data_dir, "event_lines"))
     table = EventTable(output_folder(spark, output) / "events")
-    lines = inbox.lines().withColumn("run_id", run_of_file())
-    table.append(flatten_lines(lines), load_id=table_path(data_dir, "event_lines"))
+    _load_lines(table, data_dir)
     return _report_runs(table)
 
 
 def load_parquet_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the flat Parquet files packed in ``flat_events`` and return the event table."""
-    inbox = UnpackedInbox(scratch_folder(spark, "inbox"))
-    inbox.unpack_rows(read_table(spark, data_dir, "flat_events"))
     table = EventTable(output_folder(spark, output) / "events")
-    rows = inbox.rows().withColumn("run_id", run_of_file())
-    table.append(flatten_rows(rows), load_id=table_path(data_dir, "flat_events"))
+    _load_rows(table, data_dir)
     return _report_runs(table)
 
 
+def loaded_table_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    report: Callable[[SparkSession, DataDir], DataFrame] = ab_significance,
+    selections: Mapping[str, EventFilter] = SELECTIONS,
+) -> DataFrame:
+    """Load the log and all waiting files into one table, and run a report on each selection from it."""
+    table = EventTable(output_folder(spark, output) / "events")
+    for load in (_store_log, _load_lines, _load_rows):
+        load(table, data_dir)
+    answers = (
+        report(spark, GivenEvents(table.select(selection), data_dir)).select(F.lit(name).alias("selection"), "*")
+        for name, selection in selections.items()
+    )
+    return reduce(DataFrame.union, answers)
+
+
 def replace_run(
     spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = "more_whales"
 ) -> DataFrame:
     """Store the log, reload one run from ``flat_events``, and describe every run and month."""
     table = EventTable(output_folder(spark, output) / "events")
-    table.append(read_events(spark, data_dir), load_id=data_dir)
+    _store_log(table, data_dir)
     export = read_table(spark, data_dir, "flat_events").withColumn("run_id", F.lit(run_id))
     table.replace_run(run_id, flatten_rows(export))
     return runs.monthly_sizes(table.read())
@@ -67,10 +113,9 @@ def delete_run(
     run_ids: tuple[str, ...] = ("cheap_traffic", "never_loaded"),
 ) -> DataFrame:
     """Store the log and its rollup, delete runs from both, and report what each still holds."""
-    home, events = output_folder(spark, output), read_events(spark, data_dir)
+    home = output_folder(spark, output)
     table, rollup = EventTable(home / "events"), RollupTable(home / "event_counts", EVENT_COUNTS)
-    fills = (table.append, rollup.add_events)
-    concurrently(spark, [partial(fill, events, load_id=data_dir) for fill in fills])
+    concurrently(spark, [partial(_store_log, table, data_dir), partial(_roll_up_log, rollup, data_dir)])
     for run_id in run_ids:
         table.delete_run(run_id)
         rollup.delete_run(run_id)
@@ -104,25 +149,27 @@ def team_workspace_comparison(
         .distinct()
     )
     deliveries = read_table(spark, data_dir, "flat_events").join(wanted, "file_name")
+    # Either input can grow. The teams' runs are filled anew whenever one of them has.
+    load_id = "after shipments " + str([len(shipments(root, data_dir, name)) for name in ("flat_events", "load_requests")])
+    with staged(deliveries, "team") as by_team:
 
-    def deliver(team: str) -> None:
-        tables[team].append(flatten_rows(deliveries.where(F.col("team") == team)), load_id=data_dir)
+        def deliver(team: str) -> None:
+            tables[team].replace_runs(flatten_rows(by_team.where(F.col("team") == team)), load_id)
 
-    recipients = deliveries.agg(F.collect_set("team")).first()[0]
-    concurrently(spark, [partial(deliver, team) for team in recipients])
+        concurrently(spark, [partial(deliver, team) for team in by_team.agg(F.collect_set("team")).first()[0]])
     workspaces = {team: table.read() for team, table in tables.items()}
     workspaces[runs.SHARED_WORKSPACE] = read_events(spark, data_dir)
     return runs.workspace_comparison(side_by_side(workspaces), names)
 
 
-def export_run_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_run_files(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Export every run as JSON lines and as Parquet, and return the counters of both read back."""
     export = RunExport.write(read_events(spark, data_dir), output_folder(spark, output))
     logger.info("Exported to %s.", export.folder.path)
     return export.verified_counters()
 
 
-def compact_event_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compact_event_table(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Rewrite the log without copies, and show by how much they inflated rows and revenue."""
     events, table = read_events(spark, data_dir), EventTable(output_folder(spark, output) / "compacted")
     compact(events, table)
@@ -134,34 +181,34 @@ def player_timeline_lookup(
 ) -> DataFrame:
     """Store the log by user, and fetch one user's events in time order."""
     table = UserLookupTable(output_folder(spark, output) / "events_by_user")
-    table.append(read_events(spark, data_dir), load_id=data_dir)
+    _store_log(table, data_dir)
     return timelines(table.events_of(user_id)).drop("user_id")
 
 
-def validate_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_event_payloads(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Violations of the event taxonomy, by event, field and problem."""
     taxonomy = read_table(spark, data_dir, "payload_fields")
     return quality.payload_violations(spread(read_events(spark, data_dir)), taxonomy)
 
 
-def payload_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_catalog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The payload fields that each event carries, with their types and ranges."""
     return quality.payload_field_catalog(spread(read_events(spark, data_dir)))
 
 
-def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Events and users of every run in the log."""
     return runs.run_sizes(read_events(spark, data_dir))
 
 
-def settings_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def settings_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Names that events use but the settings tables lack, and the other way around."""
     tables = ("ab_variants", "channel_costs", "promo_calendar", "shop_products")
     settings = {name: read_table(spark, data_dir, name) for name in tables}
     return quality.settings_coverage(read_events(spark, data_dir), **settings)
 
 
-def event_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_inventory(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every kind of event, listed or logged, with its rows, players and dates."""
     taxonomy = read_table(spark, data_dir, "payload_fields")
     return quality.event_inventory(read_events(spark, data_dir), taxonomy)

@@ -5,42 +5,40 @@ from pyspark.sql import functions as F
 
 from playtally.operators import rollups
 from playtally.operators.activity import IDLE_MINUTES
-from playtally.schema import TABLES
 from playtally.session import output_folder
 from playtally.sources.event_table import EventTable
 from playtally.sources.flatten import flatten_rows
 from playtally.sources.folder import Folder
+from playtally.sources.intake import pending
 from playtally.sources.rollup_table import RollupTable
-from playtally.sources.tables import read_events, read_table, table_path
+from playtally.sources.tables import DataDir, read_events, read_table
 from playtally.streaming.activity import ActivityLog
 from playtally.streaming.arrivals import replay
 from playtally.streaming.ingest import LineIngest
 from playtally.streaming.rollups import maintain
 
 
-def _replayed(home: Folder, data_dir: str, name: str = "game_events", **narrowing) -> DataFrame:
-    return replay(table_path(data_dir, name), TABLES[name], home / "arrivals", **narrowing)
-
-
 def _built(home: Folder, data_dir: str, rollup: rollups.Rollup) -> DataFrame:
     table = RollupTable(home / rollup.name, rollup)
-    table.add_events(read_events(home.spark, data_dir), load_id=data_dir)
+    for events, load_id in pending(table, data_dir):
+        table.add_events(events, load_id)
     return table.read()
 
 
 def _streamed(home: Folder, data_dir: str, rollup: rollups.Rollup) -> DataFrame:
     table = RollupTable(home / f"live_{rollup.name}", rollup)
-    maintain(table, _replayed(table.folder, data_dir, needed=rollup.needed)).awaitTermination()
+    maintain(table, replay(table.folder, data_dir, needed=rollup.needed)).awaitTermination()
     return table.read()
 
 
 def rollup_events_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The exact daily event rollup, built from two loads that cover the same days and players."""
-    rollup, events = rollups.EXACT_DAILY_EVENTS, read_events(spark, data_dir)
+    rollup = rollups.EXACT_DAILY_EVENTS
     table = RollupTable(output_folder(spark, output) / rollup.name, rollup)
     comes_first = F.substring("event_id", -1, 1).between("0", "9")
-    table.add_events(events.where(comes_first), f"first part of {data_dir}")
-    table.add_events(events.where(~comes_first), f"second part of {data_dir}")
+    for events, load_id in pending(table, data_dir):
+        table.add_events(events.where(comes_first), f"first part of {load_id}")
+        table.add_events(events.where(~comes_first), load_id)
     return rollups.estimates(rollup, table.read())
 
 
@@ -50,7 +48,8 @@ def rollup_after_reload(
     """Daily event counts that follow the event table while one run is reloaded from ``flat_events``."""
     home = output_folder(spark, output) / "reloaded"
     table, counts = EventTable(home / "events"), RollupTable(home / "event_counts", rollups.EVENT_COUNTS)
-    table.append(read_events(spark, data_dir), load_id=data_dir)
+    for events, load_id in pending(table, data_dir):
+        table.append(events, load_id)
     counts.follow(table)
     export = read_table(spark, data_dir, "flat_events").withColumn("run_id", F.lit(run_id))
     table.replace_run(run_id, flatten_rows(export))
@@ -101,7 +100,7 @@ def stream_activity_windows(
 ) -> DataFrame:
     """Every player's stretches of play, cut by idle time and kept current from a stream."""
     activity = ActivityLog(output_folder(spark, output) / "activity", idle_minutes)
-    activity.maintain(_replayed(activity.folder, data_dir, needed=activity.needed)).awaitTermination()
+    activity.maintain(replay(activity.folder, data_dir, needed=activity.needed)).awaitTermination()
     return activity.stretches()
 
 
@@ -109,11 +108,11 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str, output: str | None =
     """Ingest ``event_lines`` as a stream, each event once, and account for every line."""
     home = output_folder(spark, output) / "ingested_events"
     ingest = LineIngest(EventTable(home))
-    ingest.maintain(_replayed(home, data_dir, "event_lines")).awaitTermination()
+    ingest.maintain(replay(home, data_dir, "event_lines")).awaitTermination()
     return ingest.account()
 
 
-def latest_player_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_player_state(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every player's newest state snapshot, straight from the log and without a stored table."""
     snapshots = rollups.PLAYER_STATE.inputs(read_events(spark, data_dir))
     return rollups.player_states(rollups.PLAYER_STATE.summarize(snapshots))

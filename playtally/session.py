@@ -74,11 +74,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`checkpointed`, but as Parquet that is removed again after the block."""
     folder = shared_folder(rows.sparkSession).new_child("staged-")
     try:
-        rows.write.parquet(folder.path)
+        rows.write.partitionBy(*partition_by).parquet(folder.path)
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.discard_if_made_here()

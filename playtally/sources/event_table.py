@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playtally.functions.events import event_month
+from playtally.operators.filters import EventFilter
 from playtally.schema import LINE_FIELDS, STORED_EVENT, TIME_ORDER, extended
 from playtally.sources.folder import Folder
 from playtally.sources.store import Layout, Store, partition_of
@@ -70,11 +71,23 @@ class EventTable:
         """A name for what each write has brought of each run, as far as that is still in the table."""
         return {part.partition("/quarantined=")[0] for part in self._store.parts(_EVENTS.name)}
 
-    def read(self, delivery: str | None = None) -> DataFrame:
-        """The stored events, or only those of one of the :meth:`deliveries`."""
-        rows = self._store.read(_EVENTS, None if delivery is None else [delivery])
+    def read(self, *deliveries: str) -> DataFrame:
+        """The stored events, or only those of some of the :meth:`deliveries`."""
+        rows = self._store.read(_EVENTS, deliveries or None)
         return rows.where("NOT quarantined").selectExpr(*STORED_EVENT.names)
 
+    def select(self, selection: EventFilter) -> DataFrame:
+        """The selected events. Files of runs and months that cannot match are not even listed."""
+        first, last = selection.months()
+        parts = [
+            part
+            for part in self._store.parts(_EVENTS.name)
+            for run_id, _, month in [partition_of(part)]
+            if first <= int(month) <= last and run_id in (selection.runs or [run_id])
+        ]
+        rows = self._store.read(_EVENTS, parts).where(~F.col("quarantined") & F.col("event_month").between(first, last))
+        return selection.apply(rows.selectExpr(*STORED_EVENT.names), self.read() if selection.sources else None)
+
     def quarantined(self) -> DataFrame:
         """The lines that could not be loaded, kept so that they can be repaired."""
         return self._store.read(_EVENTS).where("quarantined").select("run_id", *LINE_FIELDS)
@@ -90,6 +103,14 @@ class EventTable:
             written = self._write(rows.withColumn("run_id", F.lit(run_id)))
             self._store.commit(add=written, drop=self._store.parts_of_run(run_id), load_id=load_id)
 
+    def replace_runs(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Make ``rows`` all there is of each run that occurs among them."""
+        if not self.has_load(load_id):
+            written = self._write(rows)
+            runs = {partition_of(part)[0] for part in written}
+            outdated = [part for part in self._store.parts(_EVENTS.name) if partition_of(part)[0] in runs]
+            self._store.commit(add=written, drop=outdated, load_id=load_id)
+
     def delete_run(self, run_id: str, load_id: str | None = None) -> None:
         """Take a run's events and quarantined lines out of the table."""
         if not self.has_load(load_id):
@@ -102,13 +123,14 @@ class EventTable:
 
 
 def compact(events: DataFrame, target: EventTable) -> None:
-    """Write each event once into a new table, in files that do not overlap in sort order.
+    """Write each event once, in files that do not overlap in sort order.
 
+    The runs replace those of the same name in ``target``, so a later call brings it up to date.
     Copies are removed first, which shrinks them before any shuffle. The ranges then end on the
     event id, so that even the busiest account is shared out evenly.
     """
     order = ["run_id", event_month(), *_EVENTS.sort_by]
-    target.append(events.distinct().repartitionByRange(*order), load_id="compacted")
+    target.replace_runs(events.distinct().repartitionByRange(*order))
 
 
 class UserLookupTable:
@@ -125,16 +147,19 @@ class UserLookupTable:
         self.folder = folder
         self._store = Store(folder, "events by user")
 
+    def has_load(self, load_id: str | None) -> bool:
+        """Whether the load with this id is in the table."""
+        return load_id in self._store.loads()
+
     def append(self, events: DataFrame, load_id: str | None = None) -> None:
         """Add events, unless a load of this id is already in the table."""
-        if load_id in self._store.loads():
+        if self.has_load(load_id):
             return
         if self.folder.read_note(_BUCKETS_NOTE) is None:
             buckets = min(max(events.rdd.getNumPartitions(), self.MIN_BUCKETS), self.MAX_BUCKETS)
             self.folder.write_note(_BUCKETS_NOTE, str(buckets))
         bucketed = events.withColumn("user_bucket", F.crc32(F.encode("user_id", "UTF-8")) % self._buckets())
-        written = self._store.write(_EVENTS_BY_USER, bucketed.hint("rebalance", "user_bucket"))
-        self._store.commit(add=written, load_id=load_id)
+        self._store.commit(add=self._store.write_balanced(_EVENTS_BY_USER, bucketed), load_id=load_id)
 
     def events_of(self, user_id: str) -> DataFrame:
         """The user's rows in every run. Files of other partitions are not even listed."""

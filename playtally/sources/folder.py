@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from functools import cached_property
 from pathlib import PurePosixPath
@@ -28,6 +29,11 @@ def partition_value(name: str) -> str:
     return "" if value == _EMPTY_PARTITION else unquote(value)
 
 
+def literal_path(path: str) -> str:
+    """Spark takes paths as glob patterns, and a name from the data can hold any character."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A path on local disk, HDFS or an object store. Rows never pass through this class."""
 
@@ -60,10 +66,6 @@ class Folder:
         """Whether a file or folder is at this path."""
         return self._file_system.exists(self._location)
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        return self._file_system.getContentSummary(self._location).getLength()
-
     def names(self) -> list[str]:
         """The sorted names inside the folder, if it exists, but for those that Spark ignores."""
         entries = self._file_system.listStatus(self._location) if self.exists() else []

@@ -1,9 +1,7 @@
 """A stored rollup into which loads are merged, each exactly once."""
 
-from collections import defaultdict
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.operators.rollups import Rollup
 from playtally.schema import STORED_EVENT
@@ -12,48 +10,38 @@ from playtally.sources.event_table import EventTable
 from playtally.sources.folder import Folder
 from playtally.sources.store import Layout, Store, no_rows, partition_of
 
-# Stored rows of up to this size per partition are cheap enough to rewrite with every load.
-SMALL_PART_BYTES = 256 * 2**20
-
 _WITHDRAWN = "withdrawn "
 
 
-def worth_rewriting(sizes: Mapping[str, int]) -> list[str]:
-    """Which of one partition's parts to merge with a load: all but those that dwarf the rest.
-
-    A large part thus waits until about as much has been added again, and few parts can be waiting.
-    """
-    parts = sorted(sizes, key=sizes.get)
-    while parts and sizes[parts[-1]] > SMALL_PART_BYTES + sum(map(sizes.get, parts[:-1])):
-        parts.pop()
-    return parts
+def _by_week(rows: DataFrame) -> DataFrame:
+    """Add the week of the month. The fourth runs to the month's end."""
+    return rows.withColumn("week", F.least(F.ceil(F.dayofmonth("event_date") / 7), F.lit(4)))
 
 
 class RollupTable:
     """One row per group of a :class:`Rollup`. A load rewrites only the partitions it touches.
 
-    In a very large partition, such as all players of a run, loads are merged into a second part
-    beside the bulk. Their cost then follows their own size, and reading combines the parts.
-
-    For exact distinct counts, a second table remembers the members of each group. It only ever
-    grows by the members that are new, and is committed together with the counts.
+    For exact distinct counts, a second table holds each load's summary with the members of its
+    groups. It is stored by week and sorted by day, so a load reads back only the days it touches.
     """
 
     def __init__(self, folder: Folder, rollup: Rollup):
         self.folder = folder
         self.rollup = rollup
         self._store = Store(folder, rollup.name)
-        nothing = rollup.inputs(no_rows(folder.spark, STORED_EVENT))
-        self._rows = Layout("rows", rollup.summarize(nothing).schema, rollup.partition_by, rollup.keys)
+        nothing = rollup.summarize(rollup.inputs(no_rows(folder.spark, STORED_EVENT)))
+        self._rows = Layout("rows", rollup.count(nothing).schema, rollup.partition_by, rollup.keys)
         if rollup.exact_distinct:
-            self._members = Layout("members", rollup.members(nothing).schema, rollup.partition_by)
+            weekly = [*rollup.partition_by, "week"]
+            self._members = Layout("members", _by_week(nothing).schema, weekly, sort_by=["event_date"])
 
     def read(self) -> DataFrame:
         """The stored rows, with their states."""
-        parts = self._store.parts(self._rows.name)
-        rows = self._store.read(self._rows, parts)
-        is_merged = len(parts) == len(set(map(partition_of, parts)))
-        return rows if is_merged else self.rollup.merge(rows, self._rows.schema)
+        return self._store.read(self._rows)
+
+    def has_load(self, load_id: str | None) -> bool:
+        """Whether the change with this id has been made."""
+        return load_id in self._store.loads()
 
     def add_events(self, events: DataFrame, load_id: str) -> None:
         """Merge a load of events into the table, unless a load of this id is already in it."""
@@ -61,19 +49,16 @@ class RollupTable:
 
     def add_inputs(self, inputs: DataFrame, load_id: str) -> None:
         """Like :meth:`add_events`, for events that have been through the rollup's ``inputs``."""
-        if load_id in self._store.loads():
-            return
-        summary = self.rollup.summarize(inputs)
-        if not self._store.parts(self._rows.name):
-            self._merge(inputs, summary, set(), load_id)
+        if self.has_load(load_id):
             return
-        with staged(summary) as rows:
-            partitions = rows.select(*self.rollup.partition_by).distinct().collect()
-            self._merge(inputs, rows, {tuple(map(str, values)) for values in partitions}, load_id)
+        if self.rollup.exact_distinct:
+            self._recount(self.rollup.summarize(inputs), load_id)
+        else:
+            self._store.upsert(self._rows, self.rollup.summarize(inputs), self.rollup.merge, load_id)
 
     def delete_run(self, run_id: str, load_id: str | None = None) -> None:
         """Take a run out of the rollup."""
-        if load_id not in self._store.loads():
+        if not self.has_load(load_id):
             self._store.commit(drop=self._store.parts_of_run(run_id), load_id=load_id)
 
     def follow(self, events: EventTable) -> None:
@@ -89,31 +74,18 @@ class RollupTable:
         for delivery in sorted(present - merged):
             self.add_events(events.read(delivery), delivery)
 
-    def _merge(self, inputs: DataFrame, rows: DataFrame, touched: set[tuple], load_id: str) -> None:
-        """Store a load's summary ``rows``, merged with what the ``touched`` partitions hold."""
-        outdated = self._parts_to_rewrite(touched)
-        admitted = self._write_new_members(inputs, rows, touched) if self.rollup.exact_distinct else []
-        if outdated:
-            rows = rows.unionByName(self._store.read(self._rows, outdated))
-        if admitted:
-            newcomers = self.rollup.count_members(self._store.read(self._members, admitted))
-            rows = rows.unionByName(newcomers, allowMissingColumns=True)
-        if outdated or admitted:
-            rows = self.rollup.merge(rows, self._rows.schema)
-        # Rebalancing gives a small partition one file, and still splits a large one over many tasks.
-        merged = self._store.write(self._rows, rows.hint("rebalance", *self.rollup.partition_by))
-        self._store.commit(add=merged + admitted, drop=outdated, load_id=load_id)
-
-    def _write_new_members(self, inputs: DataFrame, summary: DataFrame, touched: set[tuple]) -> list[str]:
-        stored = self._store.read(self._members, self._parts_in(self._members, touched))
-        known = stored.join(summary, self.rollup.group, "left_semi")
-        return self._store.write(self._members, self.rollup.new_members(inputs, known))
-
-    def _parts_to_rewrite(self, touched: set[tuple]) -> list[str]:
-        partitions = defaultdict(dict)
-        for part in self._parts_in(self._rows, touched):
-            partitions[partition_of(part)][part] = (self.folder / part).size()
-        return [part for sizes in partitions.values() for part in worth_rewriting(sizes)]
-
-    def _parts_in(self, layout: Layout, partitions: set[tuple]) -> list[str]:
-        return [part for part in self._store.parts(layout.name) if partition_of(part) in partitions]
+    def _recount(self, summary: DataFrame, load_id: str) -> None:
+        """Store a load's summary, which is its only scan, and count the days that it touches anew."""
+        store = self._store
+        added = store.write_balanced(self._members, _by_week(summary))
+        weeks = set(map(partition_of, added))
+        days = store.read(self._members, added).agg(F.collect_set("event_date")).first()[0]
+        on_those_days = F.col("event_date").isin(days)
+        members = store.read(self._members, added + store.parts_in(self._members.name, weeks))
+        rows = self.rollup.count(members.where(on_those_days))
+        if outdated := store.parts_in(self._rows.name, {week[:-1] for week in weeks}):
+            in_those_weeks = F.concat_ws("/", *self._members.partition_by).isin(*map("/".join, weeks))
+            untouched = _by_week(store.read(self._rows, outdated)).where(~(in_those_weeks & on_those_days))
+            rows = rows.unionByName(untouched.drop("week"))
+        store.commit(add=added + store.write_balanced(self._rows, rows), drop=outdated, load_id=load_id)
+        store.fold(self._members, lambda members: _by_week(self.rollup.merge(members)))

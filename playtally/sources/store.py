@@ -12,21 +12,28 @@ recorded when it is run again. One writer at a time is assumed.
 """
 
 import json
-import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playtally.sources.folder import Folder, partition_value
+from playtally.session import staged
+from playtally.sources.folder import Folder, literal_path, partition_value
 
 _NOTES = "_commits"
 
 # Only the newest note counts, but a reader may be about to open one that has just been superseded.
 _NOTES_KEPT = 10
 
+# A stream only ever repeats its last batch, so of the load ids that begin like this only the newest is kept.
+BATCH_PREFIX = "batch-"
+
+# The most parts that :meth:`Store.fold` leaves in a partition.
+MAX_PARTS = 8
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -60,6 +67,11 @@ def partition_of(part: str) -> tuple[str, ...]:
     return tuple(partition_value(name) for name in part.split("/")[2:])
 
 
+def _with_load(loads: Sequence[str], load_id: str) -> list[str]:
+    is_batch = load_id.startswith(BATCH_PREFIX)
+    return [*(known for known in loads if not (is_batch and known.startswith(BATCH_PREFIX))), load_id]
+
+
 def _note_name(number: int) -> str:
     return f"{number:010d}.json"
 
@@ -117,13 +129,16 @@ class Store:
         """One run's parts in all the tables, which must be partitioned by ``run_id`` first."""
         return [part for part in self._latest().parts if partition_of(part)[0] == run_id]
 
+    def parts_in(self, table: str, partitions: set[tuple[str, ...]]) -> list[str]:
+        """A table's parts in some of its partitions."""
+        return [part for part in self.parts(table) if partition_of(part) in partitions]
+
     def read(self, layout: Layout, parts: Sequence[str] | None = None) -> DataFrame:
         """A table as it is now, or only some of its ``parts``."""
         parts = self.parts(layout.name) if parts is None else parts
         if not parts:
             return no_rows(self.folder.spark, layout.schema)
-        # Spark takes paths as glob patterns, and a run's name can hold any character.
-        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", (self.folder / part).path) for part in parts]
+        literal = [literal_path((self.folder / part).path) for part in parts]
         reader = self.folder.spark.read.schema(layout.schema)
         rows = reader.option("basePath", (self.folder / layout.name).path).parquet(*literal)
         return rows.fillna("", list(layout.partition_by)).selectExpr(*layout.schema.names)
@@ -135,6 +150,30 @@ class Store:
         writer.parquet(target.path, partitionBy=list(layout.partition_by))
         return [self._relative(part) for part in target.descendants(len(layout.partition_by))]
 
+    def write_balanced(self, layout: Layout, rows: DataFrame) -> list[str]:
+        """Like :meth:`write`, with one file for a small partition and many tasks for a large one."""
+        return self.write(layout, rows.hint("rebalance", *layout.partition_by))
+
+    def upsert(
+        self, layout: Layout, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], load_id: str
+    ) -> None:
+        """Rewrite the partitions that ``rows`` fall into, as the ``merge`` of these and the stored ones."""
+        if not self.parts(layout.name):
+            self.commit(add=self.write_balanced(layout, rows), load_id=load_id)
+            return
+        with staged(rows) as rows:
+            touched = rows.select(*layout.partition_by).distinct().collect()
+            outdated = self.parts_in(layout.name, {tuple(map(str, values)) for values in touched})
+            merged = merge(rows.unionByName(self.read(layout, outdated)))
+            self.commit(add=self.write_balanced(layout, merged), drop=outdated, load_id=load_id)
+
+    def fold(self, layout: Layout, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite each partition that loads have cut into too many parts as one, through ``merge``."""
+        parts = self.parts(layout.name)
+        counts = Counter(map(partition_of, parts))
+        if crowded := [part for part in parts if counts[partition_of(part)] > MAX_PARTS]:
+            self.commit(add=self.write_balanced(layout, merge(self.read(layout, crowded))), drop=crowded)
+
     def commit(self, add: Iterable[str] = (), drop: Iterable[str] = (), load_id: str | None = None) -> None:
         """Add and drop parts in one step.
 
@@ -145,7 +184,7 @@ class Store:
             self.purpose,
             before.number + 1,
             parts=sorted({*before.parts, *add} - dropped),
-            loads=before.loads if load_id is None else [*before.loads, load_id],
+            loads=before.loads if load_id is None else _with_load(before.loads, load_id),
         )
         notes = self.folder / _NOTES
         notes.write_note(_note_name(after.number), json.dumps(asdict(after)))

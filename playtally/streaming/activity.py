@@ -1,27 +1,36 @@
 """Keeping every player's stretches of play current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playtally.functions.times import epoch, seconds_between
 from playtally.operators.activity import IDLE_MINUTES, activity_fragments, stretches
 from playtally.schema import PLAYER, STORED_EVENT
 from playtally.sources.folder import Folder
 from playtally.sources.store import Layout, Store, no_rows
 from playtally.streaming.arrivals import feed
 
+_WEEK_SECONDS = 7 * 24 * 3600
+
+
+def _week(moment: str, shift_seconds: int = 0) -> Column:
+    return F.floor((F.floor(seconds_between(epoch(), moment)) + shift_seconds) / _WEEK_SECONDS).cast("int")
+
 
 class ActivityLog:
-    """Fragments of play that each batch adds to, joined into stretches when they are read.
+    """Stretches of play, stored by run and week. A batch rejoins only the weeks that it touches.
 
-    Spark's session windows need a watermark, which would drop late sessions. Here a batch costs
-    only its own size, and a row that comes weeks late still extends a stretch or joins two.
+    Spark's session windows need a watermark, which would drop late sessions. Here a row that comes
+    weeks late still extends a stretch or joins two.
     """
 
     def __init__(self, folder: Folder, idle_minutes: int = IDLE_MINUTES):
         self.folder = folder
         self.idle_minutes = idle_minutes
         self._store = Store(folder, f"activity with pauses of {idle_minutes} minutes")
-        self._fragments = Layout("fragments", activity_fragments(no_rows(folder.spark, STORED_EVENT)).schema)
+        schema = self._stretches_of(no_rows(folder.spark, STORED_EVENT)).schema
+        self._weekly = Layout("stretches", schema, partition_by=("run_id", "week"))
 
     @staticmethod
     def needed(events: DataFrame) -> DataFrame:
@@ -29,15 +38,25 @@ class ActivityLog:
         return events.select(*PLAYER, "event_name", "event_timestamp")
 
     def add_events(self, events: DataFrame, load_id: str) -> None:
-        """Store the fragments of a load, unless a load of this id is already in the log."""
+        """Join a load into the stretches, unless a load of this id is already in the log."""
         if load_id not in self._store.loads():
-            written = self._store.write(self._fragments, activity_fragments(events, self.idle_minutes))
-            self._store.commit(add=written, load_id=load_id)
+            self._store.upsert(self._weekly, self._stretches_of(events), self._joined_per_week, load_id)
 
     def maintain(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start adding a stream of events."""
         return feed(self.needed(events), self.folder, self.add_events, interval)
 
     def stretches(self) -> DataFrame:
-        """All stretches so far, including those that may still go on."""
-        return stretches(self._store.read(self._fragments), self.idle_minutes)
+        """All stretches so far, including those that may still go on. Only those at a week's edge are shuffled."""
+        stored = self._store.read(self._weekly).drop("week")
+        # A fragment can reach almost one pause into the next week, and be continued a pause after that.
+        reach = 2 * 60 * self.idle_minutes
+        at_edge = _week("started_at", -reach) != _week("ended_at", reach)
+        return stored.where(~at_edge).unionByName(stretches(stored.where(at_edge), self.idle_minutes))
+
+    def _stretches_of(self, events: DataFrame) -> DataFrame:
+        fragments = activity_fragments(events, self.idle_minutes)
+        return self._joined_per_week(fragments.withColumn("week", _week("started_at")))
+
+    def _joined_per_week(self, pieces: DataFrame) -> DataFrame:
+        return stretches(pieces, self.idle_minutes, within=["week"])

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from playtally.sources.folder import Folder
+from playtally.schema import TABLES
+from playtally.sources.folder import Folder, literal_path
 from playtally.sources.inbox import LINE_END
-from playtally.sources.store import Layout, Store
+from playtally.sources.intake import shipments
+from playtally.sources.store import BATCH_PREFIX
 
 REPLAY_BATCHES = 3
-MAX_ROWS_PER_PIECE = 100_000
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -38,33 +39,27 @@ def watch_lines(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 
 def replay(
-    path: str,
-    schema: T.StructType,
-    pieces: Folder,
+    home: Folder,
+    data_dir: str,
+    name: str = "game_events",
     needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """Read a finished table as a stream of about so many ``batches``, as a backfill does.
+    """Read an input table as a stream, whether it is one file or a growing folder of them.
 
-    A table of many files is streamed where it lies. Of one with too few, the ``needed`` rows and
-    columns are first cut into more files inside ``pieces``. That is done only once, so that a
-    resumed stream meets the same files.
+    The ``needed`` rows and columns of the files that ``home`` has not seen are cut into pieces there,
+    about so many ``batches`` of them. The stream watches the pieces, so it meets the same files
+    when it is resumed, and those of later calls after them.
     """
-    spark = pieces.spark
-    table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        cut = _cut(needed(table), Store(pieces, f"pieces of {path}"), pieces=2 * batches)
-        path, files = cut.path, len(cut.names())
-    return watch(spark, path, schema, math.ceil(files / batches))
-
-
-def _cut(rows: DataFrame, store: Store, pieces: int) -> Folder:
-    if not store.parts("pieces"):
-        piece_rows = min(math.ceil(rows.count() / pieces), MAX_ROWS_PER_PIECE)
-        layout = Layout("pieces", rows.schema, options={"maxRecordsPerFile": str(piece_rows)})
-        store.commit(add=store.write(layout, rows))
-    return store.folder / store.parts("pieces")[0]
+    arrivals, pieces = home / "arrivals", []
+    for shipment in shipments(home, data_dir, name):
+        if not (arrivals / shipment.load_id).exists():
+            rows, draft = needed(shipment.rows()), arrivals.new_child("_draft-")
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / 2)).parquet(draft.path)
+            arrivals.rename(draft.name, shipment.load_id)
+        pieces = (arrivals / shipment.load_id).names()
+    watched = f"{literal_path(arrivals.path)}/{name}-*"
+    return watch(home.spark, watched, TABLES[name], math.ceil(len(pieces) / batches))
 
 
 def feed(
@@ -81,7 +76,7 @@ def feed(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"{BATCH_PREFIX}{number}"))
         .option("checkpointLocation", (home / "_progress").path)
         .trigger(**trigger)
         .start()

@@ -10,10 +10,9 @@ from playtally.schema import EVENT_KEY
 from playtally.session import spread, staged
 from playtally.sources.event_table import EventTable
 from playtally.sources.flatten import flatten_lines, run_of_file
+from playtally.sources.id_index import IdIndex
 from playtally.streaming.arrivals import feed
 
-# Up to this size, a batch's ids are sent to the stored events, which then need no shuffle.
-MAX_BROADCAST_ID_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
 _RECEIPT = "run_id string, received bigint, good bigint"
@@ -22,12 +21,13 @@ _RECEIPT = "run_id string, received bigint, good bigint"
 class LineIngest:
     """Feeds an event table from lines with ``line_id``, ``file_name`` and ``line_text``.
 
-    The table itself is the record of which events are known, so a copy is recognised however late
+    An index of the table's ids tells which events are known, so a copy is recognised however late
     it comes. Lines without a usable event id could never be recognised and go to quarantine.
     """
 
     def __init__(self, table: EventTable):
         self.table = table.create()
+        self._ids = IdIndex(table)
         self._receipts = (table.folder / "receipts").create()
 
     def maintain(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -44,8 +44,9 @@ class LineIngest:
             events = rows.where("NOT quarantined")
             new = events.dropDuplicates(list(EVENT_KEY))
             if self.table.deliveries():
-                new = new.join(self._known_among(events, receipt), list(EVENT_KEY), "left_anti")
-            self.table.append(new.unionByName(rows.where("quarantined")), load_id)
+                runs, id_bytes = {run.run_id for run in receipt}, sum(run.id_bytes for run in receipt)
+                new = new.join(self._ids.known_among(events, runs, id_bytes), list(EVENT_KEY), "left_anti")
+            self._ids.append(new.unionByName(rows.where("quarantined")), load_id)
 
     def account(self) -> DataFrame:
         """What became of each run's lines, in a table that nothing else has been loaded into."""
@@ -76,10 +77,3 @@ class LineIngest:
         if self._receipts.read_note(note) is None:
             self._receipts.write_note(note, "\n".join(json.dumps(run.asDict()) for run in receipt))
         return receipt
-
-    def _known_among(self, events: DataFrame, receipt: list[Row]) -> DataFrame:
-        """Stored ids, including every one that occurs among ``events``."""
-        stored = self.table.read().where(F.col("run_id").isin([run.run_id for run in receipt]))
-        if sum(run.id_bytes for run in receipt) <= MAX_BROADCAST_ID_BYTES:
-            stored = stored.join(F.broadcast(events.select(*EVENT_KEY)), list(EVENT_KEY), "left_semi")
-        return stored.select(*EVENT_KEY)

@@ -53,6 +53,14 @@ def test_a_job_takes_settings_and_keeps_its_result(run, sample_dir, folder):
     assert all(row["churned"] == (row["idle_days"] > 3) for row in labels)
 
 
+def test_any_report_runs_on_a_selection_from_a_loaded_table(run, table, sample_dir):
+    assert run("run", "run_stats", "--table", table, "--source", "ads") == [["a", "3", "1"]]
+    assert run("run", "run_stats", "--table", table, "--first-date", "2024-04-01") == []
+    assert {row[0] for row in run("run", "unit_economics", "--table", table, "--data", sample_dir)} == {"a", "b"}
+    assert [row[0] for row in run("run", "run_stats", "--data", sample_dir, "--run-id", "baseline")] == ["baseline"]
+    assert main(["run", "unit_economics", "--table", table]) == main(["run", "delete_run", "--table", table]) == 1
+
+
 def test_an_export_can_be_loaded_again(run, table, tmp_path):
     run("export", "--table", table, "--output", tmp_path / "out", "--run-id", "a")
     (exported,) = tmp_path.glob("out/*/run_id=*")

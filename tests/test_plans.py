@@ -2,10 +2,12 @@
 
 import inspect
 import re
+from datetime import date
 
 import pytest
 
 from playtally.operators import retention
+from playtally.operators.dashboards import DASHBOARDS
 from playtally.operators.filters import EventFilter
 from playtally.plans.catalog import jobs
 from playtally.sources.event_table import EventTable
@@ -14,6 +16,8 @@ from tests.support import setting
 
 JOBS = jobs()
 MODELS = ("ab_uplift_model", "early_return_model", "player_type_clusters")
+# These give a row for each entry of a settings table, which is broadcast.
+PER_SETTING = ("unit_economics", "promo_activity", "acquisition_budget_plan", "ab_uplift_model")
 REPORTS = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
 
 
@@ -34,7 +38,8 @@ def plan_of(spark, sample_dir, capsys, monkeypatch):
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_has_a_step_that_cannot_scale(plan_of, name):
     plan = plan_of(name)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|BatchEvalPython", plan)
+    assert name in PER_SETTING or "BroadcastNestedLoopJoin" not in plan
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
     assert "device_model" not in plan
 
@@ -51,6 +56,7 @@ def test_no_report_has_a_step_that_cannot_scale(plan_of, name):
         ("login_streak_audit", 1, 1),
         ("purchase_ledger_audit", 1, 1),
         ("arena_rating_replay", 1, 1),
+        ("player_progression", 1, 1),
     ],
 )
 def test_events_are_filtered_in_one_scan_and_parsed_at_most_once(plan_of, name, shuffles, parses):
@@ -68,10 +74,24 @@ def test_players_are_never_shuffled_by_run_or_day_to_be_joined(spark, plan_of, n
     assert not re.search(r"SortMergeJoin \[run_id#\d+(, event_date#\d+)?]", plan)
 
 
-def test_a_run_filter_prunes_the_stored_table(spark, sample_dir, folder, plan_of):
+def test_run_and_date_filters_prune_the_stored_table(spark, sample_dir, folder, plan_of):
     table = EventTable(folder)
     table.append(read_events(spark, sample_dir))
-    selected = EventFilter(runs=["baseline"], countries=["US"]).apply(table.read())
+    selected = table.select(EventFilter(["baseline"], date(2024, 2, 28), date(2024, 2, 29), countries=["US"]))
+    assert all(re.search("run_id=baseline/.*/event_month=202402/", name) for name in selected.inputFiles())
     plan = plan_of(retention.cohort_retention(selected))
     assert re.search(r"PartitionFilters: \[[^]]*baseline", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*event_month", plan)
     assert "EqualTo(country,US)" in plan
+
+
+def test_vip_levels_need_two_scans_and_the_last_days_reach_one(plan_of):
+    plan = plan_of("vip_distribution")
+    assert plan.count("FileScan") == 2
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(event_date", plan)
+
+
+@pytest.mark.parametrize("name", ["funnel", "monetization"])
+def test_after_condensing_the_log_only_one_dataset_reads_it_again(spark, sample_dir, name):
+    datasets = DASHBOARDS[name](read_events(spark, sample_dir))
+    assert sum(bool(rows.inputFiles()) for rows in datasets.values()) == 1

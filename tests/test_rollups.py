@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from playtally.operators import rollups
 from playtally.plans.rollups import jobs
 from playtally.sources.event_table import EventTable
-from playtally.sources.rollup_table import RollupTable, worth_rewriting
+from playtally.sources.rollup_table import RollupTable
+from playtally.sources.store import MAX_PARTS, Store
 from playtally.sources.tables import read_events
 from tests.support import (
     assert_estimates,
@@ -43,9 +44,7 @@ def test_estimates_are_close_to_the_exact_counts(request, spark, tables, job, sq
     assert_estimates(records(job(spark, data_dir)), sql_records(sql, data_dir), *estimated)
 
 
-@pytest.mark.parametrize("small_part_bytes", [0, 2**30])
-def test_the_split_into_loads_does_not_matter(spark, messy_dir, exact, monkeypatch, small_part_bytes):
-    monkeypatch.setattr("playtally.sources.rollup_table.SMALL_PART_BYTES", small_part_bytes)
+def test_the_split_into_loads_does_not_matter(spark, messy_dir, exact):
     events = read_events(spark, messy_dir)
     for level in (2, 0, 2, 1, 9):
         exact.add_events(events.where(F.col("vip_level") == level), f"level {level}")
@@ -61,13 +60,24 @@ def test_a_load_rewrites_only_the_months_it_touches(spark, exact, tmp_path):
     assert rewritten == {("run_id=a", "event_month=202403"), ("run_id=b", "event_month=202404")}
 
 
-def test_a_large_partition_is_seldom_rewritten_and_has_few_parts():
-    sizes, written, load = {}, 0, 2**30
-    for number in range(1000):
-        sizes[f"part {number}"] = load + sum(sizes.pop(part) for part in worth_rewriting(sizes))
-        written += sizes[f"part {number}"]
-        assert len(sizes) <= 12
-    assert written < 12 * 1000 * load
+def test_a_load_reads_only_the_members_of_its_own_days(spark, exact, tmp_path, monkeypatch, capsys):
+    exact.add_events(frame(spark, [event("x", age=age) for age in (0, 1, 10)]), "first")
+    for path in data_files(tmp_path / "rollup" / "members"):
+        if path.parent.name != "week=1":
+            path.write_text("made unreadable by the test")
+    count = rollups.Rollup.count
+    monkeypatch.setattr(rollups.Rollup, "count", lambda self, members: members.explain() or count(self, members))
+    exact.add_events(frame(spark, [event("x", user, age=1) for user in ("u1", "u2")]), "second")
+    assert "EqualTo(event_date,2024-03-02)" in capsys.readouterr().out
+    assert picked(exact.read(), *COUNTS) == [("r", 1, 1), ("r", 1, 1), ("r", 3, 2)]
+
+
+def test_parts_and_load_ids_stay_few_over_many_batches(spark, exact):
+    for number in range(MAX_PARTS + 2):
+        exact.add_events(frame(spark, [event("x", f"u{number % 3}")]), f"batch-{number}")
+    store = Store.open(exact.folder)
+    assert (len(store.parts("rows")), len(store.parts("members")), len(store.loads())) == (1, 2, 1)
+    assert picked(exact.read(), *COUNTS) == [("r", MAX_PARTS + 2, 3)]
 
 
 @pytest.mark.parametrize("moment", ["before", "after"])

@@ -42,7 +42,7 @@ class Arrivals:
 
 @pytest.fixture
 def arrivals(spark, tmp_path):
-    return Arrivals(spark, tmp_path / "arrivals")
+    return Arrivals(spark, tmp_path / "game_events.parquet")
 
 
 @pytest.mark.parametrize("moment", ["before", "after"])
@@ -56,15 +56,19 @@ def test_a_stream_resumes_after_a_stop(spark, messy_dir, folder, restart, job, m
     assert_same_records(records(job(spark, messy_dir, folder.path)), sql_records(job.__name__, messy_dir))
 
 
-@pytest.mark.parametrize(("files", "is_cut"), [(1, True), (6, False)])
-def test_a_table_is_replayed_in_several_batches(arrivals, folder, files, is_cut):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_replayed_in_several_batches_and_a_later_file_after_them(arrivals, folder, files):
+    def replayed() -> list[int]:
+        sizes, stream = [], replay(folder / "home", folder.path)
+        feed(stream, folder / "home", lambda batch, _: sizes.append(batch.count())).awaitTermination()
+        return sizes
+
     for _ in range(files):
         arrivals.deliver(*[event("x") for _ in range(6 // files)])
-    sizes = []
-    stream = replay(str(arrivals.path), STORED_EVENT, folder / "pieces")
-    feed(stream, folder / "home", lambda batch, _: sizes.append(batch.count())).awaitTermination()
-    assert sizes == [2, 2, 2]
-    assert (folder / "pieces").exists() == is_cut
+    assert replayed() == [2, 2, 2]
+    assert replayed() == []
+    arrivals.deliver(event("x"))
+    assert replayed() == [1]
 
 
 def test_a_late_snapshot_never_replaces_a_newer_one(arrivals, folder):
@@ -87,15 +91,32 @@ def test_a_late_row_joins_two_stretches(arrivals, folder):
     assert picked(log.stretches(), "events", "session_starts") == [(1, 0), (1, 0), (3, 1)]
 
 
+def test_a_stretch_runs_on_through_the_end_of_a_week(spark, folder):
+    log = ActivityLog(folder, idle_minutes=1000)
+    for hour in ("06:00", "18:00"):
+        log.add_events(frame(spark, [event("x", age=age, at=hour) for age in (*range(20), 22)]), hour)
+    assert picked(log.stretches(), "events") == [(2,), (40,)]
+
+
+def test_events_that_were_loaded_or_deleted_in_another_way_are_noticed(spark, folder):
+    ingest = LineIngest(EventTable(folder))
+    ingest.table.append(frame(spark, [event("x", columns={"event_id": "a"})]))
+    lines = frame(spark, [(1, "r/f", '{"event_id": "a"}'), (2, "r/f", '{"event_id": "b"}')], "event_lines")
+    for number in range(2):
+        ingest.add_lines(lines, f"batch-{number}")
+        assert picked(ingest.table.read(), "event_id") == [("a",), ("b",)]
+        ingest.table.delete_run("r")
+
+
 def test_stretches_cannot_be_continued_with_another_pause(spark, folder):
     ActivityLog(folder, idle_minutes=30).add_events(frame(spark, [event("x")]), "first")
     with pytest.raises(FileExistsError, match="30 minutes"):
         ActivityLog(folder, idle_minutes=5).stretches()
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+@pytest.mark.parametrize("broadcast_bytes", [40, 2**20])
 def test_a_copy_is_dropped_however_late_it_comes(spark, folder, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr("playtally.streaming.ingest.MAX_BROADCAST_ID_BYTES", broadcast_bytes)
+    monkeypatch.setattr("playtally.sources.id_index.MAX_BROADCAST_ID_BYTES", broadcast_bytes)
     ingest = LineIngest(EventTable(folder))
     original = json.dumps({"event_id": "a", "event_timestamp": "2024-03-01T00:00:00Z"})
     respelled = json.dumps({"event_timestamp": "2024-09-01T00:00:00Z", "event_id": "a"})
