@@ -48,7 +48,9 @@ class Annuli:
 class Shard:
     """Integer vectors in the order of their nearest pivot and their distance from it."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, nearest: np.ndarray, radii: np.ndarray, pivots: np.ndarray):
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, nearest: np.ndarray, radii: np.ndarray, pivots: np.ndarray
+    ):
         starts = np.flatnonzero(places_in_runs(nearest) % ANNULUS_VECTORS == 0)
         self._ids, self._vectors, self._offsets = ids, vectors, np.append(starts, len(ids))
         longest = np.sqrt(np.maximum.reduceat(squared_norms(vectors), starts))

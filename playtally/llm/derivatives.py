@@ -6,7 +6,7 @@ import re
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.markup import read_page
@@ -138,7 +138,7 @@ def derive_records(records: DataFrame) -> DataFrame:
         *(record_id(F.lit(kind), *source).alias(f"{kind}_id") for kind in ("metadata", "conversion")),
     )
 
-    def derived(kind: str, content_type: str, links: dict):
+    def derived(kind: str, content_type: str, links: dict[str, Column]) -> Column:
         own = {"WARC-Type": F.lit(kind), "WARC-Record-ID": F.col(f"{kind}_id")}
         inherited = {name: F.col(name) for name in source}
         return record(own | inherited | links | {"Content-Type": F.lit(content_type)}, F.col(kind))

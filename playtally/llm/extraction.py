@@ -52,7 +52,7 @@ def _leading(paths: DataFrame, by: str) -> DataFrame:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """Per ``host``: the ``winners`` among its paths, best first, and those that only hold ``templates``.
+    """Per ``host``: the ``winners`` among its paths with their votes, and those that only hold ``templates``.
 
     The same text on the same path votes once, so neither copies of a page nor a long notice on every
     page can carry the vote. Votes are summed before they are shuffled, whatever the size of a host.
@@ -75,20 +75,22 @@ def host_paths(pages: DataFrame) -> DataFrame:
         tally = work.table(tally)
         ranked = _leading(tally.where(F.col("votes") > 0), "votes")
         elected = ranked.where((F.col("place") == 1) | (F.col("support") >= 80))
-        winners = elected.groupBy("host").agg(F.array_sort(F.collect_list(F.struct("place", "path", "variety"))))
+        result = F.struct("place", "variety", F.struct("path", "votes").alias("winner"))
+        winners = elected.groupBy("host").agg(F.array_sort(F.collect_list(result)))
         repeated = _leading(tally.where(F.col("variety") * TEMPLATE_MONOTONY <= 1), "pages")
         suspects = repeated.groupBy("host").agg(F.collect_list(F.struct("path", "variety")))
         hosts = winners.join(suspects, "host", "left").toDF("host", "elected", "suspects")
         varied = F.col("elected")[0]["variety"]
         templates = F.filter("suspects", lambda suspect: suspect["variety"] * TEMPLATE_MONOTONY <= varied)
         hosts = hosts.withColumn("templates", F.coalesce(F.array_sort(templates["path"]), F.array()))
-        hosts = hosts.withColumn("winners", F.array_except("elected.path", "templates"))
-        return stored(hosts.select("host", "winners", "templates"))
+        real = F.filter("elected.winner", lambda winner: ~F.array_contains("templates", winner["path"]))
+        return stored(hosts.select("host", F.map_from_entries(real).alias("winners"), "templates"))
 
 
 def _articles(pages: pa.Array, winners: pa.Array, templates: pa.Array) -> pa.Array:
     rows = zip(pages.to_pylist(), winners.to_pylist(), templates.to_pylist())
-    return pa.array([Layout(html).article(won or [], set(fixed or ())) for html, won, fixed in rows], pa.string())
+    texts = [Layout(html).article(dict(won or ()), set(fixed or ())) for html, won, fixed in rows]
+    return pa.array(texts, pa.string())
 
 
 def with_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:

@@ -12,15 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from playtally.llm.arrays import (
-    as_lists,
-    as_structs,
-    flat_values,
-    owners,
-    places_in_runs,
-    run_heads,
-    scrambled,
-)
+from playtally.llm.arrays import as_lists, as_structs, flat_values, owners, places_in_runs, run_heads, scrambled
 from playtally.llm.frames import whole_text
 from playtally.llm.tasks import computed
 from playtally.llm.words import Words, char_positions

@@ -6,7 +6,7 @@ this file, DuckDB SQL states some of the jobs a second time, for the tests to co
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.llm import extraction, jaccard, mixing, packing, substrings, token_counts, toxicity, vector_search
@@ -84,7 +84,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
-def _is_held_out():
+def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 

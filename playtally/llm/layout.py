@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections.abc import Container as Lookup
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -11,12 +11,14 @@ from playtally.llm.markup import HEADINGS, Container, read_page
 # Element names, and words of class names, ids and roles, that commonly mark these parts of a page.
 _CLUTTER_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
 _CLUTTER_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment"
-    " comments complementary consent contentinfo cookie cookies copyright disclaimer discussion disqus foot"
-    " footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
-    " promo recommended related replies reply respond responses share sharing side sidebar signup social"
-    " sponsor sponsored subscribe tags toolbar topbar trending widget".split()
+    "ad ads advert alert aside banner breadcrumb byline comment complementary consent contentinfo cookie"
+    " copyright disclaimer discussion feedback foot footer gdpr legal login masthead menu meta modal nav navbar"
+    " navigation newsletter notice notification pager pagination popup promo rail recommended related replies"
+    " reply respond responses share sharing side sidebar signup social sponsor subscribe tags toolbar topbar"
+    " trending widget".split()
 )
+# These count even as part of a longer word, as in "commentlist".
+_CLUTTER_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|notice|promo|sidebar|sponsor")
 _INLINE_CLUTTER_WORDS = frozenset("ad ads advert advertisement promo share sponsored".split())
 _HEADER_WORDS = frozenset("header head".split())
 _ARTICLE_WORDS = frozenset("article body content entry main post prose story text".split())
@@ -38,8 +40,8 @@ _BONUS = 1.5
 
 @lru_cache(maxsize=1024)
 def _words_in(names: str) -> frozenset[str]:
-    own = (name for name in names.split() if not name.startswith(_INCIDENTAL))
-    return frozenset(word.lower() for name in own for word in _NAME_WORD.findall(name))
+    own = " ".join(name for name in names.split() if not name.startswith(_INCIDENTAL))
+    return frozenset(map(str.lower, _NAME_WORD.findall(own))).union(_CLUTTER_STEM.findall(own.lower()))
 
 
 def _name_words(attributes: dict[str, str]) -> frozenset[str]:
@@ -131,7 +133,7 @@ class Layout:
     @staticmethod
     def _classify(region: Region, page_prose: int) -> None:
         tag = region.container.tag
-        named = tag in _CLUTTER_TAGS or tag != "h1" and not region.words.isdisjoint(_CLUTTER_WORDS)
+        named = tag in _CLUTTER_TAGS or tag not in HEADINGS and not region.words.isdisjoint(_CLUTTER_WORDS)
         # A wrapper is often named for what lies beside the article, as in "content-sidebar".
         wraps_article = region.prose > page_prose * (0.3 if region.has_title else 0.9 if region.has_clutter else 1)
         is_menu = region.links > 2 and region.link_chars > 0.8 * region.chars and tag != "p"
@@ -139,21 +141,21 @@ class Layout:
         region.is_header = is_header and not named
         region.is_clutter = is_menu or is_header or named and not wraps_article
 
-    def candidates(self, templates: Lookup[str] = ()) -> list[Region]:
+    def candidates(self, templates: Collection[str] = ()) -> list[Region]:
         """The regions that could be the article, best first."""
         scored = (region for region in reversed(self.regions) if region.score and region.path not in templates)
         return sorted(scored, key=lambda region: -region.score)
 
-    def _chosen(self, winners: list[str], templates: Lookup[str]) -> list[Region]:
-        """The best region on the first winning path that the page has, and those that continue it."""
-        paths = {region.path for region in self.regions if not region.is_excluded}
-        own = [region.path for region in self.candidates(templates)[:1]]
-        path = next((path for path in [*winners, *own] if path in paths), None)
-        peers = [region for region in self.regions if region.path == path and not region.is_excluded]
-        best = max(peers, key=lambda region: region.score, default=None)
-        return [region for region in peers if region is best or best.name and region.name == best.name]
+    def _chosen(self, winners: Mapping[str, int], templates: Collection[str]) -> list[Region]:
+        """The region whose score and whose path's votes are highest together, and those that continue it."""
+        allowed = [region for region in self.regions if not region.is_excluded]
+        elected = [region for region in allowed if region.path in winners] or self.candidates(templates)[:1]
+        if not elected:
+            return []
+        best = max(elected, key=lambda region: region.score * winners.get(region.path, 1))
+        return [region for region in allowed if region.path == best.path and region.name == best.name != ""] or [best]
 
-    def article(self, winners: list[str], templates: Lookup[str]) -> str:
+    def article(self, winners: Mapping[str, int], templates: Collection[str]) -> str:
         """The blocks of the chosen regions but for clutter and templates, below the page's headline."""
         chosen = set(map(id, self._chosen(winners, templates)))
         inside, in_header, dropped = [], [], []

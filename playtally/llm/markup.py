@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -84,7 +85,9 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _Reader:
-    def __init__(self, mutes):
+    """Keeps the stack of open elements, and the text of the block that is being read."""
+
+    def __init__(self, mutes: Callable[[dict[str, str]], bool]):
         self.page, self._mutes = Page(), mutes
         self._stack = [_Open("", 0, False, False)]
         self._depths = defaultdict(lambda: [0])
@@ -103,7 +106,7 @@ class _Reader:
                 self.page.blocks.append(Block(text, self._stack[-1].container, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         return max(self._depths[tag][-1] for tag in tags)
 
     def _close_from(self, depth: int) -> None:
@@ -158,7 +161,7 @@ class _Reader:
         self._close_from(depth)
 
 
-def read_page(html: str, mutes=lambda attributes: False) -> Page:
+def read_page(html: str, mutes: Callable[[dict[str, str]], bool] = lambda attributes: False) -> Page:
     """Parse a page. The text of an inline element is left out if ``mutes`` says so of its attributes."""
     reader, pieces = _Reader(mutes), iter(_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")))
     reader.text(next(pieces))

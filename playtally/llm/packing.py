@@ -66,7 +66,7 @@ def pack_documents(
     little-endian), ``sequence_id`` and ``offset``. Other columns are dropped. Null and repeated ids
     are packed like any other, and no documents give no rows.
 
-    Pieces are dealt by hash into shards that are packed apart, which wastes less than one sequence
+    Pieces are dealt by hash into shards that are packed apart, which costs about one more sequence
     per ``shard_documents``. Where many rows are equal, a shard is packed in several parts.
     """
     if capacity < 1:

@@ -15,16 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import (
-    as_binaries,
-    as_lists,
-    as_structs,
-    flat_values,
-    offsets_of,
-    owners,
-    ranges,
-    run_heads,
-)
+from playtally.llm.arrays import as_binaries, as_lists, as_structs, flat_values, offsets_of, owners, ranges, run_heads
 from playtally.llm.fm_index import FMIndex
 from playtally.llm.frames import Workspace, digest, growing, joined_by_text, stored, whole_text, with_fields
 from playtally.llm.tasks import computed, map_small_groups

@@ -16,16 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import (
-    as_lists,
-    as_structs,
-    flat_values,
-    offsets_of,
-    owners,
-    places_in_runs,
-    run_heads,
-    scrambled,
-)
+from playtally.llm.arrays import as_lists, as_structs, flat_values, offsets_of, owners, places_in_runs, scrambled
 from playtally.llm.frames import Workspace, bounded_sample, whole_text, with_fields
 from playtally.llm.minhash import Banding
 from playtally.llm.segments import ExtremeValues, maximal_segments

@@ -24,6 +24,9 @@ from playtally.llm.tasks import computed, map_large_groups, rebatched
 DIRECTORY_ZONES = 4096
 SHARD_COMPONENTS = 1 << 22
 _QUERY_BLOCK = 512
+_ANSWERS = "shard int, query long, vec_id long, vector array<long>, hits array<struct<vec_id: long, score: long>>"
+# Just below the root of 2**63.
+_MAX_NORM = 3.037e9
 
 
 def quantized(vector: str | Column, scale: float = 256) -> Column:
@@ -40,7 +43,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     """Rows with an id and a whole vector, short enough for all its products to fit 64 bits."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.withColumn("norm", F.sqrt(square)).where(F.col("vec_id").isNotNull() & (F.col("norm") < 3.037e9))
+    return rows.withColumn("norm", F.sqrt(square)).where(F.col("vec_id").isNotNull() & (F.col("norm") < _MAX_NORM))
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -139,10 +142,9 @@ class PivotIndex:
     directory: _Directory
 
     def _ask(self, visits: DataFrame, k: int) -> DataFrame:
-        returns = "shard int, query long, vec_id long, vector array<long>, hits array<struct<vec_id: long, score: long>>"
         rows = self.rows.drop("norm").unionByName(visits, allowMissingColumns=True)
         search = partial(_search_shard, self.pivots, k)
-        return map_large_groups(rows, "shard", search, returns, ["query", "pivot", "radius"])
+        return map_large_groups(rows, "shard", search, _ANSWERS, ["query", "pivot", "radius"])
 
     def top_k(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best vectors for each query row.

@@ -42,7 +42,7 @@ def test_blocks_of_odd_markup(source, blocks):
 
 @pytest.mark.parametrize("unit", ["<div>", "<a ", "<!--", '<p x="', "</i><b>", "<header><h1>"])
 def test_hostile_markup_takes_linear_time(unit):
-    assert Layout(f"<article><h1>Title</h1>{STORY}</article>" + unit * 30_000).article([], ()) == ARTICLE
+    assert Layout(f"<article><h1>Title</h1>{STORY}</article>" + unit * 30_000).article({}, ()) == ARTICLE
 
 
 @pytest.mark.parametrize(
@@ -50,7 +50,7 @@ def test_hostile_markup_takes_linear_time(unit):
     [
         f"<header><h1>Site</h1>{MENU}</header><article><h1>Title</h1>{STORY}</article><footer>{CHATTER}</footer>",
         f"<main><article><header><h1>Title</h1><p>By A. Writer</header>{STORY}<aside>{CHATTER}</aside></article>",
-        f"<div class=post><h1>Title</h1><div class=entry-content>{STORY}</div></div><div id=comments>{CHATTER}</div>",
+        f"<div class=post><h1>Title</h1><div class=entry-content>{STORY}</div></div><div id=commentlist>{CHATTER}</div>",
         f"<form><div class=content-sidebar-wrap><div><h1>Title</h1>{STORY}</div><div class=sideBar>Ad</div></div>",
         f"<div class=cookie-notice>{CHATTER}</div><div class='post tag-ads'><h1>Title</h1>{STORY}{MENU}</div>",
         f"<table><tr><td>{MENU}<td><h1>Title</h1>{STORY}<form><p>Sign up</form><span class=ad>Buy</span></table>",
@@ -59,7 +59,7 @@ def test_hostile_markup_takes_linear_time(unit):
     ids=range(7),
 )
 def test_a_page_alone_in_common_layouts(source):
-    assert Layout(source).article([], ()) == ARTICLE
+    assert Layout(source).article({}, ()) == ARTICLE
 
 
 def test_a_host_outvotes_a_misleading_page_and_sheds_its_templates(spark):
@@ -70,14 +70,22 @@ def test_a_host_outvotes_a_misleading_page_and_sheds_its_templates(spark):
         f"<div class=y><p>{prose(rng, 300 if at == 0 else 9)}</p></div>"
         for at, story in enumerate(stories)
     ]
-    assert stories[0] not in Layout(sources[0]).article([], ())
+    assert stories[0] not in Layout(sources[0]).article({}, ())
     rows = [(at, f"https://user@Blog.example.com:80/{at}", source) for at, source in enumerate(sources)]
     paths = host_paths(pages(spark, rows + rows[:1] * 20))
-    assert in_any_order(paths) == [("blog.example.com", ["body>div.x*"], ["body>div.x*>div.k"])]
+    assert in_any_order(paths) == [("blog.example.com", {"body>div.x*": 700}, ["body>div.x*>div.k"])]
     found = with_main_text(pages(spark, rows), paths).orderBy("page_id").collect()
     assert [row.text for row in found] == [f"{story}\n\nEnd." for story in stories]
 
 
+def test_a_host_can_have_two_layouts_that_share_a_path(spark):
+    rng = random.Random(14)
+    stories = [prose(rng, 60) for _ in range(9)]
+    layouts = ["<div><p>{0}</p></div>"] * 6 + ["<div><p>{1}</p></div><article><p>{0}</p></article>"] * 3
+    rows = [(at, "http://a.example/", layouts[at].format(story, prose(rng, 5))) for at, story in enumerate(stories)]
+    assert [row.text for row in with_main_text(pages(spark, rows)).orderBy("page_id").collect()] == stories
+
+
 def test_odd_rows(spark):
     page, long = f"<article><h1>Title</h1>{STORY}</article>", prose(random.Random(12), 100_000)
     rows = [

@@ -16,13 +16,13 @@ def rows():
     base, long, chain = prose(rng, 150), prose(rng, 30_000), [prose(rng, 100)]
     for _ in range(8):
         chain.append(edited(rng, chain[-1], 2))
-    ten = "a b c d e f g h i"
+    nine = "a b c d e f g h i"
     texts = [
         *(edited(rng, base, rng.randrange(5)) for _ in range(90)),
         *(prose(rng, 60) for _ in range(40)),
         *chain,
         *(long, edited(rng, long, 300), long[: len(long) // 2]),
-        *(ten, ten[:-2], ten.replace(" ", "\n"), "la " * 50, "la " * 9, "short one", "one short"),
+        *(nine, nine[:-2], nine.replace(" ", "\n"), "la " * 50, "la " * 9, "short one", "one short"),
     ]
     return [*zip(rng.sample(range(500), len(texts)), texts), *ODD_ROWS, (None, base)]
 

@@ -25,7 +25,8 @@ def rows():
 
 
 def planned(spark, docs):
-    weights = [("hot", 1.5), ("hot", 0.5), ("plain", 1.0), ("tiny", 5.0), (None, 1.0), ("absent", 9.0), ("unwanted", None)]
+    weights = [("hot", 1.5), ("hot", 0.5), ("plain", 1.0), ("tiny", 5.0), (None, 1.0)]
+    weights += [("absent", 9.0), ("unwanted", None)]
     return mix_sources(docs, spark.createDataFrame(weights, "source string, weight double"), 1.5, block_words=16)
 
 

@@ -53,8 +53,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     packed = pack_documents(with_clashes(documents(spark, rows)), bpe_file(), 64, shard_documents=50)
     joined, pieces = dict(sequences(packed).select("sequence_id", "ids").collect()), packed.collect()
     read_back = [
-        (row.doc_id, row.piece, row.start, struct.unpack_from(f"<{row.length}I", joined[row.sequence_id], 4 * row.offset))
-        for row in pieces
+        (*row[:3], struct.unpack_from(f"<{row.length}I", joined[row.sequence_id], 4 * row.offset)) for row in pieces
     ]
     assert in_any_order(read_back) == in_any_order(expected)
     assert max(map(len, joined.values())) == 4 * 64

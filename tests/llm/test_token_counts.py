@@ -25,7 +25,7 @@ def ids():
 def batches():
     rng = random.Random(5)
     tricky = ["".join(rng.choices(PIECES, k=rng.randrange(14))) for _ in range(3000)]
-    unicode = ["a" + chr(rng.choice([rng.randrange(0xD800), rng.randrange(0xE000, 0x20000)])) + "'s" for _ in range(1500)]
+    unicode = [f"a{chr(point)}'s" for point in rng.sample([*range(0xD800), *range(0xE000, 0x20000)], 1500)]
     return [tricky, [None, ""], [], unicode, ["=" * 300, " " * 40 + "x", "Unbelievably antidisestablishmentarian"]]
 
 

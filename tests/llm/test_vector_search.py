@@ -52,7 +52,8 @@ def test_bounds_spare_most_of_a_clustered_shard():
 
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
     values = [0.5, -0.001, float("nan"), float("-inf"), 1e30, None]
-    assert spark.createDataFrame([(values,)], "v array<float>").select(quantized("v")).first()[0] == [128, -1] + [None] * 4
+    rows = spark.createDataFrame([(values,)], "v array<float>")
+    assert rows.select(quantized("v")).first()[0] == [128, -1, None, None, None, None]
 
 
 def test_the_job_matches_its_sql(spark, large_dir):

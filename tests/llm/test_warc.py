@@ -79,7 +79,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark, entries, tmp
     for (kind, name), row in found.items():
         assert row.refers_to == f"<urn:test:{name}>"
         assert row.block_digest == "sha256:" + hashlib.sha256(row.content.encode()).hexdigest()
-        assert row.concurrent_to == (found["conversion", name].record_id if kind == "metadata" and name in texts else None)
+        has_sibling = kind == "metadata" and name in texts
+        assert row.concurrent_to == (found["conversion", name].record_id if has_sibling else None)
     page = notes["page"]["response"]
     assert [tuple(field.values()) for field in notes["page"]["warc_headers"]] == entries[0][0]
     assert [field["value"] for field in page["http_headers"][1:]] == ["a", "b"]
