@@ -48,7 +48,9 @@ def _of_control(value: Column, variant: str, *peers: str) -> Column:
     return F.max(F.when(F.col(variant) == CONTROL, value)).over(Window.partitionBy(*peers))
 
 
-def moments_of(players: DataFrame, metrics: Mapping[str, Column], by: Sequence[str] = (), **totals: Column) -> DataFrame:
+def moments_of(
+    players: DataFrame, metrics: Mapping[str, Column], by: Sequence[str] = (), **totals: Column
+) -> DataFrame:
     """``users``, ``mean`` and population ``variance`` per variant and ``metric``.
 
     ``players`` has one row for each player, test and value of ``by``, on which every metric is a number.

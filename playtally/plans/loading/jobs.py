@@ -150,7 +150,8 @@ def team_workspace_comparison(
     )
     deliveries = read_table(spark, data_dir, "flat_events").join(wanted, "file_name")
     # Either input can grow. The teams' runs are filled anew whenever one of them has.
-    load_id = "after shipments " + str([len(shipments(root, data_dir, name)) for name in ("flat_events", "load_requests")])
+    inputs = ("flat_events", "load_requests")
+    load_id = " and ".join(f"{name}-{len(shipments(root, data_dir, name))}" for name in inputs)
     with staged(deliveries, "team") as by_team:
 
         def deliver(team: str) -> None:

@@ -54,7 +54,8 @@ class IdIndex:
         """
         self._catch_up()
         turns = 2 ** math.ceil(math.log2(max(id_bytes / MAX_BROADCAST_ID_BYTES, 1)))
-        stored = self._store.read(_IDS, [part for part in self._store.parts(_IDS.name) if partition_of(part)[0] in runs])
+        parts = [part for part in self._store.parts(_IDS.name) if partition_of(part)[0] in runs]
+        stored = self._store.read(_IDS, parts)
 
         def found(turn: int) -> DataFrame:
             asked = F.broadcast(events.where(_share(turns) == turn).select(*EVENT_KEY).distinct())

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,15 @@ from playtally.sources.folder import Folder, literal_path
 from playtally.sources.tables import table_path
 
 
+class Target(Protocol):
+    """A stored table that remembers its loads."""
+
+    folder: Folder
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether the load with this id is in the table."""
+
+
 @dataclass(frozen=True)
 class Shipment:
     """The files that one run of a job was the first to find. They are loaded together, under ``load_id``."""
@@ -57,7 +67,7 @@ def shipments(home: Folder, data_dir: str, name: str) -> list[Shipment]:
     ]
 
 
-def pending(target, data_dir: str, name: str = "game_events") -> list[tuple[DataFrame, str]]:
-    """The rows and load id of each shipment that a stored table, the ``target``, does not have yet."""
+def pending(target: Target, data_dir: str, name: str = "game_events") -> list[tuple[DataFrame, str]]:
+    """The rows and load id of each shipment that ``target`` does not have yet."""
     waiting = (each for each in shipments(target.folder, data_dir, name) if not target.has_load(each.load_id))
     return [(shipment.rows(), shipment.load_id) for shipment in waiting]

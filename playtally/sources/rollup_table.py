@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playtally.operators.rollups import Rollup
 from playtally.schema import STORED_EVENT
-from playtally.session import staged
 from playtally.sources.event_table import EventTable
 from playtally.sources.folder import Folder
 from playtally.sources.store import Layout, Store, no_rows, partition_of

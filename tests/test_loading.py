@@ -125,8 +125,8 @@ def test_times_keep_their_clock_reading_to_the_millisecond(spark):
 
 def test_numbers_keep_their_digits(spark):
     numbers = '{"a":0.12345678901234567891,"b":[1e400,-2.50E-3,7],"c":"1.10, \\"2.20]"}'
-    line = f'{{"user_id": 12345678.5, "device": {{"os_version": 17.10 }}, "ab_tests": 1.0, "event_properties": {numbers}}}'
-    (row,) = flattened(spark, [line])
+    start = '{"user_id": 12345678.5, "device": {"os_version": 17.10 }, "ab_tests": 1.0, "event_properties": '
+    (row,) = flattened(spark, [start + numbers + "}"])
     assert [row[name] for name in ("user_id", "os_version", *JSON_FIELDS)] == ["12345678.5", "17.10", "1.0", numbers]
 
 

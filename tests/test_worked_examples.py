@@ -66,8 +66,14 @@ STORY_ANSWERS = {
     "cohort_day_users": ("cohort_date day_n users", [(day(0), 0, 2), (day(0), 1, 1), (day(0), 8, 1), (day(2), 0, 1)]),
     "funnel_overview": ("installs tutorial gacha purchase pct_purchase", [(3, 1, 0, 1, 33.3)]),
     "payment_failures": ("failures failed_usd users never_bought", [(2, 20, 2, 1)]),
-    "cohort_source_retention": ("installs d1_retention d7_retention d30_retention", [(1, 0, None, None), (2, 50, 50, None)]),
-    "bot_share_by_source": ("install_source suspects estimated_bots wasted_usd", [("ads", 1, 1, 2), ("organic", 0, 0, 0)]),
+    "cohort_source_retention": (
+        "installs d1_retention d7_retention d30_retention",
+        [(1, 0, None, None), (2, 50, 50, None)],
+    ),
+    "bot_share_by_source": (
+        "install_source suspects estimated_bots wasted_usd",
+        [("ads", 1, 1, 2), ("organic", 0, 0, 0)],
+    ),
     "ab_group_sizes": ("variant users share", [("control", 2, 2 / 3), ("new", 1, 1 / 3)]),
     "ab_group_composition": (
         "variant value share",
@@ -198,8 +204,8 @@ def test_ads_can_win_a_rollout_but_purchases_before_a_test_cannot(job):
 
 
 def test_a_report_on_the_loaded_table_sees_rows_of_every_origin(spark, tmp_path):
-    moment = f"{day(0)}T13:00:00Z"
-    line = {"event_name": "iap_purchase", "user_id": "c", "event_timestamp": moment, "event_properties": {"price_usd": 2}}
+    line = {"event_name": "iap_purchase", "user_id": "c", "event_properties": {"price_usd": 2}}
+    line["event_timestamp"] = f"{day(0)}T13:00:00Z"
     flat = purchase("d", 4) | {"cohort_date": str(day(0)), "file_name": "r/events.parquet"}
     visits = [session(user, tests={"t": variant}) for user, variant, _ in AMOUNTS]
     data_dir = write_tables(
