@@ -50,7 +50,7 @@ def test_hostile_markup_takes_linear_time(unit):
     [
         f"<header><h1>Site</h1>{MENU}</header><article><h1>Title</h1>{STORY}</article><footer>{CHATTER}</footer>",
         f"<main><article><header><h1>Title</h1><p>By A. Writer</header>{STORY}<aside>{CHATTER}</aside></article>",
-        f"<div class=post><h1>Title</h1><div class=entry-content>{STORY}</div></div><div id=commentlist>{CHATTER}</div>",
+        f"<div class=post><h1>Title</h1><div class=entry-content>{STORY}</div></div><div id=commentlist>{CHATTER}",
         f"<form><div class=content-sidebar-wrap><div><h1>Title</h1>{STORY}</div><div class=sideBar>Ad</div></div>",
         f"<div class=cookie-notice>{CHATTER}</div><div class='post tag-ads'><h1>Title</h1>{STORY}{MENU}</div>",
         f"<table><tr><td>{MENU}<td><h1>Title</h1>{STORY}<form><p>Sign up</form><span class=ad>Buy</span></table>",
