@@ -15,6 +15,7 @@ from playtally.sources.folder import Folder
 HEADERS = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
 _RECORDS = pa.struct({"headers": HEADERS, "block": pa.binary(), "is_complete": pa.bool_(), "file": pa.string()})
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_BORDER = _BLANK_LINE + b"WARC/"
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -63,7 +64,7 @@ def write_warc(records: DataFrame, path: str) -> None:
     # The text writer copies bytes as they are, and ends each record with the separator.
     content = F.concat(head, F.lit(_BLANK_LINE), "block").cast("string")
     rows = records.select(header("WARC-Type").alias("record_type"), content)
-    rows.write.partitionBy("record_type").text(path, compression="gzip", lineSep=_BLANK_LINE.decode())
+    rows.write.partitionBy("record_type").options(**_FAST_GZIP).text(path, lineSep=_BLANK_LINE.decode())
     for folder in Folder(records.sparkSession, path).descendants(1):
         for name in folder.names():
             folder.rename(name, name.replace(".txt.gz", ".warc.gz"))
