@@ -1,7 +1,9 @@
 """Running NumPy code on Arrow batches inside Spark tasks."""
 
+import ctypes
 import io
 import itertools
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -44,6 +46,13 @@ def _prepare(spark: SparkSession) -> None:
     _prepared_applications.add(context.applicationId)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would else keep its peak while it idles."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _spark_type(returns: Type) -> str | DataType:
     return from_arrow_type(returns) if isinstance(returns, pa.DataType) else returns
 
@@ -78,6 +87,8 @@ def computed_in_bulk(rows: DataFrame, compute: Callable, returns: Type, column:
                 held = []
         if held:
             yield from compute(held)
+            held.clear()
+        _release_memory()
 
     return _arrow_column(rows, evaluate, returns, [column])
 
@@ -89,8 +100,13 @@ def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 
 def map_batches(rows: DataFrame, task: Callable, returns: Type) -> DataFrame:
     """Stream the record batches of each partition through ``task``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        _release_memory()
+
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(task, _spark_type(returns))
+    return rows.mapInArrow(run, _spark_type(returns))
 
 
 def _in_groups(rows: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
