@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+_MATRIX_COLUMNS = 4096
+
 
 def offsets_of(lengths) -> np.ndarray:
     """The offsets of rows with these lengths."""
@@ -39,6 +41,25 @@ def places_in_runs(*keys: np.ndarray) -> np.ndarray:
     return ranges(0, np.diff(run_offsets(*keys)))
 
 
+def overlaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many distinct values each two rows share, as the product of their incidence matrix."""
+    count, values = len(offsets) - 1, values[offsets[0] : offsets[-1]]
+    order = np.argsort(values, kind="stable")
+    values, rows = values[order], owners(offsets)[order]
+    distinct = run_heads(values, rows)
+    heads, rows = run_heads(values[distinct]), rows[distinct]
+    shared = ~(heads & np.roll(heads, -1))
+    columns, sharing = np.cumsum(heads[shared]) - 1, rows[shared]
+    common = np.zeros((count, count))
+    for low in range(0, columns.max(initial=-1) + 1, _MATRIX_COLUMNS):
+        start, end = np.searchsorted(columns, [low, low + _MATRIX_COLUMNS])
+        incidence = np.zeros((count, columns[end - 1] + 1 - low), np.float32)
+        incidence[sharing[start:end], columns[start:end] - low] = 1
+        common += incidence @ incidence.T
+    np.fill_diagonal(common, np.bincount(rows, minlength=count))
+    return common
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers: the finalizer of SplitMix64."""
     values = values.astype(np.uint64)

@@ -4,6 +4,7 @@ Equal texts are collapsed first. The rest are shuffled on their band hashes, and
 or more names a *hub*, its smallest member. Buckets with the same hub are merged, so a text is sent
 to a few hubs instead of to every band. There the candidates are verified on their full n-gram sets.
 A large hub is cut into tiles of bounded size that different tasks compare, so no bucket is capped.
+Pairs within its *core* (see :mod:`.cores`) need no tiles; only the other members, its *rim*, meet all.
 """
 
 import itertools
@@ -12,12 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.llm.arrays import as_lists, as_structs, flat_values, owners, run_heads
+from playtally.llm.arrays import as_lists, as_structs, flat_values, overlaps
 from playtally.llm.components import connected_components
+from playtally.llm.cores import core_stars, find_cores
 from playtally.llm.frames import Workspace, digest, growing, joined_by_text, row_digest, stored, whole_text
 from playtally.llm.minhash import Banding
 from playtally.llm.tasks import computed, group_offsets, map_small_groups
@@ -25,7 +27,6 @@ from playtally.llm.words import Words
 
 _TILE = ("hub", "low_block", "high_block")
 _BLOCK_WORDS = 250_000
-_MATRIX_COLUMNS = 4096
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,11 @@ class Similarity:
         """The bands and rows that reach the recall."""
         return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 
+    @property
+    def halfway(self) -> float:
+        """Two texts that are both this similar to a third are linked, with a margin for rounding."""
+        return min((1 + self.threshold) / 2 + 1e-9, 1.0)
+
 
 def _sign(n: int, banding: Banding, texts: pa.Array) -> pa.Array:
     words = Words(texts)
@@ -68,65 +74,71 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("key", node.alias("node"), "copies", "n_words", "buckets")
 
 
-def _tiles(docs: DataFrame, signatures: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """Each candidate text, once for every tile in which it is compared."""
+def _candidates(docs: DataFrame, signatures: DataFrame, work: Workspace) -> DataFrame:
+    """Each text that shares a bucket with another, with its ``hubs`` and as yet without a ``core``."""
     members = signatures.select("key", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.xxhash64("key")).alias("hub"))
     shared = work.table(buckets.where(F.col("size") > 1).drop("size"))
-    seats = work.table(
-        members.join(growing(shared), "bucket")
-        .groupBy("key")
-        .agg(F.collect_set("hub").alias("hubs"))
-        .join(growing(signatures.drop("buckets")), "key")
-        .withColumn("hub", F.explode("hubs"))
-    )
-    wanted = F.greatest(F.count("*") / similarity.block_texts, F.sum("n_words") / _BLOCK_WORDS)
-    hubs = seats.groupBy("hub").agg(F.least(F.ceil(wanted), F.count("*")).alias("blocks"))
-    large_hubs = work.table(hubs.where(F.col("blocks") > 1))
+    seated = members.join(growing(shared), "bucket").groupBy("key").agg(F.collect_set("hub").alias("hubs"))
     texts = docs.select(digest(whole_text()).alias("key"), whole_text().alias("text")).dropDuplicates(["key"])
-    blocks = F.coalesce("blocks", F.lit(1))
+    candidates = work.table(seated.join(growing(signatures.drop("buckets")), "key").join(growing(texts), "key"))
+    return candidates.withColumn("core", F.lit(None).cast("binary"))
+
+
+def _large_hubs(candidates: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """Each ``hub`` of several ``blocks``: first its ``rim_blocks``, then those of its ``main_core``."""
+
+    def blocks_for(texts: Column, words: Column) -> Column:
+        return F.least(F.ceil(F.greatest(texts / similarity.block_texts, words / _BLOCK_WORDS)), texts)
+
+    texts, words = F.col("texts"), F.col("words")
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct(texts, words, "core")))
+    hubs = (
+        candidates.select("core", "n_words", F.explode("hubs").alias("hub"))
+        .groupBy("hub", "core")
+        .agg(F.count("*").alias("texts"), F.sum("n_words").alias("words"))
+        .groupBy("hub")
+        .agg(F.sum(texts).alias("texts"), F.sum(words).alias("words"), main.alias("main"))
+        .where(blocks_for(texts, words) > 1)
+    )
+    core_texts, core_words = (F.coalesce(F.col("main")[name], F.lit(0)) for name in ("texts", "words"))
+    rim = blocks_for(texts - core_texts, words - core_words)
+    sizes = rim.alias("rim_blocks"), (rim + blocks_for(core_texts, core_words)).alias("blocks")
+    return work.table(hubs.select("hub", F.col("main.core").alias("main_core"), *sizes))
+
+
+def _tiles(candidates: DataFrame, large_hubs: DataFrame) -> DataFrame:
+    """Each candidate, once for every tile in which it is compared. Its ``team`` is its core, or itself."""
+    rim, blocks, draw = F.col("rim_blocks"), F.col("blocks"), F.hash("key")
+    in_core = F.col("core") == F.col("main_core")
     return (
-        texts.join(growing(seats.join(large_hubs, "hub", "left")), "key")
-        .withColumn("block", F.pmod(F.hash("key"), blocks))
+        candidates.withColumn("hub", F.explode("hubs"))
+        .join(large_hubs, "hub", "left")
+        .fillna(1, ["rim_blocks", "blocks"])
+        .where(rim > 0)
+        .withColumn("team", F.xxhash64(F.coalesce("core", "key")))
         .withColumn("earlier_hubs", F.filter("hubs", lambda hub: hub < F.col("hub")))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("block", F.when(in_core, rim + F.pmod(draw, blocks - rim)).otherwise(F.pmod(draw, rim)))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.when(in_core, rim).otherwise(blocks) - 1)))
         .withColumn("low_block", F.least("block", "other_block"))
         .withColumn("high_block", F.greatest("block", "other_block"))
-        .select(*_TILE, "block", "earlier_hubs", "node", "copies", "text")
+        .select(*_TILE, "block", "team", "earlier_hubs", "node", "copies", "text")
     )
 
 
-def _overlaps(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many distinct values each two rows share, as the product of their incidence matrix."""
-    count, values = len(offsets) - 1, values[offsets[0] : offsets[-1]]
-    order = np.argsort(values, kind="stable")
-    values, rows = values[order], owners(offsets)[order]
-    distinct = run_heads(values, rows)
-    heads, rows = run_heads(values[distinct]), rows[distinct]
-    shared = ~(heads & np.roll(heads, -1))
-    columns, sharing = np.cumsum(heads[shared]) - 1, rows[shared]
-    overlaps = np.zeros((count, count))
-    for low in range(0, columns.max(initial=-1) + 1, _MATRIX_COLUMNS):
-        start, end = np.searchsorted(columns, [low, low + _MATRIX_COLUMNS])
-        incidence = np.zeros((count, columns[end - 1] + 1 - low), np.float32)
-        incidence[sharing[start:end], columns[start:end] - low] = 1
-        overlaps += incidence @ incidence.T
-    np.fill_diagonal(overlaps, np.bincount(rows, minlength=count))
-    return overlaps
-
-
 def _verify(similarity: Similarity, tiles: pa.RecordBatch) -> list[np.ndarray]:
-    """Both rows and the similarity of each link. A pair counts only at the first hub it shares."""
+    """Both rows and the similarity of each link between teams. A pair counts only at the first hub it shares."""
     grams, gram_offsets = Words(tiles["text"]).ngrams(similarity.n)
     hubs, hub_offsets = flat_values(tiles["earlier_hubs"])
-    block, low, high = (tiles[name].to_numpy() for name in ("block", "low_block", "high_block"))
+    team, block, low, high = (tiles[name].to_numpy() for name in ("team", "block", "low_block", "high_block"))
     links = []
     for start, end in itertools.pairwise(group_offsets(tiles, _TILE)):
-        due = np.triu(_overlaps(hubs.to_numpy(), hub_offsets[start : end + 1]) == 0, 1)
+        due = np.triu(overlaps(hubs.to_numpy(), hub_offsets[start : end + 1]) == 0, 1)
+        due &= team[start:end, None] != team[start:end]
         if low[start] != high[start]:
             due &= block[start:end, None] != block[start:end]
         left, right = np.nonzero(due)
-        common = _overlaps(grams, gram_offsets[start : end + 1]) if len(left) else np.zeros((0, 0))
+        common = overlaps(grams, gram_offsets[start : end + 1]) if len(left) else np.zeros((0, 0))
         jaccard = common[left, right] / (common[left, left] + common[right, right] - common[left, right])
         close = jaccard >= similarity.threshold
         links.append((start + left[close], start + right[close], jaccard[close]))
@@ -152,11 +164,24 @@ def _stars(similarity: Similarity, tiles: pa.RecordBatch) -> pa.RecordBatch:
     return stars.filter(partners > 0)
 
 
-def _linked_texts(docs: DataFrame, signatures: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    tiles = _tiles(docs, signatures, similarity, work)
+def _tile_stars(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     node = tiles.schema["node"].dataType
     returns = StructType().add("node", node).add("root", node).add("partners", "long")
-    return work.table(map_small_groups(tiles, _TILE, partial(_stars, similarity), returns, ["node"]))
+    return map_small_groups(tiles, _TILE, partial(_stars, similarity), returns, ["node"])
+
+
+def _linked_texts(candidates: DataFrame, similarity: Similarity, closeness: float, work: Workspace) -> DataFrame:
+    """Edges from ``node`` to ``root`` that span the classes, with cores of texts so close to their leader.
+
+    The ``partners`` add up to each text's links if ``closeness`` is at least :attr:`Similarity.halfway`.
+    """
+    large_hubs = _large_hubs(candidates, similarity, work)
+    if large_hubs.isEmpty():
+        return work.table(_tile_stars(_tiles(candidates, large_hubs), similarity))
+    cores = find_cores(candidates, large_hubs, similarity.n, closeness, work)
+    candidates = candidates.drop("core").join(growing(cores.select("key", "core")), "key", "left")
+    tiles = _tiles(candidates, _large_hubs(candidates, similarity, work))
+    return work.table(_tile_stars(tiles, similarity).unionByName(core_stars(cores, work)))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -166,7 +191,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     Prefer that function where groups of near copies are large, as their pairs are quadratic.
     """
     with Workspace() as work:
-        tiles = _tiles(docs, work.table(_signatures(docs, similarity)), similarity, work)
+        candidates = _candidates(docs, work.table(_signatures(docs, similarity)), work)
+        tiles = _tiles(candidates, _large_hubs(candidates, similarity, work))
         id_type = docs.schema["doc_id"].dataType
         returns = StructType().add("left_id", id_type).add("right_id", id_type).add("jaccard", "double")
         return stored(map_small_groups(tiles, _TILE, partial(_pairs, similarity), returns, ["node"]))
@@ -181,7 +207,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with Workspace() as work:
         signatures = work.table(_signatures(docs, similarity))
-        linked = _linked_texts(docs, signatures, similarity, work)
+        linked = _linked_texts(_candidates(docs, signatures, work), similarity, similarity.halfway, work)
         roots = connected_components(linked.select("node", "root"), work)
         partners = linked.groupBy("node").agg(F.sum("partners").alias("partners"))
         texts = signatures.join(growing(roots), "node", "left").join(growing(partners), "node", "left")
@@ -201,7 +227,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     every run keeps the same one. No documents give no rows.
     """
     with Workspace() as work:
-        linked = _linked_texts(docs, work.table(_signatures(docs, similarity)), similarity, work)
+        candidates = _candidates(docs, work.table(_signatures(docs, similarity)), work)
+        linked = _linked_texts(candidates, similarity, similarity.threshold, work)
         beaten = stored(connected_components(linked.select("node", "root"), work).select("node.key"))
     precedence = F.struct(F.isnull("doc_id"), "doc_id", row_digest(docs))
     keyed = docs.select(F.struct("*").alias("row"), digest(whole_text()).alias("key"), precedence.alias("rank"))

@@ -18,6 +18,7 @@ ODD_ROWS = [(901, None), (902, ""), (903, " \t\n"), (None, "no id"), (904, "twic
 CLASHING = (
     "key row rank node copies size score passages found hub bucket block shard pieces length ids host templates"
     " winners n_words n_links n_tokens prefix_tokens repeated_spans epoch slot copy toxic fold query a.b"
+    " core team leads salt hot_id count"
 ).split()
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from playtally.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
 from playtally.llm.minhash import Banding
+from playtally.llm.tasks import map_small_groups
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_any_order, prose, with_clashes, words_of
 
 
@@ -66,14 +67,49 @@ def test_each_link_between_different_texts_is_listed_once(spark, rows, links):
     assert in_any_order(similar_pairs(documents(spark, rows), Similarity(block_texts=20))) == in_any_order(expected)
 
 
-def test_one_row_of_each_class_stays(spark, rows, links):
+@pytest.mark.parametrize("block_texts", [256, 9])
+def test_one_row_of_each_class_stays(spark, rows, links, block_texts):
     docs = with_clashes(documents(spark, rows))
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, Similarity(block_texts=block_texts))
     assert kept.columns == docs.columns
     expected = [(smallest_id(rows, group),) for group in set(groups_of(rows, links).values())]
     assert in_any_order(kept.select("doc_id")) == in_any_order(expected)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """Gets the number of rows that each join sends to its tiles."""
+    counts = []
+
+    def counting(tiles, *arguments):
+        counts.append(tiles.count())
+        return map_small_groups(tiles, *arguments)
+
+    monkeypatch.setattr("playtally.llm.jaccard.map_small_groups", counting)
+    return counts
+
+
+def test_the_links_of_a_tight_group_are_counted_without_its_pairs(spark, tile_rows):
+    base = prose(random.Random(16), 104)
+    # The longer texts share 100 of 121 and of 131 n-grams with each copy, and 120 of 130 with each other.
+    longer = [" ".join([base, *(f"more{at}" for at in range(extra))]) for extra in (20, 30)]
+    texts = [*(f"{base} copy{at % 1000}" for at in range(1200)), *longer]
+    found = similarity_classes(documents(spark, list(enumerate(texts))), Similarity(block_texts=20))
+    expected = [*((at, 0, 1200) for at in range(1200)), (1200, 0, 1201), (1201, 0, 1)]
+    assert in_any_order(found.select("doc_id", "class_id", "n_links")) == in_any_order(expected)
+    assert sum(tile_rows) < 5 * len(texts)
+
+
+def test_a_group_that_only_its_original_connects_is_dropped_without_its_pairs(spark, tile_rows):
+    rng = random.Random(17)
+    base = prose(rng, 104)
+    # Every fifth text is the original but for white space. Two of the others share 100 of 140 n-grams.
+    texts = [base + " " * at if at % 5 == 0 else f"{base} {prose(rng, 20)}" for at in range(1, 1001)]
+    kept = drop_near_duplicates(documents(spark, list(enumerate(texts))), Similarity(block_texts=40))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(tile_rows) < 5 * len(texts)
+
+
 def test_no_documents(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
