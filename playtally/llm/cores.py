@@ -54,10 +54,12 @@ def find_cores(texts: DataFrame, hubs: DataFrame, n: int, closeness: float, work
     of its hubs, so it is in one core at most. Where a leader is untypical or missing, more pairs are
     left to verify, but none is lost.
     """
-    seats = texts.select("key", F.explode("hubs").alias("hub")).join(hubs, "hub")
-    homes = seats.groupBy("key").agg(F.max(F.struct("blocks", "hub")).alias("home")).select("key", "home.*")
-    homes = work.table(homes.withColumn("block", F.pmod(F.hash("key"), "blocks")))
-    members = texts.select(*_MEMBER, "text").join(growing(homes), "key").withColumn("leads", F.lit(False))
+    seats = texts.select(*_MEMBER, "text", F.explode("hubs").alias("hub")).join(hubs, "hub")
+    members = work.table(
+        seats.groupBy(*_MEMBER, "text")
+        .agg(F.max("blocks").alias("blocks"), F.max_by("hub", F.struct("blocks", "hub")).alias("hub"))
+        .withColumns({"block": F.pmod(F.hash("key"), "blocks"), "leads": F.lit(False)})
+    )
     first_blocks = members.where(F.col("block") == 0)
     leaders = work.table(map_small_groups(first_blocks, _BLOCK, partial(_leaders, n), members.schema, ["key"]))
     blocks = members.unionByName(counted_out(leaders, "blocks", "block").withColumn("leads", F.lit(True)))
