@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from playtally.llm.arrays import as_binaries, as_lists, as_structs, offsets_of, owners, ranges
 from playtally.llm.bins import pack
-from playtally.llm.frames import whole_text
+from playtally.llm.frames import counted_out, stored, whole_text
 from playtally.llm.tasks import computed_in_bulk, map_large_groups, rebatched
 from playtally.llm.tokenizer import encoder_for, read_definition
 
@@ -32,6 +32,22 @@ def _cut(ids: np.ndarray, offsets: np.ndarray, capacity: int, end_id: int) -> pa
     return as_lists(as_structs(piece=piece, start=ends - lengths, length=lengths, ids=cut), bounds)
 
 
+def _salted(docs: DataFrame, crowd: int) -> tuple[DataFrame, int]:
+    """The documents and their number. Where over ``crowd`` rows share an id, each gets its own ``salt``.
+
+    Equal rows are counted and then numbered, so no salt depends on the order of the input.
+    """
+    docs = docs.select("doc_id", "text", F.lit(None).cast("long").alias("salt"))
+    ids = docs.groupBy(F.col("doc_id").alias("hot_id")).count()
+    total, most = ids.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if most <= crowd:
+        return docs, total
+    hot_ids, is_hot = stored(ids.where(F.col("count") > crowd)), F.col("doc_id").eqNullSafe(F.col("hot_id"))
+    copies = counted_out(docs.join(hot_ids, is_hot, "semi").groupBy("doc_id", "text").count(), "count", "copy")
+    salted = copies.select("doc_id", "text", F.xxhash64("text", "copy").alias("salt"))
+    return docs.join(hot_ids, is_hot, "anti").union(salted), total
+
+
 def _pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, end_id: int) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
 
@@ -39,7 +55,7 @@ def _pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, end_id: int)
         return (_cut(*encoded, capacity, end_id) for encoded in encoder_for(definition.value).encode(texts))
 
     pieces = computed_in_bulk(docs, tokenize, _PIECES, whole_text(), _BULK_BYTES)
-    return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
+    return docs.select("doc_id", "salt", pieces.alias("pieces")).select("doc_id", "salt", F.inline("pieces"))
 
 
 def _pack_shard(capacity: int, at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,20 +83,21 @@ def pack_documents(
     are packed like any other, and no documents give no rows.
 
     Pieces are dealt by hash into shards that are packed apart, which costs about one more sequence
-    per ``shard_documents``. Where many rows are equal, a shard is packed in several parts.
+    per ``shard_documents``. Many rows with one id, equal or not, are spread over all shards.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    shards = max(-(-docs.count() // shard_documents), 1)
+    docs, total = _salted(docs, shard_documents // 2)
+    shards = max(-(-total // shard_documents), 1)
     pieces = _pieces(docs, tokenizer, capacity, end_id)
-    returns = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    draw = F.xxhash64("doc_id", "piece", "length")
+    returns = StructType(list(pieces.drop("salt").schema)).add("sequence_id", "long").add("offset", "long")
+    identity = ("doc_id", "piece", "length")
     return map_large_groups(
-        pieces.withColumn("shard", F.pmod(draw, F.lit(shards))),
+        pieces.withColumn("shard", F.pmod(F.xxhash64(*identity, "salt"), F.lit(shards))).drop("salt"),
         "shard",
         partial(_pack_shard, capacity, shard_documents * 3 // 2),
         returns,
-        order=[F.col("length") == capacity, draw, "ids"],
+        order=[F.col("length") == capacity, F.xxhash64(*identity), "ids"],
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 import struct
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -63,6 +64,15 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     assert in_any_order(reordered) == in_any_order(pieces)
 
 
+def test_the_rows_of_a_hot_id_are_spread_over_all_shards(spark):
+    rows = [*[(7, "a hot row")] * 400, *[(None, None)] * 400, *((at, "a single row") for at in range(100, 500))]
+    pieces = pack_documents(documents(spark, rows), bpe_file(), 64, shard_documents=200).collect()
+    assert Counter(row.doc_id for row in pieces) == Counter(doc_id for doc_id, _ in rows)
+    for hot_id in (7, None):
+        per_shard = Counter(row.sequence_id >> 32 for row in pieces if row.doc_id == hot_id)
+        assert len(per_shard) == 6 and max(per_shard.values()) < 100
+
+
 def test_no_documents(spark):
     assert pack_documents(documents(spark, []), bpe_file()).collect() == []
 
