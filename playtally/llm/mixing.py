@@ -130,18 +130,31 @@ class Mix:
         rows = _on_source(self.documents.join(growing(taken), _DOCUMENT, "left"), self.sources)
         return rows.fillna({"taken": 0}).select("doc_id", "size", "source_size", "target", "taken", "source")
 
-    def texts(self) -> DataFrame:
+    def _with_rows(self, uses: DataFrame, crowd: int) -> DataFrame:
+        """Add the input ``row`` to each use. A much repeated row is sent out anew for every ``crowd`` copies."""
+        keyed = self.docs.select(row_digest(self.docs).alias("row_key"), F.struct("*").alias("row"))
+        rows, copy = keyed.dropDuplicates(["row_key"]), F.col("copy")
+        salt = _div(copy, crowd).alias("salt")
+        further = self.documents.where((copy >= crowd) & (copy % crowd == 0)).select("row_key", salt)
+        first = rows.join(growing(uses.where(copy < crowd)), "row_key")
+        if further.isEmpty():
+            return first
+        salted = rows.join(growing(further), "row_key")
+        rest = salted.join(growing(uses.where(copy >= crowd).select("*", salt)), ["row_key", "salt"])
+        return first.unionByName(rest.drop("salt"))
+
+    def texts(self, crowd: int = 10_000) -> DataFrame:
         """The input rows, once for each ``epoch`` that takes them, with the ``slot`` in which they begin.
 
-        The one document in which a source reaches its quota is cut after that word.
+        The one document in which a source reaches its quota is cut after that word. ``crowd`` is the
+        most copies of a row that share a join key; it does not change the result.
         """
         uses = self.spans.groupBy(*_DOCUMENT, "epoch", "size").agg(
             F.min("slot").alias("slot"), F.nullif(F.sum("length"), F.col("size")).alias("cut")
         )
-        rows = self.docs.select(row_digest(self.docs).alias("row_key"), F.struct("*").alias("row"))
         name = private_name()
         use = F.col(name)
-        joined = rows.dropDuplicates(["row_key"]).join(growing(uses), "row_key")
+        joined = self._with_rows(uses, crowd)
         words = F.slice(F.regexp_extract_all("text", F.lit(rf"\s*+{WORD_PATTERN}"), 0), 1, use["cut"].cast("int"))
         text = F.when(use["cut"].isNull(), F.col("text")).otherwise(F.array_join(words, ""))
         return (

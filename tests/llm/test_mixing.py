@@ -6,10 +6,12 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.llm import jobs
 from playtally.llm.mixing import mix_sources
 from tests.llm.corpus import documents, in_any_order, prose, with_clashes, words_of
+from tests.support import setting
 
 # 4,500 words are asked for. "tiny" can give only 200, and the others share 4,300 as 2 : 1 : 1.
 TARGETS = {"hot": 2150, "plain": 1075, "tiny": 200, "unwanted": 0, None: 1075}
@@ -71,6 +73,16 @@ def test_the_texts_hold_the_words_that_were_taken(mix, rows):
     assert {name: sum(len(words_of(row.text)) for row in texts if row.source == name) for name in TARGETS} == TARGETS
 
 
+def test_the_copies_of_one_row_are_shared_between_tasks(spark):
+    rows = [*[(1, "same old words", "hot")] * 1000, (2, "something else", "hot")]
+    mix = jobs.weighted_mix(with_clashes(documents(spark, rows)))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        texts = mix.texts(crowd=20).withColumn("task", F.spark_partition_id()).collect()
+    assert in_any_order(row[:-1] for row in texts) == in_any_order(mix.texts())
+    assert sum(len(words_of(row.text)) for row in texts) == 1.5 * 3002
+    assert max(Counter(row.task for row in texts).values()) < len(texts) / 3
+
+
 def test_the_order_of_the_input_does_not_matter(spark, rows, spans):
     again = planned(spark, documents(spark, rows[::-1])).spans.collect()
     assert [span[:7] for span in sorted(again)] == [span[:7] for span in spans]
