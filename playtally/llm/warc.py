@@ -1,6 +1,7 @@
 """WARC files as a table of records, each with its ``headers`` in order and its content ``block``."""
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -9,13 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm.tasks import BATCH_BYTES, map_batches
+from playtally.llm.tasks import BATCH_BYTES, computed, map_batches
 from playtally.sources.folder import Folder
 
 HEADERS = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
 _RECORDS = pa.struct({"headers": HEADERS, "block": pa.binary(), "is_complete": pa.bool_(), "file": pa.string()})
 
-_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_BORDER = _BLANK_LINE + b"WARC/"
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -52,22 +52,34 @@ def record(fields: dict[str, Column], block: Column) -> Column:
     return F.struct(present.alias("headers"), block.alias("block"))
 
 
+def _gzipped(content: bytes) -> bytes:
+    """A gzip member that ends in a zero byte: the highest of its size, or else that of an empty member after it."""
+    member = zlib.compress(content, zlib.Z_BEST_SPEED, zlib.MAX_WBITS | 16)
+    return member + _gzipped(b"") if member[-1] else member
+
+
+def _members(records: pa.Array) -> pa.Array:
+    return pa.array([_gzipped(content)[:-1] for content in records.to_pylist()], pa.binary())
+
+
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records to a new folder as ``record_type=<type>/*.warc.gz``, one gzip stream per file.
+    """Write records to a new folder as ``record_type=<type>/*.warc.gz``.
 
-    A line break within a header's value becomes a space.
+    Each record is a gzip member of its own, so archive tools can index the files and seek in them.
+    A line break within a header's value becomes a space, and a null block is an empty one.
     """
     lines = F.transform(
         "headers", lambda field: F.concat(field["name"], F.lit(": "), F.regexp_replace(field["value"], r"[\r\n]", " "))
     )
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), lines).cast("binary")
-    # The text writer copies bytes as they are, and ends each record with the separator.
-    content = F.concat(head, F.lit(_BLANK_LINE), "block").cast("string")
-    rows = records.select(header("WARC-Type").alias("record_type"), content)
-    rows.write.partitionBy("record_type").options(**_FAST_GZIP).text(path, lineSep=_BLANK_LINE.decode())
+    content = F.concat(head, F.lit(_BLANK_LINE), F.coalesce("block", F.lit(b"")), F.lit(_BLANK_LINE))
+    member = computed(records, _members, "binary", content).cast("string")
+    rows = records.select(header("WARC-Type").alias("record_type"), member.alias("member"))
+    # The text writer copies bytes as they are but insists on a separator, so that is each member's last byte.
+    rows.write.partitionBy("record_type").text(path, lineSep="\0")
     for folder in Folder(records.sparkSession, path).descendants(1):
         for name in folder.names():
-            folder.rename(name, name.replace(".txt.gz", ".warc.gz"))
+            folder.rename(name, name.replace(".txt", ".warc.gz"))
 
 
 def _join_fragments(fragments: Iterator[bytes]) -> Iterator[tuple[list, bytes, bool]]:

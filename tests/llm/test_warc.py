@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
@@ -57,6 +58,22 @@ def test_records_survive_a_round_trip(spark, entries, tmp_path):
     assert plain(read_warc(spark, str(tmp_path / "out")).where("is_complete")) == in_any_order(entries)
 
 
+def test_every_written_record_can_be_inflated_alone(spark, tmp_path):
+    # From 16 MB on, the size at the end of a gzip member has no zero as its last byte.
+    written = [entry("small", bytes(range(256))), entry("huge", b"x" * (17 << 20)), entry("empty", b"")]
+    rows = [(headers, block or None) for headers, block in written]
+    write_warc(spark.createDataFrame(rows, RECORDS).coalesce(1), str(tmp_path / "out"))
+    [file] = (tmp_path / "out").rglob("*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert sorted(filter(None, members)) == sorted(serialized(*each) for each in written)
+    assert read_warc(spark, str(tmp_path / "out")).where("is_complete").count() == len(written)
+
+
 def test_gzip_members_split_files_and_a_record_cut_short(spark, entries, tmp_path):
     many = [entry(str(at), b"x" * at) for at in range(300)]
     (tmp_path / "members.warc.gz").write_bytes(b"".join(gzip.compress(serialized(*each)) for each in entries))
