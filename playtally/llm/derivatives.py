@@ -148,9 +148,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     return prepared.select(F.inline(F.array(*both))).where(F.col("block").isNotNull())
 
 
-def build_derivatives(records: DataFrame, path: str) -> DataFrame:
+def build_derivatives(records: DataFrame, path: str, seekable: bool = False) -> DataFrame:
     """Write the :func:`derive_records` as WARC files in a new folder, and list what those files hold."""
-    write_warc(derive_records(records), path)
+    write_warc(derive_records(records), path, seekable)
     return read_warc(records.sparkSession, path).select(
         header("WARC-Type").alias("record_type"),
         header("WARC-Record-ID").alias("record_id"),

@@ -16,6 +16,7 @@ from playtally.sources.folder import Folder
 HEADERS = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
 _RECORDS = pa.struct({"headers": HEADERS, "block": pa.binary(), "is_complete": pa.bool_(), "file": pa.string()})
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_BORDER = _BLANK_LINE + b"WARC/"
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -62,24 +63,29 @@ def _members(records: pa.Array) -> pa.Array:
     return pa.array([_gzipped(content)[:-1] for content in records.to_pylist()], pa.binary())
 
 
-def write_warc(records: DataFrame, path: str) -> None:
+def write_warc(records: DataFrame, path: str, seekable: bool = False) -> None:
     """Write records to a new folder as ``record_type=<type>/*.warc.gz``.
 
-    Each record is a gzip member of its own, so archive tools can index the files and seek in them.
+    A file is one gzip stream. If it is to be ``seekable``, as tools that index archives need, each
+    record is a gzip member of its own, which takes more time and space.
     A line break within a header's value becomes a space, and a null block is an empty one.
     """
     lines = F.transform(
         "headers", lambda field: F.concat(field["name"], F.lit(": "), F.regexp_replace(field["value"], r"[\r\n]", " "))
     )
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), lines).cast("binary")
-    content = F.concat(head, F.lit(_BLANK_LINE), F.coalesce("block", F.lit(b"")), F.lit(_BLANK_LINE))
-    member = computed(records, _members, "binary", content).cast("string")
-    rows = records.select(header("WARC-Type").alias("record_type"), member.alias("member"))
-    # The text writer copies bytes as they are but insists on a separator, so that is each member's last byte.
-    rows.write.partitionBy("record_type").text(path, lineSep="\0")
+    content = F.concat(head, F.lit(_BLANK_LINE), F.coalesce("block", F.lit(b"")))
+    # The text writer copies bytes as they are. Its separator supplies the end of a record or of a member.
+    if seekable:
+        content = computed(records, _members, "binary", F.concat(content, F.lit(_BLANK_LINE)))
+        options = {"compression": "none", "lineSep": "\0"}
+    else:
+        options = _FAST_GZIP | {"lineSep": _BLANK_LINE.decode()}
+    rows = records.select(header("WARC-Type").alias("record_type"), content.cast("string").alias("content"))
+    rows.write.partitionBy("record_type").options(**options).text(path)
     for folder in Folder(records.sparkSession, path).descendants(1):
         for name in folder.names():
-            folder.rename(name, name.replace(".txt", ".warc.gz"))
+            folder.rename(name, name.partition(".txt")[0] + ".warc.gz")
 
 
 def _join_fragments(fragments: Iterator[bytes]) -> Iterator[tuple[list, bytes, bool]]:

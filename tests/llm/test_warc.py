@@ -62,7 +62,7 @@ def test_every_written_record_can_be_inflated_alone(spark, tmp_path):
     # From 16 MB on, the size at the end of a gzip member has no zero as its last byte.
     written = [entry("small", bytes(range(256))), entry("huge", b"x" * (17 << 20)), entry("empty", b"")]
     rows = [(headers, block or None) for headers, block in written]
-    write_warc(spark.createDataFrame(rows, RECORDS).coalesce(1), str(tmp_path / "out"))
+    write_warc(spark.createDataFrame(rows, RECORDS).coalesce(1), str(tmp_path / "out"), seekable=True)
     [file] = (tmp_path / "out").rglob("*.warc.gz")
     rest, members = file.read_bytes(), []
     while rest:
