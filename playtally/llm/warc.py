@@ -21,17 +21,24 @@ _BLANK_LINE = b"\r\n\r\n"
 _RECORD_BORDER = _BLANK_LINE + b"WARC/"
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _FIELD = re.compile(r"^([^\s:]+)[ \t]*:[ \t]*([^\r\n]*)", re.MULTILINE)
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})", re.MULTILINE | re.IGNORECASE)
+_CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
 
 
 def parse_headers(head: bytes) -> list[tuple[str, str]]:
     """The named fields of a WARC or HTTP head, in order and with repeats."""
-    return [(name, value.strip()) for name, value in _FIELD.findall(_FOLD.sub(" ", head.decode(errors="replace")))]
+    text = head.decode(errors="replace")
+    if "\n " in text or "\n\t" in text:
+        text = _FOLD.sub(" ", text)
+    return [(name, value.strip()) for name, value in _FIELD.findall(text)]
 
 
 def header(name: str) -> Column:
     """The first value of a record's header, in whatever case its name is written."""
-    return F.get(F.filter("headers", lambda field: F.lower(field["name"]) == name.lower()), 0)["value"]
+
+    def is_named(field: Column) -> Column:
+        return (F.octet_length(field["name"]) == len(name.encode())) & (F.lower(field["name"]) == name.lower())
+
+    return F.get(F.filter("headers", is_named), 0)["value"]
 
 
 def labelled_digest(content: Column) -> Column:
@@ -53,6 +60,11 @@ def record(fields: dict[str, Column], block: Column) -> Column:
     return F.struct(present.alias("headers"), block.alias("block"))
 
 
+def _header_line(field: Column) -> Column:
+    value = F.replace(F.replace(field["value"], F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    return F.concat(field["name"], F.lit(": "), value)
+
+
 def _gzipped(content: bytes) -> bytes:
     """A gzip member that ends in a zero byte: the highest of its size, or else that of an empty member after it."""
     member = zlib.compress(content, zlib.Z_BEST_SPEED, zlib.MAX_WBITS | 16)
@@ -70,10 +82,7 @@ def write_warc(records: DataFrame, path: str, seekable: bool = False) -> None:
     record is a gzip member of its own, which takes more time and space.
     A line break within a header's value becomes a space, and a null block is an empty one.
     """
-    lines = F.transform(
-        "headers", lambda field: F.concat(field["name"], F.lit(": "), F.regexp_replace(field["value"], r"[\r\n]", " "))
-    )
-    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), lines).cast("binary")
+    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), F.transform("headers", _header_line)).cast("binary")
     content = F.concat(head, F.lit(_BLANK_LINE), F.coalesce("block", F.lit(b"")))
     # The text writer copies bytes as they are. Its separator supplies the end of a record or of a member.
     if seekable:

@@ -9,7 +9,7 @@ import zlib
 import pytest
 
 from playtally.llm.derivatives import build_derivatives, derive_records
-from playtally.llm.warc import read_warc, write_warc
+from playtally.llm.warc import parse_headers, read_warc, write_warc
 from tests.llm.corpus import in_any_order, with_clashes
 from tests.support import setting
 
@@ -58,6 +58,12 @@ def test_records_survive_a_round_trip(spark, entries, tmp_path):
     assert plain(read_warc(spark, str(tmp_path / "out")).where("is_complete")) == in_any_order(entries)
 
 
+def test_folded_and_broken_header_values_become_one_line(spark, tmp_path):
+    assert parse_headers(b"A: one\r\n two") == parse_headers(b"A: one\n\ttwo") == [("A", "one two")]
+    write_warc(spark.createDataFrame([entry("a", b"x", ("Note", "b\rc\nd"))], RECORDS), str(tmp_path / "out"))
+    assert plain(read_warc(spark, str(tmp_path / "out"))) == [entry("a", b"x", ("Note", "b c d"))]
+
+
 def test_every_written_record_can_be_inflated_alone(spark, tmp_path):
     # From 16 MB on, the size at the end of a gzip member has no zero as its last byte.
     written = [entry("small", bytes(range(256))), entry("huge", b"x" * (17 << 20)), entry("empty", b"")]
