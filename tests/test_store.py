@@ -143,6 +143,38 @@ def test_compaction_keeps_each_event_once_and_all_files_are_sorted(spark, folder
         assert stored == stored.sort_by([(name, "ascending") for name in stored.column_names])
 
 
+def test_compaction_shuffles_the_events_once(spark, folder, capsys, monkeypatch):
+    monkeypatch.setattr(EventTable, "replace_runs", lambda _, rows: rows.explain())
+    compact(frame(spark, [event("x"), event("y")] * 2), EventTable(folder))
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("copies", [1, 2000])
+def test_compacted_files_are_short_and_do_not_overlap(spark, folder, tmp_path, monkeypatch, copies):
+    monkeypatch.setattr("playtally.sources.event_table.MAX_RANGE_ROWS", 50)
+    rows, table = [event("x") for _ in range(600)], EventTable(folder)
+    compact(frame(spark, rows + rows[::7] + [rows[300]] * copies), table)
+
+    files = sorted(pq.ParquetFile(path).read()["event_id"].to_pylist() for path in data_files(tmp_path))
+    assert [name for ids in files for name in ids] == [row["event_id"] for row in rows]
+    assert max(map(len, files)) <= 75
+
+
+def test_a_burst_of_copies_shrinks_before_it_meets_in_one_range(spark, folder, monkeypatch):
+    rows = [event("x") for _ in range(100)]
+    events, sizes = frame(spark, rows + [rows[0]] * 2000), []
+    by_range = type(events).repartitionByRange
+
+    def counted(shuffled, *order):
+        sizes.append(shuffled.count())
+        return by_range(shuffled, *order)
+
+    monkeypatch.setattr("playtally.sources.event_table.MAX_RANGE_ROWS", 50)
+    monkeypatch.setattr(type(events), "repartitionByRange", counted)
+    compact(events, EventTable(folder))
+    assert sizes == [100]
+
+
 def test_a_lookup_reads_one_bucket(spark, folder):
     rows = [event("x", f"ü{number}", run=run) for number in range(40) for run in "ab"]
     table = UserLookupTable(folder)
