@@ -17,6 +17,9 @@ from playtally.sources.inbox import GZIPPED_LINES, LINE_END, read_lines
 
 FORMATS = ("jsonl", "parquet")
 
+# Gzip cannot be split, so only short parts let all tasks share the reading evenly.
+LINES_PER_PART = 100_000
+
 _PARTITIONS = ["run_id", "file"]
 _COUNTED_MEMBERS = (*ENVELOPE_FIELDS, "event_properties")
 _METADATA = "last_event_date date, counters array<struct<stat: string, item: string, total: bigint>>"
@@ -26,7 +29,8 @@ _ISO_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 def _embedded(name: str) -> Column:
     """A JSON column as one member of a line. Text that is not JSON is kept as a JSON string."""
     text = F.col(name)
-    value = F.when(is_single_value(text), F.replace(text, F.lit(LINE_END), F.lit(" ")))
+    unbroken = F.when(text.contains(LINE_END), F.replace(text, F.lit(LINE_END), F.lit(" "))).otherwise(text)
+    value = F.when(is_single_value(text), unbroken)
     return F.concat(F.lit(f',"{name}":'), value.otherwise(F.to_json(text.cast("variant"))))
 
 
@@ -88,7 +92,7 @@ class RunExport:
     def _write_jsonl(self, events: DataFrame, gzip: bool) -> None:
         lines = spread(events).select("run_id", nested_line().alias("value"))
         file_name, options = ("events.jsonl.gz", GZIPPED_LINES) if gzip else ("events.jsonl", {})
-        self._save(lines, file_name, format="text", **options)
+        self._save(lines, file_name, format="text", maxRecordsPerFile=str(LINES_PER_PART), **options)
 
     def _write_parquet(self, events: DataFrame) -> None:
         flat = events.withColumn("cohort_date", F.col("cohort_date").cast("string"))

@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.schema import FLAT_EVENT, JSON_FIELDS
 from playtally.sources.export import RunExport
 from playtally.sources.folder import Folder
 from playtally.sources.tables import read_events
-from tests.support import assert_same_records, data_files, event, frame, install, picked, records
+from tests.support import assert_same_records, data_files, event, frame, install, picked, purchase, records
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,20 @@ def test_a_single_uncompressed_format(spark, folder):
     assert picked(totals, "format", "total") == [("jsonl", 1)]
 
 
+def test_a_long_run_is_cut_into_parts_that_tasks_can_share(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("playtally.sources.export.LINES_PER_PART", 2)
+    RunExport.write(frame(spark, [event("x") for _ in range(41)]), folder, ["jsonl"])
+    sizes = [len(gzip.decompress(path.read_bytes()).splitlines()) for path in tmp_path.rglob("part-*.gz")]
+    assert (sum(sizes), max(sizes)) == (41, 2)
+
+
+def test_ordinary_lines_are_read_back_without_rewriting_them(spark, folder, monkeypatch):
+    refusal = F.raise_error("The line was rewritten.").cast("string")
+    monkeypatch.setattr("playtally.sources.flatten._with_fractions_quoted", lambda _: refusal)
+    export = RunExport.write(frame(spark, [install(), purchase(price=4.99)]), folder, ["jsonl"])
+    assert picked(export.verified_counters().where("stat = 'total_events'"), "total") == [(2,)]
+
+
 def test_a_lost_file_is_noticed(spark, folder, tmp_path):
     export = RunExport.write(frame(spark, [event("x", run=run) for run in "ab"]), folder)
     data_files(tmp_path).pop().unlink()

@@ -130,6 +130,22 @@ def test_numbers_keep_their_digits(spark):
     assert [row[name] for name in ("user_id", "os_version", *JSON_FIELDS)] == ["12345678.5", "17.10", "1.0", numbers]
 
 
+def test_a_lone_number_keeps_its_digits_wherever_it_stands(spark):
+    numbers = ["1.5", "1.50", "1e2", "-0.0", "1e400", "-1E-400", "12345678.5", "0." + "3" * 2000]
+    places = [
+        ("user_id", '{"user_id":#}', "#"),
+        ("os_version", '{"device":{"os_version":#}}', "#"),
+        ("ab_tests", '{"event_id":"a","ab_tests":[#],"event_properties":{}}', "[#]"),
+        ("event_properties", '{"event_id":"a","event_properties":#}', "#"),
+        ("event_properties", '{"event_id":"a","event_properties":{"a b": #}}', '{"a b":#}'),
+        ("event_properties", '{"event_properties":[#],"x":{"y":0,"event_properties":[1.5]}}', "[#]"),
+        ("event_properties", '{"event_properties":[#],"x,\\"event_properties":[1.5]}', "[#]"),
+    ]
+    cases = [(name, *[text.replace("#", number) for text in texts]) for name, *texts in places for number in numbers]
+    rows = flattened(spark, [line for _, line, _ in cases])
+    assert [row[name] for row, (name, _, _) in zip(rows, cases)] == [value for _, _, value in cases]
+
+
 def test_long_values_are_kept_whole(spark):
     text = "é\\\"x" * 10_000
     (row,) = flattened(
